@@ -33,14 +33,26 @@ def quotient(dividend: ColumnOrName, count: ColumnOrName, result_type: str) -> C
     return unrounded_quotient(dividend, count).cast(result_type)
 
 
-def mean_price(price: ColumnOrName = "price") -> Column:
-    """Aggregate: the mean of the non-null prices, to two places."""
-    return quotient(total(price), F.count(price), PRICE)
+def hundredths(value: ColumnOrName) -> Column:
+    """A price or rating as a whole number, which can be weighted and summed without decimals."""
+    return (column(value) * 100).cast("long")
 
 
-def mean_rating(rating: ColumnOrName = "user_rating") -> Column:
-    """Aggregate: the mean of the non-null ratings, to two places."""
-    return quotient(total(rating), F.count(rating), MEAN_RATING)
+def mean_price(weight: str | None = None) -> Column:
+    """Aggregate: the mean non-null `price` to two places, with each row counting `weight` times."""
+    return _mean("price", weight, PRICE)
+
+
+def mean_rating(weight: str | None = None) -> Column:
+    """Aggregate: the mean non-null `user_rating` to two places, with each row counting `weight` times."""
+    return _mean("user_rating", weight, MEAN_RATING)
+
+
+def _mean(value: str, weight: str | None, result_type: str) -> Column:
+    if weight is None:
+        return quotient(total(value), F.count(value), result_type)
+    counted = F.sum(F.when(F.isnotnull(value), F.col(weight)))
+    return quotient(F.sum(hundredths(value) * F.col(weight)), counted * 100, result_type)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName, result_type: str = PERCENTAGE) -> Column:

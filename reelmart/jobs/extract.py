@@ -15,16 +15,9 @@ from reelmart.sources.warehouse import Warehouse
 
 def extract(source: Database, landing: Warehouse) -> list[str]:
     """Land every table of the source under its lower-case name, all or none. Returns those names."""
-    spark = landing.spark
-    found = source.table_names(spark)
-    names = [name.lower() for name in found]
-    if not names:
-        raise LookupError(f"The source has no tables in schema {source.schema}")
-    if len(set(names)) < len(names):
-        raise ValueError("The source has tables whose names differ only in case")
-    tables = in_parallel(spark, lambda name: source.read(spark, name), found)
-    landing.replace(dict(zip(names, tables, strict=True)))
-    return names
+    tables = source.read_all(landing.spark)
+    landing.replace(tables)
+    return list(tables)
 
 
 def describe_landed(landing: Warehouse, names: Iterable[str]) -> DataFrame:

@@ -102,9 +102,9 @@ class Refresh:
         self.warehouse.store.note("refresh", {"run_id": self.run_id, "stages": stages})
 
 
-def full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load, build and test, and report on every table, model and assertion."""
-    refresh = Refresh(Warehouse(spark, warehouse_dir), lambda: read_source(spark, source_dir))
+    refresh = Refresh(Warehouse(spark, warehouse_dir), lambda: read_source(spark, data_dir))
     refresh.run()
     return refresh.item_report()
 

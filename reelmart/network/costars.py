@@ -23,7 +23,7 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     only outside their own largest film, and a crowd film pairs nobody. At most one shared film is then
     uncounted, the smaller of the two actors' largest, and a single lookup settles it.
     """
-    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating"))
+    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating").distinct())
     met = (
         candidate_pairs(_outside_largest_film(credits), "film_id", "cast_size", "actor")
         .groupBy(

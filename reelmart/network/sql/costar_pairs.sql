@@ -1,4 +1,4 @@
-WITH credits AS ${int_films_actors}
+WITH credits AS (SELECT DISTINCT * FROM ${int_films_actors})
 SELECT a.actor_id AS actor_a, b.actor_id AS actor_b, count(*) AS shared_films,
        min(a.release_date) AS first_film_date, max(a.release_date) AS latest_film_date,
        avg(a.user_rating)::DECIMAL(24, 10)::DECIMAL(4, 2) AS avg_user_rating

@@ -25,15 +25,17 @@ def actor_figures(catalog: FilmCatalog) -> DataFrame:
     """Every actor with the count, means and dates of their credited films that exist.
 
     Credits are folded to one row per actor before the names are joined, so an actor with a third of
-    all credits costs each task one row.
+    all credits costs each task one row. Like a repeated genre link, a credit that a faulty load
+    repeated counts once as a film and each time in the means.
     """
+    credits = catalog.credits.groupBy("film_id", "actor_id").agg(F.count("*").alias("copies"))
     figures = (
-        catalog.credits.join(catalog.films, "film_id")
+        attach(credits, catalog.films, ["film_id"])
         .groupBy("actor_id")
         .agg(
             F.count("*").alias("total_films"),
-            mean_price().alias("avg_film_price"),
-            mean_rating().alias("avg_user_rating"),
+            mean_price(weight="copies").alias("avg_film_price"),
+            mean_rating(weight="copies").alias("avg_user_rating"),
             F.max("user_rating").alias("best_film_rating"),
             F.min("release_date").alias("first_film_date"),
             F.max("release_date").alias("latest_film_date"),

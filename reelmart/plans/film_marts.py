@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import or_else
+from reelmart.functions.columns import ColumnOrName, or_else
 from reelmart.functions.numbers import MEAN_RATING, mean_price, total, unrounded_quotient
 from reelmart.functions.ratings import rating_tier
 from reelmart.functions.text import distinct_listing, listing, sorted_values
@@ -37,9 +37,11 @@ def films_by_genre(catalog: FilmCatalog) -> DataFrame:
 
 
 def cast_names(catalog: FilmCatalog) -> DataFrame:
-    """Per film id, the sorted array `cast_names` of its credited actors who exist."""
+    """Per film id, the sorted array `cast_names` of its credited actors who exist, and their number."""
     named = catalog.credits.join(catalog.actors, "actor_id")
-    return named.groupBy("film_id").agg(sorted_values("actor_name").alias("cast_names"))
+    return named.groupBy("film_id").agg(
+        sorted_values("actor_name").alias("cast_names"), F.array_size(F.collect_set("actor_id")).alias("cast_size")
+    )
 
 
 def film_lists(catalog: FilmCatalog) -> DataFrame:
@@ -65,8 +67,8 @@ def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
         rating_tier().alias("rating_tier"),
         or_else(F.get("genres", 0), NO_CATEGORY).alias("primary_category"),
         or_else(listing("genres"), NO_LIST).alias("all_categories"),
-        _length("genres").alias("total_genres"),
-        _length("cast_names").alias("total_cast_members"),
+        _count(F.array_size("genres")).alias("total_genres"),
+        _count("cast_size").alias("total_cast_members"),
         or_else(listing("cast_names"), NO_LIST).alias("cast_roster"),
     )
 
@@ -85,7 +87,7 @@ def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
         "rating",
         "user_rating",
         distinct_listing("cast_names").alias("cast_list"),
-        _length("cast_names").alias("total_actors"),
+        _count("cast_size").alias("total_actors"),
         distinct_listing("genres").alias("categories"),
         "catalog_rating_rank",
         "cohort_year_rank",
@@ -153,5 +155,5 @@ def category_benchmarks(categorized: DataFrame) -> DataFrame:
     )
 
 
-def _length(values: str) -> Column:
-    return or_else(F.array_size(values), 0).cast("long")
+def _count(size: ColumnOrName) -> Column:
+    return or_else(size, 0).cast("long")

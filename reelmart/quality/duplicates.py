@@ -47,6 +47,6 @@ def actor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_cast_films(spark: SparkSession, data_dir: str, similarity: float = 0.75, min_shared: int = 3) -> DataFrame:
     """Every pair of films with nearly the same cast: sequels, reissues and double entries."""
-    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits())
+    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits().distinct())
     pairs = similar_sets(credits, "film_id", "actor_id", Fraction(similarity).limit_denominator(10_000), min_shared)
     return pairs.toDF("film_a", "film_b", "shared_actors", "similarity")

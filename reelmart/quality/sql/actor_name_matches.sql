@@ -2,7 +2,7 @@
 WITH names AS (
     SELECT upper(replace(trim(regexp_replace(actor_name, '[ \t\x{A0}]+', ' ', 'g'), ' '), 'ß', 'ss')) AS name,
            count(*) AS actors
-    FROM actors GROUP BY ALL HAVING name <> ''),
+    FROM actors WHERE name <> '' GROUP BY name),
 patterns AS (
     SELECT name, actors, unnest([name[:i] || chr(9) || name[i + 1:], name[:i] || chr(9) || name[i + 2:]]) AS pattern
     FROM (SELECT *, unnest(range(length(name) + 1)) AS i FROM names))

@@ -1,4 +1,6 @@
-WITH casts AS (SELECT film_id, actor_id, count(*) OVER (PARTITION BY film_id) AS size FROM ${int_films_actors})
+WITH casts AS (
+    SELECT film_id, actor_id, count(*) OVER (PARTITION BY film_id) AS size
+    FROM ${int_films_actors} GROUP BY film_id, actor_id)
 SELECT a.film_id AS film_a, b.film_id AS film_b, count(*) AS shared_actors,
        count(*) / (a.size + b.size - count(*)) AS similarity
 FROM casts a JOIN casts b ON a.actor_id = b.actor_id AND a.film_id < b.film_id

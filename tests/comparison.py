@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
-@cache
 def connect(data_dir: str):
     """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
