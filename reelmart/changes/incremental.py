@@ -17,7 +17,7 @@ from reelmart.plans.film_marts import dim_films
 from reelmart.plans.staging import FilmCatalog
 from reelmart.session import in_parallel
 from reelmart.sources.keyed import KeyedTable
-from reelmart.sources.scratch import spool
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import FILM_ACTORS, FILMS
 
@@ -60,7 +60,7 @@ def _update_actors_summary(update: Update, changed: Changed) -> None:
     touched = casts.select("actor_id").union(changed.credits.select("actor_id")).distinct()
     untouched = update.read(ACTORS_SUMMARY).drop(*MARKET_COLUMNS).join(touched, "actor_id", "left_anti")
     figures = untouched.unionByName(actor_figures(changed.catalog.limited_to(touched)))
-    update.replace(ACTORS_SUMMARY, with_market_standing(spool(figures)))
+    update.replace(ACTORS_SUMMARY, with_market_standing(materialize(figures)))
 
 
 def _run(

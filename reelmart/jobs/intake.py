@@ -10,7 +10,7 @@ from reelmart.operators.joins import attach
 from reelmart.operators.ranking import numbered
 from reelmart.operators.windows import SlicedWindow, running_sum
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import CREDIT_INTAKE, FILM_ACTORS, FILM_FIELDS, FILM_INTAKE, FILMS, FOREIGN_KEYS
 
@@ -43,8 +43,8 @@ def insert_credits(store: TableStore, offered: DataFrame, parents: dict[str, Dat
     one row per batch, with the size that the table had after it.
     """
     stored = store.read(FILM_ACTORS.name)
-    judged = checkpoint(judge_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
-    batches = checkpoint(
+    judged = materialize(judge_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
+    batches = materialize(
         judged.groupBy("batch_id")
         .agg(F.count("*").alias("offered_rows"), F.count("broken_constraints").alias("bad_rows"))
         .withColumn("accepted", F.expr("bad_rows = 0"))

@@ -8,7 +8,7 @@ from reelmart.operators.grouping import stack
 from reelmart.session import in_parallel
 from reelmart.sources.dated import DatedTable
 from reelmart.sources.dumps import LINE_COLUMNS, data_lines, parse_rows
-from reelmart.sources.scratch import spool
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import DUMP_LINES, FILMS, SOURCE_TABLES
 
@@ -22,8 +22,8 @@ def restore_dumps(store: TableStore, lines: DataFrame) -> None:
     earlier rows and leaves other dumps alone.
     """
     dates = [row.dump_date for row in lines.select("dump_date").distinct().collect()]
-    # The lines are spooled in dump order, so each table's reader skips the other tables' blocks.
-    data = spool(data_lines(lines))
+    # The lines are written in dump order, so each table's reader skips the other tables' blocks.
+    data = materialize(data_lines(lines))
     parsed = {table: parse_rows(data, table) for table in SOURCE_TABLES}
     outputs = {
         table.name: rows.where("damage IS NULL").select("line_id", "dump_date", *table.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.learning.traits import film_traits, is_held_out
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import USER_RATING
 
 KINDS = ["actor", "genre", "title_word", "certificate", "decade", "price_band"]
@@ -33,7 +33,7 @@ def predict_user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     mean, varies = films.agg(F.avg("label"), F.min("label") < F.max("label")).first()
     if varies:
         effects = _effects_by_kind(film_traits(catalog, KINDS), films, float(mean))
-        table = checkpoint(films.join(effects, "film_id", "left").fillna(0.0, KINDS))
+        table = materialize(films.join(effects, "film_id", "left").fillna(0.0, KINDS))
         examples = VectorAssembler(inputCols=KINDS, outputCol="features").transform(table)
         regression = LinearRegression(solver="normal", regParam=RIDGE, standardization=False)
         scored = regression.fit(examples.where("label IS NOT NULL")).transform(examples)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import year_span
 from reelmart.plans.actor_marts import actor_figures
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 FEATURES = ["log_films", "avg_film_price", "avg_user_rating", "career_span_years"]
 
@@ -20,7 +20,7 @@ def actor_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed:
 
     The four figures are standardized first. Segments are numbered from the least to the most prolific.
     """
-    careers = checkpoint(
+    careers = materialize(
         actor_figures(FilmCatalog.at(spark, data_dir))
         .where("avg_film_price IS NOT NULL AND avg_user_rating IS NOT NULL")
         .select(
@@ -31,7 +31,8 @@ def actor_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed:
             year_span("first_film_date", "latest_film_date").alias("career_span_years"),
         )
     )
-    if careers.isEmpty():
+    segments = careers.drop("actor_id").distinct().limit(segments).count()
+    if segments < 2:
         return careers.withColumn("segment", F.lit(0))
     figures = VectorAssembler(inputCols=FEATURES, outputCol="figures").transform(
         careers.withColumn("log_films", F.log("total_films"))

@@ -10,7 +10,7 @@ from reelmart.functions.numbers import MEAN_RATING, quotient, total
 from reelmart.operators.joins import attach
 from reelmart.operators.similarity import candidate_pairs
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 # 2^13 registers: a standard error of about 1.2 percent, and nearly exact for small casts.
 SKETCH_BITS = 13
@@ -23,7 +23,7 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     only outside their own largest film, and a crowd film pairs nobody. At most one shared film is then
     uncounted, the smaller of the two actors' largest, and a single lookup settles it.
     """
-    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating").distinct())
+    credits = materialize(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating").distinct())
     met = (
         candidate_pairs(_outside_largest_film(credits), "film_id", "cast_size", "actor")
         .groupBy(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.graph import Network, components
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _memberships(catalog: FilmCatalog) -> DataFrame:
-    return checkpoint(catalog.known_credits().selectExpr("actor_id AS member", "film_id AS team"))
+    return materialize(catalog.known_credits().selectExpr("actor_id AS member", "film_id AS team"))
 
 
 def _busiest(actors: DataFrame, memberships: DataFrame) -> int | None:
@@ -56,6 +56,6 @@ def _busiest(actors: DataFrame, memberships: DataFrame) -> int | None:
 def _named_groups(catalog: FilmCatalog, labels: DataFrame, kind: str) -> DataFrame:
     """Every actor with the id and size of their group. An actor without a label is a group of one."""
     actors = catalog.actors.join(labels.withColumnRenamed("member", "actor_id"), "actor_id", "left")
-    labelled = checkpoint(actors.selectExpr("actor_id", "coalesce(label, actor_id) AS label"))
+    labelled = materialize(actors.selectExpr("actor_id", "coalesce(label, actor_id) AS label"))
     groups = labelled.groupBy("label").agg(F.min("actor_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
     return attach(labelled, groups, ["label"]).drop("label")

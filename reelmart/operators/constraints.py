@@ -12,7 +12,7 @@ from reelmart.functions.conversions import entered_value, is_number
 from reelmart.functions.text import names_where
 from reelmart.operators.grouping import labelled, stack
 from reelmart.operators.joins import attach
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Field
 
 
@@ -105,7 +105,7 @@ def judge_batches(
     repeats = offered.groupBy(batch, *key).count().where("count > 1").drop("count")
     flagged = attach(offered, labelled(repeats, _repeated=True), [batch, *key], "left")
     flagged = attach(flagged, labelled(_stored_keys(stored, offered, key), _stored=True), key, "left")
-    flagged = checkpoint(with_dangling_keys(flagged, parents))
+    flagged = materialize(with_dangling_keys(flagged, parents))
 
     def broken(key_is_taken: str) -> Column:
         own = names_where({"not_null": _has_null(key), "primary_key": F.expr(key_is_taken)})
@@ -135,15 +135,15 @@ def _winning_claims(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFr
     Each pass settles all such batches at once and looks only at keys that are still contested, so
     the number of passes follows the longest chain of overlapping batches, not the number of batches.
     """
-    claims = checkpoint(claims)
+    claims = materialize(claims)
     open_claims, losers = claims, claims.select(batch).limit(0)
     while True:
         contests = open_claims.groupBy(*key).agg(F.min(batch).alias("_first"), F.count("*").alias("_rivals"))
-        contested = checkpoint(attach(open_claims, contests.where("_rivals > 1"), key))
+        contested = materialize(attach(open_claims, contests.where("_rivals > 1"), key))
         if contested.isEmpty():
             return attach(claims, losers, [batch], "left_anti")
         waits = contested.where(F.col(batch) > F.col("_first")).select(batch, "_first").distinct()
         waiting = waits.select(F.col(batch).alias("_first")).distinct()
         beaten = attach(waits, waiting, ["_first"], "left_anti").select(batch).distinct()
-        losers = checkpoint(losers.union(beaten))
+        losers = materialize(losers.union(beaten))
         open_claims = attach(contested.select(batch, *key), losers, [batch], "left_anti")

@@ -2,7 +2,7 @@
 
 They work on the memberships themselves, `member` and `team`, and never list the linked pairs: a step
 sends one value from each member to its teams and one from each team back. A team of a million
-members costs a million rows. Every pass is checkpointed, so a lost executor costs one pass at most.
+members costs a million rows. Every pass is stored, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from reelmart.operators.grouping import stack
 from reelmart.operators.joins import SaltedTable, attach
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 MAX_LOOSE_LEVELS = 32
+# Votes are whole numbers, so that their sums do not depend on the order of adding.
+FULL_VOTE = 100
+TEAM_WORTH = 100_000
 
 
 class Network:
@@ -45,11 +48,11 @@ class Network:
             met = self._by_team.join(teams).select("member", F.lit(distance).alias("distance"))
             # Links go both ways, so anyone met who is not new is on one of the last two levels.
             nearest = stack([met, *levels[-2:]]).groupBy("member").agg(F.min("distance").alias("distance"))
-            new = checkpoint(nearest.where(F.col("distance") == distance))
+            new = materialize(nearest.where(F.col("distance") == distance))
             if new.isEmpty():
                 return stack(levels)
             if len(levels) > MAX_LOOSE_LEVELS:
-                levels = [checkpoint(stack(levels[:-1])), levels[-1]]
+                levels = [materialize(stack(levels[:-1])), levels[-1]]
             levels.append(new)
 
     def influence(self, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -67,7 +70,7 @@ class Network:
             shares = self._by_member.join(state.selectExpr("member", "score / teams AS inflow"))
             inflows = self._by_team.join(shares.groupBy("team").agg(F.avg("inflow").alias("inflow")))
             gathered = stack([state, inflows.drop("team")]).groupBy("member")
-            checked = checkpoint(
+            checked = materialize(
                 gathered.agg(*[F.sum(name).alias(name) for name in ("teams", "score", "step", "inflow")]).withColumn(
                     "residual", F.expr(f"{jump}D + {damping}D * inflow - score")
                 )
@@ -80,29 +83,24 @@ class Network:
     def communities(self, max_passes: int = 20, settled_share: float = 0.98) -> DataFrame:
         """A `label` per member, shared by members who mostly meet each other, by label propagation.
 
-        Each team starts with the label of its busiest member. Then members take the commonest label
-        of their teams, and teams that of their members, until nearly all members keep theirs. A hub,
-        with more teams than the square root of all memberships, would pull everyone into one
-        community, so it seeds no label and its vote counts for less.
+        Everyone starts with a label of their own, and busy members spread theirs first. In each pass a
+        member takes the label that is strongest among its teammates, until nearly all keep theirs. A
+        hub, with more teams than the square root of all memberships, would pull everyone into one
+        community, so it spreads no label of its own and its vote counts for less.
         """
         degrees, members, memberships = self._degrees()
         hub_size = sqrt(memberships)
-        seeds = degrees.selectExpr("member", "member AS label", f"if(teams > {hub_size}D, 0, teams) AS votes")
-        state = seeds.withColumn("label", F.lit(None).cast("long"))
-        voters = seeds
+        state = degrees.selectExpr("*", "member AS label", f"if(teams > {hub_size}D, 0, teams * {FULL_VOTE}) AS votes")
         for _ in range(max_passes):
-            team_labels = _elected(self._by_member.join(voters), "team").withColumn("votes", F.lit(1))
-            labels = _elected(self._by_team.join(team_labels), "member")
-            earlier = state.selectExpr("member", "label AS earlier")
-            state = checkpoint(labels.join(degrees, "member").join(earlier, "member"))
-            if state.where("label = earlier").count() >= settled_share * members:
+            chosen = materialize(_strongest_labels(self._by_team.join(_leading_labels(self._by_member.join(state))), state))
+            state = chosen.withColumn("votes", F.expr(f"bigint({FULL_VOTE} * least(1, {hub_size}D / teams))"))
+            if chosen.where("kept").count() >= settled_share * members:
                 break
-            voters = state.selectExpr("member", "label", f"bigint(1000 * least(1, {hub_size}D / teams)) AS votes")
         return state.select("member", "label")
 
     def _degrees(self) -> tuple[DataFrame, int, int]:
         """Each member's number of `teams`, the number of members and the number of memberships."""
-        degrees = checkpoint(self._memberships.groupBy("member").agg(F.count("*").alias("teams")))
+        degrees = materialize(self._memberships.groupBy("member").agg(F.count("*").alias("teams")))
         members, memberships = degrees.agg(F.count("*"), F.sum("teams")).first()
         return degrees, members, memberships or 0
 
@@ -117,11 +115,11 @@ def components(memberships: DataFrame) -> DataFrame:
     merges = []
     while not merges or not memberships.isEmpty():
         leaders = memberships.groupBy("team").agg(_first("member").alias("label"))
-        merge = checkpoint(attach(memberships, leaders, ["team"]).groupBy("member").agg(_first("label").alias("label")))
+        merge = materialize(attach(memberships, leaders, ["team"]).groupBy("member").agg(_first("label").alias("label")))
         merges.append(merge)
         merged = attach(memberships, merge, ["member"]).selectExpr("team", "label AS member").distinct()
         linking = merged.groupBy("team").count().where("count > 1")
-        memberships = checkpoint(attach(merged, linking, ["team"], "left_semi"))
+        memberships = materialize(attach(merged, linking, ["team"], "left_semi"))
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("member AS label", "label AS final")
@@ -133,10 +131,35 @@ def _first(member: str) -> Column:
     return F.min_by(member, F.xxhash64(member))
 
 
-def _elected(ballots: DataFrame, voter: str) -> DataFrame:
-    """The `label` with most `votes` per voter. A hash of the label breaks ties the same way everywhere."""
-    tallies = ballots.groupBy(voter, "label").agg(F.sum("votes").alias("votes"))
-    return tallies.groupBy(voter).agg(F.expr("max_by(label, struct(votes, xxhash64(label))) AS label"))
+def _leading_labels(ballots: DataFrame) -> DataFrame:
+    """Each team's two labels with most `support`, and what one vote is `worth` in that team."""
+    leading = (
+        ballots.groupBy("team", "label")
+        .agg(F.expr("sum(votes) AS support"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place")
+        .where("place <= 2")
+    )
+    worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
+    return leading.selectExpr("team", "label", "support", worth)
+
+
+def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
+    """Each member's best offer as `label`, and whether that `kept` its label.
+
+    Only a tenth of a member's own vote counts. All of it would freeze a circle in two halves, and none
+    of it would let two partners swap labels forever.
+    """
+    own = state.selectExpr("member", "label", "teams", "votes AS own_votes")
+    strengths = (
+        stack([offers.drop("team"), own])
+        .groupBy("member", "label")
+        .agg(
+            F.expr("sum(support * worth) - sum(worth) * (nvl(max(own_votes), 0) * 9 DIV 10) AS strength"),
+            F.expr("max(teams) AS teams"),
+        )
+    )
+    best = "max_by(struct(label, teams IS NOT NULL AS kept), struct(strength, xxhash64(label))) AS best"
+    return strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best)).select("member", "teams", "best.*")
 
 
 def _chebyshev_steps(lowest: float, highest: float):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import SECOND_MICROS
 from reelmart.operators.grouping import stack
 from reelmart.operators.windows import SlicedWindow, running_max, running_sum
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 
 def distinct_within(
@@ -27,7 +27,7 @@ def distinct_within(
         .groupBy(key, "at")
         .agg(F.sum("step").alias("step"), F.bool_or("is_event").alias("is_event"))
     )
-    points = checkpoint(stack([marks, starts.select(start_id, key, F.unix_micros(time).alias("at"), F.lit(0).alias("step"))]))
+    points = materialize(stack([marks, starts.select(start_id, key, F.unix_micros(time).alias("at"), F.lit(0).alias("step"))]))
     swept = SlicedWindow(points, [key], [-F.col("at"), start_id]).apply(
         points, members=running_sum("step"), nearest=running_max(F.expr("if(is_event, -at, NULL)"))
     )

@@ -46,7 +46,7 @@ class SaltedTable:
     """Rows that are joined on the same integer key again and again, shuffled and sorted only once.
 
     The rows of hot keys are dealt out over many partitions. The cache is only a speed-up: give it
-    rows that are stored or checkpointed, and Spark rebuilds whatever a lost executor held.
+    rows that are stored, and Spark rebuilds whatever a lost executor held.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import attach
 from reelmart.operators.ranking import numbered
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 
 ROWS_PER_LANE = 1024
 
@@ -46,7 +46,7 @@ def similar_sets(rows: DataFrame, set_id: str, element: str, threshold: Fraction
     )
     described = attach(attach(members, frequencies, ["element"]), sets.where(F.col("size") >= min_shared), ["set"])
     rarest = (
-        numbered(checkpoint(described), "place", ["frequency", "element"], ["set"])
+        numbered(materialize(described), "place", ["frequency", "element"], ["set"])
         .withColumn("rest", F.expr("size - place + 1"))
         .where(f"frequency > 1 AND rest >= {min_shared:d} AND rest * {bottom} >= size * {top}")
     )

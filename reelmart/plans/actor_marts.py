@@ -12,7 +12,7 @@ from reelmart.operators.grouping import heaviest_per_key
 from reelmart.operators.joins import attach
 from reelmart.operators.ranking import TIES, highest_first, numbered, percentile
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import spool
+from reelmart.sources.scratch import materialize
 
 # The specialty of an actor none of whose films has a genre.
 NO_SPECIALTY = "GENERAL"
@@ -71,7 +71,7 @@ def dim_actors(catalog: FilmCatalog, figures: DataFrame | None = None) -> DataFr
 
 def fct_actors_summary(catalog: FilmCatalog, figures: DataFrame | None = None) -> DataFrame:
     """Each actor's figures and their standing among all actors."""
-    return with_market_standing(spool(actor_figures(catalog)) if figures is None else figures)
+    return with_market_standing(materialize(actor_figures(catalog)) if figures is None else figures)
 
 
 def with_market_standing(figures: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
 from reelmart.plans.staging import INTERMEDIATE_VIEWS, STAGING_VIEWS, FilmCatalog
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import spool
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import ACTORS, CATALOG_TABLES, FILM_ACTORS, FILM_CATEGORY, FILMS, Table
 from reelmart.sources.warehouse import Layout, Warehouse
 
@@ -110,7 +110,7 @@ def _build_marts(warehouse: Warehouse, names: Sequence[str]) -> None:
         families[MARTS[name].rollup or name].append(name)
 
     def build_family(family: Sequence[str]) -> None:
-        shared = [spool(MARTS[family[0]].rollup(catalog))] if len(family) > 1 else []
+        shared = [materialize(MARTS[family[0]].rollup(catalog))] if len(family) > 1 else []
 
         def publish(name: str) -> None:
             warehouse.publish_table(name, MARTS[name].build(catalog, *shared), MARTS[name].layout, buckets)

@@ -11,7 +11,7 @@ from reelmart.functions.text import match_form
 from reelmart.operators.joins import attach
 from reelmart.operators.similarity import one_edit_pairs, similar_sets
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import ACTORS, FILMS
 
 # The characters that count as a blank in titles and in names.
@@ -33,7 +33,7 @@ def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that several actors share, and pairs of names one typing error apart, ignoring case and spacing."""
-    names = checkpoint(
+    names = materialize(
         ACTORS.read(spark, data_dir)
         .groupBy(match_form("actor_name", NAME_BLANKS).alias("name"))
         .agg(F.count("*").alias("actors"))
@@ -47,6 +47,6 @@ def actor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_cast_films(spark: SparkSession, data_dir: str, similarity: float = 0.75, min_shared: int = 3) -> DataFrame:
     """Every pair of films with nearly the same cast: sequels, reissues and double entries."""
-    credits = checkpoint(FilmCatalog.at(spark, data_dir).known_credits().distinct())
+    credits = materialize(FilmCatalog.at(spark, data_dir).known_credits().distinct())
     pairs = similar_sets(credits, "film_id", "actor_id", Fraction(similarity).limit_denominator(10_000), min_shared)
     return pairs.toDF("film_a", "film_b", "shared_actors", "similarity")

@@ -4,27 +4,24 @@ from __future__ import annotations
 
 import re
 import tempfile
-from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
+    """This application's own folder below `spark.checkpoint.dir`.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if current and (not configured or urlparse(configured).path.strip("./") in current):
-        return current
-    if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelmart-"))
+    if not context.getCheckpointDir():
+        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelmart-"))
     return context.getCheckpointDir()
 
 
@@ -33,14 +30,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:16]}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Best for narrow rows that are read whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for folders that nobody looks at before the write returns, and so need no _SUCCESS file."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet. Best for wide rows whose readers each need a part."""
-    folder = scratch_folder(rows.sparkSession, "spool")
-    rows.write.parquet(folder)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, a table lets its readers prune columns and tells the planner its true size.
+    Checkpoints inherit estimates, which grow exponentially in a loop of joins.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    unmarked_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import in_parallel
 from reelmart.sources.files import Files
-from reelmart.sources.scratch import scratch_folder
+from reelmart.sources.scratch import scratch_folder, unmarked_writer
 
 WHOLE = "whole"
 
@@ -166,7 +166,7 @@ class Update:
     def write(self, name: str, rows: DataFrame, label: str = WHOLE) -> StoredTable:
         """Write rows to a new folder of the table, without yet making them part of it."""
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
+        unmarked_writer(rows).parquet(folder)
         return StoredTable(columns_ddl(rows), {label: folder})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from reelmart.operators.intervals import distinct_within
 from reelmart.operators.joins import attach
 from reelmart.operators.windows import SlicedWindow, previous
 from reelmart.sources.keyed import KeyedTable
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import CREDIT_CHANGES, FILM_CHANGES, FILMS
 from reelmart.streaming.feeds import BACKLOG, Pace, for_each_delivery, read_feed
@@ -65,12 +65,11 @@ def stream_tier_changes(spark: SparkSession, data_dir: str, store_dir: str | Non
     log = ChangeLog(store, changes)
 
     def retrace(update: Update, delivery: DataFrame, _days: Sequence[date]) -> None:
-        states = checkpoint(_states_from(film_states(films, log.read(), ["user_rating"]), delivery))
-        moves = _tier_moves(states)
+        states = materialize(_states_from(film_states(films, log.read(), ["user_rating"]), delivery))
+        outdated = None
         if TIER_CHANGES.name in update.tables:
-            TIER_CHANGES.patch(update, moves, deletes=TIER_CHANGES.read(update).join(states, "change_id", "left_semi"))
-        else:
-            TIER_CHANGES.patch(update, moves)
+            outdated = TIER_CHANGES.read(update).join(states.where("retraced"), "change_id", "left_semi")
+        TIER_CHANGES.patch(update, _tier_moves(states), deletes=outdated)
 
     return _maintain(TIER_CHANGES, store, changes, log, pace, retrace)
 
@@ -114,12 +113,14 @@ def _maintain(
 
 
 def _states_from(states: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Each delivered film's states from its earliest delivered change on, and the one just before."""
+    """Each delivered film's states from its earliest delivered change on, as `retraced`, and the one before."""
     earliest = delivery.groupBy("film_id").agg(F.min("change_id").alias("_earliest"))
     slots = attach(states, earliest, ["film_id"]).withColumns(
         {"_slot": F.expr("if(change_id >= _earliest, change_id, NULL)"), "_order": F.struct("change_id")}
     )
-    return latest_per_key(slots, ["film_id", "_slot"], "_order").select(*states.columns)
+    return latest_per_key(slots, ["film_id", "_slot"], "_order").selectExpr(
+        *states.columns, "_slot IS NOT NULL AS retraced"
+    )
 
 
 def _tier_moves(states: DataFrame) -> DataFrame:
