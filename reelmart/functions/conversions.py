@@ -25,13 +25,13 @@ def to_date(text: Column) -> Column:
 
 
 def entered_value(text: Column, data_type: DataType) -> Column:
-    """Text that a person entered: spaces around dates and numbers are ignored, numbers rounded."""
+    """Text that a person entered: spaces around dates and numbers are ignored, decimals rounded."""
     if isinstance(data_type, StringType):
         return text
     trimmed = F.trim(text)
     if isinstance(data_type, DateType):
         return to_date(trimmed)
-    return F.when(is_number(trimmed), _rounded(trimmed, data_type))
+    return F.when(is_number(trimmed), trimmed.try_cast(data_type))
 
 
 def exact_value(text: Column, data_type: DataType) -> Column:
@@ -41,11 +41,5 @@ def exact_value(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DateType):
         return to_date(text)
     places = data_type.scale if isinstance(data_type, DecimalType) else 0
-    needs_rounding = text.rlike(rf"\.[0-9]{{{places}}}0*[1-9]")
-    return F.when(is_number(text) & ~needs_rounding, _rounded(text, data_type))
-
-
-def _rounded(number: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, DecimalType):
-        return number.try_cast(data_type)
-    return number.try_cast("decimal(20,0)").try_cast(data_type)
+    fits_unrounded = text.rlike(rf"\A[+-]?[0-9]+(\.(?=[0-9])[0-9]{{0,{places}}}0*)?\z")
+    return F.when(fits_unrounded, (text if places else F.substring_index(text, ".", 1)).try_cast(data_type))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators.grouping import stack
 from reelmart.session import in_parallel
 from reelmart.sources.dated import DatedTable
-from reelmart.sources.dumps import LINE_COLUMNS, data_lines, parse_rows
+from reelmart.sources.dumps import damaged_lines, parse_lines, sound_rows
 from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import DUMP_LINES, FILMS, SOURCE_TABLES
@@ -22,16 +21,8 @@ def restore_dumps(store: TableStore, lines: DataFrame) -> None:
     earlier rows and leaves other dumps alone.
     """
     dates = [row.dump_date for row in lines.select("dump_date").distinct().collect()]
-    # The lines are written in dump order, so each table's reader skips the other tables' blocks.
-    data = materialize(data_lines(lines))
-    parsed = {table: parse_rows(data, table) for table in SOURCE_TABLES}
-    outputs = {
-        table.name: rows.where("damage IS NULL").select("line_id", "dump_date", *table.columns)
-        for table, rows in parsed.items()
-    }
-    outputs[QUARANTINE] = stack(
-        rows.where("damage IS NOT NULL").select(*LINE_COLUMNS, "table_name", "damage") for rows in parsed.values()
-    )
+    parsed = materialize(parse_lines(lines, SOURCE_TABLES))
+    outputs = {QUARANTINE: damaged_lines(parsed), **{table.name: sound_rows(parsed, table) for table in SOURCE_TABLES}}
     with store.update() as update:
         in_parallel(
             store.spark, lambda name: DatedTable(name, "dump_date").replace_dates(update, outputs[name], dates), outputs

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.grouping import stack
+from reelmart.operators.grouping import constant_table, stack
 from reelmart.operators.joins import attach
 
 log = logging.getLogger(__name__)
@@ -23,18 +23,14 @@ Reader = Callable[[str], DataFrame]
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that are on more than one row, with `n_rows`."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_rows"))
-    return counts.where("n_rows > 1")
+    counts = rows.where(f"`{column}` IS NOT NULL").groupBy(column).count()
+    return counts.withColumnRenamed("count", "n_rows").where("n_rows > 1")
 
 
 def null_cells(rows: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """`column_name` and `row_id` of every null in the columns, from one scan."""
-    names = F.array(*[F.when(F.isnull(name), name) for name in columns])
-    return (
-        rows.where(" OR ".join(f"`{name}` IS NULL" for name in columns))
-        .select(F.explode(names).alias("column_name"), F.col(row_id).alias("row_id"))
-        .where("column_name IS NOT NULL")
-    )
+    nulls = _nulls(rows, [(name, name) for name in columns], "_column")
+    return nulls.selectExpr("_column AS column_name", f"`{row_id}` AS row_id")
 
 
 def unexpected_values(rows: DataFrame, column: str, accepted: Sequence[object]) -> DataFrame:
@@ -107,18 +103,23 @@ def assertion_report(spark: SparkSession, read: Reader, assertions: Sequence[Ass
     """
     read = cache(read)
     null_rules = defaultdict(list)
-    counts = []
-    for assertion in assertions:
-        if not _can_run(assertion, read):
-            counts.append(spark.range(1).select(_report_rows({assertion: F.lit(None).cast("long")})))
-        elif isinstance(assertion, NotNull):
-            null_rules[assertion.table].append(assertion)
-        else:
-            counts.append(assertion.violations(read).select(_report_rows({assertion: F.count("*")})))
-    for table, rules in null_rules.items():
-        counts.append(read(table).select(_report_rows({rule: F.count_if(F.isnull(rule.column)) for rule in rules})))
-    status = F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END")
-    return stack(counts).withColumn("status", status)
+    violations, declared = [spark.range(0).selectExpr("int(id) AS rule")], []
+    for number, rule in enumerate(assertions):
+        can_run = _can_run(rule, read)
+        declared.append((number, rule.table, rule.column, rule.check, can_run))
+        if can_run and isinstance(rule, NotNull):
+            null_rules[rule.table].append((number, rule.column))
+        elif can_run:
+            violations.append(rule.violations(read).selectExpr(f"{number} AS rule"))
+    violations += [_nulls(read(table), rules, "_rule").selectExpr("_rule AS rule") for table, rules in null_rules.items()]
+    rules = constant_table(spark, declared, "rule int, table_name string, column_name string, check_name string, ran boolean")
+    return rules.join(stack(violations).groupBy("rule").count(), "rule", "left").selectExpr(
+        "table_name",
+        "column_name",
+        "check_name",
+        "if(ran, nvl(count, 0), NULL) AS failures",
+        "CASE WHEN NOT ran THEN 'error' WHEN count > 0 THEN 'fail' ELSE 'pass' END AS status",
+    )
 
 
 def _can_run(assertion: Assertion, read: Reader) -> bool:
@@ -132,8 +133,8 @@ def _can_run(assertion: Assertion, read: Reader) -> bool:
     return not missing
 
 
-def _report_rows(failures: dict[Assertion, Column]) -> Column:
-    rows = [
-        F.struct(F.lit(rule.table), F.lit(rule.column), F.lit(rule.check), count) for rule, count in failures.items()
-    ]
-    return F.inline(F.array(*rows)).alias("table_name", "column_name", "check_name", "failures")
+def _nulls(rows: DataFrame, columns: Sequence[tuple[int | str, str]], name: str) -> DataFrame:
+    """Each row once per null in the labelled columns, with that column's label as `name`."""
+    labels = ", ".join(f"nvl2(`{column}`, NULL, {label!r})" for label, column in columns)
+    with_nulls = rows.where(" OR ".join(f"`{column}` IS NULL" for _, column in columns))
+    return with_nulls.selectExpr("*", f"explode(array({labels})) AS {name}").where(f"{name} IS NOT NULL")

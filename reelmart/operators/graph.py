@@ -7,8 +7,9 @@ members costs a million rows. Every pass is stored, so a lost executor costs one
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
-from math import sqrt
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from reelmart.sources.scratch import materialize
 
 MAX_LOOSE_LEVELS = 32
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
-FULL_VOTE = 100
+FULL_VOTE = 10
 TEAM_WORTH = 100_000
 
 
@@ -84,19 +85,31 @@ class Network:
         """A `label` per member, shared by members who mostly meet each other, by label propagation.
 
         Everyone starts with a label of their own, and busy members spread theirs first. In each pass a
-        member takes the label that is strongest among its teammates, until nearly all keep theirs. A
-        hub, with more teams than the square root of all memberships, would pull everyone into one
-        community, so it spreads no label of its own and its vote counts for less.
+        member takes the label that is strongest among its teammates, until nearly all keep theirs.
+        Circles that settled in two halves are then joined. A hub, with more teams than the square root
+        of all memberships, would pull everyone into one community, so it has no vote.
         """
         degrees, members, memberships = self._degrees()
-        hub_size = sqrt(memberships)
-        state = degrees.selectExpr("*", "member AS label", f"if(teams > {hub_size}D, 0, teams * {FULL_VOTE}) AS votes")
+        vote = f"if(teams > {isqrt(memberships)}, 0L, {FULL_VOTE})"
+        state = degrees.selectExpr("*", "member AS label", f"{vote} * teams AS votes")
         for _ in range(max_passes):
-            chosen = materialize(_strongest_labels(self._by_team.join(_leading_labels(self._by_member.join(state))), state))
-            state = chosen.withColumn("votes", F.expr(f"bigint({FULL_VOTE} * least(1, {hub_size}D / teams))"))
+            chosen = materialize(_strongest_labels(self._offers(state), state))
+            state = chosen.selectExpr("*", f"{vote} AS votes")
             if chosen.where("kept").count() >= settled_share * members:
                 break
-        return state.select("member", "label")
+        return _with_halves_joined(self._offers(state), state)
+
+    def _offers(self, state: DataFrame) -> DataFrame:
+        """For each membership: the team's two labels with most `support`, and a vote's `worth` there."""
+        leading = (
+            self._by_member.join(state.where("votes > 0"))
+            .groupBy("team", "label")
+            .agg(F.expr("sum(votes) AS support"))
+            .selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place")
+            .where("place <= 2")
+        )
+        worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
+        return self._by_team.join(leading.selectExpr("team", "label", "support", worth)).drop("team")
 
     def _degrees(self) -> tuple[DataFrame, int, int]:
         """Each member's number of `teams`, the number of members and the number of memberships."""
@@ -131,18 +144,6 @@ def _first(member: str) -> Column:
     return F.min_by(member, F.xxhash64(member))
 
 
-def _leading_labels(ballots: DataFrame) -> DataFrame:
-    """Each team's two labels with most `support`, and what one vote is `worth` in that team."""
-    leading = (
-        ballots.groupBy("team", "label")
-        .agg(F.expr("sum(votes) AS support"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place")
-        .where("place <= 2")
-    )
-    worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
-    return leading.selectExpr("team", "label", "support", worth)
-
-
 def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
     """Each member's best offer as `label`, and whether that `kept` its label.
 
@@ -151,7 +152,7 @@ def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
     """
     own = state.selectExpr("member", "label", "teams", "votes AS own_votes")
     strengths = (
-        stack([offers.drop("team"), own])
+        stack([offers, own])
         .groupBy("member", "label")
         .agg(
             F.expr("sum(support * worth) - sum(worth) * (nvl(max(own_votes), 0) * 9 DIV 10) AS strength"),
@@ -162,7 +163,28 @@ def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
     return strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best)).select("member", "teams", "best.*")
 
 
-def _chebyshev_steps(lowest: float, highest: float):
+def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:
+    """Merge each community into a neighbour that its members meet at least a third as much as each other."""
+    ties = (
+        attach(offers, state.selectExpr("member", "label AS own", "votes"), ["member"])
+        .groupBy("own", "label")
+        .agg(F.expr("sum(double((support - if(label = own, votes, 0)) * worth)) AS strength"))
+    )
+    partners = materialize(
+        ties.groupBy("own")
+        .agg(
+            F.expr("max(if(label = own, strength, 0)) AS inner_strength"),
+            F.expr("max(struct(strength, label)) FILTER (WHERE label <> own) AS closest"),
+        )
+        .where("closest.strength * 3 >= inner_strength")
+        .selectExpr("own AS label", "closest.label AS partner")
+    )
+    onward = attach(partners, partners.toDF("partner", "onward"), ["partner"], "left")
+    targets = onward.selectExpr("label", "if(onward = label, least(label, partner), nvl(onward, partner)) AS target")
+    return attach(state, targets, ["label"], "left").selectExpr("member", "nvl(target, label) AS label")
+
+
+def _chebyshev_steps(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
     """Endless weights of the last step and of the residual, for eigenvalues in the given range."""
     centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
     ratio = radius / centre

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +15,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def constant_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few JSON-like rows as a constant in the plan. `createDataFrame` would start Python workers."""
+    names = [column.split()[0] for column in columns.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>")))
+
+
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """The rows with constant columns in front, to tell them apart once stacked."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

@@ -76,13 +76,17 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     deleting the same position from both leaves the same text, and by an insertion when a deletion from
     one leaves the other. Joining on those remainders meets matches only.
     """
-    whole = rows.select(F.struct(text, *[name for name in rows.columns if name != text]).alias("row"))
-    shortened = whole.withColumn("gap", F.explode(F.expr(f"sequence(1, length(row.{text}))"))).withColumn(
-        "remainder", F.expr(f"xxhash64(overlay(row.{text} PLACING '' FROM gap FOR 1))")
+    row = f"struct({', '.join([text, *(name for name in rows.columns if name != text)])})"
+    remainders = rows.selectExpr(f"{row} AS row", f"xxhash64({text}) AS origin", f"explode(sequence(0, length({text}))) AS gap").selectExpr(
+        "*", f"xxhash64(if(gap = 0, row.{text}, overlay(row.{text} PLACING '' FROM gap FOR 1))) AS remainder"
     )
-    replaced = shortened.join(shortened.withColumnRenamed("row", "other"), ["remainder", "gap"]).where("row < other")
-    inserted = shortened.join(whole.selectExpr("row AS other", f"xxhash64(row.{text}) AS remainder"), "remainder")
-    pairs = replaced.select("row", "other").union(inserted.select("row", "other").distinct())
-    return pairs.where(f"levenshtein(row.{text}, other.{text}, 1) = 1").selectExpr(
-        "least(row, other) AS a", "greatest(row, other) AS b"
+    # Few remainders come from two texts. Finding those takes only hashes, so few texts are ever shuffled.
+    sources = remainders.groupBy("remainder").agg(F.expr("min(origin) <> max(origin) AS is_shared"))
+    shared = remainders.join(materialize(sources.where("is_shared").select("remainder")), "remainder", "left_semi")
+    return (
+        shared.join(shared.selectExpr("remainder", "row AS other", "gap AS other_gap"), "remainder")
+        .where("(gap = other_gap AND row < other) OR (gap > 0 AND other_gap = 0)")
+        .where(f"levenshtein(row.{text}, other.{text}, 1) = 1")
+        .selectExpr("least(row, other) AS a", "greatest(row, other) AS b")
+        .distinct()
     )

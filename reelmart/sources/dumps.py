@@ -1,12 +1,12 @@
 """Reading SQL text dumps that were archived one line per row. No statement in them is ever run.
 
 Lines have `dump_date`, `line_id` and `line_text`. A line's meaning depends on the nearest header
-above it, which a sliced window finds without ever putting a whole dump in one task.
+above it, which is found without ever putting a whole dump in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,88 +14,107 @@ from pyspark.sql import functions as F
 from reelmart.functions.conversions import exact_value
 from reelmart.functions.text import names_where
 from reelmart.operators.grouping import latest_per_key
-from reelmart.operators.windows import SlicedWindow, running_max
+from reelmart.operators.sections import under_headings
 from reelmart.sources.tables import TEXT, Table
 
-# The markers and escapes of the plain-text dump format.
+# The markers of the plain-text dump format.
 BLOCK_START = r"(?s)\ACOPY public\.([^ ]+) \((.*)\) FROM stdin;\z"
-BLOCK_END = "\\."
+BLOCK_END = r"\."
 DEFINITION_START = r"(?s)\ACREATE TABLE public\.(.+) \(\z"
+COLUMN_LINE = r"(?s)\A    ([^ ]*?)(?: (.*?))?,?\z"
 COLUMN_INDENT = "    "
-NULL_FIELD = "\\N"
-CONTROL_ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r"}
+NULL_FIELD = r"\N"
 
-LINE_COLUMNS = ["line_id", "dump_date", "line_text"]
+# The format's escapes as replacements of SQL literals, in order. A field holds no raw tab, so a tab
+# and a digit can stand for a backslash or a tab until no later step could misread them.
+UNESCAPING = [
+    (r"'\\\\'", r"'\t1'"),
+    (r"'\\t'", r"'\t2'"),
+    (r"'\\n'", r"'\n'"),
+    (r"'\\r'", r"'\r'"),
+    (r"'\t1'", r"'\\'"),
+    (r"'\t2'", r"'\t'"),
+]
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines inside data blocks, with their block's `table_name` and `column_list`."""
+def parse_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The data lines of the given tables, parsed in one pass, for `sound_rows` and `damaged_lines`.
+
+    Each row has the columns of all the tables, null where its own has no such column. Fields are
+    matched by name, so columns may have come, gone or moved since the dump.
+    """
+    types = {field.name: field.data_type for table in tables for field in table.fields}
     text = F.col("line_text")
     is_marker = (text == BLOCK_END) | (text.startswith("COPY ") & text.rlike(BLOCK_START))
-    inside = _below_markers(lines, is_marker).where(F.col("marker") != BLOCK_END)
-    return inside.select(
-        *LINE_COLUMNS,
-        F.regexp_extract("marker", BLOCK_START, 1).alias("table_name"),
-        F.regexp_extract("marker", BLOCK_START, 2).alias("column_list"),
+    fields = (
+        under_headings(lines, "dump_date", "line_id", is_marker, _block_header(tables))
+        .where("heading.table_name IS NOT NULL")
+        .withColumn("fields", F.split(text, "\t"))
+        .selectExpr("*", *[f"nullif(get(fields, heading.{name}), r'{NULL_FIELD}') AS _{name}" for name in types])
+        .withColumns({name: exact_value(F.col(f"_{name}"), kind) for name, kind in types.items()})
+    )
+    garbled = {name: F.expr(f"_{name} IS NOT NULL AND {name} IS NULL") for name, kind in types.items() if kind != TEXT}
+    miscounted = F.expr("size(fields) <> heading.field_count")
+    damage = F.when(miscounted, "wrong field count").otherwise(F.concat(F.lit("bad value in "), names_where(garbled)))
+    return fields.withColumn("damage", damage).selectExpr(
+        "line_id", "dump_date", "heading.table_name", "damage", "nvl2(damage, line_text, NULL) AS line_text", *types
     )
 
 
-def parse_rows(data: DataFrame, table: Table) -> DataFrame:
-    """A table's data lines with today's typed columns, and `damage`, which is null for a sound line.
+def sound_rows(parsed: DataFrame, table: Table) -> DataFrame:
+    """A table's typed rows, each with its `line_id` and `dump_date`."""
+    values = [_unescaped(field.name) if field.data_type == TEXT else field.name for field in table.fields]
+    return parsed.where(f"table_name = '{table.name}' AND damage IS NULL").selectExpr("line_id", "dump_date", *values)
 
-    Fields are matched by name with their block's column list, so columns may have come, gone or moved.
-    """
-    fields = data.where(F.col("table_name") == table.name).withColumns(
-        {"_fields": F.split("line_text", "\t"), "_names": F.array_remove(F.split("column_list", ", "), "")}
-    )
 
-    def field_text(name: str) -> Column:
-        text = F.get("_fields", F.array_position("_names", name).cast("int") - 1)
-        return F.nullif(text, F.lit(NULL_FIELD))
-
-    texts = fields.withColumns({name: field_text(name) for name in table.columns})
-    converted = {
-        field.name: exact_value(F.col(field.name), field.data_type) for field in table.fields if field.data_type != TEXT
-    }
-    garbled = names_where({name: F.isnotnull(name) & value.isNull() for name, value in converted.items()})
-    damage = F.when(F.size("_fields") != F.size("_names"), "wrong field count").otherwise(
-        F.concat(F.lit("bad value in "), garbled)
-    )
-    values = [(converted[name] if name in converted else _unescaped(name)).alias(name) for name in table.columns]
-    return texts.select(*LINE_COLUMNS, "table_name", damage.alias("damage"), *values)
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that could not be read, unchanged, with the reason in `damage`."""
+    return parsed.where("damage IS NOT NULL").select("line_id", "dump_date", "table_name", "damage", "line_text")
 
 
 def column_definitions(lines: DataFrame) -> DataFrame:
     """`dump_date`, `table_name`, `column_name` and `definition` of every column that a dump defines."""
-    text = F.col("line_text")
-    is_indented = text.startswith(COLUMN_INDENT)
+    is_indented = F.col("line_text").startswith(COLUMN_INDENT)
     # Definitions precede the data, so nearly all lines lie past their dump's last indented line.
-    ends = lines.where(is_indented).groupBy("dump_date").agg(F.max("line_id").alias("_end"))
-    heads = lines.join(F.broadcast(ends), "dump_date").where("line_id <= _end")
-    defined = _below_markers(heads, ~is_indented).where(F.col("marker").rlike(DEFINITION_START))
-    name_and_rest = F.split(F.regexp_replace(F.substr(text, F.lit(len(COLUMN_INDENT) + 1)), r",\z", ""), " ", 2)
-    columns = defined.select(
-        "dump_date",
-        F.regexp_extract("marker", DEFINITION_START, 1).alias("table_name"),
-        F.get(name_and_rest, 0).alias("column_name"),
-        F.coalesce(F.get(name_and_rest, 1), F.lit("")).alias("definition"),
-        "line_id",
+    # There is one such line per dump, and at most one dump per day.
+    ends = lines.where(is_indented).groupBy("dump_date").agg(F.max("line_id").alias("last_indented"))
+    heads = lines.join(F.broadcast(ends), "dump_date").where("line_id <= last_indented")
+    table_name = F.regexp_extract("line_text", DEFINITION_START, 1)
+    columns = (
+        under_headings(heads, "dump_date", "line_id", ~is_indented, table_name)
+        .where("heading <> ''")
+        .select(
+            "dump_date",
+            F.col("heading").alias("table_name"),
+            F.regexp_extract("line_text", COLUMN_LINE, 1).alias("column_name"),
+            F.regexp_extract("line_text", COLUMN_LINE, 2).alias("definition"),
+            "line_id",
+        )
     )
     return latest_per_key(columns, ["dump_date", "table_name", "column_name"], "line_id").drop("line_id")
 
 
-def _below_markers(lines: DataFrame, is_marker: Column) -> DataFrame:
-    """The other lines, each with the text of the nearest `marker` line above it in its dump."""
-    marked = lines.select(*LINE_COLUMNS, F.when(is_marker, F.struct("line_id", "line_text")).alias("_own"))
-    spread = SlicedWindow(lines, ["dump_date"], ["line_id"]).apply(marked, _nearest=running_max("_own"))
-    return spread.where("_own IS NULL").select(*LINE_COLUMNS, F.col("_nearest.line_text").alias("marker"))
+def _block_header(tables: Sequence[Table]) -> Column:
+    """On a line that opens or ends a block: its table, field count and the place of each wanted column.
+
+    The table is null at the end of a block, and for a table that is not wanted.
+    """
+    named = f"regexp_extract(line_text, r'{BLOCK_START}', 1)"
+    listed = f"array_remove(split(regexp_extract(line_text, r'{BLOCK_START}', 2), ', '), '')"
+
+    def is_among(chosen: Sequence[Table]) -> str:
+        return f"{named} IN ({', '.join(repr(table.name) for table in chosen)})"
 
+    def place(name: str) -> str:
+        is_wanted = is_among([table for table in tables if name in table.columns])
+        return f"if({is_wanted}, int(array_position({listed}, '{name}')) - 1, NULL) AS {name}"
 
-def _unescaped(name: str) -> Column:
-    """Cutting at escaped backslashes first makes the remaining escapes unambiguous."""
+    places = ", ".join(map(place, dict.fromkeys(name for table in tables for name in table.columns)))
+    return F.expr(f"struct(if({is_among(tables)}, {named}, NULL) AS table_name, size({listed}) AS field_count, {places})")
 
-    def with_controls(piece: Column) -> Column:
-        return reduce(lambda text, escape: F.replace(text, *map(F.lit, escape)), CONTROL_ESCAPES.items(), piece)
 
-    unescaped = F.array_join(F.transform(F.split(name, r"\\\\"), with_controls), "\\")
-    return F.when(F.col(name).contains("\\"), unescaped).otherwise(F.col(name))
+def _unescaped(name: str) -> str:
+    text = name
+    for escape, meaning in UNESCAPING:
+        text = f"replace({text}, {escape}, {meaning})"
+    return f"{text} AS {name}"

@@ -13,7 +13,7 @@ SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 def connect(data_dir: str):
     """A DuckDB connection with a view for every table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": "1"})
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")

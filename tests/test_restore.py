@@ -10,11 +10,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import DataType
 
+from reelmart.definitions import definition_of
 from reelmart.jobs.restore import QUARANTINE, dump_restore
+from reelmart.operators import sections
+from reelmart.quality.monitoring import schema_changes
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import DATE, ID, SOURCE_TABLES, TEXT
 from tests.catalogs import write_catalog
-from tests.comparison import fetch, rows_of
+from tests.comparison import assert_matches_sql, fetch, rows_of
 
 TABLES = {table.name: table for table in SOURCE_TABLES}
 
@@ -61,6 +64,12 @@ def test_all_tables_and_the_quarantine(spark, request, folder, tmp_path):
     assert rows_of(store.read(QUARANTINE).select("line_id", "line_text")) == damaged
 
 
+def test_dumps_with_too_many_blocks_to_broadcast_give_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sections, "MAX_HEADINGS_PER_TEXT", 1)
+    assert rows_of(dump_restore(spark, awkward_dir)) == read_in_order(awkward_dir)[0]["films"]
+    assert_matches_sql(schema_changes(spark, awkward_dir), definition_of(schema_changes), awkward_dir)
+
+
 def test_restoring_a_dump_again_replaces_its_rows_and_no_others(spark, tmp_path):
     # The damaged lines are made up for the test.
     opener, first, second = "COPY public.films (film_id, title) FROM stdin;", date(2021, 1, 1), date(2022, 1, 1)
