@@ -17,7 +17,7 @@ from reelmart.plans.film_marts import dim_films
 from reelmart.plans.staging import FilmCatalog
 from reelmart.session import in_parallel
 from reelmart.sources.keyed import KeyedTable
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import FILM_ACTORS, FILMS
 
@@ -57,7 +57,7 @@ def _update_dim_films(update: Update, changed: Changed) -> None:
 def _update_actors_summary(update: Update, changed: Changed) -> None:
     """Film figures are recomputed for touched actors only. Any of them can move everyone's rank."""
     casts = changed.catalog.limited_to(changed.films.select("film_id")).credits
-    touched = casts.select("actor_id").union(changed.credits.select("actor_id")).distinct()
+    touched = materialize(casts.select("actor_id").union(changed.credits.select("actor_id")).distinct())
     untouched = update.read(ACTORS_SUMMARY).drop(*MARKET_COLUMNS).join(touched, "actor_id", "left_anti")
     figures = untouched.unionByName(actor_figures(changed.catalog.limited_to(touched)))
     update.replace(ACTORS_SUMMARY, with_market_standing(materialize(figures)))
@@ -81,7 +81,7 @@ def _run(
             FILM_ACTORS.name: lambda: CREDIT_REPLICA.first_rows(snapshot.raw(FILM_ACTORS.name)),
         }
     )
-    with store.update() as update:
+    with scratch_scope(spark), store.update() as update:
         films, credits = in_parallel(
             spark, lambda replica: replica.catch_up(update, replica.feed.read(spark, data_dir)), REPLICAS.values()
         )

@@ -53,7 +53,9 @@ class Replica:
         newest = latest_per_key(rows, key, "last_change_id").alias("offered")
         same_key = " AND ".join(f"offered.{name} = stored.{name}" for name in key)
         is_outdated = F.expr(f"{same_key} AND stored.last_change_id >= offered.last_change_id")
-        return self._stored.patch(update, newest.join(self._stored.read(update).alias("stored"), is_outdated, "left_anti"))
+        # Narrowing the stored rows first lets a small delivery be broadcast, so the table is not shuffled.
+        rivals = self._stored.read(update).join(newest, list(key), "left_semi").alias("stored")
+        return self._stored.patch(update, newest.join(rivals, is_outdated, "left_anti"))
 
     def catch_up(self, update: Update, feed: DataFrame, captured_before: datetime | None = None) -> DataFrame:
         """Apply what the feed captured since the last run, and record how far this run got.

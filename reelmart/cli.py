@@ -19,6 +19,7 @@ from reelmart.quality.monitoring import reconcile
 from reelmart.queries import Query, all_queries
 from reelmart.session import start_session
 from reelmart.sources.jdbc import Database
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import read_source
 from reelmart.sources.warehouse import Warehouse
@@ -39,7 +40,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        return 0 if options.run(spark or start_session(f"reelmart {options.command}"), options) else 1
+        spark = spark or start_session(f"reelmart {options.command}")
+        with scratch_scope(spark):
+            return 0 if options.run(spark, options) else 1
     except Exception:
         log.exception("%s failed", options.command)
         return 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import faulty_columns, judge_batches, typed
+from reelmart.operators.constraints import faulty_columns, vet_batches, typed
 from reelmart.operators.joins import attach
 from reelmart.operators.ranking import numbered
 from reelmart.operators.windows import SlicedWindow, running_sum
@@ -25,8 +25,8 @@ def insert_films(store: TableStore, offered: DataFrame) -> None:
     rows of refused batches go to `refused_films` unchanged, with their `faulty_columns`.
     """
     with store.update() as update:
-        judged = offered.withColumn("faulty_columns", faulty_columns(FILM_FIELDS))
-        bad_rows = update.append(REFUSED_FILMS, judged.where("faulty_columns IS NOT NULL"))
+        vetted = offered.withColumn("faulty_columns", faulty_columns(FILM_FIELDS))
+        bad_rows = update.append(REFUSED_FILMS, vetted.where("faulty_columns IS NOT NULL"))
         accepted = attach(offered, bad_rows.select("batch_id").distinct(), ["batch_id"], "left_anti")
         last_id = store.read(FILMS.name).agg(F.max("film_id")).first()[0] if FILMS.name in store.tables else None
         film_id = F.col("place") + (last_id or 0)
@@ -43,15 +43,15 @@ def insert_credits(store: TableStore, offered: DataFrame, parents: dict[str, Dat
     one row per batch, with the size that the table had after it.
     """
     stored = store.read(FILM_ACTORS.name)
-    judged = materialize(judge_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
+    vetted = materialize(vet_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
     batches = materialize(
-        judged.groupBy("batch_id")
+        vetted.groupBy("batch_id")
         .agg(F.count("*").alias("offered_rows"), F.count("broken_constraints").alias("bad_rows"))
         .withColumn("accepted", F.expr("bad_rows = 0"))
     )
     additions = {
-        FILM_ACTORS.name: attach(judged, batches.where("accepted"), ["batch_id"], "left_semi").select(*stored.columns),
-        REFUSED_CREDITS: judged.where("broken_constraints IS NOT NULL"),
+        FILM_ACTORS.name: attach(vetted, batches.where("accepted"), ["batch_id"], "left_semi").select(*stored.columns),
+        REFUSED_CREDITS: vetted.where("broken_constraints IS NOT NULL"),
     }
     with store.update() as update:
         in_parallel(store.spark, lambda name: update.append(name, additions[name]), additions)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.session import in_parallel
 from reelmart.sources.dated import DatedTable
 from reelmart.sources.dumps import damaged_lines, parse_lines, sound_rows
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import DUMP_LINES, FILMS, SOURCE_TABLES
 
@@ -21,12 +21,11 @@ def restore_dumps(store: TableStore, lines: DataFrame) -> None:
     earlier rows and leaves other dumps alone.
     """
     dates = [row.dump_date for row in lines.select("dump_date").distinct().collect()]
-    parsed = materialize(parse_lines(lines, SOURCE_TABLES))
-    outputs = {QUARANTINE: damaged_lines(parsed), **{table.name: sound_rows(parsed, table) for table in SOURCE_TABLES}}
-    with store.update() as update:
-        in_parallel(
-            store.spark, lambda name: DatedTable(name, "dump_date").replace_dates(update, outputs[name], dates), outputs
-        )
+    with scratch_scope(store.spark), store.update() as update:
+        parsed = materialize(parse_lines(lines, SOURCE_TABLES))
+        outputs = {DatedTable(table.name, "dump_date"): sound_rows(parsed, table) for table in SOURCE_TABLES}
+        outputs[DatedTable(QUARANTINE, "dump_date")] = damaged_lines(parsed)
+        in_parallel(store.spark, lambda table: table.replace_dates(update, outputs[table], dates), outputs)
     store.tidy()
 
 

@@ -94,10 +94,10 @@ def with_dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     return flagged.select(*rows.columns, names_where(dangles).alias("dangling_keys"))
 
 
-def judge_batches(
+def vet_batches(
     offered: DataFrame, batch: str, stored: DataFrame, key: Sequence[str], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Judge rows as if their batches were inserted one at a time, each whole or not at all.
+    """Vet rows as if their batches were inserted one at a time, each whole or not at all.
 
     Adds `broken_constraints` to the offered rows, null for a good row. A batch is accepted when all
     its rows are good, and its keys then block those of later batches.

@@ -101,11 +101,12 @@ class Network:
 
     def _offers(self, state: DataFrame) -> DataFrame:
         """For each membership: the team's two labels with most `support`, and a vote's `worth` there."""
+        place = "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place"
         leading = (
             self._by_member.join(state.where("votes > 0"))
             .groupBy("team", "label")
             .agg(F.expr("sum(votes) AS support"))
-            .selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place")
+            .selectExpr("*", place)
             .where("place <= 2")
         )
         worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
@@ -165,8 +166,9 @@ def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
 
 def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:
     """Merge each community into a neighbour that its members meet at least a third as much as each other."""
+    voters = state.where("votes > 0").selectExpr("member", "label AS own", "votes")
     ties = (
-        attach(offers, state.selectExpr("member", "label AS own", "votes"), ["member"])
+        attach(offers, voters, ["member"])
         .groupBy("own", "label")
         .agg(F.expr("sum(double((support - if(label = own, votes, 0)) * worth)) AS strength"))
     )

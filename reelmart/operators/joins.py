@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import shuffle_partitions
+from reelmart.session import partitions_for
 
 MAX_HOT_KEYS = 1024
 
@@ -50,7 +50,7 @@ class SaltedTable:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        partitions = shuffle_partitions(rows.sparkSession)
+        partitions = partitions_for(rows)
         self._key = key
         self._salts = min(2 * partitions, MAX_HOT_KEYS)
         hot_keys = rows.freqItems([key], support=1 / self._salts).first()[0]

@@ -18,9 +18,10 @@ from pyspark.sql.types import ArrayType, DataType
 
 from reelmart.functions.columns import ColumnOrName, column, or_else
 from reelmart.operators.joins import among, attach
-from reelmart.session import shuffle_partitions
+from reelmart.session import partitions_for
 
 SLICES_PER_PARTITION = 4
+MIN_SLICES = 64
 MAX_SLICES = 16384
 PROBES_PER_SLICE = 16
 
@@ -145,7 +146,7 @@ def _place_cuts(positions: DataFrame) -> list[Row]:
     Rows are hashed into a fixed number of bins, and the row with the lowest hash in each bin is a
     probe. That is an even, repeatable draw in one pass. Groups with few probes are left uncut.
     """
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession), MAX_SLICES)
+    slices = min(max(SLICES_PER_PARTITION * partitions_for(positions), MIN_SLICES), MAX_SLICES)
     keys = positions.schema["position"].dataType.names
     probes = (
         positions.withColumn("draw", F.xxhash64("position"))

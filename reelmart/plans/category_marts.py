@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import MEAN_RATING, PRICE, percentage, quotient
+from reelmart.functions.numbers import MEAN_RATING, PRICE, hundredths, percentage, quotient
 from reelmart.operators.ranking import dense_rank
 from reelmart.plans.staging import FilmCatalog
 
@@ -43,7 +43,7 @@ def score_tallies(genre_links: DataFrame, films: DataFrame, weight: Column | int
             F.sum(F.lit(weight)).alias("films"),
             F.sum(weighted_links).alias("links"),
             F.sum(F.when(F.isnotnull("price"), weighted_links)).alias("priced_links"),
-            F.sum((F.col("price") * 100).cast("long") * weighted_links).alias("price_cents"),
+            F.sum(hundredths("price") * weighted_links).alias("price_cents"),
         )
     )
 

@@ -36,9 +36,9 @@ def films_by_genre(catalog: FilmCatalog) -> DataFrame:
     return catalog.film_genres.join(dated_films(catalog), "film_id")
 
 
-def cast_names(catalog: FilmCatalog) -> DataFrame:
+def cast_names(credits: DataFrame, actors: DataFrame) -> DataFrame:
     """Per film id, the sorted array `cast_names` of its credited actors who exist, and their number."""
-    named = catalog.credits.join(catalog.actors, "actor_id")
+    named = credits.join(actors, "actor_id")
     return named.groupBy("film_id").agg(
         sorted_values("actor_name").alias("cast_names"), F.array_size(F.collect_set("actor_id")).alias("cast_size")
     )
@@ -50,7 +50,8 @@ def film_lists(catalog: FilmCatalog) -> DataFrame:
     Both bridges are folded to one row per film before they meet, so cast never multiplies genres.
     """
     genres = catalog.genre_links.groupBy("film_id").agg(sorted_values("category_name").alias("genres"))
-    return dated_films(catalog).join(genres, "film_id", "left").join(cast_names(catalog), "film_id", "left")
+    casts = cast_names(catalog.credits, catalog.actors)
+    return dated_films(catalog).join(genres, "film_id", "left").join(casts, "film_id", "left")
 
 
 def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:

@@ -14,14 +14,19 @@ from reelmart.plans.film_marts import NO_LIST, cast_names, categorized_films, ca
 from reelmart.plans.models import built_warehouse
 from reelmart.plans.staging import FilmCatalog
 from reelmart.plans.star_schema import MARTS
+from reelmart.sources.scratch import materialize
 from reelmart.sources.warehouse import Layout
 
 
 def film_lookup(spark: SparkSession, data_dir: str, title: str = "Velmorra's Lantern") -> DataFrame:
-    """Details, rating tier and cast of every film with exactly this title."""
+    """Details, rating tier and cast of every film with exactly this title.
+
+    The matches and their credits are stored on the way. Spark then knows how few they are, and scans
+    credits and actors without shuffling them.
+    """
     catalog = FilmCatalog.at(spark, data_dir)
-    matches = catalog.films.where(F.col("title") == title)
-    casts = cast_names(catalog.limited_to(matches.select("film_id")))
+    matches = materialize(catalog.films.where(F.col("title") == title))
+    casts = cast_names(materialize(catalog.limited_to(matches.select("film_id")).credits), catalog.actors)
     return matches.join(casts, "film_id", "left").select(
         *matches.columns,
         rating_tier().alias("rating_category"),

@@ -16,7 +16,7 @@ from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
 from reelmart.plans.staging import INTERMEDIATE_VIEWS, STAGING_VIEWS, FilmCatalog
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.tables import ACTORS, CATALOG_TABLES, FILM_ACTORS, FILM_CATEGORY, FILMS, Table
 from reelmart.sources.warehouse import Layout, Warehouse
 
@@ -118,4 +118,5 @@ def _build_marts(warehouse: Warehouse, names: Sequence[str]) -> None:
 
         in_parallel(warehouse.spark, publish, family)
 
-    in_parallel(warehouse.spark, build_family, families.values())
+    with scratch_scope(warehouse.spark):
+        in_parallel(warehouse.spark, build_family, families.values())

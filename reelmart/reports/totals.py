@@ -49,7 +49,8 @@ def latest_excellent_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited film id, its actors' names in order, namesakes repeated."""
-    return cast_names(FilmCatalog.at(spark, data_dir)).select("film_id", listing("cast_names").alias("cast_roster"))
+    catalog = FilmCatalog.at(spark, data_dir)
+    return cast_names(catalog.credits, catalog.actors).select("film_id", listing("cast_names").alias("cast_roster"))
 
 
 def genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,6 +27,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+MIN_PARTITION_BYTES = 4 << 20
 
 
 def start_session(name: str = "reelmart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,9 +36,12 @@ def start_session(name: str = "reelmart", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the rows are too few to fill them."""
+    spark = rows.sparkSession
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    useful = max(estimated_bytes // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -45,5 +50,5 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     Every action has ended by the time the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -77,3 +77,8 @@ class Files:
         system, location = self._locate(folder)
         system.delete(location, True)
         self._own_folders.discard(folder)
+
+    def discard_all(self) -> None:
+        """Remove every folder that `fresh_folder` handed out."""
+        for folder in list(self._own_folders):
+            self.discard(folder)

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from reelmart.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Files | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`.
@@ -27,7 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet, in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex[:16]}"
+    prefix, scope = f"{shared_folder(spark)}/{purpose}-", _scope.get()
+    return scope.fresh_folder(prefix) if scope else prefix + uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends. Nothing may read them afterwards."""
+    files = Files(spark)
+    token = _scope.set(files)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        files.discard_all()
 
 
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:

@@ -13,6 +13,7 @@ A store has one writing application at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -159,6 +160,8 @@ class Update:
         return self.tables[name].read(self.spark)
 
     def new_folder(self, name: str) -> str:
+        if not re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
+            raise ValueError(f"A table name takes lower-case letters, digits and underscores: {name!r}")
         folder = self.store.files.fresh_folder(f"{self.store.root}/{name}/v")
         self.folders.append(folder)
         return folder
@@ -183,6 +186,8 @@ class Update:
 
     def link(self, name: str, columns: str, path: str) -> None:
         """Make existing files the table without copying them. They are never changed or removed."""
+        if not self.store.files.exists(path):
+            raise FileNotFoundError(path)
         self.written[name] = StoredTable(columns, {WHOLE: self.store.files.absolute(path)})
 
 

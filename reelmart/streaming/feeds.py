@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmart.sources.files import Files
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import Table
 
@@ -57,7 +58,7 @@ def for_each_delivery(
 
     def deliver(rows: DataFrame, _number: int) -> None:
         store.tidy()
-        with store.update() as update:
+        with scratch_scope(store.spark), store.update() as update:
             apply(update, rows)
 
     run_streams(store.root, pace, deliveries=stream.writeStream.foreachBatch(deliver))

@@ -62,17 +62,17 @@ def stream_change_landing(
 def stream_intake_quarantine(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
-    """Judge each offered film alone, and return where every one went.
+    """Vet each offered film alone, and return where every one went.
 
     Good rows go to the folder `accepted` with the types of films. Bad rows go to `quarantine`
     unchanged, with their `faulty_columns`. Spark's file sink writes each row exactly once.
     """
     root = TableStore(spark, store_dir).root
-    judged = read_feed(spark, FILM_INTAKE, data_dir, pace).withColumn("faulty_columns", faulty_columns(FILM_FIELDS))
-    good = judged.where("faulty_columns IS NULL").drop("faulty_columns")
+    vetted = read_feed(spark, FILM_INTAKE, data_dir, pace).withColumn("faulty_columns", faulty_columns(FILM_FIELDS))
+    good = vetted.where("faulty_columns IS NULL").drop("faulty_columns")
     outputs = {
         "accepted": good.withColumns({field.name: typed(field) for field in FILM_FIELDS}),
-        "quarantine": judged.where("faulty_columns IS NOT NULL"),
+        "quarantine": vetted.where("faulty_columns IS NOT NULL"),
     }
     sinks = {name: rows.writeStream.format("parquet").option("path", f"{root}/{name}") for name, rows in outputs.items()}
     run_streams(root, pace, **sinks)

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from reelmart.jobs.archive import ARCHIVE, archive_nights, expire_nights
+from reelmart.session import in_parallel
 from reelmart.sources.files import Files
 from reelmart.sources.keyed import KeyedTable
-from reelmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from reelmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import FILM_SNAPSHOTS
 from tests.comparison import rows_of
@@ -99,6 +100,24 @@ def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     assert all(urlparse(file).path.startswith(urlparse(named).path) for file in rows.inputFiles())
 
 
+def test_a_scope_removes_the_intermediate_rows_of_its_threads_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = in_parallel(spark, materialize, [spark.range(2)])
+        assert ids(inside) == [0, 1]
+    assert not any(map(Files(spark).exists, inside.inputFiles()))
+    assert ids(outside) == [0]
+
+
+def test_a_missing_or_misnamed_table_is_refused(spark, tmp_path):
+    with TableStore(spark, tmp_path).update() as update:
+        with pytest.raises(FileNotFoundError):
+            update.link("films", "id bigint", str(tmp_path / "absent"))
+        with pytest.raises(ValueError, match="table name"):
+            update.replace("../films", spark.range(1))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
