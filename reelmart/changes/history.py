@@ -46,14 +46,21 @@ def film_versions(films: DataFrame, changes: DataFrame) -> DataFrame:
         turns, version_no=running_sum(F.col("present").cast("long")), valid_to=following("changed_at")
     )
     return versions.where("present").selectExpr(
-        "film_id", "version_no", *FILM_ATTRIBUTES, "changed_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current"
+        "film_id",
+        "version_no",
+        *FILM_ATTRIBUTES,
+        "changed_at AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
 def film_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the versioned film dimension."""
     with TableStore(spark, store_dir).update() as update:
-        return update.replace("film_history", film_versions(FILMS.read(spark, data_dir), FILM_CHANGES.read(spark, data_dir)))
+        return update.replace(
+            "film_history", film_versions(FILMS.read(spark, data_dir), FILM_CHANGES.read(spark, data_dir))
+        )
 
 
 def credit_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +153,6 @@ def _daily_moves(states: DataFrame) -> DataFrame:
         "rating_tenths": "coalesce(state.user_rating * 10, 0)",
     }
     amounts = at_day_end.withColumns({name: F.expr(part).cast("long") for name, part in parts.items()})
-    return amounts.select("film_id", "day", *[(F.col(name) - F.lag(name, 1, 0).over(days)).alias(name) for name in parts])
+    return amounts.select(
+        "film_id", "day", *[(F.col(name) - F.lag(name, 1, 0).over(days)).alias(name) for name in parts]
+    )

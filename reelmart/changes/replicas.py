@@ -49,7 +49,9 @@ class Replica:
     def apply(self, update: Update, changes: DataFrame) -> DataFrame:
         """Merge changes in any order. Returns the rows that took effect, with a `deleted` flag."""
         key = self.table.key
-        rows = changes.select(*self.table.columns, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted"))
+        rows = changes.select(
+            *self.table.columns, F.col("change_id").alias("last_change_id"), is_delete().alias("deleted")
+        )
         newest = latest_per_key(rows, key, "last_change_id").alias("offered")
         same_key = " AND ".join(f"offered.{name} = stored.{name}" for name in key)
         is_outdated = F.expr(f"{same_key} AND stored.last_change_id >= offered.last_change_id")

@@ -24,7 +24,12 @@ def describe_landed(landing: Warehouse, names: Iterable[str]) -> DataFrame:
     """Rows, nulls and distinct values of every landed column, to compare with the source."""
     profiles = stack(labelled(profile_columns(landing.read(name)), table_name=name) for name in names)
     return profiles.selectExpr(
-        "table_name", "lower(column_name) AS column_name", "column_position", "row_count", "null_count", "distinct_count"
+        "table_name",
+        "lower(column_name) AS column_name",
+        "column_position",
+        "row_count",
+        "null_count",
+        "distinct_count",
     )
 
 

@@ -32,7 +32,8 @@ def insert_films(store: TableStore, offered: DataFrame) -> None:
         film_id = F.col("place") + (last_id or 0)
         values = [typed(field).alias(field.name) for field in FILM_FIELDS]
         update.append(
-            FILMS.name, numbered(accepted, "place", ["intake_id"]).select(film_id.alias("film_id"), "intake_id", *values)
+            FILMS.name,
+            numbered(accepted, "place", ["intake_id"]).select(film_id.alias("film_id"), "intake_id", *values),
         )
 
 

@@ -40,7 +40,10 @@ def predict_user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         scored = films.withColumn("prediction", F.lit((lowest + highest) / 2 if mean is None else float(mean)))
     return scored.selectExpr(
-        "film_id", "held_out", "user_rating", f"round(least(greatest(prediction, {lowest}), {highest}), 4) AS predicted_rating"
+        "film_id",
+        "held_out",
+        "user_rating",
+        f"round(least(greatest(prediction, {lowest}), {highest}), 4) AS predicted_rating",
     )
 
 

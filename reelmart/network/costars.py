@@ -41,7 +41,9 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     completed = met.join(credits.withColumn("one_more", F.lit(1)), ["film_id", "actor_id"], "left")
-    mean = quotient(F.expr("rating_total + nvl(user_rating, 0)"), F.expr("rated + nvl2(user_rating, 1, 0)"), MEAN_RATING)
+    mean = quotient(
+        F.expr("rating_total + nvl(user_rating, 0)"), F.expr("rated + nvl2(user_rating, 1, 0)"), MEAN_RATING
+    )
     return completed.select(
         "actor_a",
         "actor_b",
@@ -71,4 +73,5 @@ def _outside_largest_film(credits: DataFrame) -> DataFrame:
     """Each actor's credits but the one with the largest cast, which the struct `largest` names."""
     sized = attach(credits, credits.groupBy("film_id").agg(F.count("*").alias("cast_size")), ["film_id"])
     largest = sized.groupBy("actor_id").agg(F.max(F.struct("cast_size", "film_id")).alias("largest"))
-    return attach(sized, largest, ["actor_id"]).where("film_id <> largest.film_id").withColumnRenamed("actor_id", "actor")
+    others = attach(sized, largest, ["actor_id"]).where("film_id <> largest.film_id")
+    return others.withColumnRenamed("actor_id", "actor")

@@ -111,8 +111,12 @@ def assertion_report(spark: SparkSession, read: Reader, assertions: Sequence[Ass
             null_rules[rule.table].append((number, rule.column))
         elif can_run:
             violations.append(rule.violations(read).selectExpr(f"{number} AS rule"))
-    violations += [_nulls(read(table), rules, "_rule").selectExpr("_rule AS rule") for table, rules in null_rules.items()]
-    rules = constant_table(spark, declared, "rule int, table_name string, column_name string, check_name string, ran boolean")
+    violations += [
+        _nulls(read(table), rules, "_rule").selectExpr("_rule AS rule") for table, rules in null_rules.items()
+    ]
+    rules = constant_table(
+        spark, declared, "rule int, table_name string, column_name string, check_name string, ran boolean"
+    )
     return rules.join(stack(violations).groupBy("rule").count(), "rule", "left").selectExpr(
         "table_name",
         "column_name",

@@ -129,7 +129,9 @@ def components(memberships: DataFrame) -> DataFrame:
     merges = []
     while not merges or not memberships.isEmpty():
         leaders = memberships.groupBy("team").agg(_first("member").alias("label"))
-        merge = materialize(attach(memberships, leaders, ["team"]).groupBy("member").agg(_first("label").alias("label")))
+        merge = materialize(
+            attach(memberships, leaders, ["team"]).groupBy("member").agg(_first("label").alias("label"))
+        )
         merges.append(merge)
         merged = attach(memberships, merge, ["member"]).selectExpr("team", "label AS member").distinct()
         linking = merged.groupBy("team").count().where("count > 1")
@@ -161,7 +163,8 @@ def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
         )
     )
     best = "max_by(struct(label, teams IS NOT NULL AS kept), struct(strength, xxhash64(label))) AS best"
-    return strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best)).select("member", "teams", "best.*")
+    winners = strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best))
+    return winners.select("member", "teams", "best.*")
 
 
 def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:

@@ -22,12 +22,13 @@ def distinct_within(
     """
     span = seconds * SECOND_MICROS
     instants = events.select(key, member, F.unix_micros(time).alias("at"))
+    sightings = instants.selectExpr(key, "at", "0 AS step", "true AS is_event")
     marks = (
-        stack([_stretch_marks(instants, key, member, span), instants.selectExpr(key, "at", "0 AS step", "true AS is_event")])
+        stack([_stretch_marks(instants, key, member, span), sightings])
         .groupBy(key, "at")
         .agg(F.sum("step").alias("step"), F.bool_or("is_event").alias("is_event"))
     )
-    points = materialize(stack([marks, starts.select(start_id, key, F.unix_micros(time).alias("at"), F.lit(0).alias("step"))]))
+    points = materialize(stack([marks, starts.selectExpr(start_id, key, f"unix_micros({time}) AS at", "0 AS step")]))
     swept = SlicedWindow(points, [key], [-F.col("at"), start_id]).apply(
         points, members=running_sum("step"), nearest=running_max(F.expr("if(is_event, -at, NULL)"))
     )

@@ -77,7 +77,8 @@ def one_edit_pairs(rows: DataFrame, text: str) -> DataFrame:
     one leaves the other. Joining on those remainders meets matches only.
     """
     row = f"struct({', '.join([text, *(name for name in rows.columns if name != text)])})"
-    remainders = rows.selectExpr(f"{row} AS row", f"xxhash64({text}) AS origin", f"explode(sequence(0, length({text}))) AS gap").selectExpr(
+    gaps = f"explode(sequence(0, length({text}))) AS gap"
+    remainders = rows.selectExpr(f"{row} AS row", f"xxhash64({text}) AS origin", gaps).selectExpr(
         "*", f"xxhash64(if(gap = 0, row.{text}, overlay(row.{text} PLACING '' FROM gap FOR 1))) AS remainder"
     )
     # Few remainders come from two texts. Finding those takes only hashes, so few texts are ever shuffled.

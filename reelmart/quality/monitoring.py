@@ -145,7 +145,9 @@ def schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics on every column of the five source tables."""
-    profiles = [labelled(profile_columns(table.read(spark, data_dir)), table_name=table.name) for table in SOURCE_TABLES]
+    profiles = [
+        labelled(profile_columns(table.read(spark, data_dir)), table_name=table.name) for table in SOURCE_TABLES
+    ]
     return stack(profiles).drop("column_position")
 
 

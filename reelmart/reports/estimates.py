@@ -35,18 +35,26 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         decades.withColumn("period", F.explode(periods))
         .groupBy("category_name", "period")
-        .agg(F.sum("credits").alias("credit_count"), F.hll_sketch_estimate(F.hll_union_agg("actors")).alias("approx_actors"))
+        .agg(
+            F.sum("credits").alias("credit_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("actors")).alias("approx_actors"),
+        )
     )
 
 
-def approx_price_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95)) -> DataFrame:
+def approx_price_percentiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 95)
+) -> DataFrame:
     """The quartiles and the upper tail of rental prices in each genre."""
     shares = [percent / 100 for percent in percents]
     genres = (
         films_by_genre(FilmCatalog.at(spark, data_dir))
         .where("price IS NOT NULL")
         .groupBy("category_name")
-        .agg(F.count("*").alias("priced_films"), F.percentile_approx("price", shares, PERCENTILE_ACCURACY).alias("prices"))
+        .agg(
+            F.count("*").alias("priced_films"),
+            F.percentile_approx("price", shares, PERCENTILE_ACCURACY).alias("prices"),
+        )
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "prices")).alias("pct", "approx_price")
     return genres.select("*", by_percent).select("category_name", "pct", "priced_films", "approx_price")

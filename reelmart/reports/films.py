@@ -93,15 +93,20 @@ def actor_career_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     years = (
         catalog.credits.join(catalog.films.where("release_date IS NOT NULL"), "film_id")
         .groupBy("actor_id", F.year("release_date").alias("release_year"))
-        .agg(F.count("*").alias("year_films"), total("user_rating").alias("rating_total"), F.count("user_rating").alias("rated"))
+        .agg(
+            F.count("*").alias("year_films"),
+            total("user_rating").alias("rating_total"),
+            F.count("user_rating").alias("rated"),
+        )
     )
     career = Window.partitionBy("actor_id").orderBy("release_year")
     to_date = so_far(career)
+    mean_to_date = quotient(F.sum("rating_total").over(to_date), F.sum("rated").over(to_date), MEAN_RATING)
     return years.join(catalog.actors.select("actor_id"), "actor_id").select(
         "actor_id",
         "release_year",
         "year_films",
         F.sum("year_films").over(to_date).alias("films_to_date"),
-        quotient(F.sum("rating_total").over(to_date), F.sum("rated").over(to_date), MEAN_RATING).alias("avg_rating_to_date"),
+        mean_to_date.alias("avg_rating_to_date"),
         (F.col("release_year") - F.lag("release_year").over(career)).alias("years_since_previous"),
     )

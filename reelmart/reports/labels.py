@@ -18,7 +18,9 @@ from reelmart.sources.tables import FILM_CATEGORY, FILM_FIELDS, FILM_INTAKE, USE
 
 def typed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offered films as they would be stored, with null for every value that does not convert."""
-    return FILM_INTAKE.read(spark, data_dir).select("intake_id", *[typed(field).alias(field.name) for field in FILM_FIELDS])
+    return FILM_INTAKE.read(spark, data_dir).select(
+        "intake_id", *[typed(field).alias(field.name) for field in FILM_FIELDS]
+    )
 
 
 def email_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def email_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre link's name as entered, beside the upper-case name that the marts use."""
     links = FILM_CATEGORY.read(spark, data_dir)
-    return links.select("category_id", F.col("category_name").alias("spelling"), upper("category_name").alias("category_name"))
+    return links.select(
+        "category_id", F.col("category_name").alias("spelling"), upper("category_name").alias("category_name")
+    )
 
 
 def release_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,9 @@ def shelf_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's score per unit of price; null for a free film."""
     films = FilmCatalog.at(spark, data_dir).films
-    return films.select("film_id", "user_rating", "price", quotient("user_rating", "price", PRICE).alias("score_per_price"))
+    return films.select(
+        "film_id", "user_rating", "price", quotient("user_rating", "price", PRICE).alias("score_per_price")
+    )
 
 
 def film_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's certificate and price, under the names that the marts give them."""
-    return FilmCatalog.at(spark, data_dir).films.selectExpr("film_id", "title", "rating AS mpaa_rating", "price AS rental_price")
+    return FilmCatalog.at(spark, data_dir).films.selectExpr(
+        "film_id", "title", "rating AS mpaa_rating", "price AS rental_price"
+    )
 
 
 def rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,9 @@ def rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def certified_films_since(spark: SparkSession, data_dir: str, certificate: str = "PG", year: int = 1990) -> DataFrame:
     """The films with a certificate from a year on. The year is tested as a date, which Parquet can skip by."""
     new_year = F.make_date(F.lit(year), F.lit(1), F.lit(1))
-    return FilmCatalog.at(spark, data_dir).films.where((F.col("rating") == certificate) & (F.col("release_date") >= new_year))
+    return FilmCatalog.at(spark, data_dir).films.where(
+        (F.col("rating") == certificate) & (F.col("release_date") >= new_year)
+    )
 
 
 def films_titled(spark: SparkSession, data_dir: str, title: str = "Velmorra's Lantern") -> DataFrame:

@@ -110,7 +110,9 @@ def _block_header(tables: Sequence[Table]) -> Column:
         return f"if({is_wanted}, int(array_position({listed}, '{name}')) - 1, NULL) AS {name}"
 
     places = ", ".join(map(place, dict.fromkeys(name for table in tables for name in table.columns)))
-    return F.expr(f"struct(if({is_among(tables)}, {named}, NULL) AS table_name, size({listed}) AS field_count, {places})")
+    return F.expr(
+        f"struct(if({is_among(tables)}, {named}, NULL) AS table_name, size({listed}) AS field_count, {places})"
+    )
 
 
 def _unescaped(name: str) -> str:

@@ -43,7 +43,9 @@ class ChangeLog:
         days = dated.agg(F.collect_set("change_date")).first()[0]
         fresh = dated.distinct().join(self.read(days), self._identity, "left_anti").select(*dated.columns)
         # With an attempt id of its own, this write cannot commit files that a killed one left behind.
-        writer = fresh.hint("rebalance", "change_date").write.option("mapreduce.job.application.attempt.id", randbits(30))
+        writer = fresh.hint("rebalance", "change_date").write.option(
+            "mapreduce.job.application.attempt.id", randbits(30)
+        )
         writer.partitionBy("change_date").parquet(self.folder, mode="append")
         return days
 
@@ -74,7 +76,9 @@ def stream_intake_quarantine(
         "accepted": good.withColumns({field.name: typed(field) for field in FILM_FIELDS}),
         "quarantine": vetted.where("faulty_columns IS NOT NULL"),
     }
-    sinks = {name: rows.writeStream.format("parquet").option("path", f"{root}/{name}") for name, rows in outputs.items()}
+    sinks = {
+        name: rows.writeStream.format("parquet").option("path", f"{root}/{name}") for name, rows in outputs.items()
+    }
     run_streams(root, pace, **sinks)
     landed = stack(
         labelled(spark.read.schema(rows.schema).parquet(f"{root}/{name}"), destination=name)

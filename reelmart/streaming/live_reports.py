@@ -33,10 +33,14 @@ NEW_FILM_CREDITS = KeyedTable("new_film_credits", ["change_id"])
 ONE_DAY = timedelta(days=1)
 
 
-def stream_change_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG) -> DataFrame:
+def stream_change_volume(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
+) -> DataFrame:
     """Changes, films touched and worst delay per UTC hour and kind of film change."""
     store = TableStore(spark, store_dir)
-    changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select("change_id", "film_id", "op", "changed_at", "captured_at")
+    changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select(
+        "change_id", "film_id", "op", "changed_at", "captured_at"
+    )
     log = ChangeLog(store, changes)
 
     def recount(update: Update, _delivery: DataFrame, days: Sequence[date]) -> None:
@@ -54,14 +58,18 @@ def stream_change_volume(spark: SparkSession, data_dir: str, store_dir: str | No
     return _maintain(HOURLY_VOLUME, store, changes, log, pace, recount)
 
 
-def stream_tier_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG) -> DataFrame:
+def stream_tier_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
+) -> DataFrame:
     """Every change that moved a film from one rating tier to another.
 
     A late change takes its place in the film's order, so it can add, alter or withdraw rows.
     """
     store = TableStore(spark, store_dir)
     films = FILMS.read(spark, data_dir)
-    changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select("change_id", "film_id", "op", "changed_at", "user_rating")
+    changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select(
+        "change_id", "film_id", "op", "changed_at", "user_rating"
+    )
     log = ChangeLog(store, changes)
 
     def retrace(update: Update, delivery: DataFrame, _days: Sequence[date]) -> None:
@@ -79,7 +87,9 @@ def stream_new_film_credits(
 ) -> DataFrame:
     """For every inserted film: the actors credited within 24 hours, and when the first one was."""
     store = TableStore(spark, store_dir)
-    both = stack(labelled(read_feed(spark, feed, data_dir, pace), feed=feed.name) for feed in (FILM_CHANGES, CREDIT_CHANGES))
+    both = stack(
+        labelled(read_feed(spark, feed, data_dir, pace), feed=feed.name) for feed in (FILM_CHANGES, CREDIT_CHANGES)
+    )
     inserts = both.where("op = 'insert'").select("feed", "change_id", "film_id", "actor_id", "changed_at")
     log = ChangeLog(store, inserts, identity=["feed", "change_id"])
 
@@ -91,7 +101,9 @@ def stream_new_film_credits(
         starts = new_films.select("change_id", "film_id", "changed_at")
         credits = touched.where(F.col("feed") == CREDIT_CHANGES.name)
         matched = distinct_within(starts, credits, "film_id", "changed_at", "change_id", "actor_id", DAY_SECONDS)
-        NEW_FILM_CREDITS.patch(update, matched.toDF("change_id", "film_id", "inserted_at", "actors_credited", "first_credit_at"))
+        NEW_FILM_CREDITS.patch(
+            update, matched.toDF("change_id", "film_id", "inserted_at", "actors_credited", "first_credit_at")
+        )
 
     return _maintain(NEW_FILM_CREDITS, store, inserts, log, pace, rematch)
 

@@ -18,7 +18,9 @@ SCORE_TALLIES = "score_tallies"
 CATEGORY_SUMMARY = "fct_category_summary"
 
 
-def stream_film_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG) -> DataFrame:
+def stream_film_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
+) -> DataFrame:
     """Apply each delivery's inserts, updates and deletes to the stored films, and return them."""
     store = TableStore(spark, store_dir)
     store.start_with({FILMS.name: lambda: FILM_REPLICA.first_rows(FILMS.read(spark, data_dir))})

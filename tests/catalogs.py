@@ -55,23 +55,70 @@ def clean_catalog() -> dict[str, list[tuple]]:
         ],
         "actors": [(1, "Ada de Vries"), (2, "Bo Lund"), (3, "Bo Lund"), (4, "Solo")],
         "film_actors": [(1, 1), (2, 1), (1, 2), (1, 3), (4, 3)],
-        "film_category": [(1, 1, "Drama"), (2, 1, "drama"), (3, 2, "Drama"), (4, 2, "War"), (5, 3, "War"), (6, 4, "Drama")],
+        "film_category": [
+            (1, 1, "Drama"), (2, 1, "drama"), (3, 2, "Drama"), (4, 2, "War"), (5, 3, "War"), (6, 4, "Drama")
+        ],
         "users": [(1, "Kim", "Berg", "kim@example.com", date(1990, 1, 1))],
     }
 
 
-TITLES = ["Velmorra's Lantern", "velmorra's lantern", "", "NULL", "\\N", " Twin\tPeak ", "twin peak", "Сон", "100%\n", "𝄞"]
-NAMES = ["", " ", "Solo", "Sole", "a b c", "a  b", " lead", "Zoë Ng", "ZOE NG", "Zoe\N{NO-BREAK SPACE}Ng", "Al, Jr.", "A", "𝄞", "ab", "ba", "aab"]
-GENRES = ["Drama", "drama", "Drama ", " Noir/Neo", "Épopée", "сказка", "Unspecified", "Cloak, Dagger", "", "Straße", "\uffee", "𝄞"]
+TITLES = [
+    "Velmorra's Lantern", "velmorra's lantern", "", "NULL", "\\N", " Twin\tPeak ", "twin peak", "Сон", "100%\n", "𝄞"
+]
+NAMES = [
+    "",
+    " ",
+    "Solo",
+    "Sole",
+    "a b c",
+    "a  b",
+    " lead",
+    "Zoë Ng",
+    "ZOE NG",
+    "Zoe\N{NO-BREAK SPACE}Ng",
+    "Al, Jr.",
+    "A",
+    "𝄞",
+    "ab",
+    "ba",
+    "aab",
+]
+GENRES = [
+    "Drama",
+    "drama",
+    "Drama ",
+    " Noir/Neo",
+    "Épopée",
+    "сказка",
+    "Unspecified",
+    "Cloak, Dagger",
+    "",
+    "Straße",
+    "\uffee",
+    "𝄞",
+]
 CERTIFICATES = ["G", "PG", "PG", "PG", "R", "R ", "pg-13", "", None]
 SCORES = [None, *map(Decimal, ["1.0", "2.9", "3.0", "3.9", "4.0", "4.0", "4.0", "4.0", "4.4", "4.5", "5.0", "-9.9"])]
 PRICES = [None, *map(Decimal, ["0.00", "4.99", "4.99", "4.99", "5.00", "5.50", "7.25", "999.99", "-2.01"])]
 DAYS = [None, date(1915, 1, 1), date(1989, 12, 31), date(1990, 1, 1), date(1999, 12, 31), *[date(2000, 1, 1)] * 3]
 NUMBER_TEXTS = [
     *[None, "", " ", "4", " 3.5 ", "+2", "0.95", "0.949", "5.04", "5.05", "9.95", "-0.04", "-2.005", "0008.50"],
-    *["999.994", "999.995", "9" * 60, "-" + "9" * 60, "3." + "4" * 60, "0" * 60 + "4", "1e0", ".5", "4.", "3\n", "\t3", "٣"],
+    "999.994",
+    "999.995",
+    "9" * 60,
+    "-" + "9" * 60,
+    "3." + "4" * 60,
+    "0" * 60 + "4",
+    "1e0",
+    ".5",
+    "4.",
+    "3\n",
+    "\t3",
+    "٣",
+]
+DATE_TEXTS = [
+    None, "", " 2004-02-29 ", "2021-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "1987", "2020-1-1", "2020-01-01 x"
 ]
-DATE_TEXTS = [None, "", " 2004-02-29 ", "2021-02-29", "0001-01-01", "0000-01-01", "1582-10-10", "1987", "2020-1-1", "2020-01-01 x"]
 
 
 def awkward_catalog(seed: int = 7) -> dict[str, list[tuple]]:
@@ -101,7 +148,9 @@ def awkward_catalog(seed: int = 7) -> dict[str, list[tuple]]:
             *[(link, random.choice([None, *[some_film()] * 9]), random.choice(GENRES)) for link in range(260)],
             (260, None, "Orphaned"),
         ],
-        "users": [(user, None, "Berg", random.choice([None, "", "a@example.com", "A@b@c", "x"]), None) for user in range(9)],
+        "users": [
+            (user, None, "Berg", random.choice([None, "", "a@example.com", "A@b@c", "x"]), None) for user in range(9)
+        ],
         "film_intake": _film_offers(random),
         "credit_intake": _credit_offers(random, credits),
         "film_changes": _changes(random, lambda: (some_film(),), lambda: random.choice([values(), films[3][1:]])),
@@ -113,11 +162,16 @@ def awkward_catalog(seed: int = 7) -> dict[str, list[tuple]]:
 
 def _film_offers(random: Random) -> list[tuple]:
     sound = ["Film", "2001-02-03", "1.50", "G", "4.2"]
-    choices = [[None, "", "𝄞" * 255, "x" * 256], DATE_TEXTS, NUMBER_TEXTS, [None, "é" * 10, "PG" + " " * 9], NUMBER_TEXTS]
+    choices = [
+        [None, "", "𝄞" * 255, "x" * 256], DATE_TEXTS, NUMBER_TEXTS, [None, "é" * 10, "PG" + " " * 9], NUMBER_TEXTS
+    ]
     offers = [[*sound[:place], text, *sound[place + 1 :]] for place, texts in enumerate(choices) for text in texts]
     offers += [list(map(random.choice, choices)) for _ in range(20)] + [sound] * 60
     numbers = random.sample(range(10**12), len(offers))
-    return [(number, index % 130, FEED_START, *offer) for index, (number, offer) in enumerate(zip(numbers, offers, strict=True))]
+    return [
+        (number, index % 130, FEED_START, *offer)
+        for index, (number, offer) in enumerate(zip(numbers, offers, strict=True))
+    ]
 
 
 def _credit_offers(random: Random, stored: list[tuple]) -> list[tuple]:
@@ -133,7 +187,9 @@ def _changes(random: Random, key, values) -> list[tuple]:
     changes = []
     for number in range(300):
         day = random.choice([day for day in range(20) if day != 11] + [15] * 6)
-        changed_at = FEED_START + timedelta(days=day, hours=random.choice([0, 0, 5, 24]), microseconds=-random.randrange(2))
+        changed_at = FEED_START + timedelta(
+            days=day, hours=random.choice([0, 0, 5, 24]), microseconds=-random.randrange(2)
+        )
         delay = timedelta(seconds=random.choice([-0.5, 1.9, 3600, 3600.5, 9 * 86400]))
         op = random.choice(["insert", "insert", "update", "update", "delete", "DELETE"])
         changes.append((number**5 - 40, *key(), op, changed_at, changed_at + delay, *values()))
@@ -157,7 +213,12 @@ def _dump_lines() -> list[tuple]:
     dumps = {
         date(2021, 1, 1): [
             "    stray integer,",
-            *["CREATE TABLE public.films (", "    film_id integer,", "    title text,,", "    bare", "    film_id bigint", ");"],
+            "CREATE TABLE public.films (",
+            "    film_id integer,",
+            "    title text,,",
+            "    bare",
+            "    film_id bigint",
+            ");",
             *["    outside text", "CREATE TABLE public.gone (", "    id bigint", ");", "DROP TABLE public.films;"],
             film_block,
             *[f"1.50\t{film_id}\tA1\tFilm\t2001-02-03\t4.5" for film_id in range(150)],
@@ -172,7 +233,12 @@ def _dump_lines() -> list[tuple]:
         ],
         date(2022, 1, 1): [
             *["Not a film", "CREATE TABLE public.films (", "    title text,", "    film_id bigint,", "    bare date"],
-            *["CREATE TABLE public.users (", "    id bigint", ");", "COPY public.users (id, email) FROM stdin;", "1\t", "\\."],
+            "CREATE TABLE public.users (",
+            "    id bigint",
+            ");",
+            "COPY public.users (id, email) FROM stdin;",
+            "1\t",
+            "\\.",
         ],
         date(2023, 1, 1): ["-- no tables"],
     }

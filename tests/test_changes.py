@@ -12,13 +12,24 @@ from reelmart.changes.replicas import FILM_REPLICA, merge_credit_changes, merge_
 from reelmart.definitions import definition_of
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import FILM_CHANGES
-from tests.catalogs import FEED_START, TABLES, awkward_catalog, clean_catalog, film, film_change, write_catalog, write_rows
+from tests.catalogs import (
+    FEED_START,
+    TABLES,
+    awkward_catalog,
+    clean_catalog,
+    film,
+    film_change,
+    write_catalog,
+    write_rows,
+)
 from tests.comparison import assert_matches_sql, rows_of
 
 FEEDS = ("film_changes", "credit_changes")
 
 
-@pytest.mark.parametrize("job", [merge_film_changes, merge_credit_changes, incremental_dim_films, incremental_actors_summary])
+@pytest.mark.parametrize(
+    "job", [merge_film_changes, merge_credit_changes, incremental_dim_films, incremental_actors_summary]
+)
 def test_runs_over_a_growing_feed_and_an_idle_run(spark, tmp_path, job):
     tables, cut = awkward_catalog(), FEED_START + timedelta(days=15, hours=3)
 
@@ -36,7 +47,11 @@ def test_runs_over_a_growing_feed_and_an_idle_run(spark, tmp_path, job):
 
 
 def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
-    changes = [film_change(5, 1, "4.0"), film_change(6, 2, None, "delete"), *[film_change(n, n, "1.0", late_days=20) for n in (1, 2)]]
+    changes = [
+        film_change(5, 1, "4.0"),
+        film_change(6, 2, None, "delete"),
+        *[film_change(n, n, "1.0", late_days=20) for n in (1, 2)],
+    ]
     data_dir = write_catalog(tmp_path, films=[film(1), film(2), film(3)], film_changes=changes)
     merged = merge_film_changes(spark, data_dir).select("film_id", "user_rating", "last_change_id")
     assert set(rows_of(merged)) == {(1, Decimal("4.0"), 5), (3, Decimal("3.0"), None)}
@@ -55,7 +70,9 @@ def test_a_failed_merge_keeps_the_table_and_its_progress(spark, tmp_path):
 
 def test_only_touched_films_are_written_again(spark, tmp_path):
     credit = (1, 4, 4, "insert", FEED_START, FEED_START)
-    data_dir = write_catalog(tmp_path / "data", **clean_catalog(), film_changes=[film_change(1, 2, None, "delete")], credit_changes=[credit])
+    data_dir = write_catalog(
+        tmp_path / "data", **clean_catalog(), film_changes=[film_change(1, 2, None, "delete")], credit_changes=[credit]
+    )
     incremental_dim_films(spark, data_dir, tmp_path / "store")
     patch = TableStore(spark, tmp_path / "store").tables[DIM_FILMS.name].read(spark, ["patch-1"])
     assert sorted(patch.select("film_id", "cast_roster").collect()) == [(2, None), (4, "Bo Lund, Solo")]

@@ -9,7 +9,9 @@ from tests.comparison import rows_of
 
 
 def test_fifty_different_assertions_are_declared():
-    assert Counter(rule.check for rule in set(ASSERTIONS)) == {"not_null": 34, "unique": 12, "accepted_values": 2, "relationships": 2}
+    assert Counter(rule.check for rule in set(ASSERTIONS)) == {
+        "not_null": 34, "unique": 12, "accepted_values": 2, "relationships": 2
+    }
 
 
 def test_every_rule_counts_its_failures_and_a_broken_rule_stops_no_other(spark, tmp_path):
@@ -28,4 +30,6 @@ def test_every_rule_counts_its_failures_and_a_broken_rule_stops_no_other(spark,
         Unique("nowhere", "id"): (None, "error"),
     }
     report = check_warehouse(warehouse, list(expected))
-    assert rows_of(report) == Counter((rule.table, rule.column, rule.check, *result) for rule, result in expected.items())
+    assert rows_of(report) == Counter(
+        (rule.table, rule.column, rule.check, *result) for rule, result in expected.items()
+    )

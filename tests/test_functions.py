@@ -39,7 +39,9 @@ def test_percentages_round_half_away_from_zero(spark):
 
 def test_tiers_start_at_their_floor(spark):
     scores = [F.lit(score).cast("decimal(2,1)") for score in ("4.5", "4.4", "4.0", "3.9", "3.0", "2.9", None)]
-    assert evaluate(spark, *map(rating_tier, scores)) == ["Excellent", "Good", "Good", "Average", "Average", "Poor", "Poor"]
+    assert evaluate(spark, *map(rating_tier, scores)) == [
+        "Excellent", "Good", "Good", "Average", "Average", "Poor", "Poor"
+    ]
 
 
 def test_upper_case_keeps_spaces_and_accents(spark):
@@ -76,4 +78,5 @@ def test_a_span_counts_calendar_years(spark):
 )
 def test_text_converts_strictly(spark, configure, ansi, text, data_type, entered, exact):
     configure({"spark.sql.ansi.enabled": ansi})
-    assert evaluate(spark, entered_value(F.lit(text), data_type), exact_value(F.lit(text), data_type)) == [entered, exact]
+    conversions = [convert(F.lit(text), data_type) for convert in (entered_value, exact_value)]
+    assert evaluate(spark, *conversions) == [entered, exact]

@@ -18,7 +18,9 @@ def test_credits_end_as_if_batches_were_offered_one_at_a_time(spark, request, fo
     for _, batch, *pair in fetch(data_dir, "FROM credit_intake ORDER BY batch_id"):
         batches[batch].append(tuple(pair))
     for batch, pairs in batches.items():
-        bad = sum(pair[0] not in films or pair[1] not in actors or pair in table or pairs.count(pair) > 1 for pair in pairs)
+        bad = sum(
+            pair[0] not in films or pair[1] not in actors or pair in table or pairs.count(pair) > 1 for pair in pairs
+        )
         table.update([] if bad else pairs)
         expected.append((batch, len(pairs), bad, not bad, len(table)))
 
@@ -28,7 +30,9 @@ def test_credits_end_as_if_batches_were_offered_one_at_a_time(spark, request, fo
 
 def test_refused_credits_name_the_constraints_that_they_broke(spark, tmp_path):
     offers = [(1, None, 1), (2, 1, 1), (3, 9, 9), (3, 3, 1), (4, 3, 1), (5, 3, 1)]
-    data_dir = write_catalog(tmp_path / "data", **clean_catalog(), credit_intake=[(n, *offer) for n, offer in enumerate(offers)])
+    data_dir = write_catalog(
+        tmp_path / "data", **clean_catalog(), credit_intake=[(n, *offer) for n, offer in enumerate(offers)]
+    )
     write_constrained(spark, data_dir, tmp_path / "store")
     refused = TableStore(spark, tmp_path / "store").read(REFUSED_CREDITS)
     assert sorted(refused.select("batch_id", "broken_constraints").collect()) == [
@@ -45,6 +49,10 @@ def test_film_ids_continue_from_the_stored_ones_and_bad_rows_are_reported(spark,
     data_dir = write_catalog(tmp_path / "data", film_intake=rows)
     for _ in range(2):
         films = load_typed_rows(spark, data_dir, tmp_path / "store")
-    assert sorted(films.select("film_id", "title").collect()) == [(1, "First"), (2, "Second"), (3, "First"), (4, "Second")]
+    assert sorted(films.select("film_id", "title").collect()) == [
+        (1, "First"), (2, "Second"), (3, "First"), (4, "Second")
+    ]
     refused = TableStore(spark, tmp_path / "store").read(REFUSED_FILMS)
-    assert set(rows_of(refused.select("batch_id", "intake_id", "price", "faulty_columns"))) == {(2, 30, "1,5", "title,price")}
+    assert set(rows_of(refused.select("batch_id", "intake_id", "price", "faulty_columns"))) == {
+        (2, 30, "1,5", "title,price")
+    }

@@ -10,7 +10,9 @@ from tests.execution import AS_IF_LARGE, final_plan
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    return spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key", "xxhash64(id) AS value")
+    return spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 7, id % 5000) AS key", "xxhash64(id) AS value"
+    )
 
 
 def test_attach_matches_null_keys(spark):

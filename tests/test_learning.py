@@ -83,4 +83,6 @@ def test_segments_carry_the_actors_exact_figures(spark, request, folder):
         SELECT actor_id, total_films, avg_film_price, avg_user_rating, career_span_years
         FROM ({definition_named("actor_figures")}) JOIN ({definition_named("career_spans")}) USING (actor_id)
         WHERE avg_film_price IS NOT NULL AND avg_user_rating IS NOT NULL"""
-    assert_matches_sql(actor_segments(spark, data_dir).where("segment BETWEEN 0 AND 5").drop("segment"), expected, data_dir)
+    assert_matches_sql(
+        actor_segments(spark, data_dir).where("segment BETWEEN 0 AND 5").drop("segment"), expected, data_dir
+    )

@@ -38,7 +38,9 @@ class Costars:
 
 def catalog_of(folder, credits) -> str:
     films, actors = map(set, zip(*credits, strict=True))
-    return write_catalog(folder, film_actors=credits, films=list(map(film, films)), actors=[(actor, "A") for actor in actors])
+    return write_catalog(
+        folder, film_actors=credits, films=list(map(film, films)), actors=[(actor, "A") for actor in actors]
+    )
 
 
 @pytest.fixture(params=["awkward_dir", "small_dir"])
@@ -48,7 +50,9 @@ def data_dir(request) -> str:
 
 def test_components(spark, data_dir):
     network = Costars(data_dir)
-    expected = [(actor, min(reached), len(reached)) for actor in network.actors for reached in [network.distances(actor)]]
+    expected = [
+        (actor, min(reached), len(reached)) for actor in network.actors for reached in [network.distances(actor)]
+    ]
     assert rows_of(costar_components(spark, data_dir)) == Counter(expected)
 
 
@@ -62,7 +66,9 @@ def test_separation_from_the_busiest_actor(spark, data_dir, monkeypatch):
     network = Costars(data_dir)
     origin = max(network.actors, key=lambda actor: len(network.films.get(actor, ())))
     distances = network.distances(origin)
-    assert rows_of(actor_separation(spark, data_dir)) == Counter((actor, origin, distances.get(actor)) for actor in network.actors)
+    assert rows_of(actor_separation(spark, data_dir)) == Counter(
+        (actor, origin, distances.get(actor)) for actor in network.actors
+    )
 
 
 def test_separation_from_a_chosen_actor(spark, clean_dir):
@@ -91,7 +97,9 @@ def test_communities_recover_circles_that_a_placeholder_and_guests_connect(spark
         for actor in [*random.sample(range(film_id % 8, 160, 8), 4), random.randrange(160), placeholder]
     }
     rows = actor_communities(spark, catalog_of(tmp_path, sorted(credits))).collect()
-    assert {row.actor_id: row.community_id for row in rows if row.actor_id != placeholder} == {actor: actor % 8 for actor in range(160)}
+    assert {row.actor_id: row.community_id for row in rows if row.actor_id != placeholder} == {
+        actor: actor % 8 for actor in range(160)
+    }
     assert sorted({row[1:] for row in rows}, key=lambda group: group[1])[-1][1] == 21
 
 
@@ -111,6 +119,8 @@ def test_a_crowd_film_counts_without_being_paired(spark, tmp_path):
     assert rows_of(pairs) == Counter((actor, actor + 1, 2) for actor in range(0, 100_000, 2))
 
 
-@pytest.mark.parametrize("query", [costar_components, actor_separation, actor_influence, actor_communities, approx_costar_reach])
+@pytest.mark.parametrize(
+    "query", [costar_components, actor_separation, actor_influence, actor_communities, approx_costar_reach]
+)
 def test_an_empty_catalog_has_no_network(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -31,8 +31,8 @@ def read_field(text: str, data_type: DataType):
         raise ValueError(text)
     if data_type == DATE:
         return date.fromisoformat(text)
-    units, limit = (Decimal(text), 2**63) if data_type == ID else (Decimal(text).scaleb(data_type.scale), 10**data_type.precision)
-    if units != int(units) or abs(units) >= limit:
+    units = Decimal(text).scaleb(0 if data_type == ID else data_type.scale)
+    if units != int(units) or abs(units) >= (2**63 if data_type == ID else 10**data_type.precision):
         raise ValueError(text)
     return Decimal(text)
 
@@ -46,7 +46,9 @@ def read_in_order(data_dir: str) -> tuple[dict[str, Counter], Counter]:
         elif (block := blocks.get(day)) and block[1] in TABLES:
             try:
                 fields = dict(zip(block[2].split(", "), text.split("\t"), strict=True))
-                values = [read_field(fields.get(field.name, "\\N"), field.data_type) for field in TABLES[block[1]].fields]
+                values = [
+                    read_field(fields.get(field.name, "\\N"), field.data_type) for field in TABLES[block[1]].fields
+                ]
                 restored[block[1]][line_id, day, *values] += 1
             except ValueError:
                 damaged[line_id, text] += 1
@@ -73,12 +75,15 @@ def test_dumps_with_too_many_blocks_to_broadcast_give_the_same(spark, awkward_di
 def test_restoring_a_dump_again_replaces_its_rows_and_no_others(spark, tmp_path):
     # The damaged lines are made up for the test.
     opener, first, second = "COPY public.films (film_id, title) FROM stdin;", date(2021, 1, 1), date(2022, 1, 1)
-    both = [(first, opener), (first, "1\tKept"), (second, opener), (second, "2\tOld"), (second, "x\tBad"), (second, "3")]
+    both = [
+        (first, opener), (first, "1\tKept"), (second, opener), (second, "2\tOld"), (second, "x\tBad"), (second, "3")
+    ]
 
     def restore(name: str, lines: list[tuple]) -> tuple[list, list]:
         data_dir = write_catalog(tmp_path / name, dump_lines=[(number, *line) for number, line in enumerate(lines)])
         titles = [row.title for row in dump_restore(spark, data_dir, tmp_path / "store").collect()]
-        return sorted(titles), sorted(row.damage for row in TableStore(spark, tmp_path / "store").read(QUARANTINE).collect())
+        quarantine = TableStore(spark, tmp_path / "store").read(QUARANTINE)
+        return sorted(titles), sorted(row.damage for row in quarantine.collect())
 
     assert restore("both", both) == (["Kept", "Old"], ["bad value in film_id", "wrong field count"])
     assert restore("mended", [(second, opener), (second, "2\tNew")]) == (["Kept", "New"], [])

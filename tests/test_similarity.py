@@ -33,7 +33,9 @@ def test_similar_sets_are_complete(spark, monkeypatch, threshold, min_shared):
     random = Random(1)
     sets = [{0, *random.sample(range(12), random.randrange(9))} for _ in range(150)]
     sets += [set(range(start, 400)) for start in (0, 100, 101)]
-    rows = spark.createDataFrame([(number, item) for number, items in enumerate(sets) for item in items], "id long, item long")
+    rows = spark.createDataFrame(
+        [(number, item) for number, items in enumerate(sets) for item in items], "id long, item long"
+    )
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

@@ -99,7 +99,9 @@ def test_an_unknown_model_is_refused(warehouse):
 
 def test_lookups_skip_most_of_a_stored_table(spark, tmp_path):
     warehouse, size = Warehouse(spark, tmp_path), 200_000
-    films = spark.range(size).selectExpr("id", "concat(' Noir/', pmod(hash(id), 20)) AS genre", "1900 + id % 100 AS year")
+    films = spark.range(size).selectExpr(
+        "id", "concat(' Noir/', pmod(hash(id), 20)) AS genre", "1900 + id % 100 AS year"
+    )
     warehouse.publish_table("films", films, Layout("id", ["genre", "year"]), buckets=8)
     for condition in ("genre = ' Noir/3' AND year >= 1990", "id = 77"):
         found = warehouse.read("films").where(condition)
@@ -114,7 +116,9 @@ def test_a_title_is_a_value_and_never_query_text(spark, clean_dir):
     assert film_lookup(spark, clean_dir, "%' OR '1' = '1").count() == 0
 
 
-@pytest.mark.parametrize("query", [films_best_first, lambda *source: category_films_since(*source, "UNSPECIFIED", 1900)])
+@pytest.mark.parametrize(
+    "query", [films_best_first, lambda *source: category_films_since(*source, "UNSPECIFIED", 1900)]
+)
 def test_rows_come_best_first_with_unrated_ones_on_top(spark, awkward_dir, query):
     scores = [row.user_rating for row in query(spark, awkward_dir).collect()]
     assert len(set(scores)) > 3

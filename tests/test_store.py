@@ -71,10 +71,12 @@ def test_a_run_removes_its_own_superseded_folders_and_only_lists_those_of_others
 def test_patches_upsert_and_delete_across_a_compaction(spark, tmp_path):
     store, table = TableStore(spark, tmp_path), KeyedTable("numbers", ["id"], max_patches=2)
     expected = {}
-    for step, (upserts, deletes) in enumerate([((0, 6), None), ((5, 8), (1, 6)), ((2, 3), (7, 9)), ((7, 8), (0, 1)), ((0, 1), (2, 3))]):
+    id_ranges = [((0, 6), (0, 0)), ((5, 8), (1, 6)), ((2, 3), (7, 9)), ((7, 8), (0, 1)), ((0, 1), (2, 3))]
+    for step, (upserts, deletes) in enumerate(id_ranges):
         with store.update() as update:
-            table.patch(update, spark.range(*upserts).selectExpr("id", f"{step} AS step"), deletes and spark.range(*deletes))
-        expected = {key: value for key, value in expected.items() if key not in range(*deletes)} | dict.fromkeys(range(*upserts), step)
+            table.patch(update, spark.range(*upserts).selectExpr("id", f"{step} AS step"), spark.range(*deletes))
+        expected = {key: value for key, value in expected.items() if key not in range(*deletes)}
+        expected.update(dict.fromkeys(range(*upserts), step))
         assert sorted(table.read(store).collect()) == sorted(expected.items())
         assert len(store.tables["numbers"].parts) <= 3
 
@@ -85,7 +87,7 @@ def test_rewriting_a_night_touches_no_other_and_expiry_removes_old_ones(spark, a
     folders = dict(store.tables[ARCHIVE.name].parts)
     retried = snapshots.where(f"snapshot_date = '{newest}' AND film_id > 50")
     archive_nights(store, retried)
-    assert [night for night, folder in store.tables[ARCHIVE.name].parts.items() if folder != folders[night]] == [str(newest)]
+    assert [night for night, _ in folders.items() - store.tables[ARCHIVE.name].parts.items()] == [str(newest)]
     assert rows_of(ARCHIVE.read_date(store, newest)) == rows_of(retried.distinct())
 
     expire_nights(store, keep=2)

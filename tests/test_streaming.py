@@ -17,7 +17,9 @@ from tests.catalogs import awkward_catalog, film, film_change, write_catalog, wr
 from tests.comparison import assert_matches_sql, rows_of
 
 FEEDS = ("film_changes", "credit_changes", "film_intake")
-STORE_JOBS = [stream_film_upsert, stream_category_summary, stream_change_volume, stream_tier_changes, stream_new_film_credits]
+STORE_JOBS = [
+    stream_film_upsert, stream_category_summary, stream_change_volume, stream_tier_changes, stream_new_film_credits
+]
 
 
 @pytest.mark.parametrize("job", [*STORE_JOBS, stream_change_landing, stream_intake_quarantine])
@@ -54,7 +56,8 @@ def test_a_late_change_withdraws_a_reported_move(spark, tmp_path):
     data_dir = write_catalog(tmp_path / "data", films=[film(1, "3.0")], film_changes=[film_change(9, 1, "4.0")])
 
     def moves() -> list[tuple]:
-        return stream_tier_changes(spark, data_dir, tmp_path / "store").select("change_id", "old_tier", "new_tier").collect()
+        report = stream_tier_changes(spark, data_dir, tmp_path / "store")
+        return report.select("change_id", "old_tier", "new_tier").collect()
 
     assert moves() == [(9, "Average", "Good")]
     write_rows(data_dir, "film_changes", [film_change(4, 1, "4.2", late_days=30)], part=1)
@@ -69,7 +72,8 @@ def test_files_left_by_a_killed_write_never_land(spark, tmp_path):
     leftover.mkdir(parents=True)
     shutil.copy(landed, leftover / "part-leftover.parquet")
     write_rows(data_dir, "film_changes", [film_change(2000, 1, "4.0")], part=1)
-    assert sorted(row.change_id for row in stream_change_landing(spark, data_dir, tmp_path / "store").collect()) == [1, 2000]
+    changes = stream_change_landing(spark, data_dir, tmp_path / "store").collect()
+    assert sorted(row.change_id for row in changes) == [1, 2000]
 
 
 def test_accepted_offers_are_typed_and_quarantined_ones_unchanged(spark, awkward_dir, tmp_path):

@@ -28,11 +28,18 @@ def skewed(spark):
 def test_every_function_equals_the_plain_window_wherever_the_cuts_fall(skewed, group, probed):
     window = SlicedWindow(skewed.where(probed), group, [*highest_first("score"), "id"])
     sliced = window.apply(
-        skewed, n=row_number(), total=running_sum("amount"), top=running_max("score"), before=previous("id"), after=following("id")
+        skewed,
+        n=row_number(),
+        total=running_sum("amount"),
+        top=running_max("score"),
+        before=previous("id"),
+        after=following("id"),
     )
     plain = Window.partitionBy(*group).orderBy(F.desc_nulls_first("score"), "id")
     functions = [F.row_number(), F.sum("amount"), F.max("score"), F.lag("id"), F.lead("id")]
-    assert rows_of(sliced) == rows_of(skewed.select("*", *[function.over(plain) for function in functions]).toDF(*sliced.columns))
+    assert rows_of(sliced) == rows_of(
+        skewed.select("*", *[function.over(plain) for function in functions]).toDF(*sliced.columns)
+    )
 
 
 @pytest.mark.parametrize("group", [["key"], []])
@@ -53,4 +60,6 @@ def test_tiles_equal_ntile(skewed, size):
 
 def test_top_ranks_keep_all_ties(skewed):
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc_nulls_first("score")))
-    assert rows_of(top_ranked(skewed, "rank", ["score"], ["key"], 2)) == rows_of(skewed.withColumn("rank", rank).where("rank <= 2"))
+    assert rows_of(top_ranked(skewed, "rank", ["score"], ["key"], 2)) == rows_of(
+        skewed.withColumn("rank", rank).where("rank <= 2")
+    )
