@@ -57,8 +57,9 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_costar_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different co-stars each actor has had, from the union of one sketch per cast."""
     catalog = FilmCatalog.at(spark, data_dir)
-    credits = catalog.known_credits()
-    casts = credits.groupBy("film_id").agg(F.hll_sketch_agg("actor_id", SKETCH_BITS).alias("cast_sketch"))
+    credits = catalog.credits_of_known_actors
+    sketches = credits.groupBy("film_id").agg(F.hll_sketch_agg("actor_id", SKETCH_BITS).alias("cast_sketch"))
+    casts = sketches.join(catalog.films, "film_id", "left_semi")
     reach = (
         attach(credits, casts, ["film_id"])
         .groupBy("actor_id")
