@@ -37,11 +37,13 @@ def start_session(name: str = "reelmart", settings: Mapping[str, str] | None = N
 
 
 def partitions_for(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or fewer if the rows are too few to fill them."""
+    """About how many tasks a shuffle of the rows gets: the session's number, unless Spark coalesces them."""
     spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
+        return configured
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    useful = max(estimated_bytes // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism)
-    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(configured, max(estimated_bytes // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
