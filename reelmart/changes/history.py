@@ -40,7 +40,8 @@ def film_versions(films: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per unbroken run of equal states of a film, with the time it was valid."""
     in_order = SlicedWindow(changes, ["film_id"], ["change_id"])
     state = F.struct("present", *FILM_ATTRIBUTES)
-    steps = in_order.apply(film_states(films, changes.distinct(), FILM_ATTRIBUTES), earlier=previous(state))
+    states = in_order.sliced(film_states(films, changes.distinct(), FILM_ATTRIBUTES))
+    steps = in_order.apply(states, earlier=previous(state))
     turns = steps.where(~state.eqNullSafe(F.col("earlier"))).drop("earlier")
     versions = in_order.apply(
         turns, version_no=running_sum(F.col("present").cast("long")), valid_to=following("changed_at")

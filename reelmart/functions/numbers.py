@@ -58,8 +58,3 @@ def _mean(value: str, weight: str | None, result_type: str) -> Column:
 def percentage(part: ColumnOrName, whole: ColumnOrName, result_type: str = PERCENTAGE) -> Column:
     """One count as a percentage of another; null when the whole is 0."""
     return quotient(column(part) * 100, whole, result_type)
-
-
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division without a detour through doubles."""
-    return F.call_function("div", dividend, divisor)

@@ -39,3 +39,8 @@ def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined by commas in the given order; null for none."""
     names = F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
     return F.nullif(names, F.lit(""))
+
+
+def sql_literal(text: str) -> str:
+    """The text as a quoted string of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

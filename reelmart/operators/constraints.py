@@ -22,9 +22,9 @@ class ConstraintViolation(Exception):
 
 def require_unique(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise `ConstraintViolation` if any key is on more than one row."""
-    repeated = rows.groupBy(*key).count().where("count > 1").count()
-    if repeated:
-        raise ConstraintViolation(f"{table_name} has {repeated} repeated value(s) of its key ({', '.join(key)})")
+    examples = rows.groupBy(*key).count().where("count > 1").orderBy(*key).take(3)
+    if examples:
+        raise ConstraintViolation(f"{table_name} repeats its key, for example {[row.asDict() for row in examples]}")
 
 
 def key_violations(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
-from reelmart.functions.numbers import percentage, whole_quotient
+from reelmart.functions.numbers import percentage
 from reelmart.operators.joins import attach
-from reelmart.operators.windows import SlicedWindow, row_number, so_far
+from reelmart.operators.windows import SlicedWindow, group_size, row_number, so_far
 
 TIES = "tied_rows"
 
@@ -66,24 +66,23 @@ def numbered(
 
     `same_rows` is a cheaper frame with the same rows, if there is one; it needs only the sort keys.
     """
-    same_rows = rows if same_rows is None else same_rows
-    return SlicedWindow(same_rows, within, order_by).apply(rows, same_rows=same_rows, **{name: row_number()})
+    window = SlicedWindow(rows if same_rows is None else same_rows, within, order_by)
+    return window.apply(rows, same_rows=same_rows, **{name: row_number()})
 
 
-def tile_end(tile: Column, row_count: Column, tiles: int) -> Column:
-    """The last position in a tile, when the earliest tiles take one leftover row each."""
-    return tile * whole_quotient(row_count, F.lit(tiles)) + F.least(tile, row_count % tiles)
+def tile_end(tile: int | str, row_count: str, tiles: int) -> str:
+    """SQL for the last position in a tile, when the earliest tiles take one leftover row each."""
+    return f"(({tile}) * ({row_count} DIV {tiles}) + least({tile}, {row_count} % {tiles}))"
 
 
 def tiled(
     rows: DataFrame, name: str, tiles: int, order_by: Sequence[ColumnOrName], same_rows: DataFrame | None = None
 ) -> DataFrame:
     """Cut all rows, in order, into equal tiles numbered from 1, as `ntile` does."""
-    same_rows = rows if same_rows is None else same_rows
-    placed = numbered(rows, "_place", order_by, same_rows=same_rows)
-    counted = placed.withColumn("_rows", same_rows.agg(F.count("*")).scalar())
-    passed = [(F.col("_place") > tile_end(F.lit(tile), F.col("_rows"), tiles)).cast("int") for tile in range(1, tiles)]
-    return counted.withColumn(name, sum(passed, F.lit(1))).drop("_place", "_rows")
+    window = SlicedWindow(rows if same_rows is None else same_rows, [], order_by)
+    placed = window.apply(rows, same_rows=same_rows, _place=row_number(), _rows=group_size())
+    passed = [f"int(_place > {tile_end(tile, '_rows', tiles)})" for tile in range(tiles)]
+    return placed.withColumn(name, F.expr(" + ".join(passed))).drop("_place", "_rows")
 
 
 def quantiles(rows: DataFrame, value: str, within: Sequence[str], **percents: int) -> DataFrame:

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from reelmart.functions.columns import ColumnOrName, column, or_else
+from reelmart.functions.text import sql_literal
 from reelmart.operators.joins import among, attach
 from reelmart.session import partitions_for
 
@@ -30,37 +30,50 @@ PROBES_PER_SLICE = 16
 class Resumable:
     """A window function that can be resumed in the middle of a group.
 
-    `summary` aggregates one slice, given its rows' sort position. `handover` turns the summaries of
-    a group's slices into what each slice must know about the others. `resume` finishes a row.
+    `summary` aggregates one slice, and may use its rows' sort key `_position`. `handover` turns the
+    summaries of a group's slices into what each slice must know about the others. `resume` finishes a row.
     """
 
-    summary: Callable[[Column], Column]
-    handover: Callable[[Column, WindowSpec], Column]
-    resume: Callable[[Column, WindowSpec], Column]
+    summary: Column
+    handover: Callable[[str, WindowSpec], Column]
+    resume: Callable[[str, WindowSpec], Column]
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from a group's first row up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from a group's first row up to and including the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def row_number() -> Resumable:
     """The row's position in its group, from 1, as a bigint."""
     return Resumable(
-        lambda position: F.count("*"),
+        F.count("*"),
         lambda summary, slices: F.sum(summary).over(_before(slices)),
         lambda carried, rows: or_else(carried, 0) + F.row_number().over(rows),
     )
 
 
+def group_size() -> Resumable:
+    """The number of rows in the row's group."""
+    return Resumable(
+        F.count("*"),
+        lambda summary, slices: F.sum(summary).over(_whole(slices)),
+        lambda carried, rows: F.coalesce(carried, F.count("*").over(_whole(rows))),
+    )
+
+
 def running_sum(value: ColumnOrName) -> Resumable:
     """The sum of a non-null value up to and including the row."""
     return Resumable(
-        lambda position: F.sum(value),
+        F.sum(value),
         lambda summary, slices: F.sum(summary).over(_before(slices)),
         lambda carried, rows: or_else(carried, 0) + F.sum(value).over(so_far(rows)),
     )
@@ -69,7 +82,7 @@ def running_sum(value: ColumnOrName) -> Resumable:
 def running_max(value: ColumnOrName) -> Resumable:
     """The greatest non-null value up to and including the row."""
     return Resumable(
-        lambda position: F.max(value),
+        F.max(value),
         lambda summary, slices: F.max(summary).over(_before(slices)),
         lambda carried, rows: F.greatest(carried, F.max(value).over(so_far(rows))),
     )
@@ -78,7 +91,7 @@ def running_max(value: ColumnOrName) -> Resumable:
 def previous(value: ColumnOrName) -> Resumable:
     """A non-null value of the row before; null on a group's first row."""
     return Resumable(
-        lambda position: F.max_by(value, position),
+        F.max_by(value, "_position"),
         lambda summary, slices: F.lag(summary).over(slices),
         lambda carried, rows: F.coalesce(F.lag(value).over(rows), carried),
     )
@@ -87,7 +100,7 @@ def previous(value: ColumnOrName) -> Resumable:
 def following(value: ColumnOrName) -> Resumable:
     """A non-null value of the row after; null on a group's last row."""
     return Resumable(
-        lambda position: F.min_by(value, position),
+        F.min_by(value, "_position"),
         lambda summary, slices: F.lead(summary).over(slices),
         lambda carried, rows: F.coalesce(F.lead(value).over(rows), carried),
     )
@@ -104,15 +117,14 @@ class SlicedWindow:
 
     def __init__(self, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> None:
         self._group = list(partition_by)
-        self._order = [column(key) for key in order_by]
-        keys = [*map(column, self._group), *self._order]
-        self._position = F.struct(*[key.alias(f"key{index}") for index, key in enumerate(keys)])
+        self._order = list(order_by)
+        keys = [*self._group, *self._order]
+        self._position = F.struct(*[column(key).alias(f"key{index}") for index, key in enumerate(keys)])
         group_hash = f"xxhash64({', '.join(['0', *[f'`{name}`' for name in self._group]])})"
-        positions = rows.select(F.expr(group_hash).alias("group_hash"), self._position.alias("position"))
+        positions = rows.select(F.expr(f"{group_hash} AS group_hash"), self._position.alias("position"))
         cuts = _place_cuts(positions)
         self._is_cut = among(group_hash, {cut.group_hash for cut in cuts})
-        passed = _cuts_passed(self._position, cuts, positions.schema["position"].dataType)
-        self._slice = F.when(self._is_cut, passed).otherwise(0)
+        self._search = _binary_search([cut.position for cut in cuts], dict(positions.dtypes)["position"])
 
     def apply(self, rows: DataFrame, *, same_rows: DataFrame | None = None, **functions: Resumable) -> DataFrame:
         """Add one column per function.
@@ -121,56 +133,67 @@ class SlicedWindow:
         `same_rows` can supply a cheaper frame with the same rows and just the columns used here.
         """
         slice_key = [*self._group, "_slice"]
+        sliced = self.sliced(rows)
         summaries = (
-            (rows if same_rows is None else same_rows)
+            (sliced if same_rows is None else self.sliced(same_rows))
             .where(self._is_cut)
-            .groupBy(*self._group, self._slice.alias("_slice"))
-            .agg(*[function.summary(self._position).alias(name) for name, function in functions.items()])
+            .withColumn("_position", self._position)
+            .groupBy(*slice_key)
+            .agg(*[function.summary.alias(name) for name, function in functions.items()])
         )
         across = Window.partitionBy(*self._group).orderBy("_slice")
         carried = {name: f"_carried_{name}" for name in functions}
         handovers = summaries.select(
-            *slice_key,
-            *[function.handover(F.col(name), across).alias(carried[name]) for name, function in functions.items()],
+            *slice_key, *[function.handover(name, across).alias(carried[name]) for name, function in functions.items()]
         )
-        # Every cut adds at most two slices, so there are at most 2 * MAX_SLICES handovers.
-        sliced = attach(rows.withColumn("_slice", self._slice), F.broadcast(handovers), slice_key, "left")
         within = Window.partitionBy(*slice_key).orderBy(*self._order)
-        results = {name: function.resume(F.col(carried[name]), within) for name, function in functions.items()}
-        return sliced.withColumns(results).drop("_slice", *carried.values())
+        results = {name: function.resume(carried[name], within) for name, function in functions.items()}
+        # Every cut adds at most two slices, so there are at most 2 * MAX_SLICES handovers.
+        resumed = attach(sliced, F.broadcast(handovers), slice_key, "left").withColumns(results)
+        return resumed.drop(*carried.values(), *({"_slice"} - set(rows.columns)))
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `_slice`. Several `apply` calls on such rows share one shuffle and sort."""
+        if "_slice" in rows.columns:
+            return rows
+        rows = rows.withColumns({"_position": F.when(self._is_cut, self._position), "_slice": F.lit(0)})
+        for step in self._search:
+            rows = rows.withColumn("_slice", step)
+        return rows.drop("_position")
 
 
 def _place_cuts(positions: DataFrame) -> list[Row]:
-    """At most `MAX_SLICES` positions that cut the large groups into slices of similar size.
+    """At most `MAX_SLICES` positions, in order and as JSON, that cut the large groups into even slices.
 
     Rows are hashed into a fixed number of bins, and the row with the lowest hash in each bin is a
     probe. That is an even, repeatable draw in one pass. Groups with few probes are left uncut.
     """
-    slices = min(max(SLICES_PER_PARTITION * partitions_for(positions), MIN_SLICES), MAX_SLICES)
-    keys = positions.schema["position"].dataType.names
+    bins = PROBES_PER_SLICE * min(max(SLICES_PER_PARTITION * partitions_for(positions), MIN_SLICES), MAX_SLICES)
+    lowest = ", ".join(f"min_by(position.{key}, draw) AS {key}" for key in positions.schema["position"].dataType.names)
     probes = (
-        positions.withColumn("draw", F.xxhash64("position"))
-        .groupBy(F.pmod("draw", F.lit(slices * PROBES_PER_SLICE)))
-        .agg(
-            F.min_by("group_hash", "draw").alias("group_hash"),
-            F.struct(*[F.min_by(f"position.{key}", "draw").alias(key) for key in keys]).alias("position"),
-        )
-        .select("group_hash", "position", F.to_json("position").alias("json"))
+        positions.selectExpr("*", "xxhash64(position) AS draw")
+        .groupBy(F.expr(f"pmod(draw, {bins})"))
+        .agg(F.expr("min_by(group_hash, draw) AS group_hash"), F.expr(f"struct({lowest}) AS position"))
+        .orderBy("position")
+        .limit(bins)
+        .selectExpr("group_hash", "to_json(position) AS position")
     )
-    groups = defaultdict(list)
-    for probe in sorted(probes.collect(), key=lambda probe: [(key is not None, key) for key in probe.position]):
-        groups[probe.group_hash].append(probe)
-    return [cut for group in groups.values() for cut in group[PROBES_PER_SLICE::PROBES_PER_SLICE]]
+    cuts, seen = [], defaultdict(int)
+    for probe in probes.collect():
+        if seen[probe.group_hash] and seen[probe.group_hash] % PROBES_PER_SLICE == 0:
+            cuts.append(probe)
+        seen[probe.group_hash] += 1
+    return cuts
 
 
-def _cuts_passed(position: Column, cuts: Sequence[Row], position_type: DataType) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), ArrayType(position_type)))
-    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+def _binary_search(cuts: Sequence[str], position_type: str) -> list[Column]:
+    """Steps that each append one bit to `_slice`, which ends as the number of cuts up to `_position`.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ordered, passed + step) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    As a chain of plain projections the search is compiled, which a loop in `aggregate` would not be.
+    """
+    steps = []
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = sql_literal(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]")
+        is_past = f"get(from_json({midpoints}, 'array<{position_type}>'), _slice) <= _position"
+        steps.append(F.expr(f"2 * _slice + if({is_past}, 1, 0)"))
+    return steps

@@ -58,10 +58,8 @@ def rating_quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             "all_films": F.sum(TIES).over(Window.partitionBy()),
         }
     )
-    quartile, all_films = F.col("rating_quartile"), F.col("all_films")
-    overlap = F.least("last_place", tile_end(quartile, all_films, QUARTILES)) - F.greatest(
-        F.col("last_place") - F.col(TIES), tile_end(quartile - 1, all_films, QUARTILES)
-    )
+    start, end = (tile_end(quartile, "all_films", QUARTILES) for quartile in ("rating_quartile - 1", "rating_quartile"))
+    overlap = F.expr(f"least(last_place, {end}) - greatest(last_place - {TIES}, {start})")
     rated = F.expr("sum(nvl2(user_rating, films, 0))")
     return (
         scores.withColumn("rating_quartile", F.explode(F.sequence(F.lit(1), F.lit(QUARTILES))))

@@ -9,8 +9,10 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.functions.text import sql_literal
 from reelmart.operators.constraints import require_unique
 from reelmart.session import in_parallel
+from reelmart.sources.scratch import unmarked_writer
 from reelmart.sources.store import WHOLE, StoredTable, TableStore, Update, columns_ddl
 from reelmart.sources.tables import Table
 
@@ -46,7 +48,7 @@ class Warehouse:
         self.database = database or f"reelmart_{_digest(self.store.root)}"
         self._versions: dict[str, str] = {}
         self._snapshots = 0
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.store.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_literal(self.store.root)}")
         self._expose(self.store.tables)
         self._create_views(self.views)
 
@@ -72,9 +74,9 @@ class Warehouse:
         with self.store.update() as update:
             for table in tables:
                 update.link(table.name, table.schema.toDDL(), table.path(data_dir))
-        self._expose(update.written)
-        for name in update.written:
+        for name in update.written.keys() & self._versions.keys():
             self.spark.catalog.refreshTable(self._versions[name])
+        self._expose(update.written)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the tables as they are. Either all of them are replaced or none."""
@@ -109,8 +111,8 @@ class Warehouse:
         stored = StoredTable(columns_ddl(rows), {WHOLE: folder}, clustering)
         version = self._version_name(name, stored)
         (
-            rows.repartition(buckets, layout.key)
-            .write.bucketBy(buckets, layout.key)
+            unmarked_writer(rows.repartition(buckets, layout.key))
+            .bucketBy(buckets, layout.key)
             .sortBy(*layout.lookups)
             .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
             .saveAsTable(version, format="parquet", path=folder)
@@ -129,7 +131,7 @@ class Warehouse:
             version = self._version_name(name, stored)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {version} ({stored.columns}) USING parquet "
-                f"{stored.clustering} LOCATION {_quoted(stored.parts[WHOLE])}"
+                f"{stored.clustering} LOCATION {sql_literal(stored.parts[WHOLE])}"
             )
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM {version}")
             if self._versions.get(name, version) != version:
@@ -152,7 +154,3 @@ class Warehouse:
 
 def _digest(path: str) -> str:
     return sha256(path.encode()).hexdigest()[:12]
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

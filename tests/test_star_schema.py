@@ -79,7 +79,7 @@ def test_a_mart_with_a_repeated_key_is_not_published(spark, clean_dir, tmp_path)
     warehouse = built_warehouse(spark, clean_dir, tmp_path, ["dim_films"])
     films = FILMS.read(spark, clean_dir)
     warehouse.replace({"films": films.union(films)})
-    with pytest.raises(ConstraintViolation, match="dim_films has 5 repeated"):
+    with pytest.raises(ConstraintViolation, match="dim_films repeats its key.*'film_id': 1, 'count': 2"):
         build(warehouse, ["dim_films"])
     assert column(Warehouse(spark, tmp_path), "dim_films", "film_id") == [1, 2, 3, 4, 5]
 
