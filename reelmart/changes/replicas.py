@@ -15,6 +15,7 @@ from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import CREDIT_CHANGES, FILM_ACTORS, FILM_CHANGES, FILMS, Table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# The capture times at which a backlog is cut into runs. They bound a run's size and change no result.
 DEFAULT_CUTS = (datetime(2025, 3, 24, tzinfo=UTC),)
 
 

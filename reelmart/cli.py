@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.jobs.extract import describe_landed, export, extract
 from reelmart.jobs.load import describe_load, load
 from reelmart.jobs.refresh import Refresh
+from reelmart.plans.lookups import films_since, stored_film_lookup
 from reelmart.plans.star_schema import MARTS, MODELS, build
 from reelmart.quality.assertions import check_warehouse
 from reelmart.quality.monitoring import reconcile
@@ -95,6 +96,18 @@ def _export(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _lookup(spark: SparkSession, options: Namespace) -> bool:
+    """Look a title up in the film dimension."""
+    _deliver(stored_film_lookup(_warehouse(spark, options), options.title), options)
+    return True
+
+
+def _since(spark: SparkSession, options: Namespace) -> bool:
+    """List a genre's films from a year on, best first."""
+    _deliver(films_since(_warehouse(spark, options).read("fct_film_ratings"), options.category, options.year), options)
+    return True
+
+
 def _sql(spark: SparkSession, options: Namespace) -> bool:
     """Put a SQL query to the published tables and views."""
     spark.catalog.setCurrentDatabase(_warehouse(spark, options).database)
@@ -143,6 +156,10 @@ def _parser() -> ArgumentParser:
     command("test", _test, warehouse)
     command("reconcile", _reconcile, warehouse)
     command("export", _export, warehouse, database, models).add_argument("--destination", required=True)
+    command("lookup", _lookup, warehouse, output).add_argument("title")
+    since = command("since", _since, warehouse, output)
+    since.add_argument("category")
+    since.add_argument("year", type=int)
     command("sql", _sql, warehouse, output).add_argument("query")
     command("unused", _unused, warehouse)
     run = command("run", _run, output)

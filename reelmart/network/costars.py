@@ -25,7 +25,7 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     credits = materialize(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating").distinct())
     met = (
-        candidate_pairs(_outside_largest_film(credits), "film_id", "cast_size", "actor")
+        candidate_pairs(materialize(_outside_largest_film(credits)), "film_id", "cast_size", "actor")
         .groupBy(
             "actor_a",
             "actor_b",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.centrality import influence
+from reelmart.operators.communities import communities
 from reelmart.operators.graph import Network, components
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
@@ -21,7 +23,7 @@ def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's circle of actors who mostly work with each other, named by its lowest actor id."""
     catalog = FilmCatalog.at(spark, data_dir)
     with Network(_memberships(catalog)) as network:
-        return _named_groups(catalog, network.communities(), "community")
+        return _named_groups(catalog, communities(network), "community")
 
 
 def actor_separation(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def actor_separation(spark: SparkSession, data_dir: str, origin: int | None = No
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time a random walk from co-star to co-star spends at each actor; the mean is 1."""
     with Network(_memberships(FilmCatalog.at(spark, data_dir))) as network:
-        return network.influence().toDF("actor_id", "total_films", "influence")
+        return influence(network).toDF("actor_id", "total_films", "influence")
 
 
 def _memberships(catalog: FilmCatalog) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cache
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import constant_table, stack
@@ -52,9 +52,6 @@ class Assertion:
     table: str
     column: str
 
-    def columns_read(self) -> list[tuple[str, str]]:
-        return [(self.table, self.column)]
-
     def violations(self, read: Reader) -> DataFrame:
         raise NotImplementedError
 
@@ -63,7 +60,7 @@ class NotNull(Assertion):
     check = "not_null"
 
     def violations(self, read: Reader) -> DataFrame:
-        return read(self.table).where(F.isnull(self.column))
+        return read(self.table).where(f"`{self.column}` IS NULL")
 
 
 class Unique(Assertion):
@@ -88,9 +85,6 @@ class Relationship(Assertion):
     parent_table: str
     parent_column: str
 
-    def columns_read(self) -> list[tuple[str, str]]:
-        return [(self.table, self.column), (self.parent_table, self.parent_column)]
-
     def violations(self, read: Reader) -> DataFrame:
         return orphans(read(self.table), self.column, read(self.parent_table), self.parent_column)
 
@@ -102,22 +96,22 @@ def assertion_report(spark: SparkSession, read: Reader, assertions: Sequence[Ass
     All not-null rules on a table share one scan.
     """
     read = cache(read)
-    null_rules = defaultdict(list)
-    violations, declared = [spark.range(0).selectExpr("int(id) AS rule")], []
+    found = [spark.range(0).selectExpr("int(id) AS _rule")]
+    declared, null_rules = [], defaultdict(list)
     for number, rule in enumerate(assertions):
-        can_run = _can_run(rule, read)
-        declared.append((number, rule.table, rule.column, rule.check, can_run))
-        if can_run and isinstance(rule, NotNull):
+        violations = _violations_if_valid(rule, read)
+        declared.append((number, rule.table, rule.column, rule.check, violations is not None))
+        if violations is None:
+            continue
+        if isinstance(rule, NotNull):
             null_rules[rule.table].append((number, rule.column))
-        elif can_run:
-            violations.append(rule.violations(read).selectExpr(f"{number} AS rule"))
-    violations += [
-        _nulls(read(table), rules, "_rule").selectExpr("_rule AS rule") for table, rules in null_rules.items()
-    ]
+        else:
+            found.append(violations.selectExpr(f"{number} AS _rule"))
+    found += [_nulls(read(table), columns, "_rule").select("_rule") for table, columns in null_rules.items()]
     rules = constant_table(
-        spark, declared, "rule int, table_name string, column_name string, check_name string, ran boolean"
+        spark, declared, "_rule int, table_name string, column_name string, check_name string, ran boolean"
     )
-    return rules.join(stack(violations).groupBy("rule").count(), "rule", "left").selectExpr(
+    return rules.join(stack(found).groupBy("_rule").count(), "_rule", "left").selectExpr(
         "table_name",
         "column_name",
         "check_name",
@@ -126,15 +120,12 @@ def assertion_report(spark: SparkSession, read: Reader, assertions: Sequence[Ass
     )
 
 
-def _can_run(assertion: Assertion, read: Reader) -> bool:
+def _violations_if_valid(assertion: Assertion, read: Reader) -> DataFrame | None:
     try:
-        missing = [f"{table}.{name}" for table, name in assertion.columns_read() if name not in read(table).columns]
+        return assertion.violations(read)
     except AnalysisException as error:
         log.error("Cannot run %s: %s", assertion, error.getCondition())
-        return False
-    if missing:
-        log.error("Cannot run %s: there is no column %s", assertion, missing[0])
-    return not missing
+        return None
 
 
 def _nulls(rows: DataFrame, columns: Sequence[tuple[int | str, str]], name: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from pyspark.sql.types import DateType, StringType
 from reelmart.functions.conversions import entered_value, is_number
 from reelmart.functions.text import names_where
 from reelmart.operators.grouping import labelled, stack
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import among, attach
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Field
 
+PASSES_BEFORE_CHAINS = 2
+CLAIMS_SETTLED_IN_ORDER = 20_000
+
 
 class ConstraintViolation(Exception):
     """Rows were not published because they break a constraint."""
@@ -99,8 +104,8 @@ def vet_batches(
 ) -> DataFrame:
     """Vet rows as if their batches were inserted one at a time, each whole or not at all.
 
-    Adds `broken_constraints` to the offered rows, null for a good row. A batch is accepted when all
-    its rows are good, and its keys then block those of later batches.
+    `batch` is an integer column that gives their order. Adds `broken_constraints`, null for a good row.
+    A batch is accepted when all its rows are good, and its keys then block those of later batches.
     """
     repeats = offered.groupBy(batch, *key).count().where("count > 1").drop("count")
     flagged = attach(offered, labelled(repeats, _repeated=True), [batch, *key], "left")
@@ -131,19 +136,39 @@ def _stored_keys(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> D
 def _winning_claims(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
     """The claims of those batches that no earlier winning batch shares a key with.
 
-    A batch that is the earliest open claimant of all its keys must win, and its rivals must lose.
-    Each pass settles all such batches at once and looks only at keys that are still contested, so
-    the number of passes follows the longest chain of overlapping batches, not the number of batches.
+    Each pass finds batches that must lose, and looks only at the keys that are still contested. Resent
+    batches, however many, are settled in a pass or two. A chain of batches that each overlap the next
+    yields only two per pass, so from then on its head is also settled in order, a bounded piece at a time.
     """
     claims = materialize(claims)
     open_claims, losers = claims, claims.select(batch).limit(0)
-    while True:
+    for passes in count():
         contests = open_claims.groupBy(*key).agg(F.min(batch).alias("_first"), F.count("*").alias("_rivals"))
         contested = materialize(attach(open_claims, contests.where("_rivals > 1"), key))
         if contested.isEmpty():
             return attach(claims, losers, [batch], "left_anti")
-        waits = contested.where(F.col(batch) > F.col("_first")).select(batch, "_first").distinct()
-        waiting = waits.select(F.col(batch).alias("_first")).distinct()
-        beaten = attach(waits, waiting, ["_first"], "left_anti").select(batch).distinct()
-        losers = materialize(losers.union(beaten))
+        beaten = _beaten_by_sure_winners(contested, batch)
+        if passes >= PASSES_BEFORE_CHAINS:
+            beaten = beaten.union(_beaten_at_the_head(contested, batch, key))
+        losers = materialize(losers.union(beaten.distinct()))
         open_claims = attach(contested.select(batch, *key), losers, [batch], "left_anti")
+
+
+def _beaten_by_sure_winners(contested: DataFrame, batch: str) -> DataFrame:
+    """A batch that is the `_first` claimant of all its keys must win, so its rivals must lose."""
+    waits = contested.where(F.col(batch) > F.col("_first"))
+    waiting = waits.select(F.col(batch).alias("_first")).distinct()
+    return attach(waits, waiting, ["_first"], "left_anti").select(batch)
+
+
+def _beaten_at_the_head(contested: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
+    """The losers among the earliest claims, whose fate no later batch can change."""
+    head = contested.select(batch, *key).orderBy(batch).take(CLAIMS_SETTLED_IN_ORDER)
+    taken, beaten = set(), []
+    for number, claims in groupby(head, key=itemgetter(0)):
+        keys = {claim[1:] for claim in claims}
+        if taken.isdisjoint(keys):
+            taken |= keys
+        else:
+            beaten.append(number)
+    return contested.select(batch).where(among(f"`{batch}`", beaten))

@@ -1,4 +1,4 @@
-"""Algorithms on a network of members who are linked by sharing a group.
+"""Algorithms on a network of members who are linked by sharing a team.
 
 They work on the memberships themselves, `member` and `team`, and never list the linked pairs: a step
 sends one value from each member to its teams and one from each team back. A team of a million
@@ -7,9 +7,8 @@ members costs a million rows. Every pass is stored, so a lost executor costs one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 from itertools import count
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,6 @@ from reelmart.session import in_parallel
 from reelmart.sources.scratch import materialize
 
 MAX_LOOSE_LEVELS = 32
-# Votes are whole numbers, so that their sums do not depend on the order of adding.
-FULL_VOTE = 10
-TEAM_WORTH = 100_000
 
 
 class Network:
@@ -41,12 +37,20 @@ class Network:
         self._by_member.release()
         self._by_team.release()
 
+    def to_teams(self, per_member: DataFrame) -> DataFrame:
+        """Copy each member's rows to every `team` of that member."""
+        return self._by_member.join(per_member).drop("member")
+
+    def to_members(self, per_team: DataFrame) -> DataFrame:
+        """Copy each team's rows to every `member` of that team."""
+        return self._by_team.join(per_team).drop("team")
+
     def distances(self, origins: DataFrame) -> DataFrame:
         """The least number of links, `distance`, from the members in `origins` to each one they reach."""
         levels = [origins.select("member", F.lit(0).alias("distance"))]
         for distance in count(1):
-            teams = self._by_member.join(levels[-1]).select("team").distinct()
-            met = self._by_team.join(teams).select("member", F.lit(distance).alias("distance"))
+            teams = self.to_teams(levels[-1]).select("team").distinct()
+            met = self.to_members(teams).select("member", F.lit(distance).alias("distance"))
             # Links go both ways, so anyone met who is not new is on one of the last two levels.
             nearest = stack([met, *levels[-2:]]).groupBy("member").agg(F.min("distance").alias("distance"))
             new = materialize(nearest.where(F.col("distance") == distance))
@@ -56,63 +60,7 @@ class Network:
                 levels = [materialize(stack(levels[:-1])), levels[-1]]
             levels.append(new)
 
-    def influence(self, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
-        """PageRank of the walk member, team, member, as `influence` with a mean of 1, and `teams`.
-
-        The walk is reversible, so its equations have real eigenvalues from 1 - damping to 1, and
-        Chebyshev iteration needs about a fifth of the passes of plain repetition. It stops once the
-        residual proves every score to be within `tolerance` of its limit.
-        """
-        jump = 1 - damping
-        degrees, members, memberships = self._degrees()
-        guess = jump + damping * F.col("teams") * members / max(memberships, 1)
-        state = degrees.withColumns({"score": guess, "step": F.lit(0.0)})
-        for momentum, gain in _chebyshev_steps(jump, 1.0):
-            shares = self._by_member.join(state.selectExpr("member", "score / teams AS inflow"))
-            inflows = self._by_team.join(shares.groupBy("team").agg(F.avg("inflow").alias("inflow")))
-            gathered = stack([state, inflows.drop("team")]).groupBy("member")
-            checked = materialize(
-                gathered.agg(*[F.sum(name).alias(name) for name in ("teams", "score", "step", "inflow")]).withColumn(
-                    "residual", F.expr(f"{jump}D + {damping}D * inflow - score")
-                )
-            )
-            if _is_within(checked, jump, tolerance):
-                return checked.selectExpr("member", "teams", "score + residual AS influence")
-            step = f"{momentum}D * step + {gain}D * residual"
-            state = checked.selectExpr("member", "teams", f"score + {step} AS score", f"{step} AS step")
-
-    def communities(self, max_passes: int = 20, settled_share: float = 0.98) -> DataFrame:
-        """A `label` per member, shared by members who mostly meet each other, by label propagation.
-
-        Everyone starts with a label of their own, and busy members spread theirs first. In each pass a
-        member takes the label that is strongest among its teammates, until nearly all keep theirs.
-        Circles that settled in two halves are then joined. A hub, with more teams than the square root
-        of all memberships, would pull everyone into one community, so it has no vote.
-        """
-        degrees, members, memberships = self._degrees()
-        vote = f"if(teams > {isqrt(memberships)}, 0L, {FULL_VOTE})"
-        state = degrees.selectExpr("*", "member AS label", f"{vote} * teams AS votes")
-        for _ in range(max_passes):
-            chosen = materialize(_strongest_labels(self._offers(state), state))
-            state = chosen.selectExpr("*", f"{vote} AS votes")
-            if chosen.where("kept").count() >= settled_share * members:
-                break
-        return _with_halves_joined(self._offers(state), state)
-
-    def _offers(self, state: DataFrame) -> DataFrame:
-        """For each membership: the team's two labels with most `support`, and a vote's `worth` there."""
-        place = "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place"
-        leading = (
-            self._by_member.join(state.where("votes > 0"))
-            .groupBy("team", "label")
-            .agg(F.expr("sum(votes) AS support"))
-            .selectExpr("*", place)
-            .where("place <= 2")
-        )
-        worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
-        return self._by_team.join(leading.selectExpr("team", "label", "support", worth)).drop("team")
-
-    def _degrees(self) -> tuple[DataFrame, int, int]:
+    def degrees(self) -> tuple[DataFrame, int, int]:
         """Each member's number of `teams`, the number of members and the number of memberships."""
         degrees = materialize(self._memberships.groupBy("member").agg(F.count("*").alias("teams")))
         members, memberships = degrees.agg(F.count("*"), F.sum("teams")).first()
@@ -120,95 +68,32 @@ class Network:
 
 
 def components(memberships: DataFrame) -> DataFrame:
-    """A `label` per member, equal for members whom a chain of links joins.
+    """A `label` per member who has a teammate, equal for members whom a chain of links joins.
 
-    Each pass merges every member into the first of its teammates and drops the teams that are left
-    with one member. Because "first" follows a hash of the id, even a long chain shrinks by a constant
-    factor per pass.
+    Each team becomes a star of links to its first member. Each pass then merges every member into the
+    first neighbour of its first neighbour, and keeps the links that still join two labels. Because
+    "first" follows a hash of the id, even a long chain shrinks by a constant factor per pass.
     """
+    leaders = memberships.groupBy("team").agg(_first("member").alias("neighbour"))
+    links = materialize(attach(memberships, leaders, ["team"]).where("member <> neighbour").drop("team"))
     merges = []
-    while not merges or not memberships.isEmpty():
-        leaders = memberships.groupBy("team").agg(_first("member").alias("label"))
-        merge = materialize(
-            attach(memberships, leaders, ["team"]).groupBy("member").agg(_first("label").alias("label"))
-        )
-        merges.append(merge)
-        merged = attach(memberships, merge, ["member"]).selectExpr("team", "label AS member").distinct()
-        linking = merged.groupBy("team").count().where("count > 1")
-        memberships = materialize(attach(merged, linking, ["team"], "left_semi"))
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("member AS label", "label AS final")
-        labels = attach(merge, later, ["label"], "left").selectExpr("member", "coalesce(final, label) AS label")
-    return labels
-
-
-def _first(member: str) -> Column:
-    return F.min_by(member, F.xxhash64(member))
-
-
-def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """Each member's best offer as `label`, and whether that `kept` its label.
-
-    Only a tenth of a member's own vote counts. All of it would freeze a circle in two halves, and none
-    of it would let two partners swap labels forever.
-    """
-    own = state.selectExpr("member", "label", "teams", "votes AS own_votes")
-    strengths = (
-        stack([offers, own])
-        .groupBy("member", "label")
-        .agg(
-            F.expr("sum(support * worth) - sum(worth) * (nvl(max(own_votes), 0) * 9 DIV 10) AS strength"),
-            F.expr("max(teams) AS teams"),
-        )
-    )
-    best = "max_by(struct(label, teams IS NOT NULL AS kept), struct(strength, xxhash64(label))) AS best"
-    winners = strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best))
-    return winners.select("member", "teams", "best.*")
-
-
-def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """Merge each community into a neighbour that its members meet at least a third as much as each other."""
-    voters = state.where("votes > 0").selectExpr("member", "label AS own", "votes")
-    ties = (
-        attach(offers, voters, ["member"])
-        .groupBy("own", "label")
-        .agg(F.expr("sum(double((support - if(label = own, votes, 0)) * worth)) AS strength"))
-    )
-    partners = materialize(
-        ties.groupBy("own")
-        .agg(
-            F.expr("max(if(label = own, strength, 0)) AS inner_strength"),
-            F.expr("max(struct(strength, label)) FILTER (WHERE label <> own) AS closest"),
+    while not merges or not links.isEmpty():
+        options = links.selectExpr(
+            "explode(array(member, neighbour)) AS member",
+            "if(xxhash64(member) < xxhash64(neighbour), member, neighbour) AS label",
         )
-        .where("closest.strength * 3 >= inner_strength")
-        .selectExpr("own AS label", "closest.label AS partner")
-    )
-    onward = attach(partners, partners.toDF("partner", "onward"), ["partner"], "left")
-    targets = onward.selectExpr("label", "if(onward = label, least(label, partner), nvl(onward, partner)) AS target")
-    return attach(state, targets, ["label"], "left").selectExpr("member", "nvl(target, label) AS label")
+        hops = options.groupBy("member").agg(_first("label").alias("label"))
+        merges.append(materialize(relabelled(hops, "label", hops)))
+        merged = relabelled(relabelled(links, "member", merges[-1]), "neighbour", merges[-1])
+        links = materialize(merged.where("member <> neighbour").distinct())
+    return reduce(lambda later, earlier: relabelled(earlier, "label", later), reversed(merges))
 
 
-def _chebyshev_steps(lowest: float, highest: float) -> Iterator[tuple[float, float]]:
-    """Endless weights of the last step and of the residual, for eigenvalues in the given range."""
-    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
-    ratio = radius / centre
-    yield 0.0, 1 / centre
-    while True:
-        earlier, ratio = ratio, 1 / (2 * centre / radius - ratio)
-        yield earlier * ratio, 2 * ratio / radius
+def relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
+    """Replace the members in a column with their labels, where they have one."""
+    found = attach(rows, labels.toDF(name, "_label"), [name], "left")
+    return found.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
-def _is_within(state: DataFrame, jump: float, tolerance: float) -> bool:
-    """Whether the residuals bound every score's relative error by the tolerance.
-
-    A residual of at most `jump * e` everywhere causes a relative error of at most `e`. What exceeds
-    that, if at most `c` per team of a member, adds an error of at most `c / jump` per team.
-    """
-    even_part = 0.6 * tolerance
-    excess, teams_per_score, lowest = state.selectExpr(
-        f"max(greatest(abs(residual) - {jump * even_part}D, 0) / teams)", "max(try_divide(teams, score))", "min(score)"
-    ).first()
-    if lowest is None:
-        return True
-    return lowest > 0 and even_part + excess / jump * teams_per_score * (1 + tolerance) <= tolerance
+def _first(member: str) -> Column:
+    return F.min_by(member, F.xxhash64(member))

@@ -15,7 +15,17 @@ from reelmart.plans.models import built_warehouse
 from reelmart.plans.staging import FilmCatalog
 from reelmart.plans.star_schema import MARTS
 from reelmart.sources.scratch import materialize
-from reelmart.sources.warehouse import Layout
+from reelmart.sources.warehouse import Layout, Warehouse
+
+GENRE_STANDING = [
+    "film_id",
+    "title",
+    "primary_category",
+    "release_year",
+    "user_rating",
+    "category_rating_rank",
+    "rating_vs_category_benchmark",
+]
 
 
 def film_lookup(spark: SparkSession, data_dir: str, title: str = "Velmorra's Lantern") -> DataFrame:
@@ -42,18 +52,27 @@ def category_films_since(spark: SparkSession, data_dir: str, category: str = "DR
     genre = categorized_films(FilmCatalog.at(spark, data_dir)).where(F.col("primary_category") == category)
     # One genre has a benchmark for each score, and a decimal(3,1) has fewer than 2,000 values.
     benchmarks = F.broadcast(category_benchmarks(genre))
-    return (
-        attach(genre.where(F.col("release_year") >= year), benchmarks, ["primary_category", "user_rating"])
-        .select(
-            "film_id",
-            "title",
-            "primary_category",
-            "release_year",
-            "user_rating",
-            "category_rating_rank",
-            "rating_vs_category_benchmark",
-        )
-        .orderBy(F.desc_nulls_first("user_rating"), "film_id")
+    return films_since(attach(genre, benchmarks, ["primary_category", "user_rating"]), category, year)
+
+
+def films_since(ratings: DataFrame, category: str, year: int) -> DataFrame:
+    """`category_films_since` on films that are ranked already, such as the stored `fct_film_ratings`."""
+    found = ratings.where((F.col("primary_category") == category) & (F.col("release_year") >= year))
+    return found.select(*GENRE_STANDING).orderBy(F.desc_nulls_first("user_rating"), "film_id")
+
+
+def stored_film_lookup(warehouse: Warehouse, title: str) -> DataFrame:
+    """`film_lookup` on the stored film dimension."""
+    found = warehouse.read("dim_films").where(F.col("title") == title)
+    return found.selectExpr(
+        "film_id",
+        "title",
+        "release_date",
+        "rental_price AS price",
+        "mpaa_rating AS rating",
+        "user_rating",
+        "rating_tier AS rating_category",
+        "cast_roster AS actors",
     )
 
 

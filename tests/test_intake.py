@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelmart.jobs.intake import REFUSED_CREDITS, REFUSED_FILMS, load_typed_rows, write_constrained
+from reelmart.operators import constraints
 from reelmart.sources.store import TableStore
-from tests.catalogs import FEED_START, clean_catalog, write_catalog
+from tests.catalogs import FEED_START, clean_catalog, film, write_catalog
 from tests.comparison import fetch, rows_of
 
 
@@ -28,6 +29,14 @@ def test_credits_end_as_if_batches_were_offered_one_at_a_time(spark, request, fo
     assert rows_of(TableStore(spark, tmp_path).read("film_actors")) == Counter(table)
 
 
+def test_in_a_long_chain_of_overlapping_batches_every_other_one_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(constraints, "CLAIMS_SETTLED_IN_ORDER", 1200)
+    offers = [(2 * batch + side, batch, 1, batch + side) for batch in range(1000) for side in (0, 1)]
+    actors = [(actor, "A") for actor in range(1001)]
+    report = write_constrained(spark, write_catalog(tmp_path, films=[film(1)], actors=actors, credit_intake=offers))
+    assert sorted(row.batch_id for row in report.where("accepted").collect()) == list(range(0, 1000, 2))
+
+
 def test_refused_credits_name_the_constraints_that_they_broke(spark, tmp_path):
     offers = [(1, None, 1), (2, 1, 1), (3, 9, 9), (3, 3, 1), (4, 3, 1), (5, 3, 1)]
     data_dir = write_catalog(

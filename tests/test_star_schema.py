@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from reelmart.operators.constraints import ConstraintViolation
-from reelmart.plans.lookups import category_films_since, film_lookup
+from reelmart.plans.lookups import category_films_since, film_lookup, films_since, stored_film_lookup
 from reelmart.plans.models import built_warehouse
 from reelmart.plans.star_schema import MARTS, VIEWS, build
 from reelmart.reports.listings import films_best_first
@@ -109,6 +109,14 @@ def test_lookups_skip_most_of_a_stored_table(spark, tmp_path):
         assert rows_scanned(found) < size / 6
 
 
+def test_the_stored_marts_give_the_same_answers_as_the_raw_tables(spark, clean_dir, warehouse):
+    title, since = "Harbor Lights", ("DRAMA", 1990)
+    assert stored_film_lookup(warehouse, title).collect() == film_lookup(spark, clean_dir, title).collect()
+    from_the_mart = films_since(warehouse.read("fct_film_ratings"), *since).collect()
+    assert [row.film_id for row in from_the_mart] == [1, 2]
+    assert from_the_mart == category_films_since(spark, clean_dir, *since).collect()
+
+
 def test_a_title_is_a_value_and_never_query_text(spark, clean_dir):
     assert film_lookup(spark, clean_dir, "Night's End").collect() == [
         (2, "Night's End", date(2000, 1, 1), Decimal("5.01"), "PG", Decimal("4.0"), "Good", "Ada de Vries")
