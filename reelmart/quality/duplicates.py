@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import match_form
+from reelmart.functions.text import match_form, upper
 from reelmart.operators.joins import attach
 from reelmart.operators.similarity import one_edit_pairs, similar_sets
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
-from reelmart.sources.tables import ACTORS, FILMS
+from reelmart.sources.tables import ACTORS, FILMS, USERS
 
 # The characters that count as a blank in titles and in names.
 TITLE_BLANKS = " \t\r\n"
 NAME_BLANKS = " \t\N{NO-BREAK SPACE}"
+EMAIL_PATTERN = r"\A[^@ ]+@[^@ ]+\z"
 
 
 def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +28,13 @@ def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("film_id", match_form("title", TITLE_BLANKS).alias("match_title"), "release_date")
         .where("match_title <> '' AND release_date IS NOT NULL")
     )
-    key = ["match_title", "release_date"]
-    groups = films.groupBy(*key).agg(F.min("film_id").alias("first_film_id"), F.count("*").alias("group_size"))
-    return attach(films, groups.where("group_size > 1"), key)
+    return _repeated_entries(films, "film_id", ["match_title", "release_date"])
+
+
+def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with the same email address, apart from case and outer spaces. A malformed one matches nothing."""
+    users = USERS.read(spark, data_dir).select("id", upper(F.trim("email")).alias("match_email"))
+    return _repeated_entries(users.where(F.col("match_email").rlike(EMAIL_PATTERN)), "id", ["match_email"])
 
 
 def actor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +56,9 @@ def similar_cast_films(spark: SparkSession, data_dir: str, similarity: float = 0
     credits = materialize(FilmCatalog.at(spark, data_dir).known_credits().distinct())
     pairs = similar_sets(credits, "film_id", "actor_id", Fraction(similarity).limit_denominator(10_000), min_shared)
     return pairs.toDF("film_a", "film_b", "shared_actors", "similarity")
+
+
+def _repeated_entries(rows: DataFrame, row_id: str, key: Sequence[str]) -> DataFrame:
+    """The rows that share their key with another, each with its group's lowest id and size."""
+    groups = rows.groupBy(*key).agg(F.min(row_id).alias(f"first_{row_id}"), F.count("*").alias("group_size"))
+    return attach(rows, groups.where("group_size > 1"), key)

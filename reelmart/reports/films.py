@@ -13,6 +13,7 @@ from reelmart.operators.ranking import TIES, from_the_top, quantiles, tile_end,
 from reelmart.operators.windows import so_far
 from reelmart.plans.film_marts import QUARTILES, categorized_films
 from reelmart.plans.staging import FilmCatalog
+from reelmart.sources.scratch import materialize
 
 
 def catalog_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def rating_quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str, spreads: float = 1.5) -> DataFrame:
     """The films priced more than `spreads` interquartile ranges outside their certificate's quartiles."""
     priced = FilmCatalog.at(spark, data_dir).films.selectExpr("film_id", "rating AS mpaa_rating", "price")
-    quartiles = quantiles(priced, "price", ["mpaa_rating"], q1=25, q3=75)
+    quartiles = materialize(quantiles(priced, "price", ["mpaa_rating"], q1=25, q3=75))
     margin = F.expr("q3 - q1") * F.lit(spreads).cast("decimal(12,6)")
     side = F.when(F.col("price") < F.col("q1") - margin, "low").when(F.col("price") > F.col("q3") + margin, "high")
     return attach(priced, quartiles, ["mpaa_rating"]).withColumn("side", side).where("side IS NOT NULL")

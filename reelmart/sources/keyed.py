@@ -16,25 +16,23 @@ from reelmart.sources.store import WHOLE, TableStore, Update
 class KeyedTable:
     """A table with a unique, non-null key, stored as its last full write plus later patches.
 
-    Reading lays the patches over the full write. Once there are `max_patches` of them, the next
-    change folds them all into a new full write.
+    Reading lays the patches over the full write. More than `max_patches` of them are merged into one,
+    and the table is written anew only when they have reached `rewrite_share` of its size.
     """
 
     name: str
     key: Sequence[str]
     max_patches: int = 16
+    rewrite_share: float = 0.2
 
     def read(self, store: TableStore | Update) -> DataFrame:
         stored = store.tables[self.name]
         whole = stored.read(store.spark, [WHOLE])
-        labels = [label for label in stored.parts if label != WHOLE]
-        if not labels:
+        if len(stored.parts) == 1:
             return whole
-        marked = replace(stored, columns=f"{stored.columns}, _removed boolean, _patch int")
-        patches = marked.read(store.spark, labels)
-        newest = patches if len(labels) == 1 else latest_per_key(patches, self.key, "_patch")
-        untouched = whole.join(patches.select(*self.key), list(self.key), "left_anti")
-        return untouched.unionByName(newest.where("NOT _removed").select(*whole.columns))
+        patches = self._patches(store)
+        untouched = whole.join(patches, list(self.key), "left_anti")
+        return untouched.unionByName(patches.where("NOT _removed").select(*whole.columns))
 
     def patch(self, update: Update, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store the rows of `upserts` and remove the other keys in `deletes`.
@@ -53,5 +51,21 @@ class KeyedTable:
         if not written.isEmpty():
             update.written[self.name] = replace(stored, parts={**stored.parts, **patch.parts})
             if number > self.max_patches:
-                update.replace(self.name, self.read(update))
+                self._compact(update)
         return written.where("NOT _removed").select(*upserts.columns)
+
+    def _patches(self, store: TableStore | Update) -> DataFrame:
+        """The newest patch row of every patched key."""
+        stored = store.tables[self.name]
+        labels = [label for label in stored.parts if label != WHOLE]
+        rows = replace(stored, columns=f"{stored.columns}, _removed boolean, _patch int").read(store.spark, labels)
+        return rows if len(labels) == 1 else latest_per_key(rows, self.key, "_patch")
+
+    def _compact(self, update: Update) -> None:
+        stored = update.tables[self.name]
+        sizes = {label: update.store.files.size(folder) for label, folder in stored.parts.items()}
+        if sum(sizes.values()) >= (1 + self.rewrite_share) * sizes[WHOLE]:
+            update.replace(self.name, self.read(update))
+        else:
+            merged = update.write(self.name, self._patches(update).withColumn("_patch", F.lit(1)), "patch-1")
+            update.written[self.name] = replace(stored, parts={WHOLE: stored.parts[WHOLE], **merged.parts})

@@ -15,17 +15,18 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    home = tmp_path_factory.mktemp("spark")
     # The half-hour time zone shows up any code that depends on the session's.
     session = start_session(
         "reelmart tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": f"{QUICK_START_JVM} -Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.warehouse.dir": str(home),
         },
     )
     session.sparkContext.setLogLevel("OFF")

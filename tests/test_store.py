@@ -11,7 +11,7 @@ from reelmart.session import in_parallel
 from reelmart.sources.files import Files
 from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from reelmart.sources.store import TableStore
+from reelmart.sources.store import WHOLE, TableStore
 from reelmart.sources.tables import FILM_SNAPSHOTS
 from tests.comparison import rows_of
 
@@ -68,9 +68,10 @@ def test_a_run_removes_its_own_superseded_folders_and_only_lists_those_of_others
         Files(spark).discard(str(earlier_run))
 
 
-def test_patches_upsert_and_delete_across_a_compaction(spark, tmp_path):
-    store, table = TableStore(spark, tmp_path), KeyedTable("numbers", ["id"], max_patches=2)
-    expected = {}
+@pytest.mark.parametrize(("rewrite_share", "full_writes"), [(0.2, 2), (100, 1)])
+def test_patches_upsert_and_delete_across_a_compaction(spark, tmp_path, rewrite_share, full_writes):
+    store, table = TableStore(spark, tmp_path), KeyedTable("numbers", ["id"], 2, rewrite_share)
+    expected, wholes = {}, set()
     id_ranges = [((0, 6), (0, 0)), ((5, 8), (1, 6)), ((2, 3), (7, 9)), ((7, 8), (0, 1)), ((0, 1), (2, 3))]
     for step, (upserts, deletes) in enumerate(id_ranges):
         with store.update() as update:
@@ -79,6 +80,8 @@ def test_patches_upsert_and_delete_across_a_compaction(spark, tmp_path):
         expected.update(dict.fromkeys(range(*upserts), step))
         assert sorted(table.read(store).collect()) == sorted(expected.items())
         assert len(store.tables["numbers"].parts) <= 3
+        wholes.add(store.tables["numbers"].parts[WHOLE])
+    assert len(wholes) == full_writes
 
 
 def test_rewriting_a_night_touches_no_other_and_expiry_removes_old_ones(spark, awkward_dir, tmp_path):
