@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.conversions import exact_value
 from reelmart.functions.text import names_where
 from reelmart.operators.grouping import latest_per_key
+from reelmart.operators.joins import attach
 from reelmart.operators.sections import under_headings
 from reelmart.sources.tables import TEXT, Table
 
@@ -74,20 +75,20 @@ def damaged_lines(parsed: DataFrame) -> DataFrame:
 
 def column_definitions(lines: DataFrame) -> DataFrame:
     """`dump_date`, `table_name`, `column_name` and `definition` of every column that a dump defines."""
-    is_indented = F.col("line_text").startswith(COLUMN_INDENT)
-    # Definitions precede the data, so nearly all lines lie past their dump's last indented line.
-    # There is one such line per dump, and at most one dump per day.
-    ends = lines.where(is_indented).groupBy("dump_date").agg(F.max("line_id").alias("last_indented"))
-    heads = lines.join(F.broadcast(ends), "dump_date").where("line_id <= last_indented")
-    table_name = F.regexp_extract("line_text", DEFINITION_START, 1)
+    text = F.col("line_text")
+    opens_table = text.startswith("CREATE TABLE ") & text.rlike(DEFINITION_START)
+    opener = F.struct("line_id", F.regexp_extract(text, DEFINITION_START, 1).alias("table_name"))
+    below = under_headings(lines, "dump_date", "line_id", opens_table, opener)
+    is_indented, section = text.startswith(COLUMN_INDENT), ["dump_date", "heading"]
+    ends = below.where(~is_indented).groupBy(*section).agg(F.min("line_id").alias("first_other_line"))
     columns = (
-        under_headings(heads, "dump_date", "line_id", ~is_indented, table_name)
-        .where("heading <> ''")
+        attach(below.where(is_indented), ends, section, "left")
+        .where("first_other_line IS NULL OR line_id < first_other_line")
         .select(
             "dump_date",
-            F.col("heading").alias("table_name"),
-            F.regexp_extract("line_text", COLUMN_LINE, 1).alias("column_name"),
-            F.regexp_extract("line_text", COLUMN_LINE, 2).alias("definition"),
+            "heading.table_name",
+            F.regexp_extract(text, COLUMN_LINE, 1).alias("column_name"),
+            F.regexp_extract(text, COLUMN_LINE, 2).alias("definition"),
             "line_id",
         )
     )
