@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.centrality import influence
 from reelmart.operators.communities import communities
-from reelmart.operators.graph import Network, components
+from reelmart.operators.graph import Network, components, distances
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
@@ -32,9 +32,8 @@ def actor_separation(spark: SparkSession, data_dir: str, origin: int | None = No
     memberships = _memberships(catalog)
     actors = catalog.actors.selectExpr("actor_id AS member")
     origin_id = F.lit(_busiest(actors, memberships) if origin is None else origin).cast("long")
-    with Network(memberships) as network:
-        distances = network.distances(actors.where(F.col("member") == origin_id))
-    return actors.join(distances, "member", "left").select(
+    reached = distances(memberships, actors.where(F.col("member") == origin_id))
+    return actors.join(reached, "member", "left").select(
         F.col("member").alias("actor_id"), origin_id.alias("origin_id"), F.col("distance").alias("degrees")
     )
 

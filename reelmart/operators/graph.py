@@ -18,6 +18,9 @@ from reelmart.operators.joins import SaltedTable, attach
 from reelmart.session import in_parallel
 from reelmart.sources.scratch import materialize
 
+# A search drops the members it has passed once they number this share of the memberships left.
+PRUNING_SHARE = 0.05
+MIN_PRUNED = 10_000
 MAX_LOOSE_LEVELS = 32
 
 
@@ -45,21 +48,6 @@ class Network:
         """Copy each team's rows to every `member` of that team."""
         return self._by_team.join(per_team).drop("team")
 
-    def distances(self, origins: DataFrame) -> DataFrame:
-        """The least number of links, `distance`, from the members in `origins` to each one they reach."""
-        levels = [origins.select("member", F.lit(0).alias("distance"))]
-        for distance in count(1):
-            teams = self.to_teams(levels[-1]).select("team").distinct()
-            met = self.to_members(teams).select("member", F.lit(distance).alias("distance"))
-            # Links go both ways, so anyone met who is not new is on one of the last two levels.
-            nearest = stack([met, *levels[-2:]]).groupBy("member").agg(F.min("distance").alias("distance"))
-            new = materialize(nearest.where(F.col("distance") == distance))
-            if new.isEmpty():
-                return stack(levels)
-            if len(levels) > MAX_LOOSE_LEVELS:
-                levels = [materialize(stack(levels[:-1])), levels[-1]]
-            levels.append(new)
-
     def degrees(self) -> tuple[DataFrame, int, int]:
         """Each member's number of `teams`, the number of members and the number of memberships."""
         degrees = materialize(self._memberships.groupBy("member").agg(F.count("*").alias("teams")))
@@ -67,6 +55,30 @@ class Network:
         return degrees, members, memberships or 0
 
 
+def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+    """The least number of links, `distance`, from the members in `origins` to each one they reach.
+
+    Most members are reached in the first few steps. Their memberships are then dropped, so that the
+    long way out to the remote ones runs on a small table.
+    """
+    settled, levels = [], [origins.selectExpr("member", "0 AS distance")]
+    rows_left, passed, frontier_size = memberships.count(), 0, 0
+    for distance in count(1):
+        teams = attach(memberships, levels[-1], ["member"], "left_semi").select("team").distinct()
+        met = attach(memberships, teams, ["team"], "left_semi").selectExpr("member", f"{distance} AS distance")
+        # Links go both ways, so anyone met who is not new is on one of the last two levels.
+        nearest = stack([met, *levels[-2:]]).groupBy("member").agg(F.min("distance").alias("distance"))
+        new = materialize(nearest.where(f"distance = {distance}"))
+        passed, frontier_size = passed + frontier_size, new.count()
+        if not frontier_size:
+            return stack(settled + levels)
+        if passed >= max(PRUNING_SHARE * rows_left, MIN_PRUNED) or len(levels) > MAX_LOOSE_LEVELS:
+            memberships = materialize(attach(memberships, stack(levels), ["member"], "left_anti"))
+            settled, levels = [*settled, materialize(stack(levels))], []
+            rows_left, passed = memberships.count(), 0
+        levels.append(new)
+
+
 def components(memberships: DataFrame) -> DataFrame:
     """A `label` per member who has a teammate, equal for members whom a chain of links joins.
 

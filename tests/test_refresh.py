@@ -97,3 +97,12 @@ def test_a_query_takes_typed_parameters_from_the_command_line(spark, clean_dir,
     assert main([*run, "--set", "genre=WAR"], spark) == 1
     assert main([*run, "--set", "category=DRAMA", "--set", "year=2000"], spark) == 0
     assert [row.film_id for row in spark.read.parquet(str(tmp_path / "found")).collect()] == [2]
+
+
+def test_the_stages_run_one_by_one_from_the_command_line(spark, clean_dir, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path)]
+    assert main(["build", "--model", "dim_films", *warehouse], spark) == 1
+    for command in (["load", "--source", clean_dir], ["build", "--model", "dim_films"], ["lookup", "Old Mill"]):
+        assert main([*command, *warehouse], spark) == 0
+    assert "Bo Lund" in capsys.readouterr().out
+    assert set(MARTS) & set(Warehouse(spark, tmp_path).store.tables) == {"dim_films"}
