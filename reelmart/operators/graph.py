@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.grouping import stack
 from reelmart.operators.joins import SaltedTable, attach
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, release, supersede
 
 # A search drops the members it has passed once they number this share of the memberships left.
 PRUNING_SHARE = 0.05
@@ -82,12 +82,20 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 def components(memberships: DataFrame) -> DataFrame:
     """A `label` per member who has a teammate, equal for members whom a chain of links joins.
 
-    Each team becomes a star of links to its first member. Each pass then merges every member into the
-    first neighbour of its first neighbour, and keeps the links that still join two labels. Because
-    "first" follows a hash of the id, even a long chain shrinks by a constant factor per pass.
+    Each team becomes a star of links to its first member.
     """
     leaders = memberships.groupBy("team").agg(_first("member").alias("neighbour"))
-    links = materialize(attach(memberships, leaders, ["team"]).where("member <> neighbour").drop("team"))
+    return connect(attach(memberships, leaders, ["team"]).drop("team"))
+
+
+def connect(links: DataFrame) -> DataFrame:
+    """A stored `label` per `member` of the links from `member` to `neighbour`, equal where a chain joins them.
+
+    Each pass merges every member into the first neighbour of its first neighbour, and keeps the links
+    that still join two labels. Because "first" follows a hash of the id, even a long chain shrinks by
+    a constant factor per pass.
+    """
+    links = materialize(links.where("member <> neighbour"))
     merges = []
     while not merges or not links.isEmpty():
         options = links.selectExpr(
@@ -97,8 +105,11 @@ def components(memberships: DataFrame) -> DataFrame:
         hops = options.groupBy("member").agg(_first("label").alias("label"))
         merges.append(materialize(relabelled(hops, "label", hops)))
         merged = relabelled(relabelled(links, "member", merges[-1]), "neighbour", merges[-1])
-        links = materialize(merged.where("member <> neighbour").distinct())
-    return reduce(lambda later, earlier: relabelled(earlier, "label", later), reversed(merges))
+        links = supersede(merged.where("member <> neighbour").distinct(), links)
+    release(links)
+    if len(merges) == 1:
+        return merges[0]
+    return supersede(reduce(lambda later, earlier: relabelled(earlier, "label", later), reversed(merges)), *merges)
 
 
 def relabelled(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:

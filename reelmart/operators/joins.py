@@ -7,9 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import partitions_for
+from reelmart.session import estimated_bytes, partitions_for
 
 MAX_HOT_KEYS = 1024
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +26,11 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if its files are within the bound. A larger one is joined by a shuffle."""
+    return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """`parents LEFT JOIN children`, for when one parent may have a large share of the children.
 

@@ -42,8 +42,12 @@ def partitions_for(rows: DataFrame) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
         return configured
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return min(configured, max(estimated_bytes // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism))
+    return min(configured, max(estimated_bytes(rows) // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of the rows, which for a stored table is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

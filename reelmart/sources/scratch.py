@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,6 +16,7 @@ from reelmart.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[Files | None] = ContextVar("scratch_scope", default=None)
+_homes: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,8 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet, in the shared folder."""
-    prefix, scope = f"{shared_folder(spark)}/{purpose}-", _scope.get()
-    return scope.fresh_folder(prefix) if scope else prefix + uuid4().hex
+    return _fresh_home(spark, purpose)[1]
+
+
+def _fresh_home(spark: SparkSession, purpose: str) -> tuple[Files, str]:
+    owner = _scope.get() or Files(spark)
+    return owner, owner.fresh_folder(f"{shared_folder(spark)}/{purpose}-")
 
 
 @contextmanager
@@ -55,12 +60,29 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once into a table in the shared folder, which cuts their lineage.
 
     Unlike a checkpoint, a table lets its readers prune columns and tells the planner its true size.
     Checkpoints inherit estimates, which grow exponentially in a loop of joins.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    unmarked_writer(rows).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    owner, folder = _fresh_home(rows.sparkSession, "rows")
+    unmarked_writer(rows).parquet(folder, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _homes[stored] = owner, folder
+    return stored
+
+
+def release(*spent: DataFrame) -> None:
+    """Remove the tables behind frames that `materialize` returned. Any other frame is left alone."""
+    for rows in spent:
+        if rows in _homes:
+            owner, folder = _homes.pop(rows)
+            owner.discard(folder)
+
+
+def supersede(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Store the next pass of a loop, then remove the stored passes that it was the last to need."""
+    stored = materialize(rows)
+    release(*spent)
+    return stored

@@ -23,7 +23,7 @@ def final_plan(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame) -> int:
     """Run the query and count the rows that its file scans decoded."""
-    scans = [node for node in _run(rows) if node.nodeName().startswith("Scan parquet")]
+    scans = [node for node in _run(rows) if node.nodeName().startswith(("Scan parquet", "Scan orc"))]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
