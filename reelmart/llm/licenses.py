@@ -56,12 +56,16 @@ class LicenseMatcher:
         words = Words([text.encode() for _, text in self._entries], LOWER_ALPHANUMERIC)
         tokens = words.to_arrow().dictionary_encode()
         self._vocabulary, self._sizes = tokens.dictionary, words.counts.tolist()
-        sequences = np.split(tokens.indices.to_numpy(), words.bounds[1:-1])
-        self._automaton = SuffixAutomaton(sequence.tolist() for sequence in sequences)
+        sequences = [part.tolist() for part in np.split(tokens.indices.to_numpy(), words.bounds[1:-1])]
+        self._automaton = automaton = SuffixAutomaton(sequences)
         self._shortest = min([min_match, *self._sizes[: len(phrases)]])
+        completed = defaultdict(list)
+        for entry, phrase in enumerate(sequences[: len(phrases)]):
+            *_, (_, state) = automaton.matching_statistics(phrase)
+            completed[state].append(entry)
         self._phrases_ending = [
-            [entry for entry, stop in ends if entry < len(phrases) and stop == self._sizes[entry]]
-            for ends in self._automaton.ends
+            [entry for suffix in automaton.suffix_states(state) for entry in completed[suffix]]
+            for state in range(len(automaton.ends))
         ]
 
     def scan(self, texts: Sequence[bytes]) -> list[dict]:

@@ -24,9 +24,8 @@ class SuffixAutomaton:
                 prefixes.append((state, number, stop))
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self._moves]
         for state, number, stop in prefixes:
-            while state != ROOT:
-                self.ends[state].append((number, stop))
-                state = self._suffix[state]
+            for suffix in self.suffix_states(state):
+                self.ends[suffix].append((number, stop))
 
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the length and the state of the longest known substring that ends with it."""
@@ -39,6 +38,12 @@ class SuffixAutomaton:
             length = length + 1 if state != ROOT else 0
             yield length, state
 
+    def suffix_states(self, state: int) -> Iterator[int]:
+        """The state and those of all shorter, non-empty suffixes of its substrings."""
+        while state != ROOT:
+            yield state
+            state = self._suffix[state]
+
     def _extend(self, last: int, token: int) -> int:
         if token in self._moves[last]:
             return self._solid_target(last, token)
