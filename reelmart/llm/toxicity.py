@@ -39,8 +39,11 @@ IDENTITY_TERMS = (
     "female male nonbinary",
 )
 STEM_BYTES = (4, 5, 6, 7, 8)
-# Counts are divided by the root of a text's length, as if no text were shorter than this many words.
-SHORT_TEXT = 50
+# Counts in texts longer than SHORT_TEXT words are damped by this power of the length; 1 would give densities.
+SHORT_TEXT = 100
+LENGTH_DAMPING = 0.75
+# A feature is a candidate if luck alone would put it into so many toxic texts less often than this.
+LUCK = 0.02
 WORD = re.compile(r"[^\W_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -174,7 +177,7 @@ def _vectorize(texts: Sequence[bytes], features: np.ndarray) -> _Sparse:
     telling = (known >= 0).any(axis=1)[kind]
     columns = known[kind[telling]]
     rows = owners(counts)[telling][np.nonzero(columns >= 0)[0]]
-    scale = np.sqrt(SHORT_TEXT / np.maximum(counts, SHORT_TEXT))
+    scale = (SHORT_TEXT / np.maximum(counts, SHORT_TEXT)) ** LENGTH_DAMPING
     return _Sparse.summing(rows, columns[columns >= 0], scale[rows], (len(texts), len(features)))
 
 
@@ -191,7 +194,8 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     tallies = examples.mapInArrow(_tally, "feature long, toxic long, clean long").groupBy("feature")
     tallies = tallies.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     surplus = F.col("toxic") - 2 * F.col("clean") * n_toxic / max(n_clean, 1)
-    ranked = tallies.where(surplus > 1).orderBy(F.desc(surplus / F.expr("sqrt(toxic + clean)")), "feature")
+    is_unlikely = F.pow(F.lit(n_toxic / max(n_toxic + n_clean, 1)), surplus) < LUCK
+    ranked = tallies.where(is_unlikely).orderBy(F.desc(surplus / F.expr("sqrt(toxic + clean)")), "feature")
     return np.sort(ranked.limit(limit).select("feature").toArrow()["feature"].to_numpy())
 
 
