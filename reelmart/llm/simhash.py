@@ -27,7 +27,7 @@ from reelmart.sources.scratch import materialize, release
 BITS = 64
 SEED = 42
 FINGERPRINTS_PER_SHARD = 32
-MAX_SHARED_BANDS = 4
+SHARED_BANDS = (2, 3, 4)
 STEP = 1 << 16
 
 
@@ -110,10 +110,10 @@ def search_forest(forest: DataFrame, radius: int, max_broadcast_bytes: int = MAX
 def shard_masks(fingerprints: int, radius: int) -> list[int]:
     """Bit masks, under one of which any two fingerprints within the radius are equal.
 
-    Of `radius + n` bands of bits, n have no differing bit. More fingerprints get a larger n, and so more
-    and smaller shards; the links found are the same.
+    Of `radius + n` bands of bits, n have no differing bit. From about 67 million fingerprints
+    on, a larger n gives more and smaller shards; the links found are the same.
     """
-    for shared in range(1, MAX_SHARED_BANDS + 1):
+    for shared in SHARED_BANDS:
         bands = np.array_split(np.int64(1) << np.arange(BITS), radius + shared)
         if fingerprints <= FINGERPRINTS_PER_SHARD << (BITS * shared // len(bands)):
             break
