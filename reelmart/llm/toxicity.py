@@ -43,7 +43,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 SHORT_TEXT = 100
 LENGTH_DAMPING = 0.75
 # A feature is a candidate if luck alone would put it into so many toxic texts less often than this.
-LUCK = 0.02
+LUCK = 0.001
 WORD = re.compile(r"[^\W_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -54,7 +54,7 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 10_000
-    counterfactual_weight: float = 1.0
+    counterfactual_weight: float = 3.0
     sparsity: float = 0.2
     steps: int = 600
     identity_terms: tuple[str, ...] = IDENTITY_TERMS
@@ -115,7 +115,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     features = _telling_features(examples, training.max_features)
     vector = text_function(spark, partial(_as_lists, features=features), "columns array<int>, values array<double>")
     rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", vector("text").alias("vector"))
-    rows = rows.toArrow().sort_by("draw")
+    rows = rows.orderBy("draw").limit(training.max_examples).toArrow()
     pair_type = "array<struct<original string, swapped string>>"
     swap = text_function(spark, lambda texts: [list(training.counterfactuals(text)) for text in texts], pair_type)
     pairs = examples.select(F.inline(swap("text"))).distinct().orderBy(F.xxhash64("original", "swapped"))
