@@ -16,7 +16,7 @@ PACKAGE = Path(__file__).parent
 
 def definition_of(query: Callable) -> str | None:
     """The SQL beside a query's code, over the input tables as views of their names; None if it has none."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    path = Path(inspect.getfile(inspect.unwrap(query))).parent / "sql" / f"{query.__name__}.sql"
     return _expanded(path) if path.exists() else None
 
 

@@ -22,6 +22,11 @@ def constant_table(spark: SparkSession, rows: Iterable[tuple], columns: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>")))
 
 
+def pinned(report: DataFrame) -> DataFrame:
+    """A report with a fixed, small number of rows, computed now and kept as a constant that needs no files."""
+    return constant_table(report.sparkSession, report.collect(), ", ".join(map(" ".join, report.dtypes)))
+
+
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """The rows with constant columns in front, to tell them apart once stacked."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.session import estimated_bytes, partitions_for
+from reelmart.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1024
 MAX_BROADCAST_BYTES = 4 << 20
@@ -31,6 +32,11 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
 
 
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Store an aggregate to learn its size. Spark would shuffle the other side before it found it to be small."""
+    return broadcast_if_small(materialize(lookup))
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """`parents LEFT JOIN children`, for when one parent may have a large share of the children.
 
@@ -48,6 +54,25 @@ def among(expression: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 
+class Salting:
+    """Deals the rows of an integer key's hot values out over many partitions. Finding those values takes a scan."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.key = [key, "_salt"]
+        self._salts = min(2 * partitions_for(rows), MAX_HOT_KEYS)
+        self._is_hot = among(f"`{key}`", rows.freqItems([key], support=1 / self._salts).first()[0])
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `_salt`, which equal rows share."""
+        salt = F.when(self._is_hot, F.pmod(F.hash(*rows.columns), F.lit(self._salts))).otherwise(0)
+        return rows.withColumn("_salt", salt)
+
+    def copied(self, per_key: DataFrame) -> DataFrame:
+        """A frame that has few rows per key, once for every `_salt` of that key."""
+        salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
+        return per_key.withColumn("_salt", F.explode(salts))
+
+
 class SaltedTable:
     """Rows that are joined on the same integer key again and again, shuffled and sorted only once.
 
@@ -56,24 +81,13 @@ class SaltedTable:
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        partitions = partitions_for(rows)
-        self._key = key
-        self._salts = min(2 * partitions, MAX_HOT_KEYS)
-        hot_keys = rows.freqItems([key], support=1 / self._salts).first()[0]
-        self._is_hot = among(f"`{key}`", hot_keys)
-        salt = F.when(self._is_hot, F.pmod(F.hash(*rows.columns), F.lit(self._salts))).otherwise(0)
-        self._rows = (
-            rows.withColumn("_salt", salt)
-            .repartition(partitions, key, "_salt")
-            .sortWithinPartitions(key, "_salt")
-            .persist()
-        )
+        self._salting = salting = Salting(rows, key)
+        dealt = salting.dealt(rows).repartition(partitions_for(rows), *salting.key)
+        self._rows = dealt.sortWithinPartitions(*salting.key).persist()
 
     def join(self, per_key: DataFrame) -> DataFrame:
         """Inner join with a frame that has few rows per key."""
-        salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
-        copies = per_key.withColumn("_salt", F.explode(salts))
-        return self._rows.join(copies.hint("merge"), [self._key, "_salt"]).drop("_salt")
+        return self._rows.join(self._salting.copied(per_key).hint("merge"), self._salting.key).drop("_salt")
 
     def release(self) -> None:
         self._rows.unpersist()

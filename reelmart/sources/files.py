@@ -38,6 +38,17 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def versions(self, path: str) -> dict[str, str]:
+        """Every file at or below the path that Spark would read, with a mark that changes when the file does."""
+        system, location = self._locate(path)
+        found = {}
+        for entry in system.listStatus(location):
+            child = entry.getPath().toString()
+            if not child.rpartition("/")[2].startswith(("_", ".")):
+                mark = f"{entry.getLen()} bytes at {entry.getModificationTime()}"
+                found |= self.versions(child) if entry.isDirectory() else {child: mark}
+        return found
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in everything below a folder."""
         system, location = self._locate(path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -86,3 +87,15 @@ def supersede(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     stored = materialize(rows)
     release(*spent)
     return stored
+
+
+def self_cleaning(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session store its result and then remove all its other intermediate tables."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope(spark):
+            return callers_scope.run(materialize, query(spark, *arguments, **options))
+
+    return run

@@ -123,6 +123,14 @@ DUMP_LINES = Table(
 )
 
 
+def source_table(name: str) -> Table:
+    """One of the five source tables by its name."""
+    for table in SOURCE_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"Unknown source table {name!r}; there are {', '.join(table.name for table in SOURCE_TABLES)}")
+
+
 def read_source(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five source tables by name, with their declared schemas."""
     return {table.name: table.read(spark, data_dir) for table in SOURCE_TABLES}

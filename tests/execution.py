@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # With these, small tables are planned like large ones: no automatic broadcasts, and early skew splits.
 AS_IF_LARGE = {
@@ -27,6 +29,35 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of every task of every job that the action runs, from an event log written to a new folder."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines())
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def rows_shuffled(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def _run(rows: DataFrame) -> list:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
