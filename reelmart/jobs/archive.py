@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from reelmart.sources.dated import DatedTable
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import FILM_SNAPSHOTS
 
+log = logging.getLogger(__name__)
+
 ARCHIVE = DatedTable(FILM_SNAPSHOTS.name, "snapshot_date")
 
 
@@ -19,11 +23,19 @@ def archive_nights(store: TableStore, snapshots: DataFrame) -> None:
         ARCHIVE.replace_dates(update, snapshots.distinct())
 
 
-def expire_nights(store: TableStore, keep: int) -> None:
-    """Drop all but the `keep` newest nights from the archive."""
+def expire_nights(store: TableStore, keep: int) -> list[str]:
+    """Drop all but the `keep` newest nights from the archive.
+
+    A run removes only folders that it wrote itself. The expired folders of earlier runs are logged and
+    returned, for the storage's lifecycle tooling to remove.
+    """
     with store.update() as update:
         ARCHIVE.expire(update, keep)
     store.tidy()
+    expired = store.unused_folders()
+    for folder in expired:
+        log.warning("Expired and safe to remove: %s", folder)
+    return expired
 
 
 def snapshot_archive(spark: SparkSession, data_dir: str, store_dir: str | None = None, keep: int = 3) -> DataFrame:

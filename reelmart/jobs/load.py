@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import with_dangling_keys
-from reelmart.operators.grouping import labelled, stack
+from reelmart.operators.grouping import labelled, pinned, stack
 from reelmart.operators.profile import count_differences
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import FOREIGN_KEYS, SOURCE_TABLES, Table
 from reelmart.sources.warehouse import Warehouse
 
@@ -31,7 +30,7 @@ def describe_load(warehouse: Warehouse, before: Mapping[str, DataFrame]) -> Data
         differences = count_differences(before.get(table.name), warehouse.read(table.name))
         return labelled(differences, table_name=table.name).withColumn("orphan_rows", _orphan_rows(warehouse, table))
 
-    return materialize(stack(map(describe, SOURCE_TABLES)))
+    return pinned(stack(map(describe, SOURCE_TABLES)))
 
 
 def _orphan_rows(warehouse: Warehouse, table: Table) -> Column:

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.jobs.load import load
-from reelmart.operators.grouping import labelled, stack
+from reelmart.operators.grouping import labelled, pinned, stack
 from reelmart.operators.profile import count_differences
 from reelmart.plans.star_schema import MARTS, MODELS, build
 from reelmart.quality.assertions import check_warehouse
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import SOURCE_TABLES, read_source
 from reelmart.sources.warehouse import Warehouse
 
@@ -117,5 +116,5 @@ def describe_rebuild(warehouse: Warehouse, before: Mapping[str, DataFrame]) -> D
         earlier = before[name].select(key) if name in before else None
         return labelled(count_differences(earlier, warehouse.read(name).select(key)), mart_name=name)
 
-    report = materialize(stack(map(compare, MARTS)))
+    report = pinned(stack(map(compare, MARTS)))
     return report.withColumnsRenamed({"rows_added": "keys_added", "rows_removed": "keys_removed"})

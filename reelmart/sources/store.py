@@ -27,6 +27,8 @@ from reelmart.sources.files import Files
 from reelmart.sources.scratch import scratch_folder, unmarked_writer
 
 WHOLE = "whole"
+# Small pages let a filter on a sorted table skip nearly all of it.
+SMALL_PAGES = {"parquet.page.row.count.limit": 2048}
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,12 @@ class TableStore:
         with self.update() as update:
             update.notes[topic] = value
 
-    def tidy(self, names: Iterable[str] | None = None) -> None:
+    def tidy(self, names: Iterable[str] | None = None, spare: Iterable[str] = ()) -> None:
         """Remove the folders that this run wrote and has since superseded, of all or the named tables."""
         with self._lock:
             homes = tuple(f"{self.root}/{name}/" for name in (self.tables if names is None else names))
-            for folder in self._unused(folder for folder in self._committed_folders if folder.startswith(homes)):
+            own = [folder for folder in self._committed_folders.difference(spare) if folder.startswith(homes)]
+            for folder in self._unused(own):
                 self.files.discard(folder)
                 self._committed_folders.discard(folder)
 
@@ -169,7 +172,7 @@ class Update:
     def write(self, name: str, rows: DataFrame, label: str = WHOLE) -> StoredTable:
         """Write rows to a new folder of the table, without yet making them part of it."""
         folder = self.new_folder(name)
-        unmarked_writer(rows).parquet(folder)
+        unmarked_writer(rows).options(**SMALL_PAGES).parquet(folder)
         return StoredTable(columns_ddl(rows), {label: folder})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

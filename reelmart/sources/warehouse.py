@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,13 @@ from reelmart.functions.text import sql_literal
 from reelmart.operators.constraints import require_unique
 from reelmart.session import in_parallel
 from reelmart.sources.scratch import unmarked_writer
-from reelmart.sources.store import WHOLE, StoredTable, TableStore, Update, columns_ddl
+from reelmart.sources.store import SMALL_PAGES, WHOLE, StoredTable, TableStore, Update, columns_ddl
 from reelmart.sources.tables import Table
 
 BYTES_PER_BUCKET = 512 << 20
 MAX_BUCKETS = 1 << 16
-ROWS_PER_PAGE = 2048
+# A job's own tables in the warehouse's store end in this, and are not published.
+PRIVATE_SUFFIX = "__state"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class Layout:
 class Warehouse:
     """Every published name is a view, and replacing a table repoints its view at the new files.
 
-    Readers therefore see either the old rows or the new ones, and views on top stay valid. The
+    Readers therefore see either the old rows or the new ones, and views on top stay valid. The old
+    files stay until the table is published once more, so a reader that has them open can finish. The
     folder holds the whole state: opening it again restores the names, with or without a metastore.
     """
 
@@ -47,9 +50,10 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.database = database or f"reelmart_{_digest(self.store.root)}"
         self._versions: dict[str, str] = {}
+        self._recent_folders: dict[str, list[str]] = {}
         self._snapshots = 0
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_literal(self.store.root)}")
-        self._expose(self.store.tables)
+        self._expose([name for name in self.store.tables if not name.endswith(PRIVATE_SUFFIX)])
         self._create_views(self.views)
 
     @property
@@ -78,11 +82,17 @@ class Warehouse:
             self.spark.catalog.refreshTable(self._versions[name])
         self._expose(update.written)
 
+    @contextmanager
+    def publishing(self, names: Collection[str]) -> Iterator[Update]:
+        """An update of the store, after whose commit those of the named tables that it replaced are published."""
+        with self.store.update() as update:
+            yield update
+        self._expose([name for name in names if name in update.written])
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the tables as they are. Either all of them are replaced or none."""
-        with self.store.update() as update:
+        with self.publishing(tables) as update:
             in_parallel(self.spark, lambda name: update.replace(name, tables[name]), tables)
-        self._expose(tables)
 
     def publish_views(self, views: Mapping[str, str]) -> None:
         """Publish queries in the given order. `{name}` in a query stands for a table or view here."""
@@ -114,7 +124,7 @@ class Warehouse:
             unmarked_writer(rows.repartition(buckets, layout.key))
             .bucketBy(buckets, layout.key)
             .sortBy(*layout.lookups)
-            .option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+            .options(**SMALL_PAGES)
             .saveAsTable(version, format="parquet", path=folder)
         )
         try:
@@ -137,11 +147,12 @@ class Warehouse:
             if self._versions.get(name, version) != version:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._versions[name]}")
             self._versions[name] = version
+            self._recent_folders[name] = [*self._recent_folders.get(name, [])[-1:], stored.parts[WHOLE]]
         self._tidy(names)
 
     def _tidy(self, names: Collection[str] | None = None) -> None:
         if not self._snapshots:
-            self.store.tidy(names)
+            self.store.tidy(names, spare=chain(*self._recent_folders.values()))
 
     def _create_views(self, views: Mapping[str, str]) -> None:
         names = {name: f"{self.database}.{name}" for name in (*self.store.tables, *self.views, *views)}

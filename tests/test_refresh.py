@@ -6,6 +6,7 @@ from reelmart.cli import main
 from reelmart.jobs.load import describe_load, load
 from reelmart.jobs.refresh import Refresh, StageFailed, describe_rebuild
 from reelmart.plans.star_schema import MARTS
+from reelmart.sources.scratch import shared_folder
 from reelmart.sources.tables import read_source
 from reelmart.sources.warehouse import Warehouse
 from tests.catalogs import clean_catalog, film, write_catalog
@@ -23,6 +24,7 @@ def next_night_dir(tmp_path_factory) -> str:
 def test_a_load_carries_deletes_over_and_a_second_changes_nothing(spark, clean_dir, next_night_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     load(warehouse, read_source(spark, clean_dir))
+    scratch = warehouse.store.files.names(shared_folder(spark))
     with warehouse.snapshot() as before:
         for _ in range(2):
             load(warehouse, read_source(spark, next_night_dir))
@@ -34,7 +36,8 @@ def test_a_load_carries_deletes_over_and_a_second_changes_nothing(spark, clean_d
         ("film_category", 6, 6, 0, 0, 2),
         ("users", 1, 1, 0, 0, 0),
     }
-    assert warehouse.store.unused_folders() == []
+    assert warehouse.store.files.names(shared_folder(spark)) == scratch
+    assert sorted(folder.split("/")[-2] for folder in warehouse.store.unused_folders()) == sorted(warehouse.store.tables)
 
 
 def test_a_failed_load_keeps_every_earlier_table_and_skips_the_build(spark, clean_dir, tmp_path):

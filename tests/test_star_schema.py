@@ -72,7 +72,15 @@ def test_views_follow_the_raw_tables_and_marts_wait_for_a_build(spark, clean_dir
     assert [warehouse.read(name).count() for name in ("stg_films", "int_films_actors", "dim_films")] == [4, 2, 5]
     build(warehouse, ["dim_films"])
     assert warehouse.read("dim_films").count() == 4
-    assert len(list((tmp_path / "dim_films").iterdir())) == 1
+
+
+def test_an_open_reader_survives_a_rebuild_and_the_next_one_removes_its_files(spark, clean_dir, tmp_path):
+    warehouse = built_warehouse(spark, clean_dir, tmp_path, ["dim_films"])
+    reader, (first_folder,) = warehouse.read("dim_films"), (tmp_path / "dim_films").iterdir()
+    build(warehouse, ["dim_films"])
+    assert len(reader.collect()) == 5
+    build(warehouse, ["dim_films"])
+    assert not first_folder.exists() and len(list((tmp_path / "dim_films").iterdir())) == 2
 
 
 def test_a_mart_with_a_repeated_key_is_not_published(spark, clean_dir, tmp_path):

@@ -10,7 +10,7 @@ from reelmart.jobs.archive import ARCHIVE, archive_nights, expire_nights
 from reelmart.session import in_parallel
 from reelmart.sources.files import Files
 from reelmart.sources.keyed import KeyedTable
-from reelmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from reelmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder, supersede
 from reelmart.sources.store import WHOLE, TableStore
 from reelmart.sources.tables import FILM_SNAPSHOTS
 from tests.comparison import rows_of
@@ -98,6 +98,20 @@ def test_rewriting_a_night_touches_no_other_and_expiry_removes_old_ones(spark, a
     assert sorted(folder.name for folder in tmp_path.glob("*/*/date=*")) == ["date=2025-03-05", "date=2025-03-09"]
 
 
+def test_expiry_reports_the_nights_that_earlier_runs_wrote(spark, awkward_dir, tmp_path):
+    archive_nights(TableStore(spark, tmp_path), FILM_SNAPSHOTS.read(spark, awkward_dir))
+    expired = expire_nights(TableStore(spark, tmp_path), keep=3)
+    assert [folder.rpartition("/")[2] for folder in expired] == ["date=2025-03-01", "date=2025-03-02"]
+
+
+def test_a_pass_removes_the_stored_pass_before_it_and_never_an_input(spark, awkward_dir):
+    given = FILM_SNAPSHOTS.read(spark, awkward_dir)
+    first = supersede(given, given)
+    second = supersede(first, first)
+    assert not any(map(Files(spark).exists, first.inputFiles()))
+    assert rows_of(second) == rows_of(given)
+
+
 def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     rows = materialize(spark.range(3))
     assert ids(rows) == [0, 1, 2]
