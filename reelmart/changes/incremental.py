@@ -82,9 +82,7 @@ def _run(
         }
     )
     with scratch_scope(spark), store.update() as update:
-        films, credits = in_parallel(
-            spark, lambda replica: replica.catch_up(update, replica.feed.read(spark, data_dir)), REPLICAS.values()
-        )
+        films, credits = in_parallel(spark, lambda replica: replica.catch_up(update, data_dir), REPLICAS.values())
         if update.written:
             catalog = FilmCatalog(lambda name: REPLICAS[name].read(update) if name in REPLICAS else snapshot.raw(name))
             update_mart(update, Changed(catalog, films, credits))

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import latest_per_key
+from reelmart.operators.pruning import covering
 from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import CREDIT_CHANGES, FILM_ACTORS, FILM_CHANGES, FILMS, Table
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# The capture times at which a backlog is cut into runs. They bound a run's size and change no result.
-DEFAULT_CUTS = (datetime(2025, 3, 24, tzinfo=UTC),)
-
 
 def is_delete() -> Column:
     """Whether a change removes its row. Every other kind of change sets the whole row."""
@@ -34,18 +29,19 @@ class Replica:
 
     table: Table
     feed: Table
+    name: str
 
     @property
     def _stored(self) -> KeyedTable:
-        return KeyedTable(self.table.name, self.table.key)
+        return KeyedTable(self.name, self.table.key)
 
     def first_rows(self, snapshot: DataFrame) -> DataFrame:
         """What to store for the snapshot at which the feed starts."""
-        return snapshot.selectExpr("*", "CAST(NULL AS BIGINT) AS last_change_id", "false AS deleted")
+        return self._stored.in_key_order(snapshot.selectExpr("*", "bigint(NULL) AS last_change_id", "false AS deleted"))
 
-    def read(self, store: TableStore | Update) -> DataFrame:
-        """The current rows, each with its `last_change_id`, null if it never changed."""
-        return self._stored.read(store).where("NOT deleted").drop("deleted")
+    def read(self, store: TableStore | Update, keys: Column | str = "true") -> DataFrame:
+        """The current rows that meet a condition on the key, each with its `last_change_id`, null if it never changed."""
+        return self._stored.read(store, keys).where("NOT deleted").drop("deleted")
 
     def apply(self, update: Update, changes: DataFrame) -> DataFrame:
         """Merge changes in any order. Returns the rows that took effect, with a `deleted` flag."""
@@ -57,52 +53,44 @@ class Replica:
         same_key = " AND ".join(f"offered.{name} = stored.{name}" for name in key)
         is_outdated = F.expr(f"{same_key} AND stored.last_change_id >= offered.last_change_id")
         # Narrowing the stored rows first lets a small delivery be broadcast, so the table is not shuffled.
-        rivals = self._stored.read(update).join(newest, list(key), "left_semi").alias("stored")
+        nearby = self._stored.read(update, covering(changes, key[0]))
+        rivals = nearby.join(newest, list(key), "left_semi").alias("stored")
         return self._stored.patch(update, newest.join(rivals, is_outdated, "left_anti"))
 
-    def catch_up(self, update: Update, feed: DataFrame, captured_before: datetime | None = None) -> DataFrame:
-        """Apply what the feed captured since the last run, and record how far this run got.
+    def catch_up(self, update: Update, feed_dir: str) -> DataFrame:
+        """Apply the feed's files that no earlier run has merged, and record them in the same update.
 
-        A run without an end takes everything. Its successor starts at the newest instant that it saw,
-        so rows of that instant that were still on their way are not lost.
+        Progress goes by file and not by time, so a file is merged whenever it lands and whatever it holds.
         """
-        topic = f"{self.feed.name}_merged_until"
-        start = update.store.notes.get(topic)
-        if start is not None:
-            feed = feed.where(F.col("captured_at") >= F.timestamp_micros(F.lit(start)))
-        if captured_before is None:
-            end = feed.agg(F.unix_micros(F.max("captured_at"))).first()[0]
-        else:
-            end = (captured_before - EPOCH) // timedelta(microseconds=1)
-            feed = feed.where(F.col("captured_at") < F.timestamp_micros(F.lit(end)))
-        if end is not None and (start is None or end > start):
-            update.notes[topic] = end
-        return self.apply(update, feed)
+        topic = f"{self.feed.name}_merged_files"
+        present, merged = update.store.files.versions(self.feed.path(feed_dir)), update.store.notes.get(topic, {})
+        arrived = [file for file, version in present.items() if merged.get(file) != version]
+        if arrived:
+            update.notes[topic] = present
+        return self.apply(update, update.spark.read.schema(self.feed.schema).parquet(*arrived))
 
 
-FILM_REPLICA = Replica(FILMS, FILM_CHANGES)
-CREDIT_REPLICA = Replica(FILM_ACTORS, CREDIT_CHANGES)
+FILM_REPLICA = Replica(FILMS, FILM_CHANGES, FILMS.name)
+CREDIT_REPLICA = Replica(FILM_ACTORS, CREDIT_CHANGES, FILM_ACTORS.name)
 
 
 def merge_film_changes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cuts: Sequence[datetime] = DEFAULT_CUTS
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Merge the film feed into the stored films, in one run up to each cut and one for the rest."""
-    return _merge_in_runs(FILM_REPLICA, TableStore(spark, store_dir), data_dir, cuts)
+    """Merge the film feed's new files into the stored films. The feed lies in `data_dir` unless told otherwise."""
+    return _merge(FILM_REPLICA, TableStore(spark, store_dir), data_dir, feed_dir or data_dir)
 
 
 def merge_credit_changes(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cuts: Sequence[datetime] = DEFAULT_CUTS
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Merge the credit feed into the stored credits, in one run up to each cut and one for the rest."""
-    return _merge_in_runs(CREDIT_REPLICA, TableStore(spark, store_dir), data_dir, cuts)
+    """Merge the credit feed's new files into the stored credits. The feed lies in `data_dir` unless told otherwise."""
+    return _merge(CREDIT_REPLICA, TableStore(spark, store_dir), data_dir, feed_dir or data_dir)
 
 
-def _merge_in_runs(replica: Replica, store: TableStore, data_dir: str, cuts: Sequence[datetime]) -> DataFrame:
-    store.start_with({replica.table.name: lambda: replica.first_rows(replica.table.read(store.spark, data_dir))})
-    feed = replica.feed.read(store.spark, data_dir)
-    for cut in (*cuts, None):
-        with store.update() as update:
-            replica.catch_up(update, feed, cut)
+def _merge(replica: Replica, store: TableStore, data_dir: str, feed_dir: str) -> DataFrame:
+    store.start_with({replica.name: lambda: replica.first_rows(replica.table.read(store.spark, data_dir))})
+    with store.update() as update:
+        replica.catch_up(update, feed_dir)
     store.tidy()
     return replica.read(store)

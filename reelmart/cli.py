@@ -7,12 +7,14 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.changes.nightly import refresh_from_feeds
 from reelmart.jobs.extract import describe_landed, export, extract
 from reelmart.jobs.load import describe_load, load
-from reelmart.jobs.refresh import Refresh
+from reelmart.jobs.refresh import RESULTS_TABLE, Refresh
 from reelmart.plans.lookups import films_since, stored_film_lookup
 from reelmart.plans.star_schema import MARTS, MODELS, build
 from reelmart.quality.assertions import check_warehouse
@@ -57,6 +59,12 @@ def _refresh(spark: SparkSession, options: Namespace) -> bool:
     return _all_passed(refresh.item_report())
 
 
+def _follow(spark: SparkSession, options: Namespace) -> bool:
+    """Apply the change feeds' new files, rebuild the marts that they affect and test them."""
+    _print(refresh_from_feeds(spark, options.feeds, options.warehouse, options.database))
+    return _all_passed(_warehouse(spark, options).read(RESULTS_TABLE))
+
+
 def _extract(spark: SparkSession, options: Namespace) -> bool:
     """Copy every table of a database into a landing area."""
     landing = _warehouse(spark, options)
@@ -150,6 +158,7 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh", _refresh, source, database, warehouse)
     refresh.add_argument("--run-id", help="names the run, so that repeating the command resumes it")
     refresh.add_argument("--skip-tests", action="store_true")
+    command("follow", _follow, warehouse).add_argument("--feeds", required=True, help="the folder of both feeds")
     command("extract", _extract, source, database, warehouse)
     command("load", _load, source, database, warehouse)
     command("build", _build, warehouse, models)
@@ -189,8 +198,9 @@ def _pairs(settings: Sequence[str]) -> dict[str, str]:
 
 
 def _parameters(query: Query, settings: Sequence[str]) -> dict[str, object]:
-    """Each value takes the type of its parameter's default. `pace` takes a trigger interval."""
-    readers = {str: str, type(None): str, int: int, float: float, Pace: lambda text: Pace(interval=text)}
+    """Each value takes the type of its parameter's default. `pace` takes a trigger interval, and lists commas."""
+    readers = {str: str, type(None): str, int: int, float: float, date: date.fromisoformat}
+    readers |= {Pace: lambda text: Pace(interval=text), tuple: lambda text: tuple(text.split(","))}
     defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
     settable = {name: readers[type(default)] for name, default in defaults.items() if type(default) in readers}
     values = _pairs(settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import latest_per_key
@@ -17,7 +17,8 @@ class KeyedTable:
     """A table with a unique, non-null key, stored as its last full write plus later patches.
 
     Reading lays the patches over the full write. More than `max_patches` of them are merged into one,
-    and the table is written anew only when they have reached `rewrite_share` of its size.
+    and the table is written anew only when they have reached `rewrite_share` of its size. All of it is
+    sorted by key, so a read that names a few keys skips most pages.
     """
 
     name: str
@@ -25,12 +26,17 @@ class KeyedTable:
     max_patches: int = 16
     rewrite_share: float = 0.2
 
-    def read(self, store: TableStore | Update) -> DataFrame:
+    def in_key_order(self, rows: DataFrame) -> DataFrame:
+        """The rows as a full write should have them."""
+        return rows.orderBy(*self.key)
+
+    def read(self, store: TableStore | Update, keys: Column | str = "true") -> DataFrame:
+        """The current rows that meet a condition on the key."""
         stored = store.tables[self.name]
-        whole = stored.read(store.spark, [WHOLE])
+        whole = stored.read(store.spark, [WHOLE]).where(keys)
         if len(stored.parts) == 1:
             return whole
-        patches = self._patches(store)
+        patches = self._patches(store).where(keys)
         untouched = whole.join(patches, list(self.key), "left_anti")
         return untouched.unionByName(patches.where("NOT _removed").select(*whole.columns))
 
@@ -40,13 +46,14 @@ class KeyedTable:
         Each holds a key at most once. Returns the upserted rows as read back.
         """
         if self.name not in update.tables:
-            return update.replace(self.name, upserts)
+            return update.replace(self.name, self.in_key_order(upserts))
         stored = update.tables[self.name]
         number = len(stored.parts)
         rows = upserts.withColumn("_removed", F.lit(False))
         if deletes is not None:
             rows = rows.join(deletes.select(*self.key), list(self.key), "full").fillna({"_removed": True})
-        patch = update.write(self.name, rows.withColumn("_patch", F.lit(number)), f"patch-{number}")
+        rows = rows.withColumn("_patch", F.lit(number)).sortWithinPartitions(*self.key)
+        patch = update.write(self.name, rows, f"patch-{number}")
         written = patch.read(update.spark)
         if not written.isEmpty():
             update.written[self.name] = replace(stored, parts={**stored.parts, **patch.parts})
@@ -65,7 +72,8 @@ class KeyedTable:
         stored = update.tables[self.name]
         sizes = {label: update.store.files.size(folder) for label, folder in stored.parts.items()}
         if sum(sizes.values()) >= (1 + self.rewrite_share) * sizes[WHOLE]:
-            update.replace(self.name, self.read(update))
+            update.replace(self.name, self.in_key_order(self.read(update)))
         else:
-            merged = update.write(self.name, self._patches(update).withColumn("_patch", F.lit(1)), "patch-1")
+            rows = self.in_key_order(self._patches(update).withColumn("_patch", F.lit(1)))
+            merged = update.write(self.name, rows, "patch-1")
             update.written[self.name] = replace(stored, parts={WHOLE: stored.parts[WHOLE], **merged.parts})

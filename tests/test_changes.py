@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from reelmart.changes.incremental import DIM_FILMS, incremental_actors_summary, incremental_dim_films
+from reelmart.changes.nightly import refresh_from_feeds
 from reelmart.changes.replicas import FILM_REPLICA, merge_credit_changes, merge_film_changes
-from reelmart.definitions import definition_of
+from reelmart.cli import main
+from reelmart.definitions import definition_named, definition_of
+from reelmart.jobs.refresh import full_refresh
+from reelmart.plans.star_schema import MARTS
 from reelmart.sources.store import TableStore
-from reelmart.sources.tables import FILM_CHANGES
+from reelmart.sources.warehouse import Warehouse
 from tests.catalogs import (
     FEED_START,
     TABLES,
@@ -27,25 +32,62 @@ from tests.comparison import assert_matches_sql, rows_of
 FEEDS = ("film_changes", "credit_changes")
 
 
+def delivery_of(feed: str, row: tuple) -> int:
+    """Days 0 to 4 of a feed come first, and then its end. The days between land last, out of order."""
+    day = (row[TABLES[feed].columns.index("captured_at")] - FEED_START) // timedelta(days=1)
+    return 0 if day < 5 else 1 if day >= 15 else 2
+
+
 @pytest.mark.parametrize(
     "job", [merge_film_changes, merge_credit_changes, incremental_dim_films, incremental_actors_summary]
 )
-def test_runs_over_a_growing_feed_and_an_idle_run(spark, tmp_path, job):
-    tables, cut = awkward_catalog(), FEED_START + timedelta(days=15, hours=3)
-
-    def captured(feed: str, early: bool) -> list[tuple]:
-        return [row for row in tables[feed] if (row[TABLES[feed].columns.index("captured_at")] < cut) == early]
-
-    data_dir = write_catalog(tmp_path / "data", **{**tables, **{feed: captured(feed, early=True) for feed in FEEDS}})
-    job(spark, data_dir, tmp_path / "store")
-    for feed in FEEDS:
-        write_rows(data_dir, feed, captured(feed, early=False), part=1)
-    job(spark, data_dir, tmp_path / "store")
+def test_runs_over_a_growing_feed_with_a_late_file_and_an_idle_run(spark, tmp_path, job):
+    tables = awkward_catalog()
+    data_dir = write_catalog(tmp_path / "data", **{**tables, **dict.fromkeys(FEEDS, ())})
+    for delivery in range(3):
+        for feed in FEEDS:
+            write_rows(data_dir, feed, [row for row in tables[feed] if delivery_of(feed, row) == delivery], delivery + 1)
+        assert_matches_sql(job(spark, data_dir, tmp_path / "store"), definition_of(job), data_dir)
     stored = TableStore(spark, tmp_path / "store").tables
     assert_matches_sql(job(spark, data_dir, tmp_path / "store"), definition_of(job), data_dir)
     assert TableStore(spark, tmp_path / "store").tables == stored
 
 
+@pytest.mark.parametrize("job", [merge_film_changes, incremental_dim_films])
+def test_a_feed_that_arrives_day_by_day_or_is_rewritten_loses_nothing(spark, tmp_path, job):
+    data_dir = write_catalog(tmp_path / "data")
+    for day, part in enumerate([1, 2, 2]):
+        write_rows(data_dir, "film_changes", [film_change(day * 24 * 60, day, "4.0")], part)
+        merged = job(spark, data_dir, tmp_path / "store")
+    assert sorted(row.film_id for row in merged.collect()) == [0, 1, 2]
+
+
+def test_a_warehouse_follows_the_feeds_through_a_failed_build(spark, tmp_path, monkeypatch):
+    changes = [film_change(1, 2, None, "delete"), film_change(2, 6, "4.0", "insert")]
+    data_dir, root = write_catalog(tmp_path / "data", **clean_catalog(), film_changes=changes), str(tmp_path / "house")
+    full_refresh(spark, data_dir, root)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "publish_table", Mock(side_effect=InterruptedError))
+        refresh_from_feeds(spark, data_dir, root)
+    assert Warehouse(spark, root).read("dim_films").where("film_id = 2").count() == 1
+
+    write_rows(data_dir, "credit_changes", [(1, 4, 4, "insert", FEED_START, FEED_START)], part=1)
+    assert set(rows_of(refresh_from_feeds(spark, data_dir, root))) >= {
+        ("dim_films", 5, 1, 1, 1, 0),
+        ("dim_actors", 4, 0, 0, 2, 0),
+        ("dim_categories", 2, 0, 0, 0, 0),
+    }
+    merged = f"WITH f AS ({definition_of(merge_film_changes)}), c AS ({definition_of(merge_credit_changes)})"
+    warehouse = Warehouse(spark, root)
+    for name in MARTS:
+        afresh = f"{merged} FROM (WITH films AS (FROM f), film_actors AS (FROM c) FROM ({definition_named(name)}))"
+        assert_matches_sql(warehouse.read(name), afresh, data_dir)
+
+    write_rows(data_dir, "film_changes", changes, part=1)
+    assert main(["follow", "--feeds", data_dir, "--warehouse", root], spark) == 0
+    assert all(TableStore(spark, root).tables[name] == warehouse.store.tables[name] for name in MARTS)
+
+
 def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
     changes = [
         film_change(5, 1, "4.0"),
@@ -59,13 +101,13 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, tmp_path):
 
 def test_a_failed_merge_keeps_the_table_and_its_progress(spark, tmp_path):
     data_dir = write_catalog(tmp_path / "data", films=[film(1)], film_changes=[film_change(1, 1, "2.0")])
-    merged = rows_of(merge_film_changes(spark, data_dir, tmp_path / "store", cuts=()))
+    merged = rows_of(merge_film_changes(spark, data_dir, tmp_path / "store"))
     write_rows(data_dir, "film_changes", [film_change(2, 1, "5.0")], part=1)
     with pytest.raises(InterruptedError), TableStore(spark, tmp_path / "store").update() as update:
-        FILM_REPLICA.catch_up(update, FILM_CHANGES.read(spark, data_dir))
+        FILM_REPLICA.catch_up(update, data_dir)
         raise InterruptedError
     assert rows_of(FILM_REPLICA.read(TableStore(spark, tmp_path / "store"))) == merged
-    assert merge_film_changes(spark, data_dir, tmp_path / "store", cuts=()).first().last_change_id == 2
+    assert merge_film_changes(spark, data_dir, tmp_path / "store").first().last_change_id == 2
 
 
 def test_only_touched_films_are_written_again(spark, tmp_path):
