@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from secrets import randbits
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.times import utc_day
 from reelmart.operators.constraints import faulty_columns, typed
 from reelmart.operators.grouping import labelled, stack
-from reelmart.sources.store import TableStore, columns_ddl
+from reelmart.operators.pruning import covering
+from reelmart.sources.store import SMALL_PAGES, TableStore, columns_ddl
 from reelmart.sources.tables import FILM_CHANGES, FILM_FIELDS, FILM_INTAKE
 from reelmart.streaming.feeds import BACKLOG, Pace, for_each_delivery, read_feed, run_streams
 
@@ -21,14 +22,14 @@ class ChangeLog:
     """The changes of a stream, each exactly once, in one folder per UTC day of `changed_at`.
 
     A repeated delivery can come weeks later, so no watermark could bound a deduplicating state
-    store. But copies share their day: a delivery is checked against just the days that it touches.
+    store. But copies share their day and id, and files are sorted by id: a delivery is checked against
+    just the pages around its own ids, in the days that it touches.
     """
 
-    def __init__(self, store: TableStore, stream: DataFrame, identity: Sequence[str] = ("change_id",)) -> None:
+    def __init__(self, store: TableStore, stream: DataFrame) -> None:
         self.folder = f"{store.root}/change_log"
         self._store = store
         self._columns = f"{columns_ddl(stream)}, change_date date"
-        self._identity = list(identity)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed changes of the given days, or of all."""
@@ -37,17 +38,16 @@ class ChangeLog:
         options = {"basePath": self.folder} if folders else {}
         return self._store.spark.read.schema(self._columns).options(**options).parquet(*folders)
 
-    def land(self, delivery: DataFrame) -> list[date]:
-        """Append the changes that have not landed yet. Returns the days that the delivery touches."""
+    def land(self, delivery: DataFrame) -> None:
+        """Append the changes that have not landed yet."""
         dated = delivery.withColumn("change_date", utc_day("changed_at"))
         days = dated.agg(F.collect_set("change_date")).first()[0]
-        fresh = dated.distinct().join(self.read(days), self._identity, "left_anti").select(*dated.columns)
+        landed = self.read(days).where(covering(delivery, "change_id"))
+        fresh = dated.distinct().join(landed, "change_id", "left_anti").select(*dated.columns)
+        in_order = fresh.hint("rebalance", "change_date").sortWithinPartitions("change_date", "change_id")
         # With an attempt id of its own, this write cannot commit files that a killed one left behind.
-        writer = fresh.hint("rebalance", "change_date").write.option(
-            "mapreduce.job.application.attempt.id", randbits(30)
-        )
+        writer = in_order.write.options(**SMALL_PAGES).option("mapreduce.job.application.attempt.id", randbits(30))
         writer.partitionBy("change_date").parquet(self.folder, mode="append")
-        return days
 
 
 def stream_change_landing(

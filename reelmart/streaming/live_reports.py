@@ -1,16 +1,16 @@
 """Reports on the feeds that late changes correct, however late they come.
 
 A watermark would drop such changes, and state without one would grow forever. So each job lands its
-deliveries in a change log, recomputes from it the report rows that a delivery can affect, and
-patches them into the stored report. Doing that twice for a delivery gives the same report.
+deliveries in a log, recomputes from it the report rows that a delivery can affect, and patches them
+into the stored report. Doing that twice for a delivery gives the same report. Each log is sorted by
+what its report looks up, the hour or the film, so a delivery reads only the pages around its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.changes.history import film_states
@@ -19,43 +19,49 @@ from reelmart.functions.times import DAY_SECONDS, seconds_between, utc_hour
 from reelmart.operators.grouping import labelled, latest_per_key, stack
 from reelmart.operators.intervals import distinct_within
 from reelmart.operators.joins import attach
+from reelmart.operators.pruning import covering
 from reelmart.operators.windows import SlicedWindow, previous
 from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import CREDIT_CHANGES, FILM_CHANGES, FILMS
 from reelmart.streaming.feeds import BACKLOG, Pace, for_each_delivery, read_feed
-from reelmart.streaming.landing import ChangeLog
+
+CHANGES_BY_HOUR = KeyedTable("changes_by_hour", ["hour", "change_id"])
+CHANGES_BY_FILM = KeyedTable("changes_by_film", ["film_id", "change_id"])
+INSERTS_BY_FILM = KeyedTable("inserts_by_film", ["film_id", "feed", "change_id"])
+FIRST_SCORES = KeyedTable("first_scores", ["film_id"])
 
 HOURLY_VOLUME = KeyedTable("change_volume", ["hour_start", "op"])
-TIER_CHANGES = KeyedTable("tier_changes", ["change_id"])
+TIER_CHANGES = KeyedTable("tier_changes", ["film_id", "change_id"])
 NEW_FILM_CREDITS = KeyedTable("new_film_credits", ["change_id"])
-ONE_DAY = timedelta(days=1)
 
 
 def stream_change_volume(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Changes, films touched and worst delay per UTC hour and kind of film change."""
-    store = TableStore(spark, store_dir)
     changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select(
-        "change_id", "film_id", "op", "changed_at", "captured_at"
+        F.unix_seconds(utc_hour("changed_at")).alias("hour"),
+        "change_id",
+        "film_id",
+        "op",
+        seconds_between("changed_at", "captured_at").alias("delay"),
     )
-    log = ChangeLog(store, changes)
 
-    def recount(update: Update, _delivery: DataFrame, days: Sequence[date]) -> None:
+    def recount(update: Update, _delivery: DataFrame, nearby: Column) -> None:
         hours = (
-            log.read(days)
-            .groupBy(utc_hour("changed_at").alias("hour_start"), "op")
+            CHANGES_BY_HOUR.read(update, nearby)
+            .groupBy(F.timestamp_seconds("hour").alias("hour_start"), "op")
             .agg(
                 F.count("*").alias("change_count"),
                 F.count_distinct("film_id").alias("film_count"),
-                F.max(seconds_between("changed_at", "captured_at")).alias("max_delay_seconds"),
+                F.max("delay").alias("max_delay_seconds"),
             )
         )
         HOURLY_VOLUME.patch(update, hours)
 
-    return _maintain(HOURLY_VOLUME, store, changes, log, pace, recount)
+    return _maintain(HOURLY_VOLUME, CHANGES_BY_HOUR, TableStore(spark, store_dir), changes, pace, recount)
 
 
 def stream_tier_changes(
@@ -66,38 +72,39 @@ def stream_tier_changes(
     A late change takes its place in the film's order, so it can add, alter or withdraw rows.
     """
     store = TableStore(spark, store_dir)
-    films = FILMS.read(spark, data_dir)
+    scores = FILMS.read(spark, data_dir).select("film_id", "user_rating")
+    store.start_with({FIRST_SCORES.name: lambda: FIRST_SCORES.in_key_order(scores)})
     changes = read_feed(spark, FILM_CHANGES, data_dir, pace).select(
         "change_id", "film_id", "op", "changed_at", "user_rating"
     )
-    log = ChangeLog(store, changes)
 
-    def retrace(update: Update, delivery: DataFrame, _days: Sequence[date]) -> None:
-        states = materialize(_states_from(film_states(films, log.read(), ["user_rating"]), delivery))
+    def retrace(update: Update, delivery: DataFrame, nearby: Column) -> None:
+        history = film_states(FIRST_SCORES.read(update, nearby), CHANGES_BY_FILM.read(update, nearby), ["user_rating"])
+        states = materialize(_states_from(history, delivery))
         outdated = None
         if TIER_CHANGES.name in update.tables:
-            outdated = TIER_CHANGES.read(update).join(states.where("retraced"), "change_id", "left_semi")
+            outdated = TIER_CHANGES.read(update, nearby).join(states.where("retraced"), "change_id", "left_semi")
         TIER_CHANGES.patch(update, _tier_moves(states), deletes=outdated)
 
-    return _maintain(TIER_CHANGES, store, changes, log, pace, retrace)
+    return _maintain(TIER_CHANGES, CHANGES_BY_FILM, store, changes, pace, retrace)
 
 
 def stream_new_film_credits(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
     """For every inserted film: the actors credited within 24 hours, and when the first one was."""
-    store = TableStore(spark, store_dir)
     both = stack(
         labelled(read_feed(spark, feed, data_dir, pace), feed=feed.name) for feed in (FILM_CHANGES, CREDIT_CHANGES)
     )
     inserts = both.where("op = 'insert'").select("feed", "change_id", "film_id", "actor_id", "changed_at")
-    log = ChangeLog(store, inserts, identity=["feed", "change_id"])
 
-    def rematch(update: Update, delivery: DataFrame, days: Sequence[date]) -> None:
-        insert_days = {*days, *(day - ONE_DAY for day in days)}
-        nearby = log.read({*insert_days, *(day + ONE_DAY for day in days)})
-        touched = attach(nearby, delivery.select("film_id").distinct(), ["film_id"], "left_semi")
-        new_films = touched.where((F.col("feed") == FILM_CHANGES.name) & F.col("change_date").isin(insert_days))
+    def rematch(update: Update, delivery: DataFrame, nearby: Column) -> None:
+        periods = delivery.groupBy("film_id").agg(
+            F.expr("min(changed_at) - INTERVAL 24 HOURS AS since"), F.max("changed_at").alias("until")
+        )
+        touched = attach(INSERTS_BY_FILM.read(update, nearby), periods, ["film_id"])
+        touched = materialize(touched.where("changed_at BETWEEN since AND until + INTERVAL 24 HOURS"))
+        new_films = touched.where((F.col("feed") == FILM_CHANGES.name) & F.expr("changed_at <= until"))
         starts = new_films.select("change_id", "film_id", "changed_at")
         credits = touched.where(F.col("feed") == CREDIT_CHANGES.name)
         matched = distinct_within(starts, credits, "film_id", "changed_at", "change_id", "actor_id", DAY_SECONDS)
@@ -105,22 +112,30 @@ def stream_new_film_credits(
             update, matched.toDF("change_id", "film_id", "inserted_at", "actors_credited", "first_credit_at")
         )
 
-    return _maintain(NEW_FILM_CREDITS, store, inserts, log, pace, rematch)
+    return _maintain(NEW_FILM_CREDITS, INSERTS_BY_FILM, TableStore(spark, store_dir), inserts, pace, rematch)
 
 
 def _maintain(
     report: KeyedTable,
+    log: KeyedTable,
     store: TableStore,
     stream: DataFrame,
-    log: ChangeLog,
     pace: Pace,
-    correct: Callable[[Update, DataFrame, Sequence[date]], None],
+    correct: Callable[[Update, DataFrame, Column], None],
 ) -> DataFrame:
-    """Land each delivery, let `correct` patch the report, and return the report."""
-    for_each_delivery(stream, store, pace, lambda update, delivery: correct(update, delivery, log.land(delivery)))
+    """Land each delivery, let `correct` patch the report, and return the report.
+
+    `correct` also gets a condition that holds for the delivery's values of the log's first key.
+    """
+
+    def deliver(update: Update, delivery: DataFrame) -> None:
+        landed = log.patch(update, delivery.distinct())
+        correct(update, landed, covering(landed, log.key[0]))
+
+    for_each_delivery(stream, store, pace, deliver)
     if report.name not in store.tables:
         with store.update() as update:
-            correct(update, log.read(days=[]), [])
+            deliver(update, store.spark.read.schema(stream.schema).parquet())
     return report.read(store)
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from reelmart.changes.replicas import FILM_REPLICA
 from reelmart.functions.numbers import RATING
 from reelmart.operators.grouping import labelled, stack
+from reelmart.operators.joins import attach
+from reelmart.operators.pruning import covering
 from reelmart.plans.category_marts import TALLIES, TALLY_KEY, score_tallies, summarize_tallies
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.store import TableStore, Update
 from reelmart.sources.tables import FILM_CHANGES, FILMS
 from reelmart.streaming.feeds import BACKLOG, Pace, for_each_delivery, read_feed
 
+GENRE_LINKS = "genre_links"
 SCORE_TALLIES = "score_tallies"
 CATEGORY_SUMMARY = "fct_category_summary"
 
@@ -34,22 +37,25 @@ def stream_category_summary(
     """Update the stored genre summary after each delivery, and return it.
 
     Only the changed films are tallied: their old values are taken back and their new ones added.
-    A replayed delivery changes no film, so it moves no tally.
+    A replayed delivery changes no film, so it moves no tally. The genre links, which do not change,
+    are stored once in film order, so that a delivery reads only those around its films.
     """
     store = TableStore(spark, store_dir)
     catalog = FilmCatalog.at(spark, data_dir)
     store.start_with(
         {
             FILMS.name: lambda: FILM_REPLICA.first_rows(catalog.raw(FILMS.name)),
+            GENRE_LINKS: lambda: catalog.genre_links.orderBy("film_id", "category_id"),
             SCORE_TALLIES: lambda: score_tallies(catalog.genre_links, catalog.films),
         }
     )
 
     def apply(update: Update, delivery: DataFrame) -> None:
         changed = FILM_REPLICA.apply(update, delivery)
-        old = FILM_REPLICA.read(store).join(changed, "film_id", "left_semi")
+        nearby = covering(changed, "film_id")
+        old = FILM_REPLICA.read(store, nearby).join(changed, "film_id", "left_semi")
         signed = stack([labelled(old, sign=-1), labelled(changed.where("NOT deleted"), sign=1)])
-        links = catalog.limited_to(changed.select("film_id")).genre_links
+        links = attach(store.read(GENRE_LINKS).where(nearby), changed.select("film_id"), ["film_id"], "left_semi")
         moves = score_tallies(links, signed.withColumn("user_rating", F.col("user_rating").cast(RATING)), F.col("sign"))
         tallies = stack([store.read(SCORE_TALLIES), moves]).groupBy(*TALLY_KEY)
         current = tallies.agg(*[F.sum(name).alias(name) for name in TALLIES]).where("films > 0")

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart.definitions import definition_of
+from reelmart.operators.pruning import covering
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import FILM_ATTRIBUTES, FILM_INTAKE, FILMS
 from reelmart.streaming.landing import stream_change_landing, stream_intake_quarantine
 from reelmart.streaming.live_reports import stream_change_volume, stream_new_film_credits, stream_tier_changes
 from reelmart.streaming.live_tables import stream_category_summary, stream_film_upsert
-from tests.catalogs import awkward_catalog, film, film_change, write_catalog, write_rows
+from tests.catalogs import FEED_START, awkward_catalog, film, film_change, write_catalog, write_rows
 from tests.comparison import assert_matches_sql, rows_of
+from tests.execution import rows_read, task_metrics
 
 FEEDS = ("film_changes", "credit_changes", "film_intake")
 STORE_JOBS = [
@@ -81,3 +84,28 @@ def test_accepted_offers_are_typed_and_quarantined_ones_unchanged(spark, awkward
     accepted, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))
     assert accepted.select(FILM_ATTRIBUTES).dtypes == FILMS.read(spark, awkward_dir).select(FILM_ATTRIBUTES).dtypes
     assert rows_of(quarantine.drop("faulty_columns")) < rows_of(FILM_INTAKE.read(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [*STORE_JOBS, stream_change_landing])
+def test_a_small_delivery_reads_as_much_of_a_store_ten_times_larger(spark, tmp_path, job):
+    def deliver(data_dir: str, part: int, changes: list[tuple[int, int]]) -> None:
+        """A film's changes are all made in one second, its own."""
+        timed = [(*change, FEED_START + timedelta(seconds=change[1])) for change in changes]
+        write_rows(data_dir, "film_changes", [(*ids, "insert", at, at, *film(0)[1:]) for *ids, at in timed], part)
+        write_rows(data_dir, "credit_changes", [(*ids, 1, "insert", at, at) for *ids, at in timed], part)
+
+    def rows_read_with(size: int) -> int:
+        folder, links = tmp_path / str(size), [(number, number, "War") for number in range(size)]
+        data_dir = write_catalog(folder, films=list(map(film, range(size))), film_category=links)
+        deliver(data_dir, 1, [(2 * number, number) for number in range(size)])
+        job(spark, data_dir, folder / "store")
+        deliver(data_dir, 2, [(1001, 500), (2 * size, size - 1)])
+        return rows_read(task_metrics(spark, folder / "log", lambda: job(spark, data_dir, folder / "store")))
+
+    assert rows_read_with(10 * 8192) <= 1.5 * rows_read_with(8192)
+
+
+def test_key_ranges_cover_all_keys_and_part_at_the_widest_gaps(spark):
+    keys = spark.range(1000).where("id < 3 OR id BETWEEN 500 AND 510 AND id % 2 = 0 OR id = 900")
+    covered = spark.range(1000).where(covering(keys.union(keys), "id", max_ranges=3))
+    assert sorted(row.id for row in covered.collect()) == [0, 1, 2, *range(500, 511), 900]
