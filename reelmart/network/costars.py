@@ -5,53 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import or_else
-from reelmart.functions.numbers import MEAN_RATING, quotient, total
+from reelmart.functions.numbers import mean_rating
+from reelmart.operators.cycles import meetings
 from reelmart.operators.joins import attach
-from reelmart.operators.similarity import candidate_pairs
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, self_cleaning
 
 # 2^13 registers: a standard error of about 1.2 percent, and nearly exact for small casts.
 SKETCH_BITS = 13
 
 
+@self_cleaning
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two actors who share at least two films, with the span and mean rating of those films.
-
-    Of two shared films, the one with the smaller cast is neither actor's largest. So actors are paired
-    only outside their own largest film, and a crowd film pairs nobody. At most one shared film is then
-    uncounted, the smaller of the two actors' largest, and a single lookup settles it.
-    """
-    credits = materialize(FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating").distinct())
-    met = (
-        candidate_pairs(materialize(_outside_largest_film(credits)), "film_id", "cast_size", "actor")
-        .groupBy(
-            "actor_a",
-            "actor_b",
-            F.expr("least(largest_a, largest_b).film_id AS film_id"),
-            F.expr("if(largest_a < largest_b, actor_b, actor_a) AS actor_id"),
-        )
+    """Every two actors who share at least two films, with the span and mean rating of those films."""
+    credits = FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating")
+    memberships = credits.selectExpr("actor_id AS member", "struct(film_id, release_date, user_rating) AS team")
+    return (
+        meetings(materialize(memberships.distinct()))
+        .selectExpr("member_a AS actor_a", "member_b AS actor_b", "team.*")
+        .groupBy("actor_a", "actor_b")
         .agg(
-            F.count("*").alias("films"),
-            F.min("release_date_a").alias("earliest"),
-            F.max("release_date_a").alias("latest"),
-            or_else(total("user_rating_a"), 0).alias("rating_total"),
-            F.count("user_rating_a").alias("rated"),
+            F.count("*").alias("shared_films"),
+            F.min("release_date").alias("first_film_date"),
+            F.max("release_date").alias("latest_film_date"),
+            mean_rating().alias("avg_user_rating"),
         )
+        .where("shared_films > 1")
     )
-    completed = met.join(credits.withColumn("one_more", F.lit(1)), ["film_id", "actor_id"], "left")
-    mean = quotient(
-        F.expr("rating_total + nvl(user_rating, 0)"), F.expr("rated + nvl2(user_rating, 1, 0)"), MEAN_RATING
-    )
-    return completed.select(
-        "actor_a",
-        "actor_b",
-        (F.col("films") + or_else("one_more", 0)).alias("shared_films"),
-        F.least("earliest", "release_date").alias("first_film_date"),
-        F.greatest("latest", "release_date").alias("latest_film_date"),
-        mean.alias("avg_user_rating"),
-    ).where("shared_films > 1")
 
 
 def approx_costar_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +48,3 @@ def approx_costar_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.actors.join(reach, "actor_id", "left").selectExpr(
         "actor_id", "coalesce(total_films, 0) AS total_films", "greatest(met - 1, 0) AS approx_costars"
     )
-
-
-def _outside_largest_film(credits: DataFrame) -> DataFrame:
-    """Each actor's credits but the one with the largest cast, which the struct `largest` names."""
-    sized = attach(credits, credits.groupBy("film_id").agg(F.count("*").alias("cast_size")), ["film_id"])
-    largest = sized.groupBy("actor_id").agg(F.max(F.struct("cast_size", "film_id")).alias("largest"))
-    others = attach(sized, largest, ["actor_id"]).where("film_id <> largest.film_id")
-    return others.withColumnRenamed("actor_id", "actor")

@@ -10,22 +10,32 @@ from reelmart.operators.communities import communities
 from reelmart.operators.graph import Network, components, distances
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, self_cleaning
 
 
+@self_cleaning
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's group of actors connected through shared films, named by its lowest actor id."""
     catalog = FilmCatalog.at(spark, data_dir)
     return _named_groups(catalog, components(_memberships(catalog)), "component")
 
 
-def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's circle of actors who mostly work with each other, named by its lowest actor id."""
+@self_cleaning
+def actor_communities(
+    spark: SparkSession, data_dir: str, max_passes: int = 30, settled_share: float = 0.99
+) -> DataFrame:
+    """Each actor's circle of actors who mostly work with each other, named by its lowest actor id.
+
+    The search ends once `settled_share` of the actors stay put for a pass. If that does not happen within
+    `max_passes`, it warns, and `converged` is false on every row.
+    """
     catalog = FilmCatalog.at(spark, data_dir)
     with Network(_memberships(catalog)) as network:
-        return _named_groups(catalog, communities(network), "community")
+        labels, converged = communities(network, max_passes, settled_share)
+    return _named_groups(catalog, labels, "community").withColumn("converged", F.lit(converged))
 
 
+@self_cleaning
 def actor_separation(spark: SparkSession, data_dir: str, origin: int | None = None) -> DataFrame:
     """Each actor's degrees of separation from the origin, by default the actor with the most credits."""
     catalog = FilmCatalog.at(spark, data_dir)
@@ -38,6 +48,7 @@ def actor_separation(spark: SparkSession, data_dir: str, origin: int | None = No
     )
 
 
+@self_cleaning
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much time a random walk from co-star to co-star spends at each actor; the mean is 1."""
     with Network(_memberships(FilmCatalog.at(spark, data_dir))) as network:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.graph import Network
 from reelmart.operators.grouping import stack
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import supersede
 
 
 def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -22,13 +22,13 @@ def influence(network: Network, damping: float = 0.85, tolerance: float = 0.005)
     jump = 1 - damping
     degrees, members, memberships = network.degrees()
     guess = jump + damping * F.col("teams") * members / max(memberships, 1)
-    state = degrees.withColumns({"score": guess, "step": F.lit(0.0)})
+    state, checked = degrees.withColumns({"score": guess, "step": F.lit(0.0)}), degrees
     for momentum, gain in _chebyshev_steps(jump, 1.0):
         shares = network.to_teams(state.selectExpr("member", "score / teams AS inflow"))
         inflows = network.to_members(shares.groupBy("team").agg(F.avg("inflow").alias("inflow")))
         totals = [F.sum(name).alias(name) for name in ("teams", "score", "step", "inflow")]
         gathered = stack([state, inflows]).groupBy("member").agg(*totals)
-        checked = materialize(gathered.selectExpr("*", f"{jump}D + {damping}D * inflow - score AS residual"))
+        checked = supersede(gathered.selectExpr("*", f"{jump}D + {damping}D * inflow - score AS residual"), checked)
         if _is_within(checked, jump, tolerance):
             return checked.selectExpr("member", "teams", "score + residual AS influence")
         step = f"{momentum}D * step + {gain}D * residual"

@@ -2,84 +2,62 @@
 
 from __future__ import annotations
 
-from math import isqrt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.graph import Network, relabelled
-from reelmart.operators.grouping import stack
 from reelmart.operators.joins import attach
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, supersede
+
+log = logging.getLogger(__name__)
 
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
-FULL_VOTE = 10
-TEAM_WORTH = 100_000
+FULL_VOTE = 10_000
+# A member's vote grows with experience up to this many teams and then fades, without ever reaching zero.
+SEASONED_TEAMS = 20
 
 
-def communities(network: Network, max_passes: int = 20, settled_share: float = 0.98) -> DataFrame:
-    """A `label` per member, shared by members who mostly meet each other, by label propagation.
+def communities(network: Network, max_passes: int = 30, settled_share: float = 0.99) -> tuple[DataFrame, bool]:
+    """A `label` per member, shared by members who mostly meet each other, and whether the labels settled.
 
-    Everyone starts with a label of their own, and busy members spread theirs first. In each pass a
-    member takes the label that is strongest among its teammates, until nearly all keep theirs.
-    Circles that settled in two halves are then joined. A hub, with more teams than the square root
-    of all memberships, would pull everyone into one community, so it has no vote.
+    Everyone starts with a label of their own. In each pass a team takes the label with most of its members'
+    votes, a member takes the label of most of its teams, and circles that formed in two halves are joined.
+    Every membership votes, but a hub's vote is weak, so that it does not pull everyone into one community.
+    The labels have settled once `settled_share` of the members keep theirs through a pass.
     """
-    degrees, members, memberships = network.degrees()
-    vote = f"if(teams > {isqrt(memberships)}, 0L, {FULL_VOTE})"
-    state = degrees.selectExpr("*", "member AS label", f"{vote} * teams AS votes")
+    degrees, members, _ = network.degrees()
+    votes = f"ceil({FULL_VOTE} * sqrt(teams) / (1 + teams / {SEASONED_TEAMS})) AS votes"
+    state, kept = degrees.selectExpr("member", "member AS label", votes), 0
     for _ in range(max_passes):
-        chosen = materialize(_strongest_labels(_offers(network, state), state))
-        state = chosen.selectExpr("*", f"{vote} AS votes")
-        if chosen.where("kept").count() >= settled_share * members:
-            break
-    return _with_halves_joined(_offers(network, state), state)
-
+        state = _next_labels(network, state)
+        kept = state.where("label = earlier").count()
+        if kept >= settled_share * members:
+            return state.select("member", "label"), True
+    log.warning("%d of %d members still changed their community in pass %d", members - kept, members, max_passes)
+    return state.select("member", "label"), False
 
-def _offers(network: Network, state: DataFrame) -> DataFrame:
-    """For each membership: the team's two labels with most `support`, and a vote's `worth` there."""
-    place = "row_number() OVER (PARTITION BY team ORDER BY support DESC, xxhash64(label) DESC) AS place"
-    leading = (
-        network.to_teams(state.where("votes > 0"))
-        .groupBy("team", "label")
-        .agg(F.expr("sum(votes) AS support"))
-        .selectExpr("*", place)
-        .where("place <= 2")
-    )
-    worth = f"{TEAM_WORTH} DIV (sum(support) OVER (PARTITION BY team) + {FULL_VOTE}) AS worth"
-    return network.to_members(leading.selectExpr("team", "label", "support", worth))
 
+def _next_labels(network: Network, state: DataFrame) -> DataFrame:
+    support = network.to_teams(state).groupBy("team", "label").agg(F.sum("votes").alias("weight"))
+    offers = network.to_members(_strongest(support, "team"))
+    offers = materialize(offers.groupBy("member", "label").agg(F.count("*").alias("weight")))
+    chosen = _strongest(offers, "member").join(state.selectExpr("member", "votes", "label AS earlier"), "member")
+    return supersede(relabelled(chosen, "label", _mergers(offers, chosen)), state, offers)
 
-def _strongest_labels(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """Each member's best offer as `label`, and whether that `kept` its label.
 
-    Only a tenth of a member's own vote counts. All of it would freeze a circle in two halves, and none
-    of it would let two partners swap labels forever.
-    """
-    own = state.selectExpr("member", "label", "teams", "votes AS own_votes")
-    strengths = (
-        stack([offers, own])
-        .groupBy("member", "label")
-        .agg(
-            F.expr("sum(support * worth) - sum(worth) * (nvl(max(own_votes), 0) * 9 DIV 10) AS strength"),
-            F.expr("max(teams) AS teams"),
-        )
-    )
-    best = "max_by(struct(label, teams IS NOT NULL AS kept), struct(strength, xxhash64(label))) AS best"
-    winners = strengths.groupBy("member").agg(F.expr("max(teams) AS teams"), F.expr(best))
-    return winners.select("member", "teams", "best.*")
+def _strongest(weights: DataFrame, owner: str) -> DataFrame:
+    return weights.groupBy(owner).agg(F.expr("max_by(label, struct(weight, xxhash64(label))) AS label"))
 
 
-def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """Merge each community into a neighbour that its members meet at least a third as much as each other."""
-    voters = state.where("votes > 0").selectExpr("member", "label AS own", "votes")
-    ties = (
-        attach(offers, voters, ["member"])
+def _mergers(offers: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The `target` of each community whose members meet a neighbour at least a third as much as each other."""
+    partners = (
+        offers.join(chosen.withColumnRenamed("label", "own"), "member")
         .groupBy("own", "label")
-        .agg(F.expr("sum(double((support - if(label = own, votes, 0)) * worth)) AS strength"))
-    )
-    partners = materialize(
-        ties.groupBy("own")
+        .agg(F.expr("sum(weight * votes) AS strength"))
+        .groupBy("own")
         .agg(
             F.expr("max(if(label = own, strength, 0)) AS inner_strength"),
             F.expr("max(struct(strength, label)) FILTER (WHERE label <> own) AS closest"),
@@ -88,5 +66,4 @@ def _with_halves_joined(offers: DataFrame, state: DataFrame) -> DataFrame:
         .selectExpr("own AS label", "closest.label AS partner")
     )
     onward = attach(partners, partners.toDF("partner", "onward"), ["partner"], "left")
-    targets = onward.selectExpr("label", "if(onward = label, least(label, partner), nvl(onward, partner)) AS target")
-    return relabelled(state.select("member", "label"), "label", targets)
+    return onward.selectExpr("label", "if(onward = label, least(label, partner), nvl(onward, partner)) AS target")

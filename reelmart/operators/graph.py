@@ -61,7 +61,7 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     Most members are reached in the first few steps. Their memberships are then dropped, so that the
     long way out to the remote ones runs on a small table.
     """
-    settled, levels = [], [origins.selectExpr("member", "0 AS distance")]
+    pruned, settled, levels = [], [], [origins.selectExpr("member", "0 AS distance")]
     rows_left, passed, frontier_size = memberships.count(), 0, 0
     for distance in count(1):
         teams = attach(memberships, levels[-1], ["member"], "left_semi").select("team").distinct()
@@ -73,8 +73,9 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
         if not frontier_size:
             return stack(settled + levels)
         if passed >= max(PRUNING_SHARE * rows_left, MIN_PRUNED) or len(levels) > MAX_LOOSE_LEVELS:
-            memberships = materialize(attach(memberships, stack(levels), ["member"], "left_anti"))
-            settled, levels = [*settled, materialize(stack(levels))], []
+            memberships = supersede(attach(memberships, stack(levels), ["member"], "left_anti"), *pruned)
+            pruned = [memberships]
+            settled, levels = [*settled, supersede(stack(levels), *levels)], []
             rows_left, passed = memberships.count(), 0
         levels.append(new)
 

@@ -11,8 +11,11 @@ import pytest
 from reelmart.network.costars import approx_costar_reach, costar_pairs
 from reelmart.network.structure import actor_communities, actor_influence, actor_separation, costar_components
 from reelmart.operators import graph
+from reelmart.sources.files import Files
+from reelmart.sources.scratch import shared_folder
 from tests.catalogs import film, write_catalog
 from tests.comparison import fetch, rows_of
+from tests.execution import rows_shuffled, task_metrics
 
 
 class Costars:
@@ -101,6 +104,12 @@ def test_communities_recover_circles_that_a_placeholder_and_guests_connect(spark
         actor: actor % 8 for actor in range(160)
     }
     assert sorted({row[1:] for row in rows}, key=lambda group: group[1])[-1][1] == 21
+    assert all(row.converged for row in rows)
+
+
+def test_communities_say_whether_they_converged(spark, small_dir, caplog):
+    assert not any(row.converged for row in actor_communities(spark, small_dir, max_passes=1).collect())
+    assert "still changed their community in pass 1" in caplog.text
 
 
 def test_costar_reach_is_close(spark, data_dir):
@@ -124,3 +133,26 @@ def test_a_crowd_film_counts_without_being_paired(spark, tmp_path):
 )
 def test_an_empty_catalog_has_no_network(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
+
+
+def test_actors_in_two_large_casts_and_a_placeholder_are_not_paired_through(spark, tmp_path):
+    grid = [(film_id, 201 * row + column) for row in range(200) for column in range(201) for film_id in (row, 200 + column)]
+    credits = grid + [(film_id, -1) for film_id in range(20_000)]
+    data_dir, pairs = catalog_of(tmp_path / "data", credits), []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: pairs.extend(costar_pairs(spark, data_dir).collect()))
+    assert sorted(pair[:3] for pair in pairs) == [(-1, actor, 2) for actor in range(200 * 201)]
+    assert rows_shuffled(tasks) < 12 * len(credits)
+
+
+def test_the_cast_of_a_series_is_paired_once_per_episode(spark, tmp_path):
+    data_dir, pairs = catalog_of(tmp_path / "data", [(episode, actor) for episode in range(30) for actor in range(40)]), []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: pairs.extend(costar_pairs(spark, data_dir).collect()))
+    assert Counter(pair.shared_films for pair in pairs) == {30: 780}
+    assert rows_shuffled(tasks) < 6 * 30 * 780
+
+
+@pytest.mark.parametrize("query", [costar_components, actor_separation, actor_influence, actor_communities])
+def test_a_loop_leaves_only_its_result_behind(spark, clean_dir, query):
+    before = Files(spark).names(shared_folder(spark))
+    assert query(spark, clean_dir).count() >= 3
+    assert len(Files(spark).names(shared_folder(spark))) == len(before) + 1
