@@ -13,8 +13,6 @@ from reelmart.plans.staging import FilmCatalog
 KINDS = ["actor", "title_word", "certificate"]
 # A trait's shares are shrunk as if it also had this many links that say nothing.
 PRIOR_LINKS = 2
-# A trait speaks for a genre only if that genre has at least this share of its links.
-MIN_SHARE = 0.1
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +29,10 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     seen = attach(traits, training, ["film_id"]).groupBy("trait", "category_name").count()
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("trait")) + PRIOR_LINKS)
-    model = seen.withColumn("share", share).where(F.col("share") >= MIN_SHARE)
+    model = seen.withColumn("share", share)
     # Votes are whole numbers so that their sum does not depend on the order of adding.
     votes = (
-        attach(traits, model.selectExpr("trait", "category_name", "bigint(share * share * 1e6) AS votes"), ["trait"])
+        attach(traits, model.selectExpr("trait", "category_name", "ceil(share * share * 1e6) AS votes"), ["trait"])
         .groupBy("film_id", "category_name")
         .agg(F.sum("votes").alias("votes"))
     )
