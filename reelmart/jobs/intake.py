@@ -5,28 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.constraints import faulty_columns, vet_batches, typed
+from reelmart.operators.constraints import faulty_columns, typed, vet_batches
 from reelmart.operators.joins import attach
 from reelmart.operators.ranking import numbered
 from reelmart.operators.windows import SlicedWindow, running_sum
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, scratch_scope
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import CREDIT_INTAKE, FILM_ACTORS, FILM_FIELDS, FILM_INTAKE, FILMS, FOREIGN_KEYS
 
 REFUSED_FILMS = "refused_films"
 REFUSED_CREDITS = "refused_credits"
+FILM_BATCHES = "film_batches"
+CREDIT_BATCHES = "credit_batches"
 
 
 def insert_films(store: TableStore, offered: DataFrame) -> None:
     """Convert offered text rows and append the sound batches to the store's films.
 
     New films get consecutive ids in `intake_id` order, following the highest stored one. The bad
-    rows of refused batches go to `refused_films` unchanged, with their `faulty_columns`.
+    rows of refused batches go to `refused_films` unchanged, with their `faulty_columns`. A batch is
+    decided once, so offering it again changes nothing.
     """
+    offered = _undecided(store, FILM_BATCHES, offered)
+    if offered is None:
+        return
     with store.update() as update:
         vetted = offered.withColumn("faulty_columns", faulty_columns(FILM_FIELDS))
-        bad_rows = update.append(REFUSED_FILMS, vetted.where("faulty_columns IS NOT NULL"))
+        records = {
+            REFUSED_FILMS: vetted.where("faulty_columns IS NOT NULL"),
+            FILM_BATCHES: offered.select("batch_id").distinct(),
+        }
+        bad_rows, _ = in_parallel(store.spark, lambda name: update.append(name, records[name]), records)
         accepted = attach(offered, bad_rows.select("batch_id").distinct(), ["batch_id"], "left_anti")
         last_id = store.read(FILMS.name).agg(F.max("film_id")).first()[0] if FILMS.name in store.tables else None
         film_id = F.col("place") + (last_id or 0)
@@ -37,29 +47,34 @@ def insert_films(store: TableStore, offered: DataFrame) -> None:
         )
 
 
-def insert_credits(store: TableStore, offered: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def insert_credits(store: TableStore, offered: DataFrame, parents: dict[str, DataFrame]) -> None:
     """Append batches of credits to the store's `film_actors` as if offered one by one in order.
 
-    The bad rows of refused batches go to `refused_credits` with their `broken_constraints`. Returns
-    one row per batch, with the size that the table had after it.
+    The bad rows of refused batches go to `refused_credits` with their `broken_constraints`, and
+    `credit_batches` gets one row per batch, with the size that the table had after it. A batch is
+    decided once, so offering it again changes nothing.
     """
+    offered = _undecided(store, CREDIT_BATCHES, offered)
+    if offered is None:
+        return
     stored = store.read(FILM_ACTORS.name)
-    vetted = materialize(vet_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
-    batches = materialize(
-        vetted.groupBy("batch_id")
-        .agg(F.count("*").alias("offered_rows"), F.count("broken_constraints").alias("bad_rows"))
-        .withColumn("accepted", F.expr("bad_rows = 0"))
-    )
-    additions = {
-        FILM_ACTORS.name: attach(vetted, batches.where("accepted"), ["batch_id"], "left_semi").select(*stored.columns),
-        REFUSED_CREDITS: vetted.where("broken_constraints IS NOT NULL"),
-    }
-    with store.update() as update:
+    with scratch_scope(store.spark), store.update() as update:
+        vetted = materialize(vet_batches(offered, "batch_id", stored, FILM_ACTORS.key, parents))
+        batches = materialize(
+            vetted.groupBy("batch_id")
+            .agg(F.count("*").alias("offered_rows"), F.count("broken_constraints").alias("bad_rows"))
+            .withColumn("accepted", F.expr("bad_rows = 0"))
+        )
+        growth = SlicedWindow(batches, [], ["batch_id"]).apply(
+            batches, target_rows=running_sum(F.expr("if(accepted, offered_rows, 0)"))
+        )
+        accepted = attach(vetted, batches.where("accepted"), ["batch_id"], "left_semi")
+        additions = {
+            FILM_ACTORS.name: accepted.select(*stored.columns),
+            REFUSED_CREDITS: vetted.where("broken_constraints IS NOT NULL"),
+            CREDIT_BATCHES: growth.withColumn("target_rows", F.col("target_rows") + stored.agg(F.count("*")).scalar()),
+        }
         in_parallel(store.spark, lambda name: update.append(name, additions[name]), additions)
-    growth = SlicedWindow(batches, [], ["batch_id"]).apply(
-        batches, target_rows=running_sum(F.expr("if(accepted, offered_rows, 0)"))
-    )
-    return growth.withColumn("target_rows", F.col("target_rows") + stored.agg(F.count("*")).scalar())
 
 
 def load_typed_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -74,10 +89,19 @@ def write_constrained(spark: SparkSession, data_dir: str, store_dir: str | None
     store = TableStore(spark, store_dir)
     store.start_with({FILM_ACTORS.name: lambda: FILM_ACTORS.read(spark, data_dir)})
     parents = {name: table.read(spark, data_dir) for name, table in FOREIGN_KEYS[FILM_ACTORS].items()}
-    return insert_credits(store, CREDIT_INTAKE.read(spark, data_dir), parents)
+    insert_credits(store, CREDIT_INTAKE.read(spark, data_dir), parents)
+    return store.read(CREDIT_BATCHES)
 
 
 def offer_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every offered film a receipt number, from 1 without gaps in the order of insertion."""
     offers = FILM_INTAKE.read(spark, data_dir).select("intake_id", "batch_id", "title")
     return numbered(offers, "receipt_no", ["intake_id"])
+
+
+def _undecided(store: TableStore, ledger: str, offered: DataFrame) -> DataFrame | None:
+    """The rows of the batches that the ledger does not list yet; None if it lists them all."""
+    if ledger not in store.tables:
+        return offered
+    fresh = attach(offered, store.read(ledger).select("batch_id"), ["batch_id"], "left_anti")
+    return None if fresh.isEmpty() else fresh

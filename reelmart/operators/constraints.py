@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import count, groupby
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
@@ -13,13 +14,10 @@ from pyspark.sql.types import DateType, StringType
 from reelmart.functions.conversions import entered_value, is_number
 from reelmart.functions.text import names_where
 from reelmart.operators.grouping import labelled, stack
-from reelmart.operators.joins import among, attach
-from reelmart.sources.scratch import materialize
+from reelmart.operators.joins import attach
+from reelmart.sources.scratch import materialize, supersede
 from reelmart.sources.tables import Field
 
-PASSES_BEFORE_CHAINS = 2
-CLAIMS_SETTLED_IN_ORDER = 20_000
-
 
 class ConstraintViolation(Exception):
     """Rows were not published because they break a constraint."""
@@ -136,39 +134,44 @@ def _stored_keys(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> D
 def _winning_claims(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
     """The claims of those batches that no earlier winning batch shares a key with.
 
-    Each pass finds batches that must lose, and looks only at the keys that are still contested. Resent
-    batches, however many, are settled in a pass or two. A chain of batches that each overlap the next
-    yields only two per pass, so from then on its head is also settled in order, a bounded piece at a time.
+    Keys that the same batches claim are one conflict, so a resent batch costs two rows whatever its size.
+    Each pass finds batches that must win, and takes them and their rivals out of the table of conflicts.
+    """
+    claims = materialize(claims.withColumnRenamed(batch, "batch"))
+    rivals = F.expr("struct(min(batch) AS first, bit_xor(xxhash64(batch)) AS others) AS conflict")
+    contests = claims.groupBy(*key).agg(rivals, F.count("*").alias("claims")).where("claims > 1")
+    conflicts = materialize(attach(claims, contests, key).select("batch", "conflict").distinct())
+    losers = claims.select("batch").limit(0)
+    while not conflicts.isEmpty():
+        won = attach(conflicts, _sure_winners(conflicts), ["batch"], "left_semi").withColumnRenamed("batch", "winner")
+        decided = attach(conflicts, won, ["conflict"]).selectExpr("batch", "batch <> winner AS lost")
+        decided = materialize(decided.distinct())
+        conflicts = supersede(attach(conflicts, decided, ["batch"], "left_anti"), conflicts)
+        losers = supersede(losers.union(decided.where("lost").select("batch")), losers, decided)
+    return attach(claims, losers, ["batch"], "left_anti").withColumnRenamed("batch", batch)
+
+
+def _sure_winners(conflicts: DataFrame) -> DataFrame:
+    """Tasks walk ranges of batches in order. A batch wins for sure if all its earlier rivals lost in its range.
+
+    So the first range is settled whole, and a chain of overlapping batches takes one pass per range that it spans.
     """
-    claims = materialize(claims)
-    open_claims, losers = claims, claims.select(batch).limit(0)
-    for passes in count():
-        contests = open_claims.groupBy(*key).agg(F.min(batch).alias("_first"), F.count("*").alias("_rivals"))
-        contested = materialize(attach(open_claims, contests.where("_rivals > 1"), key))
-        if contested.isEmpty():
-            return attach(claims, losers, [batch], "left_anti")
-        beaten = _beaten_by_sure_winners(contested, batch)
-        if passes >= PASSES_BEFORE_CHAINS:
-            beaten = beaten.union(_beaten_at_the_head(contested, batch, key))
-        losers = materialize(losers.union(beaten.distinct()))
-        open_claims = attach(contested.select(batch, *key), losers, [batch], "left_anti")
-
-
-def _beaten_by_sure_winners(contested: DataFrame, batch: str) -> DataFrame:
-    """A batch that is the `_first` claimant of all its keys must win, so its rivals must lose."""
-    waits = contested.where(F.col(batch) > F.col("_first"))
-    waiting = waits.select(F.col(batch).alias("_first")).distinct()
-    return attach(waits, waiting, ["_first"], "left_anti").select(batch)
-
-
-def _beaten_at_the_head(contested: DataFrame, batch: str, key: Sequence[str]) -> DataFrame:
-    """The losers among the earliest claims, whose fate no later batch can change."""
-    head = contested.select(batch, *key).orderBy(batch).take(CLAIMS_SETTLED_IN_ORDER)
-    taken, beaten = set(), []
-    for number, claims in groupby(head, key=itemgetter(0)):
-        keys = {claim[1:] for claim in claims}
-        if taken.isdisjoint(keys):
-            taken |= keys
-        else:
-            beaten.append(number)
-    return contested.select(batch).where(among(f"`{batch}`", beaten))
+
+    def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+        taken, doubtful, winners, range_start = set(), set(), [], None
+        for number, own in groupby(rows, key=itemgetter(0)):
+            range_start = number if range_start is None else range_start
+            earliest = {tuple(conflict): rival for _, rival, *conflict in own}
+            if not taken.isdisjoint(earliest):
+                continue
+            if doubtful.isdisjoint(earliest) and min(earliest.values()) >= range_start:
+                winners.append(number)
+                taken.update(earliest)
+            else:
+                doubtful.update(earliest)
+        yield pa.record_batch({"batch": pa.array(winners, pa.int64())})
+
+    earliest_rivals = conflicts.groupBy("conflict").agg(F.min("batch").alias("rival"))
+    ranges = attach(conflicts, earliest_rivals, ["conflict"]).select("batch", "rival", "conflict.*").orderBy("batch")
+    return ranges.mapInArrow(walk, "batch long")

@@ -5,9 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from reelmart.jobs.intake import REFUSED_CREDITS, REFUSED_FILMS, load_typed_rows, write_constrained
-from reelmart.operators import constraints
 from reelmart.sources.store import TableStore
-from tests.catalogs import FEED_START, clean_catalog, film, write_catalog
+from tests.catalogs import FEED_START, clean_catalog, film, write_catalog, write_rows
 from tests.comparison import fetch, rows_of
 
 
@@ -29,12 +28,13 @@ def test_credits_end_as_if_batches_were_offered_one_at_a_time(spark, request, fo
     assert rows_of(TableStore(spark, tmp_path).read("film_actors")) == Counter(table)
 
 
-def test_in_a_long_chain_of_overlapping_batches_every_other_one_wins(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(constraints, "CLAIMS_SETTLED_IN_ORDER", 1200)
-    offers = [(2 * batch + side, batch, 1, batch + side) for batch in range(1000) for side in (0, 1)]
-    actors = [(actor, "A") for actor in range(1001)]
+@pytest.mark.parametrize(("width", "one_range"), [(2, "true"), (3, "false")])
+def test_in_a_long_chain_of_overlapping_batches_every_nth_wins(spark, tmp_path, configure, width, one_range):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": one_range})
+    offers = [(width * batch + side, batch, 1, batch + side) for batch in range(1000) for side in range(width)]
+    actors = [(actor, "A") for actor in range(1000 + width)]
     report = write_constrained(spark, write_catalog(tmp_path, films=[film(1)], actors=actors, credit_intake=offers))
-    assert sorted(row.batch_id for row in report.where("accepted").collect()) == list(range(0, 1000, 2))
+    assert sorted(row.batch_id for row in report.where("accepted").collect()) == list(range(0, 1000, width))
 
 
 def test_refused_credits_name_the_constraints_that_they_broke(spark, tmp_path):
@@ -42,7 +42,8 @@ def test_refused_credits_name_the_constraints_that_they_broke(spark, tmp_path):
     data_dir = write_catalog(
         tmp_path / "data", **clean_catalog(), credit_intake=[(n, *offer) for n, offer in enumerate(offers)]
     )
-    write_constrained(spark, data_dir, tmp_path / "store")
+    first_report = rows_of(write_constrained(spark, data_dir, tmp_path / "store"))
+    assert rows_of(write_constrained(spark, data_dir, tmp_path / "store")) == first_report
     refused = TableStore(spark, tmp_path / "store").read(REFUSED_CREDITS)
     assert sorted(refused.select("batch_id", "broken_constraints").collect()) == [
         (1, "not_null"),
@@ -52,16 +53,16 @@ def test_refused_credits_name_the_constraints_that_they_broke(spark, tmp_path):
     ]
 
 
-def test_film_ids_continue_from_the_stored_ones_and_bad_rows_are_reported(spark, tmp_path):
+def test_a_retry_changes_nothing_and_new_batches_continue_the_film_ids(spark, tmp_path):
     offers = [(90, 1, "Second", "1"), (10, 1, "First", "1"), (20, 2, "Sound but refused", "1"), (30, 2, None, "1,5")]
     rows = [(number, batch, FEED_START, title, None, price, None, None) for number, batch, title, price in offers]
     data_dir = write_catalog(tmp_path / "data", film_intake=rows)
-    for _ in range(2):
-        films = load_typed_rows(spark, data_dir, tmp_path / "store")
-    assert sorted(films.select("film_id", "title").collect()) == [
-        (1, "First"), (2, "Second"), (3, "First"), (4, "Second")
-    ]
+    first_films = rows_of(load_typed_rows(spark, data_dir, tmp_path / "store"))
+    assert rows_of(load_typed_rows(spark, data_dir, tmp_path / "store")) == first_films
+    write_rows(data_dir, "film_intake", [(5, 3, FEED_START, "Third", None, None, None, None)], part=1)
+    films = load_typed_rows(spark, data_dir, tmp_path / "store")
+    assert sorted(films.select("film_id", "title").collect()) == [(1, "First"), (2, "Second"), (3, "Third")]
     refused = TableStore(spark, tmp_path / "store").read(REFUSED_FILMS)
-    assert set(rows_of(refused.select("batch_id", "intake_id", "price", "faulty_columns"))) == {
-        (2, 30, "1,5", "title,price")
+    assert rows_of(refused.select("batch_id", "intake_id", "price", "faulty_columns")) == {
+        (2, 30, "1,5", "title,price"): 1
     }
