@@ -3,29 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import stack
 from reelmart.operators.windows import SlicedWindow, running_max
 from reelmart.sources.scratch import materialize
 
-MAX_BROADCAST_HEADINGS = 50_000
-MAX_HEADINGS_PER_TEXT = 512
-
 
 def under_headings(rows: DataFrame, text: str, order: str, is_heading: Column, meaning: Column) -> DataFrame:
     """The rows below a heading, each with the `meaning` of the nearest one in its text as `heading`.
 
-    Headings are usually few. They are then broadcast as ranges, and the rows are never shuffled. With
-    more than that, a sliced window carries each heading down to its rows.
+    A sliced window carries each heading down to its rows, at the same cost for any number of headings.
     """
-    headings = materialize(rows.where(is_heading)).select(text, order, meaning.alias("heading"))
-    in_all, most = headings.groupBy(text).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    if in_all <= MAX_BROADCAST_HEADINGS and most <= MAX_HEADINGS_PER_TEXT:
-        next_start = f"lead({order}) OVER (PARTITION BY {text} ORDER BY {order})"
-        ranges = headings.selectExpr(text, "heading", f"{order} AS _start", f"{next_start} AS _end")
-        inside = rows.join(F.broadcast(ranges), text).where(f"{order} > _start AND ({order} < _end OR _end IS NULL)")
-        return inside.select(*rows.columns, "heading")
+    headings = materialize(rows.where(is_heading).select(text, order, meaning.alias("heading")))
     both = stack([rows.where(~is_heading), headings.selectExpr(text, order, f"struct({order}, heading) AS _own")])
     carried = SlicedWindow(rows, [text], [order]).apply(both, _nearest=running_max("_own"))
     return carried.where("_own IS NULL AND _nearest IS NOT NULL").select(*rows.columns, "_nearest.heading")

@@ -12,7 +12,6 @@ from pyspark.sql.types import DataType
 
 from reelmart.definitions import definition_of
 from reelmart.jobs.restore import QUARANTINE, dump_restore
-from reelmart.operators import sections
 from reelmart.quality.monitoring import schema_changes
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import DATE, ID, SOURCE_TABLES, TEXT
@@ -66,10 +65,17 @@ def test_all_tables_and_the_quarantine(spark, request, folder, tmp_path):
     assert rows_of(store.read(QUARANTINE).select("line_id", "line_text")) == damaged
 
 
-def test_dumps_with_too_many_blocks_to_broadcast_give_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(sections, "MAX_HEADINGS_PER_TEXT", 1)
-    assert rows_of(dump_restore(spark, awkward_dir)) == read_in_order(awkward_dir)[0]["films"]
-    assert_matches_sql(schema_changes(spark, awkward_dir), definition_of(schema_changes), awkward_dir)
+def test_a_dump_of_thousands_of_blocks(spark, tmp_path):
+    section = "CREATE TABLE public.t{0} (|    c{1} text|);|COPY public.films (film_id) FROM stdin;|{0}|\\.|{0}"
+    lines = [
+        (date(year, 1, 1), line)
+        for year in (2021, 2022)
+        for number in range(2000)
+        for line in section.format(number, year).split("|")
+    ]
+    data_dir = write_catalog(tmp_path, dump_lines=[(number, *line) for number, line in enumerate(lines)])
+    assert rows_of(dump_restore(spark, data_dir)) == read_in_order(data_dir)[0]["films"]
+    assert_matches_sql(schema_changes(spark, data_dir), definition_of(schema_changes), data_dir)
 
 
 def test_restoring_a_dump_again_replaces_its_rows_and_no_others(spark, tmp_path):
