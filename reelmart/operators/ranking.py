@@ -75,14 +75,18 @@ def tile_end(tile: int | str, row_count: str, tiles: int) -> str:
     return f"(({tile}) * ({row_count} DIV {tiles}) + least({tile}, {row_count} % {tiles}))"
 
 
+def tile_of(position: str, row_count: str, tiles: int) -> Column:
+    """The tile, from 1, of a position from 1."""
+    return F.expr(" + ".join(f"int({position} > {tile_end(tile, row_count, tiles)})" for tile in range(tiles)))
+
+
 def tiled(
     rows: DataFrame, name: str, tiles: int, order_by: Sequence[ColumnOrName], same_rows: DataFrame | None = None
 ) -> DataFrame:
     """Cut all rows, in order, into equal tiles numbered from 1, as `ntile` does."""
     window = SlicedWindow(rows if same_rows is None else same_rows, [], order_by)
     placed = window.apply(rows, same_rows=same_rows, _place=row_number(), _rows=group_size())
-    passed = [f"int(_place > {tile_end(tile, '_rows', tiles)})" for tile in range(tiles)]
-    return placed.withColumn(name, F.expr(" + ".join(passed))).drop("_place", "_rows")
+    return placed.withColumn(name, tile_of("_place", "_rows", tiles)).drop("_place", "_rows")
 
 
 def quantiles(rows: DataFrame, value: str, within: Sequence[str], **percents: int) -> DataFrame:

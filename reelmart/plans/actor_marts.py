@@ -9,7 +9,7 @@ from reelmart.functions.columns import or_else
 from reelmart.functions.numbers import MEAN_RATING, mean_price, mean_rating, quotient, total
 from reelmart.functions.times import year_span
 from reelmart.operators.grouping import heaviest_per_key
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import Salting, attach
 from reelmart.operators.ranking import TIES, highest_first, numbered, percentile
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
@@ -21,16 +21,25 @@ NAME_COLUMNS = ["actor_id", "actor_name", "first_name", "last_name"]
 MARKET_COLUMNS = ["actor_productivity_rank", "rating_percentile", "market_avg_actor_rating"]
 
 
+def credited_films(credits: DataFrame, films: DataFrame) -> DataFrame:
+    """Each credit once, with the columns of its film and the number of `copies` that a faulty load left of it.
+
+    Credits are shuffled once: copies are folded where the join has put them, and a hot film is salted.
+    """
+    salting = Salting(credits, "film_id")
+    joined = salting.dealt(credits).join(salting.copied(films), salting.key)
+    return joined.groupBy(*joined.columns).agg(F.count("*").alias("copies")).drop("_salt")
+
+
 def actor_figures(catalog: FilmCatalog) -> DataFrame:
     """Every actor with the count, means and dates of their credited films that exist.
 
     Credits are folded to one row per actor before the names are joined, so an actor with a third of
-    all credits costs each task one row. Like a repeated genre link, a credit that a faulty load
-    repeated counts once as a film and each time in the means.
+    all credits costs each task one row. Like a repeated genre link, a repeated credit counts once as
+    a film and each time in the means.
     """
-    credits = catalog.credits.groupBy("film_id", "actor_id").agg(F.count("*").alias("copies"))
     figures = (
-        attach(credits, catalog.films, ["film_id"])
+        credited_films(catalog.credits, catalog.films.select("film_id", "release_date", "price", "user_rating"))
         .groupBy("actor_id")
         .agg(
             F.count("*").alias("total_films"),
@@ -46,8 +55,7 @@ def actor_figures(catalog: FilmCatalog) -> DataFrame:
 
 def genre_specialties(catalog: FilmCatalog) -> DataFrame:
     """Per actor id, the `category_name` on most genre links of their films; ties go to the first."""
-    links = catalog.genre_links.groupBy("film_id", "category_name").agg(F.count("*").alias("links"))
-    of_known_films = links.join(catalog.films, "film_id", "left_semi")
+    of_known_films = _links_per_genre(catalog).join(catalog.films, "film_id", "left_semi")
     weights = (
         attach(catalog.credits, of_known_films, ["film_id"])
         .groupBy("actor_id", "category_name")
@@ -56,22 +64,41 @@ def genre_specialties(catalog: FilmCatalog) -> DataFrame:
     return heaviest_per_key(weights, "actor_id", "category_name", "links")
 
 
-def dim_actors(catalog: FilmCatalog, figures: DataFrame | None = None) -> DataFrame:
-    """The actor dimension: film count, career span and main genre."""
-    figures = actor_figures(catalog) if figures is None else figures
-    return figures.join(genre_specialties(catalog), "actor_id", "left").select(
+def dim_actors(catalog: FilmCatalog) -> DataFrame:
+    """The actor dimension: film count, career span, and the genre on most links of the actor's films."""
+    genres = _links_per_genre(catalog).groupBy("film_id").agg(F.expr("collect_list((category_name, links)) AS genres"))
+    films = catalog.films.select("film_id", "release_date").join(genres, "film_id", "left")
+    careers = (
+        credited_films(catalog.credits, films)
+        .select("*", F.posexplode_outer("genres").alias("place", "genre"))
+        .groupBy("actor_id", "genre.category_name")
+        .agg(
+            F.expr("count_if(nvl(place, 0) = 0) AS films"),
+            F.expr("sum(copies * genre.links) AS links"),
+            F.min("release_date").alias("debut"),
+            F.max("release_date").alias("latest"),
+        )
+        .groupBy("actor_id")
+        .agg(
+            F.sum("films").alias("films"),
+            F.min("debut").alias("career_debut_date"),
+            F.max("latest").alias("career_latest_date"),
+            F.expr("min(struct(-links, category_name)) FILTER (WHERE links > 0) AS main"),
+        )
+    )
+    return catalog.actors.join(careers, "actor_id", "left").select(
         *NAME_COLUMNS,
-        F.col("total_films").alias("total_films_credited"),
-        F.col("first_film_date").alias("career_debut_date"),
-        F.col("latest_film_date").alias("career_latest_date"),
-        year_span("first_film_date", "latest_film_date").alias("career_span_years"),
-        or_else("category_name", NO_SPECIALTY).alias("primary_genre_specialty"),
+        or_else("films", 0).alias("total_films_credited"),
+        "career_debut_date",
+        "career_latest_date",
+        year_span("career_debut_date", "career_latest_date").alias("career_span_years"),
+        or_else("main.category_name", NO_SPECIALTY).alias("primary_genre_specialty"),
     )
 
 
-def fct_actors_summary(catalog: FilmCatalog, figures: DataFrame | None = None) -> DataFrame:
+def fct_actors_summary(catalog: FilmCatalog) -> DataFrame:
     """Each actor's figures and their standing among all actors."""
-    return with_market_standing(materialize(actor_figures(catalog)) if figures is None else figures)
+    return with_market_standing(materialize(actor_figures(catalog)))
 
 
 def with_market_standing(figures: DataFrame) -> DataFrame:
@@ -100,3 +127,7 @@ def rating_standings(figures: DataFrame) -> DataFrame:
         percentile("avg_user_rating").alias("rating_percentile"),
         market_mean.alias("market_avg_actor_rating"),
     )
+
+
+def _links_per_genre(catalog: FilmCatalog) -> DataFrame:
+    return catalog.genre_links.groupBy("film_id", "category_name").agg(F.count("*").alias("links"))

@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName, or_else
-from reelmart.functions.numbers import MEAN_RATING, mean_price, total, unrounded_quotient
+from reelmart.functions.numbers import MEAN_RATING, PRICE, quotient, total, unrounded_quotient
 from reelmart.functions.ratings import rating_tier
 from reelmart.functions.text import distinct_listing, listing, sorted_values
-from reelmart.operators.joins import attach
-from reelmart.operators.ranking import dense_rank, highest_first, numbered, tiled
+from reelmart.operators.joins import attach, stored_lookup
+from reelmart.operators.ranking import dense_rank, highest_first, numbered, tile_of
+from reelmart.operators.windows import SlicedWindow
 from reelmart.plans.staging import FilmCatalog
+from reelmart.session import in_parallel
 
 # What a film without genre or cast shows in the dimension.
 NO_CATEGORY = "UNSPECIFIED"
 NO_LIST = "N/A"
 
 QUARTILES = 4
+PEER_GROUP = ["primary_category", "rating", "user_rating"]
 
 
 def dated_films(catalog: FilmCatalog) -> DataFrame:
@@ -98,16 +101,25 @@ def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
 def fct_film_ratings(catalog: FilmCatalog) -> DataFrame:
     """Each film's ranks and quartile, and how it compares with its genre and its certificate.
 
-    Unrated films rank first. Where positions must differ, the lower film id wins a tie.
+    Unrated films rank first. Where positions must differ, the lower film id wins a tie. Films are cut
+    into slices of that order, so both positions come from one shuffle and one small table of counts.
     """
     films, categorized = dated_films(catalog), categorized_films(catalog)
-    tier_prices = films.groupBy("rating").agg(mean_price().alias("mpaa_tier_avg_price"))
-
-    rows = numbered(categorized, "rank_in_release_year", rating_order(), ["release_year"], same_rows=films)
-    rows = tiled(rows, "rating_quartile", QUARTILES, rating_order(), same_rows=films)
-    rows = with_rating_rank(rows, films, "overall_rating_rank")
-    rows = attach(rows, tier_prices, ["rating"])
-    rows = attach(rows, category_benchmarks(categorized), ["primary_category", "user_rating"])
+    by_rating = SlicedWindow(films, [], rating_order())
+    lookups = [_peer_figures(categorized), _films_ahead(by_rating.sliced(films))]
+    peers, ahead = in_parallel(films.sparkSession, stored_lookup, lookups)
+
+    def place(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy("_slice", *within).orderBy(*rating_order()))
+
+    placed = by_rating.sliced(categorized).repartition("_slice")
+    placed = placed.withColumns({"in_slice": place(), "in_year": place("release_year")})
+    rows = attach(attach(placed, ahead, ["_slice", "release_year"]), peers, PEER_GROUP).withColumns(
+        {
+            "rank_in_release_year": F.expr("ahead_in_year + in_year"),
+            "rating_quartile": tile_of("ahead + in_slice", "all_films", QUARTILES),
+        }
+    )
     return rows.select(
         "film_id",
         "title",
@@ -142,19 +154,48 @@ def with_rating_rank(rows: DataFrame, films: DataFrame, name: str) -> DataFrame:
 
 def category_benchmarks(categorized: DataFrame) -> DataFrame:
     """Per primary category and score: its rank, the category's mean, and its distance from that mean."""
-    scores = categorized.groupBy("primary_category", "user_rating").agg(
-        total("user_rating").alias("score_total"), F.count("user_rating").alias("rated")
-    )
+    scores = categorized.groupBy("primary_category", "user_rating").agg(*_score_totals())
+    return scores.select("primary_category", "user_rating", *_against_category())
+
+
+def _score_totals() -> list[Column]:
+    return [total("user_rating").alias("score_total"), F.count("user_rating").alias("rated")]
+
+
+def _against_category() -> list[Column]:
     category = Window.partitionBy("primary_category")
     mean = unrounded_quotient(F.sum("score_total").over(category), F.sum("rated").over(category))
-    return scores.select(
-        "primary_category",
-        "user_rating",
+    return [
         dense_rank(["user_rating"], ["primary_category"]).alias("category_rating_rank"),
         mean.cast(MEAN_RATING).alias("category_avg_rating"),
         (F.col("user_rating") - mean).cast(MEAN_RATING).alias("rating_vs_category_benchmark"),
+    ]
+
+
+def _peer_figures(categorized: DataFrame) -> DataFrame:
+    """Per genre, certificate and score: both dense ranks and both means."""
+    prices = [total("price").alias("price_total"), F.count("price").alias("priced")]
+    tier = Window.partitionBy("rating")
+    tier_price = quotient(F.sum("price_total").over(tier), F.sum("priced").over(tier), PRICE)
+    return (
+        categorized.groupBy(*PEER_GROUP)
+        .agg(*_score_totals(), *prices)
+        .withColumn("overall_rating_rank", dense_rank(["user_rating"]))
+        .select(*PEER_GROUP, "overall_rating_rank", *_against_category(), tier_price.alias("mpaa_tier_avg_price"))
     )
 
 
+def _films_ahead(sliced: DataFrame) -> DataFrame:
+    """Per slice and year: the films of earlier slices, in the whole catalog and in that year."""
+
+    def earlier(*within: str) -> Column:
+        slices = Window.partitionBy(*within).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+        return or_else(F.sum("count").over(slices), 0)
+
+    counts = sliced.groupBy("_slice", "release_year").count()
+    overall = counts.withColumns({"ahead": earlier(), "all_films": F.sum("count").over(Window.partitionBy())})
+    return overall.withColumn("ahead_in_year", earlier("release_year")).drop("count")
+
+
 def _count(size: ColumnOrName) -> Column:
     return or_else(size, 0).cast("long")

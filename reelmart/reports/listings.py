@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import mean_rating
+from reelmart.functions.numbers import mean_rating, total
 from reelmart.operators.joins import attach, with_children
 from reelmart.plans.film_marts import dated_films
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.tables import USERS
+from reelmart.sources.tables import source_table
 
 
-def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user accounts as they are in the source, read with their declared schema."""
-    return USERS.read(spark, data_dir)
+def source_rows(spark: SparkSession, data_dir: str, table: str = "users") -> DataFrame:
+    """Any of the five source tables as it is, read with its declared schema."""
+    return source_table(table).read(spark, data_dir)
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,16 @@ def films_best_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def films_above_their_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films that score higher than the mean of their release year."""
+    """The films that score higher than the exact mean of their release year, which is shown rounded."""
     films = dated_films(FilmCatalog.at(spark, data_dir)).select("film_id", "title", "release_year", "user_rating")
-    years = films.groupBy("release_year").agg(mean_rating().alias("year_avg_rating"))
-    return attach(films, years, ["release_year"]).where("user_rating > year_avg_rating")
+    years = films.groupBy("release_year").agg(
+        mean_rating().alias("year_avg_rating"),
+        total("user_rating").alias("score_total"),
+        F.count("user_rating").alias("rated"),
+    )
+    # The calendar bounds the number of years.
+    compared = attach(films, F.broadcast(years), ["release_year"])
+    return compared.where("user_rating * rated > score_total").drop("score_total", "rated")
 
 
 def titled_genre_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +81,15 @@ def films_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every actor with each of their films and its genres. Actors without films and films without genres stay."""
+    """Every actor once per credit and genre link of its film.
+
+    Actors without credits and films without genres stay. A credit whose film does not exist shows no film.
+    """
     catalog = FilmCatalog.at(spark, data_dir)
-    films = catalog.films.select("film_id", "title").join(catalog.film_genres, "film_id", "left")
-    work = attach(catalog.credits, films, ["film_id"], "left")
+    links = catalog.genre_links.select("film_id", "category_name")
+    films = with_children(catalog.films.select("film_id", "title"), links, "film_id")
+    credits = catalog.credits.withColumnRenamed("film_id", "credited")
+    work = attach(credits, films.withColumn("credited", F.col("film_id")), ["credited"], "left").drop("credited")
     return with_children(catalog.actors.select("actor_id", "actor_name"), work, "actor_id")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import PRICE, mean_price, mean_rating, total, unrounded_quotient
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import attach, stored_lookup
 from reelmart.operators.ranking import dense_rank, highest_first, numbered, percentile, tiled, value_counts
 from reelmart.plans.category_marts import mean_of_means, share_of_total
 from reelmart.plans.film_marts import QUARTILES, categorized_films, dated_films, rating_order, with_rating_rank
@@ -36,7 +36,7 @@ def score_ranks_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["primary_category", "user_rating"]
     films = categorized_films(FilmCatalog.at(spark, data_dir)).select("film_id", *key)
     ranks = films.select(*key).distinct().withColumn("score_rank", dense_rank(["user_rating"], ["primary_category"]))
-    return attach(films, ranks, key)
+    return attach(films, stored_lookup(ranks), key)
 
 
 def score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,15 @@ def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each film, the percentage of the other films that cost less. No price counts as the highest."""
     films = _films(spark, data_dir, "price")
     prices = value_counts(films, "price").select("price", percentile("price").alias("price_percentile"))
-    return attach(films, prices, ["price"])
+    # The source's decimal(5,2) has fewer than 200,000 values, whatever the size of the catalog.
+    return attach(films, F.broadcast(prices), ["price"])
 
 
 def certificate_price_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's price beside the mean price under its certificate."""
     films = _films(spark, data_dir, "rating", "price")
-    return attach(films, films.groupBy("rating").agg(mean_price().alias("certificate_avg_price")), ["rating"])
+    means = films.groupBy("rating").agg(mean_price().alias("certificate_avg_price"))
+    return attach(films, stored_lookup(means), ["rating"])
 
 
 def certificate_price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def certificate_price_deviations(spark: SparkSession, data_dir: str) -> DataFram
     films = _films(spark, data_dir, "rating", "price")
     means = films.groupBy("rating").agg(unrounded_quotient(total("price"), F.count("price")).alias("mean"))
     deviation = (F.col("price") - F.col("mean")).cast(PRICE)
-    return attach(films, means, ["rating"]).select(*films.columns, deviation.alias("price_vs_certificate"))
+    return attach(films, stored_lookup(means), ["rating"]).select(*films.columns, deviation.alias("price_vs_certificate"))
 
 
 def year_means_against_all_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,19 @@ from __future__ import annotations
 import pytest
 
 from reelmart.definitions import definition_named
-from reelmart.plans.actor_marts import actor_figures, genre_specialties
-from reelmart.plans.film_marts import dim_films
-from reelmart.plans.models import built_warehouse
+from reelmart.operators.checks import Relationship
+from reelmart.plans.actor_marts import actor_figures, dim_actors, genre_specialties
+from reelmart.plans.film_marts import dim_films, fct_film_ratings
+from reelmart.plans.models import built_warehouse, int_films_actors
 from reelmart.plans.staging import FilmCatalog
 from reelmart.plans.star_schema import MARTS
-from reelmart.reports.listings import certified_films_since
+from reelmart.quality.assertions import ASSERTIONS
+from reelmart.reports.listings import billing, certified_films_since, films_above_their_year
+from reelmart.reports.standings import certificate_price_benchmarks, certificate_price_deviations, price_percentiles
 from reelmart.reports.totals import certificate_means
+from tests.catalogs import film, write_catalog
 from tests.comparison import assert_matches_sql
-from tests.execution import AS_IF_LARGE, final_plan
+from tests.execution import AS_IF_LARGE, final_plan, rows_read, rows_shuffled, task_metrics
 
 
 @pytest.mark.parametrize(
@@ -30,7 +34,7 @@ def test_marts_do_not_depend_on_the_plan(spark, awkward_dir, configure, settings
         assert_matches_sql(warehouse.read(name), definition_named(name), awkward_dir)
 
 
-@pytest.mark.parametrize("rollup", [dim_films, actor_figures, genre_specialties])
+@pytest.mark.parametrize("rollup", [dim_films, genre_specialties, FilmCatalog.known_credits])
 def test_joins_with_credits_split_a_hot_actor_or_film(spark, clean_dir, configure, rollup):
     configure(AS_IF_LARGE)
     credits = spark.range(90_000, numPartitions=8).selectExpr(
@@ -47,3 +51,67 @@ def test_filters_and_column_lists_reach_the_scan(spark, clean_dir, configure):
     filtered = final_plan(certified_films_since(spark, clean_dir))
     assert "EqualTo(rating,PG), GreaterThanOrEqual(release_date,1990-01-01)" in filtered
     assert "title" not in final_plan(certificate_means(spark, clean_dir))
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory) -> str:
+    """90,000 credits, of which one actor has a third and one film has another."""
+    folder = write_catalog(tmp_path_factory.mktemp("skewed"), actors=[(1, "A")])
+    credits = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 1, xxhash64(id)) AS film_id", "if(id % 3 = 1, 1, xxhash64(id)) AS actor_id"
+    )
+    credits.write.parquet(f"{folder}/film_actors.parquet", mode="append")
+    credits.select("film_id").distinct().write.parquet(f"{folder}/films.parquet", mode="append")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def dense_dir(tmp_path_factory) -> str:
+    """2,000 films, all with the same 50 actors."""
+    tables = {"films": list(map(film, range(2000))), "actors": [(actor, "A") for actor in range(50)]}
+    credits = [(film_id, actor) for film_id in range(2000) for actor in range(50)]
+    return write_catalog(tmp_path_factory.mktemp("dense"), **tables, film_actors=credits, film_category=[(1, 1, "War")])
+
+
+@pytest.mark.parametrize("query", [int_films_actors, billing])
+def test_listings_of_credits_split_the_placeholder_actor(spark, skewed_dir, configure, query):
+    configure(AS_IF_LARGE)
+    assert "Join(skew=true) [actor_id" in final_plan(query(spark, skewed_dir))
+
+
+@pytest.mark.parametrize("mart", [actor_figures, dim_actors])
+def test_actor_marts_spread_a_hot_film(spark, skewed_dir, configure, tmp_path, mart):
+    configure({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "32"})
+    tasks = task_metrics(spark, tmp_path / "log", lambda: mart(FilmCatalog.at(spark, skewed_dir)).collect())
+    assert max(task["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks) < 0.1 * sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks
+    )
+
+
+@pytest.mark.parametrize("mart", [actor_figures, dim_actors])
+def test_actor_marts_shuffle_the_credits_once(spark, dense_dir, configure, tmp_path, mart):
+    configure(AS_IF_LARGE)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: mart(FilmCatalog.at(spark, dense_dir)).collect())
+    assert 100_000 <= rows_shuffled(tasks) < 110_000
+
+
+def test_the_ratings_mart_scans_the_films_four_times_in_all(spark, dense_dir, configure, tmp_path):
+    configure(AS_IF_LARGE)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: fct_film_ratings(FilmCatalog.at(spark, dense_dir)).collect())
+    assert rows_read(tasks) // 2000 == 4
+
+
+@pytest.mark.parametrize(
+    "query", [price_percentiles, certificate_price_benchmarks, certificate_price_deviations, films_above_their_year]
+)
+def test_comparisons_with_a_few_groups_shuffle_no_films(spark, dense_dir, configure, tmp_path, query):
+    configure(AS_IF_LARGE)
+    assert rows_shuffled(task_metrics(spark, tmp_path / "log", lambda: query(spark, dense_dir).collect())) < 10
+
+
+def test_relationships_between_marts_are_checked_without_a_shuffle(spark, clean_dir, configure):
+    configure(AS_IF_LARGE)
+    rules = [rule for rule in ASSERTIONS if isinstance(rule, Relationship)]
+    marts = [name for rule in rules for name in (rule.table, rule.parent_table)]
+    warehouse = built_warehouse(spark, clean_dir, models=marts)
+    assert ["Exchange" in final_plan(rule.violations(warehouse.read)) for rule in rules] == [False, False]
