@@ -23,12 +23,14 @@ EMAIL_PATTERN = r"\A[^@ ]+@[^@ ]+\z"
 
 def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films with the same release date and the same title, apart from case and spacing."""
-    films = (
-        FILMS.read(spark, data_dir)
-        .select("film_id", match_form("title", TITLE_BLANKS).alias("match_title"), "release_date")
-        .where("match_title <> '' AND release_date IS NOT NULL")
-    )
-    return _repeated_entries(films, "film_id", ["match_title", "release_date"])
+    return repeated_films(FILMS.read(spark, data_dir))
+
+
+def repeated_films(films: DataFrame) -> DataFrame:
+    """The duplicates among the films, each with its group's `first_film_id` and `group_size`."""
+    keyed = films.select("film_id", match_form("title", TITLE_BLANKS).alias("match_title"), "release_date")
+    comparable = keyed.where("match_title <> '' AND release_date IS NOT NULL")
+    return _repeated_entries(comparable, "film_id", ["match_title", "release_date"])
 
 
 def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Reading SQL text dumps that were archived one line per row. No statement in them is ever run.
+"""The lines of SQL text dumps: writing them, and reading them back. No statement in them is ever run.
 
-Lines have `dump_date`, `line_id` and `line_text`. A line's meaning depends on the nearest header
+Archived lines have `dump_date`, `line_id` and `line_text`. A line's meaning depends on the nearest header
 above it, which is found without ever putting a whole dump in one task.
 """
 
@@ -16,7 +16,7 @@ from reelmart.functions.text import names_where
 from reelmart.operators.grouping import latest_per_key
 from reelmart.operators.joins import attach
 from reelmart.operators.sections import under_headings
-from reelmart.sources.tables import TEXT, Table
+from reelmart.sources.tables import TEXT, Field, Table
 
 # The markers of the plain-text dump format.
 BLOCK_START = r"(?s)\ACOPY public\.([^ ]+) \((.*)\) FROM stdin;\z"
@@ -25,6 +25,7 @@ DEFINITION_START = r"(?s)\ACREATE TABLE public\.(.+) \(\z"
 COLUMN_LINE = r"(?s)\A    ([^ ]*?)(?: (.*?))?,?\z"
 COLUMN_INDENT = "    "
 NULL_FIELD = r"\N"
+ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 # The format's escapes as replacements of SQL literals, in order. A field holds no raw tab, so a tab
 # and a digit can stand for a backslash or a tab until no later step could misread them.
@@ -38,6 +39,35 @@ UNESCAPING = [
 ]
 
 
+def schema_statements(tables: Sequence[Table]) -> str:
+    """The lines that drop the tables and define them again."""
+
+    def column(field: Field) -> str:
+        kind = f"character varying({field.max_length})" if field.data_type == TEXT else field.data_type.simpleString()
+        return f"{COLUMN_INDENT}{field.name} {kind.replace('decimal', 'numeric')}{' NOT NULL' * field.required}"
+
+    lines = [f"DROP TABLE IF EXISTS public.{table.name};" for table in reversed(tables)]
+    for table in tables:
+        lines += [f"CREATE TABLE public.{table.name} (", ",\n".join(map(column, table.fields)), ");"]
+    return "".join(f"{line}\n" for line in lines)
+
+
+def block_start(table: Table) -> str:
+    return f"COPY public.{table.name} ({', '.join(table.columns)}) FROM stdin;"
+
+
+def data_line(table: Table) -> Column:
+    """A row of the table as one line of escaped, tab-separated fields."""
+
+    def escaped(field: Field) -> Column:
+        text = F.col(field.name).cast("string")
+        for character, escape in ESCAPES.items() if field.data_type == TEXT else ():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        return F.coalesce(text, F.lit(NULL_FIELD))
+
+    return F.concat_ws("\t", *map(escaped, table.fields))
+
+
 def parse_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The data lines of the given tables, parsed in one pass, for `sound_rows` and `damaged_lines`.
 
