@@ -15,7 +15,7 @@ from reelmart.llm.passages import remove_repeated_passages
 from reelmart.llm.queries import pack_for_training, read_table, toxicity_model
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.toxicity import drop_toxic
-from reelmart.sources.scratch import supersede
+from reelmart.sources.scratch import release, self_cleaning
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = supersede(stage(spark, docs, sf_dir), docs)
+        docs, spent = self_cleaning(stage)(spark, docs, sf_dir), docs
+        release(spent)
     return docs
