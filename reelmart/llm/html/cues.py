@@ -37,15 +37,16 @@ ROLE_OF_TAG = {
     "form": "form",
     "search": "form",
 }
+MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", TEXT}
 
 
 @lru_cache(maxsize=1 << 14)
 def roles(tag: str, names: str) -> frozenset[str]:
-    """What an element's tag and names suggest. "comment-content" marks a comment, not content."""
-    found = {ROLE_OF_WORD.get(word.lower()) for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
-    found = (found | {ROLE_OF_TAG.get(tag)}) - {None}
-    return frozenset(found - {"content"} if found - {"content", "header"} else found)
+    """What an element's tag and names suggest. "comment-content" marks a comment, and "has-sidebar" nothing."""
+    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", MODIFIER.sub("", names))
+    found = {ROLE_OF_TAG.get(tag), *(ROLE_OF_WORD.get(word.lower()) for word in words)} - {None}
+    return frozenset(found - {"content"} or found)
 
 
 def observe(nodes: list[Node]) -> list[list[int]]:
@@ -55,6 +56,7 @@ def observe(nodes: list[Node]) -> list[list[int]]:
     settings = _settings(nodes, own)
     heart, headline = _heart(nodes, settings), _headline(nodes, settings)
     to_heart, to_headline = _relations(nodes, heart), _relations(nodes, headline)
+    to_story = _relations(nodes, _story(nodes, heart, to_headline))
     has_marks = "content" in settings
     twins = Counter((node.parent, node.tag, node.names) for node in nodes)
 
@@ -72,6 +74,9 @@ def observe(nodes: list[Node]) -> list[list[int]]:
             ("setting", kind, settings[place], has_marks),
             ("heart", kind, to_heart[place]),
             ("headline", kind, to_headline[place]),
+            ("story", kind, to_story[place]),
+            ("story setting", to_story[place], settings[place], node.tag),
+            ("story headline", to_story[place], settings[place], to_headline[place]),
             ("twins", kind, min(twins[node.parent, node.tag, node.names], 3)),
             ("furniture", is_furniture, to_heart[place] == "above"),
             *[("role", role) for role in own[place]],
@@ -82,6 +87,15 @@ def observe(nodes: list[Node]) -> list[list[int]]:
     return observed
 
 
+def marked_text(nodes: list[Node]) -> str:
+    """The text of the page's main `article`, or else of its `main` element, without the furniture marked in it."""
+    settings = _settings(nodes, [roles(node.tag, node.names) for node in nodes])
+    around = _lineage(nodes, _heart(nodes, settings))
+    landmark = next((place for tag in ("article", "main") for place in around if nodes[place].tag == tag), None)
+    placed = zip(nodes, _relations(nodes, landmark), settings)
+    return "\n".join(node.text for node, *place in placed if node.text and place == ["within", "content"])
+
+
 @lru_cache(maxsize=FEATURES)
 def _feature(cue: tuple) -> int:
     return zlib.crc32(repr(cue).encode()) % FEATURES
@@ -90,7 +104,7 @@ def _feature(cue: tuple) -> int:
 def _settings(nodes: list[Node], own: list[frozenset[str]]) -> list[str]:
     """Whether each node lies in marked furniture, in a header, in marked content or in none of them.
 
-    A mark on an element around the first main heading and most of the page, as in "has-sidebar", is about layout.
+    A mark on an element around the first main heading and most of the page, such as a form, is about layout.
     """
     first_heading = next((place for place, node in enumerate(nodes) if node.tag == "h1" and not node.linked), None)
     settings = []
@@ -107,13 +121,23 @@ def _settings(nodes: list[Node], own: list[frozenset[str]]) -> list[str]:
 
 
 def _heart(nodes: list[Node], settings: list[str]) -> int:
-    """The element whose own paragraphs hold the most unlinked text, with marked content preferred."""
+    """The element whose paragraphs, however wrapped one by one, hold the most unlinked text outside furniture."""
     trust = {"content": 4, "plain": 1, "header": 0, "furniture": 0}
     held = Counter({0: 0})
     for node, setting in zip(nodes[1:], settings[1:]):
         if node.tag in PARAGRAPHS and nodes[node.parent].tag not in PARAGRAPHS:
-            held[node.parent] += trust[setting] * (node.size - node.linked) * (8 if node.tag == "h1" else 1)
-    return max(held, key=held.get)
+            weight, holder = trust[setting] * (node.size - node.linked) * (8 if node.tag == "h1" else 1), node
+            while holder.parent >= 0 and holder.size == node.size:
+                held[holder.parent] += weight
+                holder = nodes[holder.parent]
+    return max(held, key=lambda place: (held[place], place if held[place] else -place))
+
+
+def _story(nodes: list[Node], heart: int, to_headline: list[str]) -> int:
+    """The article element around the heart, or else the smallest element with both heart and headline."""
+    around = _lineage(nodes, heart)
+    with_headline = next(place for place in around if to_headline[place] in ("above", "absent"))
+    return next((place for place in around if nodes[place].tag == "article"), with_headline)
 
 
 def _headline(nodes: list[Node], settings: list[str]) -> int | None:
@@ -129,7 +153,14 @@ def _relations(nodes: list[Node], landmark: int | None) -> list[str]:
     relations = ["before"] * landmark + ["at"]
     for node in nodes[landmark + 1 :]:
         relations.append("within" if relations[node.parent] in ("at", "within") else "after")
-    place = landmark
-    while (place := nodes[place].parent) >= 0:
+    for place in _lineage(nodes, landmark)[1:]:
         relations[place] = "above"
     return relations
+
+
+def _lineage(nodes: list[Node], place: int) -> list[int]:
+    """A node and its ancestors, up to the root."""
+    lineage = [place]
+    while lineage[-1]:
+        lineage.append(nodes[lineage[-1]].parent)
+    return lineage

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.html.cues import observe, roles
+from reelmart.llm.html.cues import marked_text, observe
 from reelmart.llm.html.dom import Node, parse
 from reelmart.llm.html.layouts import restyle
 from reelmart.llm.html.tree_model import BOILERPLATE, CONTENT, MIXED, TreeModel, Trees
@@ -72,7 +72,8 @@ def train_extractor(labelled: DataFrame, training: Training = Training()) -> Tre
     pages = [[value.decode(errors="replace") for value in pair] for pair in zip(*map(utf8, sample.columns))]
     texts = [text for _, text in pages] or [_filler_text(seed) for seed in range(20)]
     for seed in range(training.layouts):
-        pages.append((restyle(texts[seed % len(texts)], seed), texts[seed % len(texts)]))
+        text = _excerpt(texts[seed % len(texts)], seed)
+        pages.append((restyle(text, seed), text))
     parsed = [(parse(html), text) for html, text in pages]
     states = np.concatenate([_true_states(nodes, text) for nodes, text in parsed])
     return TreeModel.fit(Trees([_as_tree(nodes) for nodes, _ in parsed]), states, training.steps)
@@ -84,15 +85,14 @@ def _as_tree(nodes: list[Node]) -> dict:
 
 
 def _marked_text(html: bytes) -> str:
-    """The text in a page's `article` elements, or else in `main`, without the furniture marked in them."""
-    nodes = parse(html.decode(errors="replace"))
-    landmark = "article" if any(node.tag == "article" for node in nodes) else "main"
-    places = []
-    for node in nodes:
-        outer = places[node.parent] if places else "outside"
-        is_furniture = outer == "furniture" or roles(node.tag, node.names) - {"content", "header"}
-        places.append("furniture" if is_furniture else "inside" if node.tag == landmark else outer)
-    return "\n".join(node.text for node, place in zip(nodes, places) if node.text and place == "inside")
+    return marked_text(parse(html.decode(errors="replace")))
+
+
+def _excerpt(text: str, seed: int) -> str:
+    """Every fifth layout gets just a few words of its text, since stubs are rare in a sample."""
+    if seed % 5:
+        return text
+    return "\n".join(" ".join(line.split()[: 2 + seed % 11]) for line in text.split("\n")[: 2 + seed % 2])
 
 
 def _true_states(nodes: list[Node], text: str) -> np.ndarray:
@@ -110,4 +110,5 @@ def _true_states(nodes: list[Node], text: str) -> np.ndarray:
 
 def _filler_text(seed: int) -> str:
     lengths = np.random.default_rng(seed).geometric(1 / 40, size=2 + seed)
-    return "\n".join(["A title of some words", *[f"Line {n}{' and more' * (size // 2)}." for n, size in enumerate(lengths)]])
+    lines = [f"Line {number}{' and more' * (length // 2)}." for number, length in enumerate(lengths)]
+    return "\n".join(["A title of some words", *lines])

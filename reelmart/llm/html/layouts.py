@@ -21,18 +21,24 @@ class _Designer:
     def __init__(self, text: str, seed: int) -> None:
         self._random = Random(f"{seed} {text[:100]}")
         self._lines = [escape(line) for line in text.split("\n") if line]
+        # The tilde keeps a line of furniture from ever being equal to one of the article.
         self._words = [f"{word}~" for word in escape(text).split()] or ["filler"]
         self._semantic, self._named = self._random.choice([(0.9, 0.8), (0.5, 0.9), (0.0, 1.0), (0.0, 0.0)])
+        self._flat = self._chance(self._named / 8)
 
     def page(self) -> str:
         column = self._some(0.2, "menu", "advert", "notice") + self._article()
         column += self._some(0.35, "social", "sidebar", "advert", "comments", "form")
         columns = [self._wrap(column, "content"), self._some(0.6, "sidebar")]
         self._random.shuffle(columns)
-        body = self._some(0.6, "notice", "header", "menu", "advert") + self._wrap("".join(columns), "content")
-        body += self._some(0.25, "comments", "form", "notice") + self._some(0.8, "footer")
-        shell = self._random.choice(["{}"] * 6 + ["<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>'])
-        return shell.format(body)
+        top = self._some(0.6, "notice", "header", "menu", "advert")
+        bottom = self._some(0.25, "comments", "form", "notice") + self._some(0.8, "footer")
+        body = top + self._wrap("".join(columns), "content") + bottom
+        if self._chance(0.08):
+            top, bottom = (self._random.choice([part, self._phrase(12)]) for part in (top, bottom))
+            body = f"<table><tr><td>{top}</tr><tr><td>{'</td><td>'.join(columns)}</tr><tr><td>{bottom}</table>"
+        shells = ["{}"] * 6 + ["<div>{}</div>", "<form>{}</form>", '<div class="has-sidebar">{}</div>']
+        return self._random.choice(shells).format(body)
 
     def _article(self) -> str:
         lines, title = list(self._lines), ""
@@ -45,10 +51,13 @@ class _Designer:
             if self._named and self._chance(0.1):
                 blocks.append(self._furniture(self._random.choice(["advert", "social", "sidebar", "form", "notice"])))
         if self._chance(0.2):
-            section = self._random.choice(["<section>{}</section>", "<div>{}</div>"])
-            blocks = [section.format("".join(blocks[start : start + 3])) for start in range(0, len(blocks), 3)]
+            section = self._random.choice(["<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>"])
+            step = self._random.choice([1, 1, 2, 4])
+            blocks = [section.format("".join(blocks[start : start + step])) for start in range(0, len(blocks), step)]
         body = self._wrap("".join(blocks), "content")
         ending = self._some(0.15, "menu", "footer", "comments") if self._named else ""
+        if self._flat:
+            return title + body
         if self._chance(self._semantic):
             return f"<article>{f'<header>{title}</header>' if self._chance(0.3) else title}{body}{ending}</article>"
         return self._box("content", title + body + ending)
@@ -79,14 +88,18 @@ class _Designer:
             name = self._random.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<p>{}</p>", "<h1>{}</h1>"])
             return self._box(role, name.format(self._phrase(4)) + self._some(0.4, "menu", "form"))
         if role == "comments":
-            remarks = [self._remark() for _ in range(self._random.randint(1, 5))]
+            frames = [self._box(role, "{}"), "<div>{}</div>", "<li>{}</li>"]
+            frame = "<article>{}</article>" if self._chance(self._semantic / 3) else self._random.choice(frames)
+            remarks = [self._remark(frame) for _ in range(self._random.randint(1, 5))]
             return self._box(role, heading + "".join(remarks))
+        if self._chance(self._named / 6):
+            return f'<p class="{self._name(role)}">{self._phrase(30)}.</p>'
         return self._box(role, heading + self._random.choice([prose, prose, self._links(8), prose + self._links(8)]))
 
-    def _remark(self) -> str:
+    def _remark(self, frame: str) -> str:
         author = self._random.choice(["<div>{}</div>", '<a href="#">{}</a>', ""]).format(self._phrase(2))
         remark = f"{author}<p>{self._phrase(90)}.</p>"
-        return self._random.choice([self._box("comments", remark), f"<div>{remark}</div>", f"<li>{remark}</li>"])
+        return frame.format(remark)
 
     def _links(self, words: int) -> str:
         links = [f'<a href="#">{self._phrase(words)}</a>' for _ in range(self._random.randint(1, 5))]
@@ -98,10 +111,14 @@ class _Designer:
             tag = self._random.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
         tag = self._random.choice(["div", "div", "div", "section"])
-        name = self._random.choice(ROLE_WORDS[role].split()) if self._chance(self._named) else ""
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{self._name(role) if self._chance(self._named) else ""}">{inner}</{tag}>'
+
+    def _name(self, role: str) -> str:
+        return self._random.choice(ROLE_WORDS[role].split())
 
     def _wrap(self, inner: str, role: str) -> str:
+        if self._flat:
+            return inner
         return self._random.choice([inner, inner, f"<div>{inner}</div>", self._box(role, inner)])
 
     def _some(self, chance: float, *roles: str) -> str:

@@ -28,14 +28,18 @@ SITES = {
         <p>{A}<aside><p>{prose(9, 30)}.</aside><h2>Part</h2><p>{B}<ul><li>{C}</ul><footer>Filed under x</footer>
         <section id="comments"><article><p>{REMARK}</article></section></article></main><footer>Site</footer>""",
     "classes": f"""<div id="cookieNotice"><p>{prose(8, 40)}.</p></div><div class="top-menu">{MENU}</div>
-        <div class="wrap has-sidebar"><div class="post"><h1>Title</h1><p>{A}</p><div class="ad-slot">{prose(7, 25)}.</div>
-        <h2>Part</h2><p>{B}</p><p>{C}</p></div><div class="sidebar"><p>{prose(6, 70)}.</p></div>
+        <div class="wrap has-sidebar"><div class="post"><h1>Title</h1><p>{A}</p>
+        <div class="ad-slot">{prose(7, 25)}.</div><h2>Part</h2><p>{B}</p><p>{C}</p></div><div class="sidebar"><p>{prose(6, 70)}.</p></div>
         <div class="comment-list"><div class="comment-content"><p>{REMARK}</p></div></div></div>
         <form><label>Your address</label><input></form><div id="foot">All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}</td><td><h1>Title</h1><p>{A}<h2>Part</h2><p>{B}<p>{C}</td></tr>
         <tr><td colspan=2><a href="/i">Imprint</a> | <a href="/c">Contact</a></td></tr></table>""",
     "unmarked": f"""<div>{MENU}</div><div><div><h1>Title</h1><div>{A}</div><h2>Part</h2><div>{B}</div><div>{C}</div>
         </div></div><div>Made by us</div>""",
+    "comments as articles": f"""<main><article><h1>Title</h1><p>{A}<h2>Part</h2><p>{B}<p>{C}</article>
+        <section><h2>Replies</h2>{2 * f"<article><header>Kim</header><p>{prose(4, 30)}.</article>"}</section></main>""",
+    "wrapped paragraphs": f"""<nav>{MENU}</nav><article class="tag-social"><header><h1>Title</h1></header>
+        {"".join(f"<section><div><p>{line}</p></div></section>" for line in (A, "Part", B, C))}</article>""",
     "bare": f"<h1>Title</h1><p>{A}</p><h2>Part</h2><p>{B}</p><p>{C}</p>",
     "flat": f"<nav>{MENU}</nav><h1>Title</h1><p>{A}</p><h2>Part</h2><p>{B}</p><p>{C}</p><footer>{prose(5, 9)}</footer>",
 }
@@ -105,7 +109,9 @@ def test_sites_unlike_the_labelled_pages(model, site):
 def test_held_out_texts_in_held_out_layouts(model, small_dir):
     texts = [text for (text,) in fetch(small_dir, "SELECT text FROM documents")]
     found = main_texts([restyle(text, -seed).encode() for seed, text in enumerate(texts)], model)
-    truth, words = (Counter((n, word) for n, text in enumerate(side) for word in text.split()) for side in (texts, found))
+    truth, words = (
+        Counter((page, word) for page, text in enumerate(side) for word in text.split()) for side in (texts, found)
+    )
     assert (truth & words).total() >= 0.98 * max(truth.total(), words.total())
 
 
