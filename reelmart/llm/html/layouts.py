@@ -23,7 +23,7 @@ class _Designer:
         self._lines = [escape(line) for line in text.split("\n") if line]
         # The tilde keeps a line of furniture from ever being equal to one of the article.
         self._words = [f"{word}~" for word in escape(text).split()] or ["filler"]
-        self._semantic, self._named = self._random.choice([(0.9, 0.8), (0.5, 0.9), (0.0, 1.0), (0.0, 0.0)])
+        self._semantic, self._named = self._random.choice([0.9, 0.5, 0.0, 0.0]), self._chance(0.65)
         self._flat = self._chance(self._named / 8)
 
     def page(self) -> str:
@@ -106,12 +106,12 @@ class _Designer:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
 
     def _box(self, role: str, inner: str) -> str:
-        tags = [tag for tag, meaning in ROLE_OF_TAG.items() if meaning == role]
+        tags = [tag for tag, meaning in ROLE_OF_TAG.items() if meaning == role and tag != "article"]
         if tags and self._chance(self._semantic):
             tag = self._random.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
         tag = self._random.choice(["div", "div", "div", "section"])
-        return f'<{tag} class="{self._name(role) if self._chance(self._named) else ""}">{inner}</{tag}>'
+        return f'<{tag} class="{self._name(role) if self._named else ""}">{inner}</{tag}>'
 
     def _name(self, role: str) -> str:
         return self._random.choice(ROLE_WORDS[role].split())
