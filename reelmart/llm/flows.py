@@ -51,7 +51,7 @@ def plan_transfers(
     return sorted(transfer for hub in senders for transfer in _pair_up(senders[hub], receivers[hub]))
 
 
-@dataclass(eq=False, repr=False)
+@dataclass(eq=False, repr=False, slots=True)
 class Arc:
     head: Hashable
     room: int

@@ -51,11 +51,12 @@ def pack_along_curve(
     pieces = (
         laid.withColumn("sequence_id", F.explode(F.expr(spanned)))
         .withColumn("opening", F.col("sequence_id") * sequence_length)
-        .withColumns({"start": F.expr("greatest(opening - begin, 0)"), "offset": F.expr("greatest(begin - opening, 0)")})
+        .withColumn("start", F.expr("greatest(opening - begin, 0)"))
+        .withColumn("offset", F.expr("greatest(begin - opening, 0)"))
         .withColumn("length", F.expr(f"least(doc_tokens - start, {sequence_length} - offset)"))
     )
-    ids = F.expr(f"substring(ids, int(start * {id_type.itemsize} + 1), int(length * {id_type.itemsize}))")
-    cut = pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "curve_key", ids.alias("ids"))
+    ids = F.expr(f"substring(ids, int(start * {id_type.itemsize} + 1), int(length * {id_type.itemsize})) AS ids")
+    cut = pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "curve_key", ids)
     return cut.mapInArrow(lambda batches: (_widen(batch, id_type) for batch in batches), cut.schema)
 
 

@@ -85,7 +85,8 @@ def reshard(
     Rows are known by their position, so null or repeated ids, equal texts and any other columns are carried
     as they are. A null text has no bytes, a text is never split, and an empty table gives empty shards.
     """
-    sized = materialize(_scan(spark, table, list(table.files)).withColumn("size", row_size("record.text")).drop("record"))
+    rows = _scan(spark, table, list(table.files))
+    sized = materialize(rows.withColumn("size", row_size("record.text")).drop("record"))
     sizes = dict(sized.groupBy("shard").sum("size").collect())
     if isinstance(capacities, int):
         capacities = [-(-sum(sizes.values()) // capacities)] * capacities

@@ -12,14 +12,17 @@ WITH texts AS (
         WHERE item_id IS NOT NULL AND len(words) > 0
     )
 ), doc_words AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS ahead
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE doc_id IS NOT NULL)
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE doc_id IS NOT NULL
 ), doc_windows AS (
-    SELECT doc_id, place, width, array_to_string(ahead[1 : width], ' ') AS wording
+    SELECT doc_id, place, width, array_to_string((list(word) OVER ahead)[1 : width], ' ') AS wording
     FROM doc_words, (SELECT DISTINCT width FROM item_windows)
+    WINDOW ahead AS (PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), hit_words AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+    FROM doc_windows JOIN item_windows USING (width, wording)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM doc_windows JOIN item_windows USING (width, wording))
+    FROM hit_words
     GROUP BY doc_id
 )
 SELECT

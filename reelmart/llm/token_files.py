@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import bounds_of, from_lists, portions, to_lists
@@ -70,7 +70,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.schema(SCHEMA).orc(folder)
     # One row per file, from two small columns; the ids themselves are not read for it.
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    bases = materialize(sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("base")))
+    bases = materialize(sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS base"))
     placed = stored.join(broadcast_if_small(bases), "part")
     return placed.selectExpr("doc_id", "base + part_start AS start", "n_tokens", "token_ids")
 

@@ -52,7 +52,8 @@ def test_items_of_every_length_equal_brute_force(spark, vocabulary):
     for doc_id in range(150):
         words = random.choice(items)[1].upper().split()
         excerpt = ", ".join(words[random.choice([0, 0, 3]) :][: random.choice([12, 13, 14, 99])])
-        docs.append((doc_id, f"{prose(doc_id, random.randrange(200), vocabulary)} {excerpt}! {prose(-doc_id, doc_id % 3)}"))
+        opening = prose(doc_id, random.randrange(200), vocabulary)
+        docs.append((doc_id, f"{opening} {excerpt}! {prose(-doc_id, doc_id % 3)}"))
     assert outcome(find_contamination(frame(spark, docs), frame(spark, items, ITEMS))) == brute_force(docs, items)
 
 

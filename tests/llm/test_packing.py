@@ -60,7 +60,8 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, encoder, plain_ids)
 
 def test_documents_on_one_topic_become_neighbours_however_they_arrive(spark, encoder):
     random = Random(0)
-    topics = ["red green blue pink grey", "cat dog horse cow sheep", "one two three four five", "rain snow wind fog sun"]
+    topics = ["red green blue pink grey", "cat dog horse cow sheep", "one two three four five"]
+    topics += ["rain snow wind fog sun"]
     docs = frame(spark, [(n, " ".join(random.choices(topics[n % 4].split(), k=200))) for n in range(200)])
     pieces = pack_along_curve(docs, encoder)
     in_order = pieces.orderBy("sequence_id", "offset").collect()
