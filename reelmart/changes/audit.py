@@ -43,7 +43,8 @@ def _replayed(spark: SparkSession, data_dir: str, replica: Replica) -> DataFrame
         states, was_present=following("present"), most_earliness=running_max("earliness")
     )
     findings = F.array_compact(F.array(*[F.when(F.expr(holds), name) for name, holds in FINDINGS.items()]))
-    return labelled(walked.select(*key, "change_id", "op", F.explode(findings).alias("finding")), feed=replica.feed.name)
+    found = walked.select(*key, "change_id", "op", F.explode(findings).alias("finding"))
+    return labelled(found, feed=replica.feed.name)
 
 
 def _credited_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

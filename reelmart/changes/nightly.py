@@ -24,7 +24,9 @@ STALE_MARTS = "stale_marts"
 POSITIONS = ("rank_in_release_year", "rating_quartile", "cohort_year_rank", "actor_productivity_rank")
 
 
-def refresh_from_feeds(spark: SparkSession, feed_dir: str, warehouse_dir: str, database: str | None = None) -> DataFrame:
+def refresh_from_feeds(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str, database: str | None = None
+) -> DataFrame:
     """Merge the feeds' new files into a refreshed warehouse, rebuild the marts that they affect, and test it.
 
     The merge commits the raw tables, the feeds' progress and the list of stale marts together. If a build then
@@ -58,8 +60,8 @@ def _follow_feed(replica: Replica, update: Update, feed_dir: str) -> None:
 def _describe(warehouse: Warehouse, name: str, before: DataFrame) -> DataFrame:
     key = MARTS[name].layout.key
     values = F.struct(*[column for column in before.columns if column not in POSITIONS])
-    both = before.select(key, values.alias("old")).join(warehouse.read(name).select(key, values.alias("new")), key, "full")
-    counts = both.selectExpr(
+    old, new = before.select(key, values.alias("old")), warehouse.read(name).select(key, values.alias("new"))
+    counts = old.join(new, key, "full").selectExpr(
         "count(new) AS row_count",
         "count_if(old IS NULL) AS keys_added",
         "count_if(new IS NULL) AS keys_removed",

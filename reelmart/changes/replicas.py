@@ -40,7 +40,7 @@ class Replica:
         return self._stored.in_key_order(snapshot.selectExpr("*", "bigint(NULL) AS last_change_id", "false AS deleted"))
 
     def read(self, store: TableStore | Update, keys: Column | str = "true") -> DataFrame:
-        """The current rows that meet a condition on the key, each with its `last_change_id`, null if it never changed."""
+        """The current rows that meet a condition on the key. `last_change_id` is null if a row never changed."""
         return self._stored.read(store, keys).where("NOT deleted").drop("deleted")
 
     def apply(self, update: Update, changes: DataFrame) -> DataFrame:

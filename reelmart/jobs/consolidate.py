@@ -45,8 +45,9 @@ def consolidate_films(spark: SparkSession, data_dir: str, store_dir: str | None
     """Store the consolidated catalog, and return its films with their number of entries, credits and links."""
     store = TableStore(spark, store_dir)
     consolidate(store, FilmCatalog.at(spark, data_dir))
+    absorbed = store.read(MERGED_FILMS).selectExpr("survivor_id AS film_id")
     counts = [
-        store.read(MERGED_FILMS).groupBy(F.col("survivor_id").alias("film_id")).agg(F.expr("count(*) + 1 AS group_size")),
+        absorbed.groupBy("film_id").agg(F.expr("count(*) + 1 AS group_size")),
         store.read(FILM_ACTORS.name).groupBy("film_id").agg(F.count("*").alias("credit_count")),
         store.read(FILM_CATEGORY.name).groupBy("film_id").agg(F.count("*").alias("link_count")),
     ]

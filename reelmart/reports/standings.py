@@ -63,8 +63,8 @@ def certificate_price_deviations(spark: SparkSession, data_dir: str) -> DataFram
     """Each film's price minus the unrounded mean price under its certificate."""
     films = _films(spark, data_dir, "rating", "price")
     means = films.groupBy("rating").agg(unrounded_quotient(total("price"), F.count("price")).alias("mean"))
-    deviation = (F.col("price") - F.col("mean")).cast(PRICE)
-    return attach(films, stored_lookup(means), ["rating"]).select(*films.columns, deviation.alias("price_vs_certificate"))
+    deviation = (F.col("price") - F.col("mean")).cast(PRICE).alias("price_vs_certificate")
+    return attach(films, stored_lookup(means), ["rating"]).select(*films.columns, deviation)
 
 
 def year_means_against_all_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def test_runs_over_a_growing_feed_with_a_late_file_and_an_idle_run(spark, tmp_pa
     data_dir = write_catalog(tmp_path / "data", **{**tables, **dict.fromkeys(FEEDS, ())})
     for delivery in range(3):
         for feed in FEEDS:
-            write_rows(data_dir, feed, [row for row in tables[feed] if delivery_of(feed, row) == delivery], delivery + 1)
+            rows = [row for row in tables[feed] if delivery_of(feed, row) == delivery]
+            write_rows(data_dir, feed, rows, part=delivery + 1)
         assert_matches_sql(job(spark, data_dir, tmp_path / "store"), definition_of(job), data_dir)
     stored = TableStore(spark, tmp_path / "store").tables
     assert_matches_sql(job(spark, data_dir, tmp_path / "store"), definition_of(job), data_dir)

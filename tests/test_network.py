@@ -136,7 +136,7 @@ def test_an_empty_catalog_has_no_network(spark, empty_dir, query):
 
 
 def test_actors_in_two_large_casts_and_a_placeholder_are_not_paired_through(spark, tmp_path):
-    grid = [(film_id, 201 * row + column) for row in range(200) for column in range(201) for film_id in (row, 200 + column)]
+    grid = [(film_id, actor) for actor in range(200 * 201) for film_id in (actor // 201, 200 + actor % 201)]
     credits = grid + [(film_id, -1) for film_id in range(20_000)]
     data_dir, pairs = catalog_of(tmp_path / "data", credits), []
     tasks = task_metrics(spark, tmp_path / "log", lambda: pairs.extend(costar_pairs(spark, data_dir).collect()))
@@ -145,7 +145,8 @@ def test_actors_in_two_large_casts_and_a_placeholder_are_not_paired_through(spar
 
 
 def test_the_cast_of_a_series_is_paired_once_per_episode(spark, tmp_path):
-    data_dir, pairs = catalog_of(tmp_path / "data", [(episode, actor) for episode in range(30) for actor in range(40)]), []
+    credits = [(episode, actor) for episode in range(30) for actor in range(40)]
+    data_dir, pairs = catalog_of(tmp_path / "data", credits), []
     tasks = task_metrics(spark, tmp_path / "log", lambda: pairs.extend(costar_pairs(spark, data_dir).collect()))
     assert Counter(pair.shared_films for pair in pairs) == {30: 780}
     assert rows_shuffled(tasks) < 6 * 30 * 780

@@ -37,7 +37,8 @@ def test_a_load_carries_deletes_over_and_a_second_changes_nothing(spark, clean_d
         ("users", 1, 1, 0, 0, 0),
     }
     assert warehouse.store.files.names(shared_folder(spark)) == scratch
-    assert sorted(folder.split("/")[-2] for folder in warehouse.store.unused_folders()) == sorted(warehouse.store.tables)
+    kept_for_open_readers = [folder.split("/")[-2] for folder in warehouse.store.unused_folders()]
+    assert sorted(kept_for_open_readers) == sorted(warehouse.store.tables)
 
 
 def test_a_failed_load_keeps_every_earlier_table_and_skips_the_build(spark, clean_dir, tmp_path):
