@@ -82,11 +82,13 @@ def _recurring_spans(shards: GroupedData, window: int) -> DataFrame:
     anchors = shards.applyInArrow(lambda docs: _list_anchors(docs, window), "shard long, anchor long, copies long")
     counted = anchors.withColumn("copies", F.sum("copies").over(Window.partitionBy("anchor")))
     recurring = counted.where("copies > 1").select("shard", "anchor").groupBy("shard")
-    schema = "hash long, rank long, place long, repeated boolean, opens boolean"
+    schema = "hash long, place long, rank long, repeated boolean, opens boolean"
     windows = shards.cogroup(recurring).applyInArrow(lambda docs, own: _list_windows(docs, own, window), schema)
     earliest = Window.partitionBy("hash").orderBy("rank", "place").rowsBetween(Window.unboundedPreceding, 0)
     repeats = windows.withColumn("source", F.first("place").over(earliest)).where("repeated OR source <> place")
-    placed = repeats.selectExpr(f"place >> {WORD_BITS} AS shard", "place", "source", "opens").groupBy("shard")
+    placed = repeats.selectExpr(f"place >> {WORD_BITS} AS shard", "place", "source", "opens")
+    # Rows in the order of the text differ little from one to the next, so their shuffle compresses well.
+    placed = placed.sortWithinPartitions("place").groupBy("shard")
     return placed.applyInArrow(lambda own: _join_windows(own, window), "shard long, source long, n_words long")
 
 
@@ -94,11 +96,10 @@ def _fetch_passages(shards: GroupedData, spans: DataFrame, window: int) -> DataF
     """Give each span its words, as `passage`. A page is read once, however many shards want it."""
     spans = spans.withColumn("page", F.expr(f"source - source % {PAGE}"))
     wanted = spans.select("page").distinct().withColumn("shard", F.shiftright("page", WORD_BITS)).groupBy("shard")
-    schema = "page long, content binary, offsets array<int>"
+    schema = "page long, words binary"
     pages = shards.cogroup(wanted).applyInArrow(lambda docs, own: _read_pages(docs, own, window), schema)
-    begin, end = f"offsets[source % {PAGE}]", f"offsets[source % {PAGE} + n_words]"
-    passage = f"substring(content, {begin} + 1, {end} - {begin} + 1) AS passage"
-    return attach(spans, pages, ["page"]).selectExpr("shard", "source", passage)
+    words = "substring_index(substring_index(string(words), ' ', int(source - page + n_words)), ' ', int(-n_words))"
+    return attach(spans, pages, ["page"]).selectExpr("shard", "source", f"binary({words}) AS passage")
 
 
 class _Shard:
@@ -139,7 +140,8 @@ def _list_windows(docs: pa.Table, recurring: pa.Table, window: int) -> pa.Table:
     opens[kind[before != before[first][kind]]] = True
     ranks = shard.docs["rank"].to_numpy()[shard.words.text_of(starts[first])]
     places = shard.origin + starts[first]
-    return pa.table({"hash": hashes, "rank": ranks, "place": places, "repeated": copies > 1, "opens": opens})
+    listed = pa.table({"hash": hashes, "place": places, "rank": ranks, "repeated": copies > 1, "opens": opens})
+    return listed.take(np.argsort(first))
 
 
 def _join_windows(repeats: pa.Table, window: int) -> pa.Table:
@@ -153,15 +155,11 @@ def _join_windows(repeats: pa.Table, window: int) -> pa.Table:
 
 
 def _read_pages(docs: pa.Table, wanted: pa.Table, window: int) -> pa.Table:
-    """Each page's words between single spaces, and the offsets of those spaces."""
-    shard, contents, offsets = _Shard(docs), [], []
-    words = shard.words
-    for start in wanted["page"].to_numpy() - shard.origin:
-        stop = min(start + PAGE + window - 1, len(words))
-        contents.append(b" %b " % words.phrase(start, stop))
-        offsets.append(bounds_of(words.ends[start:stop] - words.starts[start:stop] + 1).astype(np.int32))
-    columns = [wanted["page"], pa.array(contents, pa.binary()), pa.array(offsets, pa.list_(pa.int32()))]
-    return pa.table(columns, ["page", "content", "offsets"])
+    """Each page's words, joined by single spaces."""
+    shard = _Shard(docs)
+    starts = wanted["page"].to_numpy() - shard.origin
+    stops = np.minimum(starts + PAGE + window - 1, len(shard.words))
+    return pa.table({"page": wanted["page"], "words": pa.array(map(shard.words.phrase, starts, stops), pa.binary())})
 
 
 def _cut_repeats(docs: pa.Table, passages: pa.Table) -> pa.Table:
@@ -188,14 +186,14 @@ def _gram(window: int) -> int:
 def _occurrences(words: Words, texts: list[bytes], passages: pa.Table) -> Iterator[tuple[int, int, int]]:
     """The range of words and the source of every occurrence of a passage in the texts.
 
-    Passages begin and end with a space, so they match whole words only. Bytes pass as Latin-1 characters.
+    Passages are set between spaces, so they match whole words only. Bytes pass as Latin-1 characters.
     """
     streams = [(b" %b " % b" ".join(text.split())).decode("latin-1") for text in texts] if len(passages) else []
     spaces = bounds_of(words.ends - words.starts + 1)
     for part in portions(pc.binary_length(passages["passage"]).to_numpy(), AUTOMATON_BYTES):
         automaton = ahocorasick.Automaton()
         for passage, source in zip(utf8(passages["passage"][part]), passages["source"][part].to_pylist()):
-            automaton.add_word(passage.decode("latin-1"), (passage.count(b" ") - 1, source))
+            automaton.add_word(f" {passage.decode('latin-1')} ", (passage.count(b" ") + 1, source))
         automaton.make_automaton()
         for stream, skipped in zip(streams, spaces[words.bounds].tolist()):
             for end, (length, source) in automaton.iter(stream):
