@@ -7,15 +7,19 @@ Nulls, repeated rows, extra columns and empty tables are treated as the stage's
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.decontamination import drop_contaminated
+from reelmart.llm.packing import assemble_sequences
 from reelmart.llm.passages import remove_repeated_passages
 from reelmart.llm.queries import pack_for_training, read_table, toxicity_model
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.toxicity import drop_toxic
-from reelmart.sources.scratch import release, self_cleaning
+from reelmart.session import start_session
+from reelmart.sources.scratch import release, scratch_scope, self_cleaning
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, spent = self_cleaning(stage)(spark, docs, sf_dir), docs
         release(spent)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and write it as padded training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    spark = start_session("corpus pipeline")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, options.data), pad_id=0).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
