@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelmart.llm.arrays import DisjointSets, bounds_of, changes, from_lists, owners, portions, ranges, to_lists
-from reelmart.llm.clusters import in_blocks, least_reachable, spanning_links
+from reelmart.llm.clusters import least_reachable, spanning_links
 from reelmart.llm.tasks import ship_library, text_function, unused_name
 from reelmart.operators.joins import MAX_BROADCAST_BYTES, attach, broadcast_if_small
-from reelmart.sources.scratch import materialize, release
+from reelmart.sources.scratch import materialize, release, supersede
 
 BITS = 64
 SEED = 42
@@ -85,10 +85,14 @@ def plant_forest(fingerprints: DataFrame, radius: int, tree_size: int = 2048) ->
     ship_library(fingerprints.sparkSession)
     masks = shard_masks(fingerprints.count(), radius)
     shards = F.array(*[F.xxhash64(F.lit(mask), F.col("member").bitwiseAND(mask)) for mask in masks])
-    members = in_blocks(fingerprints.withColumn("shard", F.explode(shards)), "shard", "member", tree_size)
+    members = fingerprints.withColumn("shard", F.explode(shards))
+    blocks = F.ceil(F.count("*") / tree_size).cast("int").alias("blocks")
+    crowded = materialize(members.groupBy("shard").agg(blocks).where("blocks > 1"))
+    members = attach(members, broadcast_if_small(crowded), ["shard"], "left").fillna({"blocks": 1})
+    members = members.withColumn("block", F.pmod(F.hash("member"), "blocks"))
     seedbeds = members.groupBy("shard", "block", "blocks").agg(F.collect_list("member").alias("nodes"))
     schema = "shard long, block int, blocks int, nodes array<long>, edges array<int>"
-    return materialize(seedbeds.where("size(nodes) > 1 OR blocks > 1").mapInArrow(_plant, schema))
+    return supersede(seedbeds.where("size(nodes) > 1 OR blocks > 1").mapInArrow(_plant, schema), crowded)
 
 
 def search_forest(forest: DataFrame, radius: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
