@@ -10,17 +10,34 @@ from reelmart.operators.windows import SlicedWindow, following, previous
 MAX_RANGES = 64
 
 
-def covering(rows: DataFrame, key: str, max_ranges: int = MAX_RANGES) -> Column:
-    """A condition of a few ranges that holds for every value of an integer column, and for as few others as can be.
+class KeyRanges:
+    """A few ranges that hold every value of an integer key in some rows, and as few others as can be.
 
     The ranges are parted at the widest gaps, so each key of a small delivery gets one of its own. On a table
-    that is sorted by the key, a scan under this condition reads only the pages around those keys.
+    that is sorted by the key, a scan of these ranges reads only the pages around those keys. If the rows have
+    an integer `order`, each range also knows its earliest, so that a busy key's older pages can be skipped too.
     """
-    keys = rows.select(F.col(key).alias("key")).dropna()
-    steps = SlicedWindow(keys, [], ["key"]).apply(keys.distinct(), before=previous("key"), after=following("key"))
-    is_inner, gap = F.expr("before IS NOT NULL AND after IS NOT NULL"), F.expr("double(key) - double(before)")
-    edges = steps.orderBy(is_inner, gap.desc(), "key").take(max_ranges)
-    lows = sorted(edge.key for edge in edges)
-    highs = sorted(edge.before for edge in edges if edge.before is not None) + lows[-1:]
-    ranges = [f"(`{key}` >= {low:d}L AND `{key}` <= {high:d}L)" for low, high in zip(lows, highs, strict=True)]
-    return F.expr(" OR ".join(ranges) or "false")
+
+    def __init__(self, rows: DataFrame, key: str, order: str | None = None, max_ranges: int = MAX_RANGES) -> None:
+        keys = rows.select(F.col(key).alias("key")).dropna()
+        steps = SlicedWindow(keys, [], ["key"]).apply(keys.distinct(), before=previous("key"), after=following("key"))
+        is_inner, gap = F.expr("before IS NOT NULL AND after IS NOT NULL"), F.expr("double(key) - double(before)")
+        edges = steps.orderBy(is_inner, gap.desc(), "key").take(max_ranges)
+        lows = sorted(edge.key for edge in edges)
+        highs = sorted(edge.before for edge in edges if edge.before is not None) + lows[-1:]
+        self._ranges = [f"`{key}` >= {low:d}L AND `{key}` <= {high:d}L" for low, high in zip(lows, highs, strict=True)]
+        earliest = [f"min(if({inside}, {order}, NULL))" for inside in self._ranges if order]
+        self._earliest = rows.selectExpr(*earliest).first() if earliest else ()
+
+    def condition(self, not_earlier: str | None = None) -> Column:
+        """Whether a row's key is in a range, and the column `not_earlier`, if named, reaches that range's earliest."""
+        tests = self._ranges
+        if not_earlier:
+            floors = zip(tests, self._earliest, strict=True)
+            tests = [f"{inside} AND `{not_earlier}` >= {earliest:d}L" for inside, earliest in floors]
+        return F.expr(" OR ".join(tests) or "false")
+
+
+def covering(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of an integer key in the rows, and that a scan can skip pages by."""
+    return KeyRanges(rows, key).condition()

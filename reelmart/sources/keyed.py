@@ -31,13 +31,16 @@ class KeyedTable:
         return rows.orderBy(*self.key)
 
     def read(self, store: TableStore | Update, keys: Column | str = "true") -> DataFrame:
-        """The current rows that meet a condition on the key."""
+        """The current rows that meet a condition on the key.
+
+        The condition is tested on every stored version, so one on other columns can let an older version show.
+        """
         stored = store.tables[self.name]
         whole = stored.read(store.spark, [WHOLE]).where(keys)
         if len(stored.parts) == 1:
             return whole
-        patches = self._patches(store).where(keys)
-        untouched = whole.join(patches, list(self.key), "left_anti")
+        patches = self._patches(store, keys)
+        untouched = whole.join(patches, list(self.key), "left_anti").select(*whole.columns)
         return untouched.unionByName(patches.where("NOT _removed").select(*whole.columns))
 
     def patch(self, update: Update, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
@@ -61,11 +64,12 @@ class KeyedTable:
                 self._compact(update)
         return written.where("NOT _removed").select(*upserts.columns)
 
-    def _patches(self, store: TableStore | Update) -> DataFrame:
+    def _patches(self, store: TableStore | Update, keys: Column | str = "true") -> DataFrame:
         """The newest patch row of every patched key."""
         stored = store.tables[self.name]
         labels = [label for label in stored.parts if label != WHOLE]
-        rows = replace(stored, columns=f"{stored.columns}, _removed boolean, _patch int").read(store.spark, labels)
+        patched = replace(stored, columns=f"{stored.columns}, _removed boolean, _patch int")
+        rows = patched.read(store.spark, labels).where(keys)
         return rows if len(labels) == 1 else latest_per_key(rows, self.key, "_patch")
 
     def _compact(self, update: Update) -> None:

@@ -3,24 +3,26 @@
 A watermark would drop such changes, and state without one would grow forever. So each job lands its
 deliveries in a log, recomputes from it the report rows that a delivery can affect, and patches them
 into the stored report. Doing that twice for a delivery gives the same report. Each log is sorted by
-what its report looks up, the hour or the film, so a delivery reads only the pages around its own.
+what its report looks up, the hour or the film, and then by time. So a delivery reads only the pages
+around its own rows, even of a film that changes all the time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.changes.history import film_states
+from reelmart.functions.columns import or_else
 from reelmart.functions.ratings import rating_tier
 from reelmart.functions.times import DAY_SECONDS, seconds_between, utc_hour
 from reelmart.operators.grouping import labelled, latest_per_key, stack
 from reelmart.operators.intervals import distinct_within
 from reelmart.operators.joins import attach
-from reelmart.operators.pruning import covering
-from reelmart.operators.windows import SlicedWindow, previous
+from reelmart.operators.pruning import KeyRanges, covering
+from reelmart.operators.windows import SlicedWindow, following, previous
 from reelmart.sources.keyed import KeyedTable
 from reelmart.sources.scratch import materialize
 from reelmart.sources.store import TableStore, Update
@@ -28,14 +30,17 @@ from reelmart.sources.tables import CREDIT_CHANGES, FILM_CHANGES, FILMS
 from reelmart.streaming.feeds import BACKLOG, Pace, for_each_delivery, read_feed
 
 CHANGES_BY_HOUR = KeyedTable("changes_by_hour", ["hour", "change_id"])
-CHANGES_BY_FILM = KeyedTable("changes_by_film", ["film_id", "change_id"])
-INSERTS_BY_FILM = KeyedTable("inserts_by_film", ["film_id", "feed", "change_id"])
+STATES_BY_FILM = KeyedTable("states_by_film", ["film_id", "change_id"])
+INSERTS_BY_FILM = KeyedTable("inserts_by_film", ["film_id", "second", "feed", "change_id"])
 FIRST_SCORES = KeyedTable("first_scores", ["film_id"])
 
 HOURLY_VOLUME = KeyedTable("change_volume", ["hour_start", "op"])
 TIER_CHANGES = KeyedTable("tier_changes", ["film_id", "change_id"])
 NEW_FILM_CREDITS = KeyedTable("new_film_credits", ["change_id"])
 
+# A logged state holds `until` the id of its film's next change, or until this one if there is none yet.
+NO_NEXT_CHANGE = 2**63 - 1
+
 
 def stream_change_volume(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = BACKLOG
@@ -49,9 +54,10 @@ def stream_change_volume(
         seconds_between("changed_at", "captured_at").alias("delay"),
     )
 
-    def recount(update: Update, _delivery: DataFrame, nearby: Column) -> None:
+    def recount(update: Update, delivery: DataFrame) -> None:
+        landed = CHANGES_BY_HOUR.patch(update, delivery.distinct())
         hours = (
-            CHANGES_BY_HOUR.read(update, nearby)
+            CHANGES_BY_HOUR.read(update, covering(landed, "hour"))
             .groupBy(F.timestamp_seconds("hour").alias("hour_start"), "op")
             .agg(
                 F.count("*").alias("change_count"),
@@ -61,7 +67,7 @@ def stream_change_volume(
         )
         HOURLY_VOLUME.patch(update, hours)
 
-    return _maintain(HOURLY_VOLUME, CHANGES_BY_HOUR, TableStore(spark, store_dir), changes, pace, recount)
+    return _maintain(HOURLY_VOLUME, TableStore(spark, store_dir), changes, pace, recount)
 
 
 def stream_tier_changes(
@@ -78,15 +84,24 @@ def stream_tier_changes(
         "change_id", "film_id", "op", "changed_at", "user_rating"
     )
 
-    def retrace(update: Update, delivery: DataFrame, nearby: Column) -> None:
-        history = film_states(FIRST_SCORES.read(update, nearby), CHANGES_BY_FILM.read(update, nearby), ["user_rating"])
-        states = materialize(_states_from(history, delivery))
+    def retrace(update: Update, delivery: DataFrame) -> None:
+        films = KeyRanges(delivery, "film_id", order="change_id")
+        history = film_states(FIRST_SCORES.read(update, films.condition()), delivery, ["user_rating"])
+        is_resumed = STATES_BY_FILM.name in update.tables
+        if is_resumed:
+            history = history.unionByName(STATES_BY_FILM.read(update, films.condition("until")).drop("until"))
+        steps = materialize(_tier_steps(materialize(_states_from(history, delivery))))
         outdated = None
-        if TIER_CHANGES.name in update.tables:
-            outdated = TIER_CHANGES.read(update, nearby).join(states.where("retraced"), "change_id", "left_semi")
-        TIER_CHANGES.patch(update, _tier_moves(states), deletes=outdated)
+        if is_resumed:
+            reported = TIER_CHANGES.read(update, films.condition("change_id"))
+            outdated = reported.join(steps.where("retraced"), "change_id", "left_semi")
+        STATES_BY_FILM.patch(update, steps.where("change_id IS NOT NULL").select(*history.columns, "until"))
+        moves = steps.where("earlier.tier <> tier").selectExpr(
+            "change_id", "film_id", "changed_at", "earlier.tier AS old_tier", "tier AS new_tier"
+        )
+        TIER_CHANGES.patch(update, moves, deletes=outdated)
 
-    return _maintain(TIER_CHANGES, CHANGES_BY_FILM, store, changes, pace, retrace)
+    return _maintain(TIER_CHANGES, store, changes, pace, retrace)
 
 
 def stream_new_film_credits(
@@ -96,10 +111,14 @@ def stream_new_film_credits(
     both = stack(
         labelled(read_feed(spark, feed, data_dir, pace), feed=feed.name) for feed in (FILM_CHANGES, CREDIT_CHANGES)
     )
-    inserts = both.where("op = 'insert'").select("feed", "change_id", "film_id", "actor_id", "changed_at")
+    inserts = both.where("op = 'insert'").selectExpr(
+        "feed", "change_id", "film_id", "actor_id", "changed_at", "unix_seconds(changed_at) AS second"
+    )
 
-    def rematch(update: Update, delivery: DataFrame, nearby: Column) -> None:
-        periods = delivery.groupBy("film_id").agg(
+    def rematch(update: Update, delivery: DataFrame) -> None:
+        landed = INSERTS_BY_FILM.patch(update, delivery.distinct())
+        nearby = KeyRanges(landed, "film_id", order=f"second - {DAY_SECONDS}").condition("second")
+        periods = landed.groupBy("film_id").agg(
             F.expr("min(changed_at) - INTERVAL 24 HOURS AS since"), F.max("changed_at").alias("until")
         )
         touched = attach(INSERTS_BY_FILM.read(update, nearby), periods, ["film_id"])
@@ -112,30 +131,17 @@ def stream_new_film_credits(
             update, matched.toDF("change_id", "film_id", "inserted_at", "actors_credited", "first_credit_at")
         )
 
-    return _maintain(NEW_FILM_CREDITS, INSERTS_BY_FILM, TableStore(spark, store_dir), inserts, pace, rematch)
+    return _maintain(NEW_FILM_CREDITS, TableStore(spark, store_dir), inserts, pace, rematch)
 
 
 def _maintain(
-    report: KeyedTable,
-    log: KeyedTable,
-    store: TableStore,
-    stream: DataFrame,
-    pace: Pace,
-    correct: Callable[[Update, DataFrame, Column], None],
+    report: KeyedTable, store: TableStore, stream: DataFrame, pace: Pace, correct: Callable[[Update, DataFrame], None]
 ) -> DataFrame:
-    """Land each delivery, let `correct` patch the report, and return the report.
-
-    `correct` also gets a condition that holds for the delivery's values of the log's first key.
-    """
-
-    def deliver(update: Update, delivery: DataFrame) -> None:
-        landed = log.patch(update, delivery.distinct())
-        correct(update, landed, covering(landed, log.key[0]))
-
-    for_each_delivery(stream, store, pace, deliver)
+    """Let `correct` patch the report for each delivery, and return the report."""
+    for_each_delivery(stream, store, pace, correct)
     if report.name not in store.tables:
         with store.update() as update:
-            deliver(update, store.spark.read.schema(stream.schema).parquet())
+            correct(update, store.spark.read.schema(stream.schema).parquet())
     return report.read(store)
 
 
@@ -150,9 +156,9 @@ def _states_from(states: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def _tier_moves(states: DataFrame) -> DataFrame:
+def _tier_steps(states: DataFrame) -> DataFrame:
+    """The states with their `tier`, the `earlier` one, and the change `until` which they hold."""
     tiers = states.withColumn("tier", F.when(F.col("present"), rating_tier()))
-    steps = SlicedWindow(states, ["film_id"], ["change_id"]).apply(tiers, earlier=previous(F.struct("tier")))
-    return steps.where("earlier.tier <> tier").selectExpr(
-        "change_id", "film_id", "changed_at", "earlier.tier AS old_tier", "tier AS new_tier"
-    )
+    in_order = SlicedWindow(states, ["film_id"], ["change_id"])
+    steps = in_order.apply(tiers, earlier=previous(F.struct("tier")), until=following("change_id"))
+    return steps.withColumn("until", or_else("until", NO_NEXT_CHANGE))

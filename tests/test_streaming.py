@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart.definitions import definition_of
-from reelmart.operators.pruning import covering
+from reelmart.operators.pruning import KeyRanges
 from reelmart.sources.store import TableStore
 from reelmart.sources.tables import FILM_ATTRIBUTES, FILM_INTAKE, FILMS
 from reelmart.streaming.landing import stream_change_landing, stream_intake_quarantine
@@ -89,17 +89,16 @@ def test_accepted_offers_are_typed_and_quarantined_ones_unchanged(spark, awkward
 @pytest.mark.parametrize("job", [*STORE_JOBS, stream_change_landing])
 def test_a_small_delivery_reads_as_much_of_a_store_ten_times_larger(spark, tmp_path, job):
     def deliver(data_dir: str, part: int, changes: list[tuple[int, int]]) -> None:
-        """A film's changes are all made in one second, its own."""
-        timed = [(*change, FEED_START + timedelta(seconds=change[1])) for change in changes]
+        timed = [(*change, FEED_START + timedelta(seconds=5 * change[0])) for change in changes]
         write_rows(data_dir, "film_changes", [(*ids, "insert", at, at, *film(0)[1:]) for *ids, at in timed], part)
         write_rows(data_dir, "credit_changes", [(*ids, 1, "insert", at, at) for *ids, at in timed], part)
 
-    def rows_read_with(size: int) -> int:
+    def rows_read_with(size: int, hot_film: int = 3) -> int:
         folder, links = tmp_path / str(size), [(number, number, "War") for number in range(size)]
         data_dir = write_catalog(folder, films=list(map(film, range(size))), film_category=links)
-        deliver(data_dir, 1, [(2 * number, number) for number in range(size)])
+        deliver(data_dir, 1, [(2 * number, number if number % 3 else hot_film) for number in range(size)])
         job(spark, data_dir, folder / "store")
-        deliver(data_dir, 2, [(1001, 500), (2 * size, size - 1)])
+        deliver(data_dir, 2, [(1001, 500), (2 * size, hot_film)])
         return rows_read(task_metrics(spark, folder / "log", lambda: job(spark, data_dir, folder / "store")))
 
     assert rows_read_with(10 * 8192) <= 1.5 * rows_read_with(8192)
@@ -107,5 +106,5 @@ def test_a_small_delivery_reads_as_much_of_a_store_ten_times_larger(spark, tmp_p
 
 def test_key_ranges_cover_all_keys_and_part_at_the_widest_gaps(spark):
     keys = spark.range(1000).where("id < 3 OR id BETWEEN 500 AND 510 AND id % 2 = 0 OR id = 900")
-    covered = spark.range(1000).where(covering(keys.union(keys), "id", max_ranges=3))
+    covered = spark.range(1000).where(KeyRanges(keys.union(keys), "id", max_ranges=3).condition())
     assert sorted(row.id for row in covered.collect()) == [0, 1, 2, *range(500, 511), 900]
