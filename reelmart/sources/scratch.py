@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,17 +25,23 @@ _homes: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelmart-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="reelmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet, in the shared folder."""
     return _fresh_home(spark, purpose)[1]
