@@ -25,14 +25,3 @@ def least_reachable(classes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = labelled.withColumn("label", F.coalesce("label", "member"))
     components = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
     return supersede(attach(labelled, components, ["label"]).drop("least_id"), labels)
-
-
-def in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
-    """Deal each group's members into `blocks` blocks of about `block_size`, numbered by `block` from 0.
-
-    Only groups that need more than one block are joined back, which is seldom more than a handful.
-    """
-    blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    crowded = rows.groupBy(group).agg(blocks).where("blocks > 1")
-    sized = attach(rows, crowded, [group], "left").fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.hash(member), "blocks"))

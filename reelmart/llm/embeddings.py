@@ -5,8 +5,9 @@ are compared only within leaves, by their exact cosine. The planes pass through
 node's name, so no tree is stored and the chance of missing a pair is known for any data.
 
 No list of pairs leaves a task. A pair is counted in just one of the leaves that it shares, and a task returns
-each vector's count and a spanning link. Exact copies are compared once. A leaf that stays crowded, as one
-with many near copies must, is compared in tiles by many tasks.
+each vector's count and a spanning link. Exact copies are compared once. A leaf that stays crowded, as one with
+many near copies must, is compared in tiles by many tasks. Its tight core is verified against its centre, which
+proves all its inner links at once, so only the rest of the leaf is compared with it.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import DisjointSets, bounds_of, from_lists, mix, owners, to_lists
-from reelmart.llm.clusters import in_blocks, least_reachable
+from reelmart.llm.clusters import least_reachable
 from reelmart.llm.tasks import ship_library
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import attach, broadcast_if_small
 from reelmart.sources.scratch import materialize, release, supersede
 
 DIRECTIONS = 512
 VECTORS_AT_ONCE = 2048
 LEAVES_AT_ONCE = 1024
+MAX_CORES = 512
+NO_CORE = -1
 COMPARABLE = """
     label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -65,7 +68,7 @@ class SpillForest:
         return fmean(2 * NormalDist().cdf(max(gap - self.spill, 0) / mean) - 1 for gap in gaps)
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each vector's `root` and `depth` by its `leaves` in all trees."""
+        """Replace each vector's `depth` by its `leaves` in all trees below its `root`."""
         for batch in batches:
             shapes = np.column_stack([batch["embedding"].value_lengths(), batch["depth"]])
             for shape in np.unique(shapes, axis=0):
@@ -73,7 +76,7 @@ class SpillForest:
                 for start in range(0, len(alike), VECTORS_AT_ONCE):
                     rows = alike.slice(start, VECTORS_AT_ONCE)
                     leaves = self._descend(_unit_vectors(rows["embedding"]), rows["root"].to_numpy(), shape[1])
-                    yield rows.drop_columns(["root", "depth"]).append_column("leaves", leaves)
+                    yield rows.drop_columns("depth").append_column("leaves", leaves)
 
     def _descend(self, units: np.ndarray, roots: np.ndarray, depth: int) -> pa.ListArray:
         heights = units @ np.random.default_rng(self.seed).standard_normal((units.shape[1], DIRECTIONS))
@@ -86,13 +89,14 @@ class SpillForest:
         return to_lists(nodes.view(np.int64), bounds_of(np.bincount(vector, minlength=len(units))))
 
     def compare(self, key: tuple, tile: pa.Table) -> pa.Table:
-        """Verify the pairs between two blocks of a leaf that share no leaf with a lower name."""
+        """Verify the pairs between two blocks of a leaf that share neither a core nor a leaf with a lower name."""
         leaf, low, high = (part.as_py() for part in key)
-        names, copies, block = (tile[name].to_numpy() for name in ("member", "copies", "block"))
+        names, copies, core, block = (tile[name].to_numpy() for name in ("member", "copies", "core", "block"))
         units = _unit_vectors(tile["embedding"].combine_chunks())
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         close = units[left] @ units[right].T >= self.threshold
         close = np.triu(close, 1) if low == high else close
+        close &= (core[left, None] != core[right]) | (core[right] == NO_CORE)
         rows, columns = close.any(axis=1), close.any(axis=0)
         left, right, close = left[rows], right[columns], close[rows][:, columns]
         close &= ~_met_before(tile["leaves"].combine_chunks(), leaf, left, right)
@@ -117,18 +121,8 @@ def embedding_groups(vectors: DataFrame, forest: SpillForest = SpillForest()) ->
     ship_library(vectors.sparkSession)
     rows = vectors.select("vec_id", "label", "embedding")
     comparable = F.coalesce(F.expr(COMPARABLE), F.lit(False))
-    routed = _route(rows.where(comparable), forest)
-
-    placed = routed.select("member", "copies", "embedding", "leaves", F.explode("leaves").alias("leaf"))
-    tiles = (
-        in_blocks(placed, "leaf", "member", forest.tile_size)
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .groupBy("leaf", "low", "high")
-    )
-    schema = "member long, neighbour long, n_links long"
-    verified = materialize(tiles.applyInArrow(lambda key, tile: forest.compare(key, tile), schema))
+    routed = _with_cores(_route(rows.where(comparable), forest), forest)
+    verified = _verify(routed, forest)
     components = least_reachable(routed, verified.select("member", "neighbour").distinct())
     degrees = verified.groupBy("member").agg(F.sum("n_links").alias("n_links"))
     classes = routed.join(components.drop("label"), "member").join(degrees, "member", "left")
@@ -147,10 +141,80 @@ def _route(rows: DataFrame, forest: SpillForest) -> DataFrame:
     classes = materialize(classes.withColumns(names))
     levels = F.log(1 / NormalDist().cdf(forest.spill), F.count("*") / forest.leaf_size)
     depths = classes.groupBy("root").agg(F.greatest(F.ceil(levels), F.lit(0)).alias("depth"))
-    schema = classes.drop("root").withColumn("leaves", F.lit(None).cast("array<long>")).schema
+    schema = classes.withColumn("leaves", F.lit(None).cast("array<long>")).schema
     return supersede(attach(classes, depths, ["root"]).mapInArrow(forest.route, schema), classes)
 
 
+def _with_cores(routed: DataFrame, forest: SpillForest) -> DataFrame:
+    """Give each vector its `core`: the fullest crowded leaf whose centre is within half the threshold's angle.
+
+    Any two vectors of a core are linked, by the triangle inequality. Crowded leaves beyond the `MAX_CORES`
+    fullest get no core, and so have all their pairs compared.
+    """
+    placed = routed.select("root", "embedding", F.explode("leaves").alias("leaf"))
+    crowded = placed.groupBy("leaf").count().where(F.col("count") > forest.tile_size)
+    fullest = F.broadcast(crowded.orderBy(F.desc("count"), "leaf").limit(MAX_CORES))
+    centres = (
+        placed.join(fullest, "leaf")
+        .select("root", "leaf", "count", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("root", "leaf", "count", "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("root", "leaf", "count")
+        .agg(F.expr("array_sort(collect_list(struct(axis, value))).value AS centre"))
+        .toArrow()
+        .sort_by([("count", "descending"), ("leaf", "ascending")])
+    )
+    least_cosine = math.sqrt((1 + forest.threshold) / 2) + 1e-9
+
+    def core_of(roots: pa.Array, embeddings: pa.Array) -> pa.Array:
+        cores = np.full(len(roots), NO_CORE)
+        for root in centres["root"].unique().to_pylist():
+            numbers, rows = (np.flatnonzero(column.to_numpy() == root) for column in (centres["root"], roots))
+            if len(rows):
+                axes = _unit_vectors(centres["centre"].take(numbers).combine_chunks())
+                is_near = _unit_vectors(embeddings.take(rows)) @ axes.T >= least_cosine
+                cores[rows] = np.where(is_near.any(axis=1), numbers[is_near.argmax(axis=1)], NO_CORE)
+        return pa.array(cores)
+
+    return supersede(routed.withColumn("core", F.arrow_udf(core_of, "long")("root", "embedding")), routed)
+
+
+def _verify(routed: DataFrame, forest: SpillForest) -> DataFrame:
+    """Store what each tile and each core finds: a `member`, a `neighbour` that it reaches, and its `n_links` there.
+
+    A crowded leaf has `tight` blocks for its largest core and `loose` ones for the rest. Tight ones never meet.
+    """
+    placed = routed.select("member", "copies", "core", "embedding", "leaves", F.explode("leaves").alias("leaf"))
+    largest = F.max(F.when(F.col("core") != NO_CORE, F.struct("count", "core"))).alias("largest")
+    sizes = placed.groupBy("leaf", "core").count().groupBy("leaf").agg(F.sum("count").alias("size"), largest)
+    crowded = materialize(
+        sizes.where(F.col("size") > forest.tile_size).selectExpr(
+            "leaf",
+            "largest.core AS main_core",
+            f"ceil(nvl(largest.count, 0) / {forest.tile_size}) AS tight",
+            f"ceil((size - nvl(largest.count, 0)) / {forest.tile_size}) AS loose",
+        )
+    )
+    tiles = (
+        attach(placed, broadcast_if_small(crowded), ["leaf"], "left")
+        .fillna({"tight": 0, "loose": 1})
+        .where("loose > 0")
+        .selectExpr(
+            *placed.columns,
+            "if(core = main_core, loose + pmod(hash(member), tight), pmod(hash(member), loose)) AS block",
+            "explode(sequence(0, if(core = main_core, loose, loose + tight) - 1)) AS other",
+        )
+        .selectExpr(*placed.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("leaf", "low", "high")
+    )
+    schema = "member long, neighbour long, n_links long"
+    in_tiles = tiles.applyInArrow(lambda key, tile: forest.compare(key, tile), schema)
+    cored = routed.where(F.col("core") != NO_CORE)
+    cores = F.broadcast(cored.groupBy("core").agg(F.min("member").alias("neighbour"), F.sum("copies").alias("size")))
+    in_cores = cored.join(cores, "core").selectExpr("member", "neighbour", "size - copies AS n_links")
+    return supersede(in_tiles.unionByName(in_cores), crowded)
+
+
 def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)

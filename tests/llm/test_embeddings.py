@@ -4,10 +4,12 @@ from collections import Counter
 from math import inf, nan
 
 import numpy as np
+import pytest
 
 from reelmart.llm.embeddings import SpillForest, embedding_groups
 from reelmart.llm.queries import near_duplicate_vectors
 from tests.comparison import fetch
+from tests.execution import rows_shuffled, task_metrics
 from tests.llm.corpora import counted, frame, groups_by_search, with_clashing_columns
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
@@ -31,17 +33,29 @@ def test_the_query_equals_brute_force(spark, medium_dir):
     assert counted(near_duplicate_vectors(spark, medium_dir)) == brute_force(rows)
 
 
-def test_a_hot_group_is_counted_exactly_in_tiles(spark):
+@pytest.mark.parametrize("spread", [0.22, 0.12])
+def test_a_hot_group_is_counted_exactly_in_tiles(spark, spread):
     random = np.random.default_rng(0)
     centres = random.standard_normal((120, 16))
     chosen = np.concatenate([np.zeros(300, int), random.integers(120, size=500)])
-    vectors = centres[chosen] + 0.22 * random.standard_normal((800, 16))
+    vectors = centres[chosen] + spread * random.standard_normal((800, 16))
     vectors = np.concatenate([vectors, vectors[:40], vectors[-40:], 3 * vectors[100:140]])
     rows = [(1000 - number, vector.tolist(), number % 10 // 9) for number, vector in enumerate(vectors)]
     forest = SpillForest(leaf_size=64, tile_size=60, miss_rate=1e-9)
     assert counted(embedding_groups(frame(spark, rows, COLUMNS), forest)) == brute_force(rows)
 
 
+def test_a_tight_hot_group_costs_no_more_than_its_rows(spark, tmp_path):
+    random, found = np.random.default_rng(0), []
+    vectors = np.concatenate([1 + 0.05 * random.standard_normal((6000, 32)), random.standard_normal((600, 32))])
+    rows = frame(spark, [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)], COLUMNS)
+    forest = SpillForest(tile_size=100)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: found.extend(embedding_groups(rows, forest).collect()))
+    assert sorted(row[:3] for row in found) == [(n, 5999, 0) if n < 6000 else (n, 0, n) for n in range(6600)]
+    # Tiles of all its pairs would take some 800 copies of each vector.
+    assert rows_shuffled(tasks) < 50 * len(vectors)
+
+
 def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(spark):
     vectors = np.concatenate([pairs_at(0.9301, 1000, 1), pairs_at(0.9299, 500, 2)])
     rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
