@@ -52,7 +52,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The page's root and all nodes with text below them, in page order. Parents precede their children."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     builder.end_block()
     nodes = builder.nodes

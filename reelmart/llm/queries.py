@@ -71,7 +71,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out."""
+    """Each document's toxicity score and prediction, and whether its label was held out."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 

@@ -107,8 +107,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     spark = docs.sparkSession
     ship_library(spark)
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
+    drawn = by_id.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 

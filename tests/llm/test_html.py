@@ -29,7 +29,8 @@ SITES = {
         <section id="comments"><article><p>{REMARK}</article></section></article></main><footer>Site</footer>""",
     "classes": f"""<div id="cookieNotice"><p>{prose(8, 40)}.</p></div><div class="top-menu">{MENU}</div>
         <div class="wrap has-sidebar"><div class="post"><h1>Title</h1><p>{A}</p>
-        <div class="ad-slot">{prose(7, 25)}.</div><h2>Part</h2><p>{B}</p><p>{C}</p></div><div class="sidebar"><p>{prose(6, 70)}.</p></div>
+        <div class="ad-slot">{prose(7, 25)}.</div><h2>Part</h2><p>{B}</p><p>{C}</p></div>
+        <div class="sidebar"><p>{prose(6, 70)}.</p></div>
         <div class="comment-list"><div class="comment-content"><p>{REMARK}</p></div></div></div>
         <form><label>Your address</label><input></form><div id="foot">All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}</td><td><h1>Title</h1><p>{A}<h2>Part</h2><p>{B}<p>{C}</td></tr>

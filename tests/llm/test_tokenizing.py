@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from reelmart.llm.tokenizing import PieceEncoder, tokenizer_file
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　aSs1'.,<éΣİ中😀́", " ", "\n", "<|endoftext|>"]
+BLANKS = "  \n\n\t\r\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+TRICKY = [*BLANKS, *"aSs1'.,<éΣİ中😀\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=10).map("".join) | st.text(), min_size=1, max_size=30)
 
 
