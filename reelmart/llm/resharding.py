@@ -29,6 +29,8 @@ from reelmart.sources.scratch import materialize, release
 
 MANIFEST = "_manifest.json"
 ROW_OVERHEAD = 8
+# Plans for up to about a million files are broadcast. Only beyond that would the rows be shuffled to meet them.
+MAX_PLAN_BYTES = 40 << 20
 # Spark spells a file's scheme with one slash or with several.
 SCHEME = r"^[^/]*:/+"
 
@@ -143,4 +145,4 @@ def _scan(spark: SparkSession, table: ShardedTable, paths: list[str]) -> DataFra
 def _lookup(spark: SparkSession, entries: list[tuple], columns: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
     table = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
-    return broadcast_if_small(spark.createDataFrame(table))
+    return broadcast_if_small(spark.createDataFrame(table), MAX_PLAN_BYTES)

@@ -26,6 +26,8 @@ from reelmart.sources.scratch import materialize
 
 # `part` numbers the files in order, and `part_start` counts the ids before a document in its file.
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, token_ids array<int>"
+# Enough for the starts of about a million files.
+MAX_BASES_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row per file, from two small columns; the ids themselves are not read for it.
     sizes = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     bases = materialize(sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS base"))
-    placed = stored.join(broadcast_if_small(bases), "part")
+    placed = stored.join(broadcast_if_small(bases, MAX_BASES_BYTES), "part")
     return placed.selectExpr("doc_id", "base + part_start AS start", "n_tokens", "token_ids")
 
 
