@@ -42,7 +42,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # Counts in texts longer than SHORT_TEXT words are damped by this power of the length; 1 would give densities.
 SHORT_TEXT = 100
 LENGTH_DAMPING = 0.75
-# A feature is a candidate if luck alone would put it into so many toxic texts less often than this.
+# A feature is a candidate if luck alone would tie it so closely to toxic texts less often than this.
 LUCK = 0.001
 WORD = re.compile(r"[^\W_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -200,14 +200,15 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts of each portion have each feature."""
+    """How often the toxic and the clean texts of each portion have each feature, at most twice per text."""
     for batch in batches:
         texts = utf8(batch["text"])
         for part in portions(np.array([len(text) for text in texts]), PORTION_BYTES):
             counts, kind, hashes = _word_features(texts[part])
             features, number = np.unique(hashes, return_inverse=True)
             cells = owners(counts)[:, None] * len(features) + number.reshape(hashes.shape)[kind]
-            text, feature = np.divmod(pa.array(cells[hashes[kind] != 0]).unique().to_numpy(), max(len(features), 1))
+            cells, copies = (field.to_numpy() for field in pa.array(cells[hashes[kind] != 0]).value_counts().flatten())
+            text, feature = np.divmod(np.repeat(cells, np.minimum(copies, 2)), max(len(features), 1))
             is_toxic = batch["toxic"][part].to_numpy()[text] > 0
             toxic, clean = (np.bincount(feature[side], minlength=len(features)) for side in (is_toxic, ~is_toxic))
             yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
