@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from reelmart.llm.arrays import DisjointSets, bounds_of, changes, from_lists, owners, portions, ranges, to_lists
 from reelmart.llm.clusters import least_reachable, spanning_links
 from reelmart.llm.tasks import ship_library, text_function, unused_name
-from reelmart.operators.joins import MAX_BROADCAST_BYTES, attach, broadcast_if_small
+from reelmart.operators.joins import attach, broadcast_if_small
 from reelmart.sources.scratch import materialize, release, supersede
 
 BITS = 64
@@ -29,6 +29,8 @@ SEED = 42
 FINGERPRINTS_PER_SHARD = 32
 SHARED_BANDS = (2, 3, 4)
 STEP = 1 << 16
+# A forest of many tiny trees takes about ten times its stored size in memory.
+MAX_BROADCAST_BYTES = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -62,9 +64,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """
     key = unused_name(docs, "document")
     leading = _grouped(docs, shingle_words, radius).where("doc_id <=> component_id")
-    leaders = leading.groupBy("label", "doc_id").agg(F.min("digest").alias("digest"))
-    distinct = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("digest"))).dropDuplicates([key])
-    return distinct.join(leaders.select(F.struct("doc_id", "digest").alias(key)), key, "left_semi").drop(key)
+    leaders = leading.groupBy("label", "doc_id").agg(F.concat_ws(" ", "doc_id", F.min("digest")).alias(key))
+    distinct = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64("text"))).dropDuplicates([key])
+    return distinct.join(leaders.select(key), key, "left_semi").drop(key)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from reelmart.llm.queries import near_duplicate_documents
 from reelmart.llm.simhash import drop_near_duplicates, plant_forest, search_forest, shard_masks, simhash_groups
 from tests.comparison import fetch
-from tests.execution import AS_IF_LARGE, final_plan
+from tests.execution import AS_IF_LARGE, final_plan, task_metrics
 from tests.llm.corpora import counted, frame, groups_by_search, odd_documents, prose, with_clashing_columns
 
 
@@ -87,5 +87,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert counted(kept.select("doc_id", "text")) == Counter(expected)
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure, tmp_path):
+    configure(AS_IF_LARGE)
+    kept = drop_near_duplicates(frame(spark, [(number, Random(number).randbytes(5000).hex()) for number in range(100)]))
+    tasks = task_metrics(spark, tmp_path / "log", kept.collect)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 1.2 * 100 * 10_000
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(frame(spark, [])).count() == 0
