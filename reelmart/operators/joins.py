@@ -11,6 +11,8 @@ from reelmart.session import estimated_bytes, partitions_for
 from reelmart.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1024
+# Hot keys show in any share of the rows. Which keys are salted only balances the work, and changes no result.
+PROBED_SHARE = 0.02
 MAX_BROADCAST_BYTES = 4 << 20
 
 
@@ -60,7 +62,8 @@ class Salting:
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.key = [key, "_salt"]
         self._salts = min(2 * partitions_for(rows), MAX_HOT_KEYS)
-        self._is_hot = among(f"`{key}`", rows.freqItems([key], support=1 / self._salts).first()[0])
+        probes = rows.select(key).sample(PROBED_SHARE, seed=0)
+        self._is_hot = among(f"`{key}`", probes.freqItems([key], support=1 / self._salts).first()[0])
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_salt`, which equal rows share."""

@@ -24,11 +24,12 @@ MARKET_COLUMNS = ["actor_productivity_rank", "rating_percentile", "market_avg_ac
 def credited_films(credits: DataFrame, films: DataFrame) -> DataFrame:
     """Each credit once, with the columns of its film and the number of `copies` that a faulty load left of it.
 
-    Credits are shuffled once: copies are folded where the join has put them, and a hot film is salted.
+    Credits are shuffled once: copies are folded in the partitions that the join needs, and a hot film is salted.
     """
     salting = Salting(credits, "film_id")
-    joined = salting.dealt(credits).join(salting.copied(films), salting.key)
-    return joined.groupBy(*joined.columns).agg(F.count("*").alias("copies")).drop("_salt")
+    dealt = salting.dealt(credits).repartition(*salting.key)
+    folded = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
+    return folded.join(salting.copied(films), salting.key).drop("_salt")
 
 
 def actor_figures(catalog: FilmCatalog) -> DataFrame:
