@@ -121,6 +121,8 @@ class PieceEncoder:
         slots[slots < 0] = len(self._pieces) + np.arange(len(new))
         learnt = [self._ask(new[part]) for part in portions(pc.binary_length(new).to_numpy(), CALL_BYTES)]
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *learnt])
+        # Arrow would otherwise hold on to the copies that were just replaced.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(slots)
 
     def _ask(self, pieces: pa.Array) -> pa.ListArray:
