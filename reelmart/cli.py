@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.changes.nightly import refresh_from_feeds
-from reelmart.jobs.extract import describe_landed, export, extract
+from reelmart.jobs.extract import describe_landed, extract
 from reelmart.jobs.load import describe_load, load
 from reelmart.jobs.refresh import RESULTS_TABLE, Refresh
+from reelmart.jobs.serving import export
 from reelmart.plans.lookups import films_since, stored_film_lookup
 from reelmart.plans.star_schema import MARTS, MODELS, build
 from reelmart.quality.assertions import check_warehouse
@@ -99,7 +100,7 @@ def _reconcile(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _export(spark: SparkSession, options: Namespace) -> bool:
-    """Copy all marts, or the named models, to a database."""
+    """Deliver all marts with their indexes, or the named models, to a database: all or none."""
     export(_warehouse(spark, options), options.model or MARTS, _database(options.destination, options))
     return True
 

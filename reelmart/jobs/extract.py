@@ -1,4 +1,4 @@
-"""Copying a relational source database into the landing area, and marts back out to one."""
+"""Copying a relational source database into the landing area."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from reelmart.operators.grouping import labelled, stack
 from reelmart.operators.profile import profile_columns
-from reelmart.session import in_parallel
 from reelmart.sources.jdbc import Database
 from reelmart.sources.warehouse import Warehouse
 
@@ -31,8 +30,3 @@ def describe_landed(landing: Warehouse, names: Iterable[str]) -> DataFrame:
         "null_count",
         "distinct_count",
     )
-
-
-def export(warehouse: Warehouse, names: Iterable[str], destination: Database) -> None:
-    """Replace tables in a serving database with the warehouse's tables or views of those names."""
-    in_parallel(warehouse.spark, lambda name: destination.replace(name, warehouse.read(name)), names)
