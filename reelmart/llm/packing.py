@@ -43,9 +43,11 @@ def pack_along_curve(
     locate = partial(_locate, encoder=encoder, id_type=id_type, dimensions=dimensions)
     located = text_function(spark, locate, "curve_key long, doc_tokens long, ids binary", PORTION_BYTES)
     encoded = docs.select("doc_id", located("text").alias("found")).select("doc_id", "found.*")
-    stored = materialize(encoded.withColumn("digest", F.xxhash64("ids")), compression="zstd")
+    # Once stored, the serial tells equal rows apart for good, so that their copies can span many slices.
+    ties = {"digest": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
+    stored = materialize(encoded.withColumns(ties), compression="zstd")
 
-    curve = SlicedWindow(stored, [], ["curve_key", "doc_id", "digest"])
+    curve = SlicedWindow(stored, [], ["curve_key", "doc_id", *ties])
     laid = curve.apply(stored, end=running_sum("doc_tokens")).withColumn("begin", F.expr("end - doc_tokens"))
     spanned = f"sequence(begin div {sequence_length}, (end - 1) div {sequence_length})"
     pieces = (
