@@ -62,7 +62,9 @@ def write_token_files(
     a folder that reads as empty.
     """
     ship_library(docs.sparkSession)
-    ordered = docs.select("doc_id", "text").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # Equal rows are ordered by the partition that they came from, so that their copies can span many files.
+    traced = docs.select("doc_id", "text", F.spark_partition_id().alias("origin"))
+    ordered = traced.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
     numbered = ordered.select(F.col("doc_id").cast("long"), F.spark_partition_id().alias("part"), "text")
     numbered.mapInArrow(partial(_encode_part, encoder=encoder), SCHEMA).write.options(**layout.options()).orc(folder)
 
