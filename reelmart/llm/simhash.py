@@ -54,7 +54,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     A null id is never the least, so `component_id` is null only in a group without any id. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    return _grouped(docs, shingle_words, radius).select("doc_id", "fingerprint", "component_id")
+    prints = materialize(_fingerprints(docs, shingle_words))
+    classes, components = _grouped(prints, radius)
+    release(classes)
+    return attach(prints, components, ["member"]).selectExpr("doc_id", "member AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -63,20 +66,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     Ties on the id go to the lower hash of the text. Of rows with the same id and text, any one stays.
     """
     key = unused_name(docs, "document")
-    leading = _grouped(docs, shingle_words, radius).where("doc_id <=> component_id")
-    leaders = leading.groupBy("label", "doc_id").agg(F.concat_ws(" ", "doc_id", F.min("digest")).alias(key))
+    classes, components = _grouped(_fingerprints(docs, shingle_words), radius)
+    firsts = classes.join(components, "member").groupBy("label").agg(F.min("first").alias("first"))
+    leaders = firsts.select(F.concat_ws(" ", "first.doc_id", "first.digest").alias(key))
     distinct = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.xxhash64("text"))).dropDuplicates([key])
-    return distinct.join(leaders.select(key), key, "left_semi").drop(key)
+    return distinct.join(leaders, key, "left_semi").drop(key)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     simhash = text_function(docs.sparkSession, lambda texts: [fingerprint(t, shingle_words) for t in texts], "long")
-    prints = materialize(docs.select("doc_id", F.xxhash64("text").alias("digest"), simhash("text").alias("member")))
-    classes = materialize(prints.groupBy("member").agg(F.min("doc_id").alias("least_id")))
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), simhash("text").alias("member"))
+
+
+def _grouped(prints: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables with a row per distinct fingerprint: one has its `first` row, and the other its group."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")).alias("first")
+    classes = materialize(prints.groupBy("member").agg(first).withColumn("least_id", F.col("first.doc_id")))
     forest = plant_forest(classes.select("member"), radius)
     components = least_reachable(classes, search_forest(forest, radius))
-    release(classes, forest)
-    return attach(prints, components, ["member"]).withColumnRenamed("member", "fingerprint")
+    release(forest)
+    return classes, components
 
 
 def plant_forest(fingerprints: DataFrame, radius: int, tree_size: int = 2048) -> DataFrame:
