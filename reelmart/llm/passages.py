@@ -10,7 +10,8 @@ of a few megabytes, and each shard compiles an automaton of just the passages th
 4. All documents stream through their shard's automaton, and every occurrence but the first is cut.
 
 Words are cut only on an exact match, so a collision of 64-bit hashes can never remove text. Texts are shuffled
-once, and a shard reports each anchor and window once, however many copies of it the shard holds.
+once, and a shard reports each anchor and window once, however many copies of it the shard holds. A row with so
+many copies, id and all, that they would overfill a shard sends only one of them there.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import bounds_of, changes, portions, positions_in, ranges
 from reelmart.llm.tasks import ship_library, utf8
 from reelmart.llm.words import VERBATIM, Words
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import attach, stored_lookup
+from reelmart.sources.scratch import materialize
 
 # A place is a shard's number followed by this many bits for the number of a word in that shard.
 WORD_BITS = 32
 # Passages are fetched in pages of this many window starts, and never cross from one page to the next.
 PAGE = 128
 AUTOMATON_BYTES = 1 << 20
+ROW_OVERHEAD = 64
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -54,27 +57,51 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
     ship_library(docs.sparkSession)
     others = [name for name in docs.columns if name.lower() not in ("text", "n_words", "n_removed")]
     carried = {f"carried_{number}": name for number, name in enumerate(others)}
-    dealt = _deal(docs, carried, shard_bytes)
+    dealt, surplus = _deal(docs, carried, shard_bytes)
     shards = dealt.groupBy("shard")
 
     passages = _fetch_passages(shards, _recurring_spans(shards, window), window)
     schema = dealt.selectExpr("*", "bigint(null) AS n_words", "bigint(null) AS n_removed").schema
     cut = shards.cogroup(passages.groupBy("shard")).applyInArrow(_cut_repeats, schema)
+    cut = cut.drop("shard").unionByName(_cut_whole(surplus, window))
     names = {name: alias for alias, name in carried.items()} | {"text": "text"}
     given = [F.col(names[name]).alias(name) for name in docs.columns if name in names]
     return cut.select(*given, "n_words", "n_removed")
 
 
-def _deal(docs: DataFrame, carried: dict[str, str], shard_bytes: int) -> DataFrame:
-    """Shards rise with `digest`, so sorting by `rank` and place orders rows alike for any number of shards."""
-    total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
+def _deal(docs: DataFrame, carried: dict[str, str], shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `shard`, and the surplus copies that were kept out of the shards.
+
+    Shards rise with `digest`, so sorting by `rank` and place orders rows alike for any number of shards.
+    """
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("rank"),
         F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("digest"),
         "text",
         *[docs[f"`{name}`"].alias(alias) for alias, name in carried.items()],
     )
-    return rows.withColumn("shard", F.shiftright(F.shiftright("digest", 32) * (total_bytes // shard_bytes + 1), 31))
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + ROW_OVERHEAD)
+    piles = rows.groupBy("digest").agg(size.alias("size"), ((F.count("*") > 1) & (size > shard_bytes)).alias("crowded"))
+    total_bytes, n_crowded = piles.selectExpr("nvl(sum(size), 0)", "count_if(crowded)").first()
+    rows, surplus = _fold_copies(rows, piles.where("crowded").select("digest")) if n_crowded else (rows, rows.limit(0))
+    shard = F.shiftright(F.shiftright("digest", 32) * (total_bytes // shard_bytes + 1), 31)
+    return rows.withColumn("shard", shard), surplus
+
+
+def _fold_copies(rows: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with just one copy of those that have these digests, and the other copies."""
+    marked = attach(rows, stored_lookup(digests.withColumn("crowded", F.lit(True))), ["digest"], "left")
+    copies = materialize(marked.where("crowded").withColumn("serial", F.monotonically_increasing_id()))
+    firsts = stored_lookup(copies.groupBy("rank", "digest", "text").agg(F.min("serial").alias("serial"))[["serial"]])
+    kept = marked.where("crowded IS NULL").unionByName(copies.join(firsts, "serial", "left_semi").drop("serial"))
+    return kept.select(rows.columns), copies.join(firsts, "serial", "left_anti").select(rows.columns)
+
+
+def _cut_whole(copies: DataFrame, window: int) -> DataFrame:
+    """Every window of a later copy starts earlier too, so it loses all its words unless it has no window."""
+    counted = copies.withColumn("n_words", F.zeroifnull(F.regexp_count("text", F.lit(r"[^ \x09-\x0D]+"))).cast("long"))
+    judged = counted.withColumn("n_removed", F.expr(f"if(n_words >= {window}, n_words, 0)"))
+    return judged.withColumn("text", F.expr("if(n_removed > 0, '', text)"))
 
 
 def _recurring_spans(shards: GroupedData, window: int) -> DataFrame:

@@ -64,6 +64,14 @@ def test_odd_rows_equal_brute_force_and_keep_their_columns(spark):
     assert counted(shortened.select("shard", "rank")) == {("own shard", "own rank"): len(rows)}
 
 
+def test_copies_kept_out_of_a_full_shard_end_like_those_within_one(spark):
+    repeated = [(1, f" {prose(1, 20)}\n"), (2, prose(2, 19)), (3, f"a\xa0b {prose(1, 30)}"), (None, None), (4, " ")]
+    rows = [*repeated * 20, (0, prose(1, 25)), (5, prose(1, 40))]
+    folded, whole = (remove_repeated_passages(frame(spark, rows), shard_bytes=size) for size in (1000, 1 << 22))
+    assert counted(folded) == counted(whole)
+    assert outcome(folded) == brute_force(rows, 20)
+
+
 def test_white_space_between_kept_words_stays(spark):
     passage = prose(1, 20)
     short = prose(1, 19)
