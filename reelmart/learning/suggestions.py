@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.learning.traits import film_traits, is_held_out
-from reelmart.operators.grouping import heaviest_per_key
-from reelmart.operators.joins import attach
+from reelmart.operators.grouping import stack
+from reelmart.operators.joins import attach, broadcast_if_small
 from reelmart.plans.staging import FilmCatalog
+from reelmart.session import partitions_to_hold
+from reelmart.sources.scratch import materialize, self_cleaning
 
 KINDS = ["actor", "title_word", "certificate"]
 # A trait's shares are shrunk as if it also had this many links that say nothing.
 PRIOR_LINKS = 2
+FULL_VOTE = 1_000_000
+MAX_BROADCAST_BALLOTS = 32_768
+MAX_BROADCAST_VOTES = 4_000_000
+VOTES_PER_TASK = 4_000_000
 
 
+@self_cleaning
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested genre for every film, learned from the links of the films that are not held out.
 
@@ -27,20 +34,18 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     training = catalog.film_genres.join(films.where("NOT held_out"), "film_id", "left_semi")
     traits = film_traits(catalog, KINDS)
 
-    seen = attach(traits, training, ["film_id"]).groupBy("trait", "category_name").count()
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("trait")) + PRIOR_LINKS)
-    model = seen.withColumn("share", share)
-    # Votes are whole numbers so that their sum does not depend on the order of adding.
-    votes = (
-        attach(traits, model.selectExpr("trait", "category_name", "ceil(share * share * 1e6) AS votes"), ["trait"])
-        .groupBy("film_id", "category_name")
-        .agg(F.sum("votes").alias("votes"))
-    )
+    # The list of genres is short, so a plain window numbers it.
+    number = F.row_number().over(Window.orderBy("category_name")) - 1
+    genres = materialize(training.select("category_name").distinct().withColumn("genre", number))
+    genre_count, genres = max(genres.count(), 1), broadcast_if_small(genres)
+    links = attach(training, genres, ["category_name"]).select("film_id", "genre")
+    ballots = materialize(_ballots(traits, links, genre_count), compression="zstd")
+    winners = attach(_winners(traits, ballots, genre_count), genres, ["genre"])
     commonest = training.agg(F.mode("category_name", deterministic=True)).scalar()
     linked = catalog.genre_links.select("film_id").distinct().withColumn("linked", F.lit(True))
     return (
         films.join(linked, "film_id", "left")
-        .join(heaviest_per_key(votes, "film_id", "category_name", "votes"), "film_id", "left")
+        .join(winners, "film_id", "left")
         .select(
             "film_id",
             "held_out",
@@ -48,3 +53,44 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("category_name", commonest).alias("predicted_category"),
         )
     )
+
+
+def _ballots(traits: DataFrame, links: DataFrame, genre_count: int) -> DataFrame:
+    """Per trait: its `ballot`, an array of votes * genre_count + genre, and as `load` its links times their genres.
+
+    Votes are whole numbers so that their sum does not depend on the order of adding.
+    """
+    seen = attach(traits, links, ["film_id"]).groupBy("trait", "genre").count()
+    tallies = seen.groupBy("trait").agg(F.expr(f"collect_list(count * {genre_count} + genre) AS tallies"))
+    tallies = tallies.withColumn("links", F.expr(f"aggregate(tallies, 0L, (n, tally) -> n + tally DIV {genre_count})"))
+    share = f"((tally DIV {genre_count}) / (links + {PRIOR_LINKS}))"
+    entry = f"ceil({share} * {share} * {FULL_VOTE}) * {genre_count} + tally % {genre_count}"
+    return tallies.selectExpr(
+        "trait", f"transform(tallies, tally -> {entry}) AS ballot", "links * size(tallies) AS load"
+    )
+
+
+def _winners(traits: DataFrame, ballots: DataFrame, genre_count: int) -> DataFrame:
+    """Per film, the `genre` with the most votes; ties go to the lowest. `ballots` are stored.
+
+    A common trait votes for nearly every genre on a large share of the films. So the heaviest ballots are
+    broadcast, the others travel packed, and all are opened only in the task that counts their film's votes.
+    """
+    room = min(MAX_BROADCAST_VOTES // genre_count, MAX_BROADCAST_BALLOTS)
+    heaviest = ballots.orderBy(F.desc("load"), "trait").limit(room)
+    common = materialize(ballots.join(F.broadcast(heaviest.select("trait")), "trait", "left_semi"))
+    common_traits = F.broadcast(common.select("trait"))
+    rare = attach(traits.join(common_traits, "trait", "left_anti"), ballots, ["trait"])
+    voters = stack(
+        [traits.join(common_traits, "trait", "left_semi").select("film_id", "trait"), rare.select("film_id", "ballot")]
+    )
+    (load,) = ballots.selectExpr("nvl(sum(load), 0)").first()
+    return (
+        voters.repartition(partitions_to_hold(traits.sparkSession, load, VOTES_PER_TASK), "film_id")
+        .join(F.broadcast(common.selectExpr("trait", "ballot AS common_ballot")), "trait", "left")
+        .selectExpr("film_id", "explode(nvl(ballot, common_ballot)) AS entry")
+        .groupBy("film_id", F.expr(f"entry % {genre_count} AS genre"))
+        .agg(F.expr(f"sum(entry DIV {genre_count}) AS votes"))
+        .groupBy("film_id")
+        .agg(F.expr(f"int(pmod(min(genre - votes * {genre_count}), {genre_count})) AS genre"))
+    )

@@ -28,6 +28,7 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 MIN_PARTITION_BYTES = 4 << 20
+ROWS_PER_TASK = 500_000
 
 
 def start_session(name: str = "reelmart", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,6 +46,11 @@ def partitions_for(rows: DataFrame) -> int:
     return min(configured, max(estimated_bytes(rows) // MIN_PARTITION_BYTES, spark.sparkContext.defaultParallelism))
 
 
+def partitions_to_hold(spark: SparkSession, row_count: int, rows_per_task: int | None = None) -> int:
+    """A partition count that grows with the rows, so that what one task sorts or groups does not."""
+    return max(row_count // (rows_per_task or ROWS_PER_TASK) + 1, spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size of the rows, which for a stored table is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from reelmart.definitions import definition_named
+from reelmart.learning import suggestions
 from reelmart.learning.scores import predict_user_rating
 from reelmart.learning.segments import actor_segments
 from reelmart.learning.suggestions import predict_category
 from tests.catalogs import awkward_catalog, film, write_catalog
 from tests.comparison import assert_matches_sql, fetch, rows_of
+from tests.execution import AS_IF_LARGE, rows_shuffled, task_metrics
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,25 @@ def test_every_film_gets_a_genre_that_no_held_out_link_affects(spark, awkward_di
     assert all(row[-1] is not None for row in first)
 
 
+@pytest.mark.parametrize("broadcast_ballots", [0, 3, 1000])
+def test_votes_for_many_genres_are_counted_without_being_shuffled(
+    spark, tmp_path, configure, monkeypatch, broadcast_ballots
+):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(suggestions, "MAX_BROADCAST_BALLOTS", broadcast_ballots, raising=False)
+    ids = range(2020)
+    data_dir = write_catalog(
+        tmp_path / "data",
+        films=[film(film_id, title="The End of It All") for film_id in ids],
+        film_actors=[(film_id, film_id % 101) for film_id in ids],
+        film_category=[(film_id, film_id, f"Genre {film_id % 101}") for film_id in ids],
+    )
+    rows = []
+    tasks = task_metrics(spark, tmp_path / "log", lambda: rows.extend(predict_category(spark, data_dir).collect()))
+    assert sorted((row.film_id, row.predicted_category) for row in rows) == [(i, f"GENRE {i % 101}") for i in ids]
+    assert rows_shuffled(tasks) < 40 * len(ids)
+
+
 def test_without_training_films_there_is_a_neutral_score_and_no_genre(spark, tmp_path):
     data_dir = write_catalog(tmp_path, films=[film(5), film(6, None)], film_category=[(1, 5, "Drama")])
     assert [row.predicted_rating for row in predict_user_rating(spark, data_dir).collect()] == [3, 3]
