@@ -32,6 +32,11 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def dealt_by(rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+    """The rows shuffled by a key, so that later groups, joins and writes to as many buckets need no shuffle."""
+    return rows.repartition(buckets, key) if buckets else rows.repartition(key)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
     """Each key's row with the highest `sequence`. Every task sends one row per key to the shuffle."""
     others = [name for name in rows.columns if name not in key]

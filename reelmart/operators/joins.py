@@ -49,6 +49,18 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def kept_in_buckets(stored: DataFrame, widened: DataFrame, key: str) -> DataFrame:
+    """`widened`, which is `stored` with more columns, computed so that the rows stay in their buckets by `key`.
+
+    Only what the new columns are made from is shuffled, and they find their way back by the key. If it is
+    ever null or repeated they cannot, and the whole rows travel.
+    """
+    if stored.groupBy(key).count().where(f"count > 1 OR `{key}` IS NULL").count():
+        return widened
+    added = [name for name in widened.columns if name not in stored.columns]
+    return stored.join(widened.select(key, *added).hint("shuffle_hash"), key)
+
+
 def among(expression: str, numbers: Collection[int]) -> Column:
     """`isin` for thousands of integers, sent to the JVM in one piece."""
     if not numbers:

@@ -9,7 +9,8 @@ from reelmart.functions.columns import ColumnOrName, or_else
 from reelmart.functions.numbers import MEAN_RATING, PRICE, quotient, total, unrounded_quotient
 from reelmart.functions.ratings import rating_tier
 from reelmart.functions.text import distinct_listing, listing, sorted_values
-from reelmart.operators.joins import attach, stored_lookup
+from reelmart.operators.grouping import dealt_by
+from reelmart.operators.joins import attach, kept_in_buckets, stored_lookup
 from reelmart.operators.ranking import dense_rank, highest_first, numbered, tile_of
 from reelmart.operators.windows import SlicedWindow
 from reelmart.plans.staging import FilmCatalog
@@ -39,22 +40,24 @@ def films_by_genre(catalog: FilmCatalog) -> DataFrame:
     return catalog.film_genres.join(dated_films(catalog), "film_id")
 
 
-def cast_names(credits: DataFrame, actors: DataFrame) -> DataFrame:
+def cast_names(credits: DataFrame, actors: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per film id, the sorted array `cast_names` of its credited actors who exist, and their number."""
-    named = credits.join(actors, "actor_id")
+    # A task holds about one name per film here, and partial lists would be larger than the rows themselves.
+    named = dealt_by(credits.join(actors, "actor_id"), "film_id", buckets)
     return named.groupBy("film_id").agg(
         sorted_values("actor_name").alias("cast_names"), F.array_size(F.collect_set("actor_id")).alias("cast_size")
     )
 
 
-def film_lists(catalog: FilmCatalog) -> DataFrame:
+def film_lists(catalog: FilmCatalog, buckets: int | None = None) -> DataFrame:
     """The dated films with the sorted arrays `genres` and `cast_names`, each null when empty.
 
     Both bridges are folded to one row per film before they meet, so cast never multiplies genres.
     """
-    genres = catalog.genre_links.groupBy("film_id").agg(sorted_values("category_name").alias("genres"))
-    casts = cast_names(catalog.credits, catalog.actors)
-    return dated_films(catalog).join(genres, "film_id", "left").join(casts, "film_id", "left")
+    films, links = (dealt_by(rows, "film_id", buckets) for rows in (dated_films(catalog), catalog.genre_links))
+    genres = links.groupBy("film_id").agg(sorted_values("category_name").alias("genres"))
+    casts = cast_names(catalog.credits, catalog.actors, buckets)
+    return films.join(genres, "film_id", "left").join(casts, "film_id", "left")
 
 
 def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
@@ -69,7 +72,7 @@ def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
         F.col("price").alias("rental_price"),
         "user_rating",
         rating_tier().alias("rating_tier"),
-        or_else(F.get("genres", 0), NO_CATEGORY).alias("primary_category"),
+        _primary_category(),
         or_else(listing("genres"), NO_LIST).alias("all_categories"),
         _count(F.array_size("genres")).alias("total_genres"),
         _count("cast_size").alias("total_cast_members"),
@@ -79,9 +82,11 @@ def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
 
 def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
     """The wide film report: lists without repeats, and ranks in the catalog and the release year."""
-    lists = film_lists(catalog) if lists is None else lists
     order = [*highest_first("user_rating", "price"), "film_id"]
-    ranked = numbered(lists, "cohort_year_rank", order, ["release_year"], same_rows=dated_films(catalog))
+    if lists is None:
+        ranked = numbered(film_lists(catalog), "cohort_year_rank", order, ["release_year"], dated_films(catalog))
+    else:
+        ranked = kept_in_buckets(lists, numbered(lists, "cohort_year_rank", order, ["release_year"]), "film_id")
     return with_rating_rank(ranked, catalog.films, "catalog_rating_rank").select(
         "film_id",
         "title",
@@ -98,13 +103,14 @@ def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
     )
 
 
-def fct_film_ratings(catalog: FilmCatalog) -> DataFrame:
+def fct_film_ratings(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
     """Each film's ranks and quartile, and how it compares with its genre and its certificate.
 
     Unrated films rank first. Where positions must differ, the lower film id wins a tie. Films are cut
     into slices of that order, so both positions come from one shuffle and one small table of counts.
     """
-    films, categorized = dated_films(catalog), categorized_films(catalog)
+    films = dated_films(catalog)
+    categorized = categorized_films(catalog) if lists is None else lists.select(*films.columns, _primary_category())
     by_rating = SlicedWindow(films, [], rating_order())
     lookups = [_peer_figures(categorized), _films_ahead(by_rating.sliced(films))]
     peers, ahead = in_parallel(films.sparkSession, stored_lookup, lookups)
@@ -114,13 +120,15 @@ def fct_film_ratings(catalog: FilmCatalog) -> DataFrame:
 
     placed = by_rating.sliced(categorized).repartition("_slice")
     placed = placed.withColumns({"in_slice": place(), "in_year": place("release_year")})
-    rows = attach(attach(placed, ahead, ["_slice", "release_year"]), peers, PEER_GROUP).withColumns(
+    placed = attach(placed, ahead, ["_slice", "release_year"]).withColumns(
         {
             "rank_in_release_year": F.expr("ahead_in_year + in_year"),
             "rating_quartile": tile_of("ahead + in_slice", "all_films", QUARTILES),
         }
     )
-    return rows.select(
+    if lists is not None:
+        placed = kept_in_buckets(categorized, placed, "film_id")
+    return attach(placed, peers, PEER_GROUP).select(
         "film_id",
         "title",
         "release_date",
@@ -158,6 +166,10 @@ def category_benchmarks(categorized: DataFrame) -> DataFrame:
     return scores.select("primary_category", "user_rating", *_against_category())
 
 
+def _primary_category() -> Column:
+    return or_else(F.get("genres", 0), NO_CATEGORY).alias("primary_category")
+
+
 def _score_totals() -> list[Column]:
     return [total("user_rating").alias("score_total"), F.count("user_rating").alias("rated")]
 

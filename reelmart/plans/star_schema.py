@@ -16,7 +16,7 @@ from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
 from reelmart.plans.staging import INTERMEDIATE_VIEWS, STAGING_VIEWS, FilmCatalog
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import materialize, scratch_scope
+from reelmart.sources.scratch import scratch_scope
 from reelmart.sources.tables import ACTORS, CATALOG_TABLES, FILM_ACTORS, FILM_CATEGORY, FILMS, Table
 from reelmart.sources.warehouse import Layout, Warehouse
 
@@ -25,12 +25,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored model. Marts with the same `rollup` share one computation of it when built together."""
+    """A stored model. Marts with the same `rollup` share one computation of it when built together.
+
+    It is stored in the buckets that those marts get, so their rows need no further shuffle.
+    """
 
     build: Callable[..., DataFrame]
     sources: Sequence[Table]
     layout: Layout
-    rollup: Callable[[FilmCatalog], DataFrame] | None = None
+    rollup: Callable[[FilmCatalog, int], DataFrame] | None = None
 
 
 BY_GENRE_AND_YEAR = Layout("film_id", ["primary_category", "release_year"])
@@ -39,7 +42,7 @@ MARTS = {
     "dim_films": Mart(dim_films, CATALOG_TABLES, BY_GENRE_AND_YEAR, film_lists),
     "dim_actors": Mart(dim_actors, CATALOG_TABLES, Layout("actor_id", ["actor_name"])),
     "dim_categories": Mart(dim_categories, [FILM_CATEGORY], Layout("category_name")),
-    "fct_film_ratings": Mart(fct_film_ratings, [FILMS, FILM_CATEGORY], BY_GENRE_AND_YEAR),
+    "fct_film_ratings": Mart(fct_film_ratings, [FILMS, FILM_CATEGORY], BY_GENRE_AND_YEAR, film_lists),
     "fct_films": Mart(fct_films, CATALOG_TABLES, Layout("film_id", ["release_year", "user_rating"]), film_lists),
     "fct_actors_summary": Mart(
         fct_actors_summary, [FILMS, ACTORS, FILM_ACTORS], Layout("actor_id", ["actor_productivity_rank"])
@@ -110,7 +113,9 @@ def _build_marts(warehouse: Warehouse, names: Sequence[str]) -> None:
         families[MARTS[name].rollup or name].append(name)
 
     def build_family(family: Sequence[str]) -> None:
-        shared = [materialize(MARTS[family[0]].rollup(catalog))] if len(family) > 1 else []
+        first, shared = MARTS[family[0]], []
+        if len(family) > 1:
+            shared.append(warehouse.in_buckets(first.rollup(catalog, buckets), first.layout.key, buckets))
 
         def publish(name: str) -> None:
             warehouse.publish_table(name, MARTS[name].build(catalog, *shared), MARTS[name].layout, buckets)

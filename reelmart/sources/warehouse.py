@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.functions.text import sql_literal
 from reelmart.operators.constraints import require_unique
 from reelmart.session import in_parallel
-from reelmart.sources.scratch import unmarked_writer
+from reelmart.sources.scratch import scratch_folder, unmarked_writer
 from reelmart.sources.store import SMALL_PAGES, WHOLE, StoredTable, TableStore, Update, columns_ddl
 from reelmart.sources.tables import Table
 
-BYTES_PER_BUCKET = 512 << 20
+# Of the raw tables' files. One task groups and sorts a bucket's rows, which in memory are some ten times larger.
+BYTES_PER_BUCKET = 32 << 20
 MAX_BUCKETS = 1 << 16
 # A job's own tables in the warehouse's store end in this, and are not published.
 PRIVATE_SUFFIX = "__state"
@@ -115,6 +116,16 @@ class Warehouse:
         wanted = max(needed, self.spark.sparkContext.defaultParallelism)
         return min(1 << (wanted - 1).bit_length(), MAX_BUCKETS)
 
+    def in_buckets(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Compute the rows once into a scratch table whose readers know that it is bucketed by `key`."""
+        folder = scratch_folder(self.spark, "buckets")
+        name = f"{self.database}.scratch__{_digest(folder)}"
+        writer = unmarked_writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        stored = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
+
     def _write_bucketed(self, update: Update, name: str, rows: DataFrame, layout: Layout, buckets: int) -> None:
         folder = update.new_folder(name)
         clustering = f"CLUSTERED BY ({layout.key}) SORTED BY ({', '.join(layout.lookups)}) INTO {buckets} BUCKETS"

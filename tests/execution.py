@@ -58,6 +58,10 @@ def rows_shuffled(tasks: list[dict]) -> int:
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def bytes_shuffled(tasks: list[dict]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 def _run(rows: DataFrame) -> list:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
