@@ -68,14 +68,19 @@ def among(expression: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 
+def is_frequent(rows: DataFrame, key: str, at_most: int = MAX_HOT_KEYS) -> Column:
+    """Whether an integer key has one of its most frequent values, as a scan of the rows finds them."""
+    probes = rows.select(key).sample(PROBED_SHARE, seed=0).dropna()
+    return among(f"`{key}`", probes.freqItems([key], support=1 / at_most).first()[0])
+
+
 class Salting:
     """Deals the rows of an integer key's hot values out over many partitions. Finding those values takes a scan."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.key = [key, "_salt"]
         self._salts = min(2 * partitions_for(rows), MAX_HOT_KEYS)
-        probes = rows.select(key).sample(PROBED_SHARE, seed=0)
-        self._is_hot = among(f"`{key}`", probes.freqItems([key], support=1 / self._salts).first()[0])
+        self._is_hot = is_frequent(rows, key, self._salts)
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_salt`, which equal rows share."""

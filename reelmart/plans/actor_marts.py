@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import or_else
-from reelmart.functions.numbers import MEAN_RATING, mean_price, mean_rating, quotient, total
+from reelmart.functions.numbers import MEAN_RATING, PRICE, hundredths, mean_price, mean_rating, quotient, total
 from reelmart.functions.times import year_span
-from reelmart.operators.grouping import heaviest_per_key
-from reelmart.operators.joins import Salting, attach
+from reelmart.operators.grouping import dealt_by, heaviest_per_key, stack
+from reelmart.operators.joins import Salting, attach, is_frequent, kept_in_buckets
 from reelmart.operators.ranking import TIES, highest_first, numbered, percentile
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
@@ -65,50 +65,51 @@ def genre_specialties(catalog: FilmCatalog) -> DataFrame:
     return heaviest_per_key(weights, "actor_id", "category_name", "links")
 
 
-def dim_actors(catalog: FilmCatalog) -> DataFrame:
+def actor_careers(catalog: FilmCatalog, buckets: int | None = None) -> DataFrame:
+    """The columns of `actor_figures` and each actor's `main_genre`, from one pass over the credits.
+
+    The busiest actors' credits are folded in every task before they are shuffled. The others travel as they
+    are: a task holds about one of each, and its partial totals per genre would be several times larger.
+    """
+    links = dealt_by(catalog.genre_links, "film_id")
+    genres = links.groupBy("film_id").agg(F.expr("collect_list(struct(category_name)).category_name AS genres"))
+    films = catalog.films.select("film_id", "release_date", "price", "user_rating").join(genres, "film_id", "left")
+    credited, is_busy = credited_films(catalog.credits, films), is_frequent(catalog.credits, "actor_id")
+    parts = [credited.where(is_busy), dealt_by(credited.where(~is_busy), "actor_id", buckets)]
+    careers = dealt_by(stack(map(_fold_careers, parts)), "actor_id", buckets)
+    return dealt_by(catalog.actors, "actor_id", buckets).join(careers, "actor_id", "left").fillna({"total_films": 0})
+
+
+def dim_actors(catalog: FilmCatalog, careers: DataFrame | None = None) -> DataFrame:
     """The actor dimension: film count, career span, and the genre on most links of the actor's films."""
-    genres = _links_per_genre(catalog).groupBy("film_id").agg(F.expr("collect_list((category_name, links)) AS genres"))
-    films = catalog.films.select("film_id", "release_date").join(genres, "film_id", "left")
-    careers = (
-        credited_films(catalog.credits, films)
-        .select("*", F.posexplode_outer("genres").alias("place", "genre"))
-        .groupBy("actor_id", "genre.category_name")
-        .agg(
-            F.expr("count_if(nvl(place, 0) = 0) AS films"),
-            F.expr("sum(copies * genre.links) AS links"),
-            F.min("release_date").alias("debut"),
-            F.max("release_date").alias("latest"),
-        )
-        .groupBy("actor_id")
-        .agg(
-            F.sum("films").alias("films"),
-            F.min("debut").alias("career_debut_date"),
-            F.max("latest").alias("career_latest_date"),
-            F.expr("min(struct(-links, category_name)) FILTER (WHERE links > 0) AS main"),
-        )
-    )
-    return catalog.actors.join(careers, "actor_id", "left").select(
+    careers = actor_careers(catalog) if careers is None else careers
+    return careers.select(
         *NAME_COLUMNS,
-        or_else("films", 0).alias("total_films_credited"),
-        "career_debut_date",
-        "career_latest_date",
-        year_span("career_debut_date", "career_latest_date").alias("career_span_years"),
-        or_else("main.category_name", NO_SPECIALTY).alias("primary_genre_specialty"),
+        F.col("total_films").alias("total_films_credited"),
+        F.col("first_film_date").alias("career_debut_date"),
+        F.col("latest_film_date").alias("career_latest_date"),
+        year_span("first_film_date", "latest_film_date").alias("career_span_years"),
+        or_else("main_genre", NO_SPECIALTY).alias("primary_genre_specialty"),
     )
 
 
-def fct_actors_summary(catalog: FilmCatalog) -> DataFrame:
+def fct_actors_summary(catalog: FilmCatalog, careers: DataFrame | None = None) -> DataFrame:
     """Each actor's figures and their standing among all actors."""
-    return with_market_standing(materialize(actor_figures(catalog)))
+    if careers is None:
+        return with_market_standing(materialize(actor_figures(catalog)))
+    return with_market_standing(careers.drop("main_genre"), bucketed=True)
 
 
-def with_market_standing(figures: DataFrame) -> DataFrame:
+def with_market_standing(figures: DataFrame, bucketed: bool = False) -> DataFrame:
     """Add productivity rank, rating percentile and the market's mean. `figures` should be stored.
 
     An actor without a rated film counts as the best rated. The lower actor id wins a tie in rank.
+    Figures that are `bucketed` by actor id stay in their buckets.
     """
     order = [*highest_first("total_films", "avg_user_rating"), "actor_id"]
     ranked = numbered(figures, "actor_productivity_rank", order)
+    if bucketed:
+        ranked = kept_in_buckets(figures, ranked, "actor_id")
     # A decimal(4,2) has fewer than 20,000 values, whatever the number of actors.
     standing = attach(ranked, F.broadcast(rating_standings(figures)), ["avg_user_rating"])
     return standing.select(*figures.columns, *MARKET_COLUMNS)
@@ -130,5 +131,35 @@ def rating_standings(figures: DataFrame) -> DataFrame:
     )
 
 
+def _fold_careers(credited: DataFrame) -> DataFrame:
+    """One row per actor. Links are counted under every genre of a film, and all else under its first only."""
+    weight = F.expr("if(nvl(place, 0) = 0, copies, 0)")
+    return (
+        credited.select("*", F.posexplode_outer("genres").alias("place", "category_name"))
+        .groupBy("actor_id", "category_name")
+        .agg(
+            F.count_if(weight > 0).alias("films"),
+            F.expr("sum(nvl2(place, copies, 0)) AS links"),
+            F.sum(hundredths("price") * weight).alias("prices"),
+            F.sum(F.when(F.isnotnull("price"), weight)).alias("priced"),
+            F.sum(hundredths("user_rating") * weight).alias("scores"),
+            F.sum(F.when(F.isnotnull("user_rating"), weight)).alias("rated"),
+            F.max("user_rating").alias("best"),
+            F.min("release_date").alias("debut"),
+            F.max("release_date").alias("latest"),
+        )
+        .groupBy("actor_id")
+        .agg(
+            F.sum("films").alias("total_films"),
+            quotient(F.sum("prices"), F.sum("priced") * 100, PRICE).alias("avg_film_price"),
+            quotient(F.sum("scores"), F.sum("rated") * 100, MEAN_RATING).alias("avg_user_rating"),
+            F.max("best").alias("best_film_rating"),
+            F.min("debut").alias("first_film_date"),
+            F.max("latest").alias("latest_film_date"),
+            F.expr("(min(struct(-links, category_name)) FILTER (WHERE links > 0)).category_name AS main_genre"),
+        )
+    )
+
+
 def _links_per_genre(catalog: FilmCatalog) -> DataFrame:
     return catalog.genre_links.groupBy("film_id", "category_name").agg(F.count("*").alias("links"))

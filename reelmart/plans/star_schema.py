@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import labelled, stack
-from reelmart.plans.actor_marts import dim_actors, fct_actors_summary
+from reelmart.plans.actor_marts import actor_careers, dim_actors, fct_actors_summary
 from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
 from reelmart.plans.staging import INTERMEDIATE_VIEWS, STAGING_VIEWS, FilmCatalog
@@ -40,12 +40,12 @@ BY_GENRE_AND_YEAR = Layout("film_id", ["primary_category", "release_year"])
 
 MARTS = {
     "dim_films": Mart(dim_films, CATALOG_TABLES, BY_GENRE_AND_YEAR, film_lists),
-    "dim_actors": Mart(dim_actors, CATALOG_TABLES, Layout("actor_id", ["actor_name"])),
+    "dim_actors": Mart(dim_actors, CATALOG_TABLES, Layout("actor_id", ["actor_name"]), actor_careers),
     "dim_categories": Mart(dim_categories, [FILM_CATEGORY], Layout("category_name")),
     "fct_film_ratings": Mart(fct_film_ratings, [FILMS, FILM_CATEGORY], BY_GENRE_AND_YEAR, film_lists),
     "fct_films": Mart(fct_films, CATALOG_TABLES, Layout("film_id", ["release_year", "user_rating"]), film_lists),
     "fct_actors_summary": Mart(
-        fct_actors_summary, [FILMS, ACTORS, FILM_ACTORS], Layout("actor_id", ["actor_productivity_rank"])
+        fct_actors_summary, [FILMS, ACTORS, FILM_ACTORS], Layout("actor_id", ["actor_productivity_rank"]), actor_careers
     ),
     "fct_category_summary": Mart(fct_category_summary, [FILMS, FILM_CATEGORY], Layout("category_name")),
 }

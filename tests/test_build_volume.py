@@ -6,7 +6,7 @@ from random import Random
 
 from reelmart.plans.models import built_warehouse
 from tests.catalogs import film, write_catalog
-from tests.execution import AS_IF_LARGE, bytes_shuffled, task_metrics
+from tests.execution import AS_IF_LARGE, bytes_shuffled, rows_shuffled, task_metrics
 
 
 def test_the_film_marts_together_shuffle_a_title_once(spark, tmp_path, configure):
@@ -16,3 +16,18 @@ def test_the_film_marts_together_shuffle_a_title_once(spark, tmp_path, configure
     data_dir, marts = write_catalog(tmp_path / "data", films=films), ["dim_films", "fct_films", "fct_film_ratings"]
     tasks = task_metrics(spark, tmp_path / "log", lambda: built_warehouse(spark, data_dir, models=marts))
     assert bytes_shuffled(tasks) < 1.5 * sum(len(row[1]) for row in films)
+
+
+def test_the_actor_marts_together_shuffle_a_credit_twice(spark, tmp_path, configure):
+    configure(AS_IF_LARGE)
+    credits = [(credit % 500, credit // 20) for credit in range(50_000)]
+    data_dir = write_catalog(
+        tmp_path / "data",
+        films=list(map(film, range(500))),
+        actors=[(actor, "A") for actor in range(2500)],
+        film_actors=credits,
+        film_category=[(link, link // 2, f"Genre {link % 97}") for link in range(1000)],
+    )
+    marts = ["dim_actors", "fct_actors_summary"]
+    tasks = task_metrics(spark, tmp_path / "log", lambda: built_warehouse(spark, data_dir, models=marts))
+    assert rows_shuffled(tasks) < 3 * len(credits)
