@@ -9,6 +9,7 @@ from reelmart.functions.numbers import mean_rating
 from reelmart.operators.cycles import meetings
 from reelmart.operators.joins import attach
 from reelmart.plans.staging import FilmCatalog
+from reelmart.session import partitions_to_hold
 from reelmart.sources.scratch import materialize, self_cleaning
 
 # 2^13 registers: a standard error of about 1.2 percent, and nearly exact for small casts.
@@ -18,8 +19,10 @@ SKETCH_BITS = 13
 @self_cleaning
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two actors who share at least two films, with the span and mean rating of those films."""
-    credits = FilmCatalog.at(spark, data_dir).known_credits("release_date", "user_rating")
+    catalog = FilmCatalog.at(spark, data_dir)
+    credits = catalog.known_credits("release_date", "user_rating")
     memberships = credits.selectExpr("actor_id AS member", "struct(film_id, release_date, user_rating) AS team")
+    memberships = memberships.repartition(partitions_to_hold(spark, catalog.credits.count()), "member", "team")
     return (
         meetings(materialize(memberships.distinct()))
         .selectExpr("member_a AS actor_a", "member_b AS actor_b", "team.*")

@@ -7,11 +7,12 @@ only through its smaller end: neither a crowded team nor a member of many teams
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import attach, hashed
 from reelmart.operators.similarity import ROWS_PER_LANE, candidate_pairs
+from reelmart.session import partitions_to_hold
 from reelmart.sources.scratch import materialize
 
 
@@ -19,40 +20,60 @@ def meetings(memberships: DataFrame) -> DataFrame:
     """Distinct rows of a `team` and two of its members, `member_a` below `member_b`.
 
     A pair that shares two teams or more is there with all of them; most other pairs are left out.
-    `memberships` are distinct and stored.
+    `memberships` are distinct and stored. Each step gets partitions for the rows that it can make, and
+    the result is partitioned by pair, so grouping it by pair takes no further shuffle.
     """
     edges = memberships
     for end in ("member", "team"):
-        edges = attach(edges, memberships.groupBy(end).agg(F.count("*").alias(f"{end}_degree")), [end])
+        edges = attach(edges, hashed(memberships.groupBy(end).agg(F.count("*").alias(f"{end}_degree"))), [end])
     edges = materialize(edges.where("member_degree > 1 AND team_degree > 1"))
-    led_by_members = _paths(edges, "member", "team", "member_degree >= team_degree").selectExpr(
+    member_leads, team_leads = "member_degree >= team_degree", "team_degree > member_degree"
+    for_edges, for_member_paths, for_team_paths = _partitions(
+        edges, "1", f"if({member_leads}, team_degree, 0)", f"if({team_leads}, member_degree, 0)"
+    )
+    led_by_members = _paths(edges, "member", "team", member_leads, for_edges).selectExpr(
         "team", "least(top, other) AS member_a", "greatest(top, other) AS member_b"
     )
-    led_by_teams = _overlap_pairs(_paths(edges, "team", "member", "team_degree > member_degree"))
-    return led_by_members.unionByName(led_by_teams).distinct()
+    circles = _circles(_paths(edges, "team", "member", team_leads, for_edges), for_team_paths)
+    for_circles, for_circle_pairs = _partitions(circles, "1", "size DIV 2")
+    led_by_teams = candidate_pairs(circles, "circle", "size", "member", for_circles)
+    met = led_by_members.unionByName(led_by_teams.select("circle.team", "member_a", "member_b"))
+    return met.repartition(max(for_member_paths, for_circle_pairs), "member_a", "member_b").distinct()
+
 
+def _partitions(stored: DataFrame, *rows_made: str) -> list[int]:
+    """The partitions for each of several steps, given as SQL for the most rows that it makes of one stored row."""
+    totals = stored.selectExpr(*[f"nvl(sum({rows}), 0)" for rows in rows_made]).first()
+    return [partitions_to_hold(stored.sparkSession, total) for total in totals]
 
-def _paths(edges: DataFrame, end: str, middle: str, is_downhill: str) -> DataFrame:
+
+def _paths(edges: DataFrame, end: str, middle: str, is_downhill: str, partitions: int) -> DataFrame:
     """The paths from a `top` through a lower middle to a lower `other`. A busy middle is split into lanes."""
     lanes, rank = F.ceil(F.col(f"{middle}_degree") / ROWS_PER_LANE), F.struct(f"{end}_degree", end)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     tops = edges.where(is_downhill).select(middle, every_lane.alias("lane"), rank.alias("top"))
     others = edges.select(middle, F.pmod(F.xxhash64(end), lanes).alias("lane"), rank.alias("other"))
-    paths = tops.join(others, [middle, "lane"]).where("other < top")
+    key = [middle, "lane"]
+    paths = tops.repartition(partitions, *key).join(others.repartition(partitions, *key), key).where("other < top")
     return paths.selectExpr(middle, f"top.{end} AS top", f"other.{end} AS other")
 
 
-def _overlap_pairs(paths: DataFrame) -> DataFrame:
-    """Pair the members that two teams have in common, under both teams.
+def _circles(paths: DataFrame, partitions: int) -> DataFrame:
+    """The circles of members to be paired, stored: those that two teams have in common, under both teams.
 
     The episodes of a series overlap so much that this would list a pair again and again. A team whose
-    overlaps hold more pairs than their union does has the union paired instead.
+    overlaps hold more pairs than their union does has the union as its one circle instead.
     """
-    sizes = paths.groupBy("top", "other").agg(F.count("*").alias("size")).where("size > 1")
-    overlaps = attach(paths, sizes, ["top", "other"])
+    size = F.count("*").over(Window.partitionBy("top", "other"))
+    overlaps = paths.repartition(partitions, "top", "other").withColumn("size", size).where("size > 1")
     overlaps = materialize(overlaps.selectExpr("member", "size", "stack(2, top, other, other, top) AS (team, partner)"))
-    unions = overlaps.groupBy("team").agg(F.count_distinct("member").alias("united"), F.sum("size").alias("pairs"))
-    entries = attach(overlaps, unions.where("pairs >= united * united"), ["team"], "left").selectExpr(
+    (for_overlaps,) = _partitions(overlaps, "1")
+    unions = (
+        overlaps.repartition(for_overlaps, "team", "member")
+        .groupBy("team")
+        .agg(F.count_distinct("member").alias("united"), F.sum("size").alias("pairs"))
+    )
+    entries = attach(overlaps, hashed(unions.where("pairs >= united * united")), ["team"], "left").selectExpr(
         "member", "struct(team, nvl2(united, team, partner) AS partner) AS circle", "nvl(united, size) AS size"
     )
-    return candidate_pairs(entries.distinct(), "circle", "size", "member").select("circle.team", "member_a", "member_b")
+    return materialize(entries.repartition(for_overlaps, "member", "circle").distinct())

@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 1024
 # Hot keys show in any share of the rows. Which keys are salted only balances the work, and changes no result.
 PROBED_SHARE = 0.02
 MAX_BROADCAST_BYTES = 4 << 20
+MAX_HASHED_BYTES_PER_PARTITION = 16 << 20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,6 +40,18 @@ def stored_lookup(lookup: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(lookup))
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup so that the rows joined to it stream past unsorted, and a hot key among them takes no memory.
+
+    A hash table cannot spill, so a lookup whose partitions would be too large is left to a merge join. One
+    that Spark would broadcast is left alone too.
+    """
+    spark, size = lookup.sparkSession, estimated_bytes(lookup)
+    broadcast_up_to = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    fits_up_to = MAX_HASHED_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash") if broadcast_up_to < size <= fits_up_to else lookup
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """`parents LEFT JOIN children`, for when one parent may have a large share of the children.
 

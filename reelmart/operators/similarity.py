@@ -14,17 +14,20 @@ from reelmart.sources.scratch import materialize
 ROWS_PER_LANE = 1024
 
 
-def candidate_pairs(entries: DataFrame, token: str, token_rows: str, item: str) -> DataFrame:
+def candidate_pairs(
+    entries: DataFrame, token: str, token_rows: str, item: str, partitions: int | None = None
+) -> DataFrame:
     """Pair the items that are filed under the same token. Other columns get the suffixes `_a` and `_b`.
 
     `token_rows` is a column with an upper bound on the token's entries. A token with many is split
-    into lanes, so that its pairs are spread over tasks.
+    into lanes, so that its pairs are spread over tasks. Without `partitions`, Spark decides how many those are.
     """
     lanes = F.ceil(F.col(token_rows) / ROWS_PER_LANE)
     others = [name for name in entries.columns if name not in (token, token_rows)]
 
     def side(lane, suffix: str) -> DataFrame:
-        return entries.select(token, lane.alias("_lane"), *[F.col(name).alias(name + suffix) for name in others])
+        rows = entries.select(token, lane.alias("_lane"), *[F.col(name).alias(name + suffix) for name in others])
+        return rows.repartition(partitions, token, "_lane") if partitions else rows
 
     dealt = side(F.pmod(F.xxhash64(item), lanes), "_a")
     copied = side(F.explode(F.sequence(F.lit(0), lanes - 1)), "_b")

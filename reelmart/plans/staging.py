@@ -7,7 +7,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import attach, hashed
 from reelmart.sources.tables import CATALOG_TABLES
 
 # The views are SQL text so that Spark's catalog resolves them anew on every read. `{name}` stands
@@ -88,8 +88,9 @@ class FilmCatalog:
 
     @cached_property
     def credits_of_known_actors(self) -> DataFrame:
-        return self.credits.join(self.actors, "actor_id", "left_semi").select("film_id", "actor_id")
+        known = hashed(self.actors.select("actor_id"))
+        return self.credits.join(known, "actor_id", "left_semi").select("film_id", "actor_id")
 
     def known_credits(self, *film_columns: str) -> DataFrame:
         """The credits whose film and actor both exist, with the given columns of the film."""
-        return attach(self.credits_of_known_actors, self.films.select("film_id", *film_columns), ["film_id"])
+        return attach(self.credits_of_known_actors, hashed(self.films.select("film_id", *film_columns)), ["film_id"])
