@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.learning.traits import film_traits, is_held_out
-from reelmart.operators.joins import attach
+from reelmart.operators.joins import Salting, attach, hashed
 from reelmart.plans.staging import FilmCatalog
-from reelmart.sources.scratch import materialize
+from reelmart.session import partitions_to_hold
+from reelmart.sources.scratch import materialize, self_cleaning
 from reelmart.sources.tables import USER_RATING
 
 KINDS = ["actor", "genre", "title_word", "certificate", "decade", "price_band"]
@@ -19,6 +20,7 @@ PRIOR_FILMS = 4
 RIDGE = 1e-3
 
 
+@self_cleaning
 def predict_user_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted score for every film, learned from the rated films that are not held out.
 
@@ -51,15 +53,19 @@ def _effects_by_kind(traits: DataFrame, films: DataFrame, mean: float) -> DataFr
     """One column per kind with the mean effect of a film's traits.
 
     A training film's own score is left out of its effects, so they look like those of an unseen film.
+    Traits stream through both joins, and are averaged only once each task holds a bounded share of the films.
     """
-    labelled = attach(traits, films.select("film_id", "label"), ["film_id"])
+    labelled = attach(traits, hashed(films.select("film_id", "label")), ["film_id"])
     totals = labelled.groupBy("trait").agg(F.sum("label").alias("total"), F.count("label").alias("rated"))
-    effects = attach(labelled, totals.where("rated > 0"), ["trait"], "left").selectExpr(
+    effects = attach(labelled, hashed(materialize(totals.where("rated > 0"))), ["trait"], "left").selectExpr(
         "film_id",
         "kind",
+        "trait",
         "rated - nvl2(label, 1, 0) AS others",
         f"nvl((double(total - nvl(label, 0)) - others * {mean}D) / (others + {PRIOR_FILMS}), 0) AS effect",
     )
-    return effects.groupBy("film_id").agg(
+    salting = Salting(traits, "film_id")
+    dealt = salting.dealt(effects).repartition(partitions_to_hold(traits.sparkSession, traits.count()), *salting.key)
+    return dealt.groupBy("film_id").agg(
         *[F.expr(f"avg(effect) FILTER (WHERE kind = {position})").alias(kind) for position, kind in enumerate(KINDS)]
     )

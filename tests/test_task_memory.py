@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reelmart import session
+from reelmart.learning.scores import _effects_by_kind
 from reelmart.operators.cycles import meetings
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
@@ -23,3 +24,14 @@ def test_meetings_are_dealt_over_more_tasks_as_they_grow(spark, configure, monke
     per_task = rows_of(meetings(materialize(memberships)).selectExpr("spark_partition_id()"))
     assert per_task.total() == 400 * 45
     assert max(per_task.values()) < 2000
+
+
+def test_trait_effects_are_joined_unsorted_and_averaged_in_as_many_tasks_as_they_need(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10, raising=False)
+    films = spark.range(1000).selectExpr("id AS film_id", "4.0 AS label")
+    effects = _effects_by_kind(films.selectExpr("film_id", "0 AS kind", "film_id DIV 1000 AS trait"), films, 3.0)
+    plan = final_plan(effects)
+    assert "Sort" not in plan
+    assert f"{max(101, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan
+    assert [row.actor for row in effects.collect()] == [999 / 1003] * 1000
