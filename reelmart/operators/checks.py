@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import constant_table, stack
+from reelmart.operators.joins import hashed
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def unexpected_values(rows: DataFrame, column: str, accepted: Sequence[object])
 
 def orphans(children: DataFrame, column: str, parents: DataFrame, parent_column: str) -> DataFrame:
     """The child rows whose non-null value has no parent. Tables bucketed by those columns are not shuffled."""
-    known = parents.select(F.col(parent_column).alias("_parent"))
+    known = hashed(parents.select(F.col(parent_column).alias("_parent")))
     return children.where(F.col(column).isNotNull()).join(known, F.col(column) == F.col("_parent"), "left_anti")
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from reelmart import session
 from reelmart.learning.scores import _effects_by_kind
 from reelmart.operators.cycles import meetings
 from reelmart.plans.staging import FilmCatalog
+from reelmart.quality.violations import check_relationships
 from reelmart.sources.scratch import materialize
+from tests.catalogs import film, write_catalog
 from tests.comparison import rows_of
 from tests.execution import AS_IF_LARGE, final_plan
 
@@ -35,3 +39,19 @@ def test_trait_effects_are_joined_unsorted_and_averaged_in_as_many_tasks_as_they
     assert "Sort" not in plan
     assert f"{max(101, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan
     assert [row.actor for row in effects.collect()] == [999 / 1003] * 1000
+
+
+def test_dangling_links_are_found_without_sorting_the_links(spark, tmp_path, configure):
+    configure(AS_IF_LARGE)
+    data_dir = write_catalog(
+        tmp_path,
+        films=list(map(film, range(1000))),
+        actors=[(1, "A")],
+        film_actors=[(film_id, 1) for film_id in range(1000)] + [(1000, 2)],
+        film_category=[(1, None, "War"), (2, 5, "War"), (3, -1, "War")],
+    )
+    dangling = check_relationships(spark, data_dir)
+    assert "Sort" not in final_plan(dangling)
+    assert rows_of(dangling) == Counter(
+        [("film_actors", "film_id", 1000, 2), ("film_actors", "actor_id", 2, 1000), ("film_category", "film_id", -1, 3)]
+    )
