@@ -84,7 +84,8 @@ def among(expression: str, numbers: Collection[int]) -> Column:
 def is_frequent(rows: DataFrame, key: str, at_most: int = MAX_HOT_KEYS) -> Column:
     """Whether an integer key has one of its most frequent values, as a scan of the rows finds them."""
     probes = rows.select(key).sample(PROBED_SHARE, seed=0).dropna()
-    return among(f"`{key}`", probes.freqItems([key], support=1 / at_most).first()[0])
+    # Never a constant: Spark would fold a salt made from it away, and then shuffle the salted rows twice more.
+    return among(f"`{key}`", probes.freqItems([key], support=1 / at_most).first()[0] or [0])
 
 
 class Salting:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+from reelmart.plans.actor_marts import credited_films
 from reelmart.plans.models import built_warehouse
 from tests.catalogs import film, write_catalog
 from tests.execution import AS_IF_LARGE, bytes_shuffled, rows_shuffled, task_metrics
@@ -31,3 +32,11 @@ def test_the_actor_marts_together_shuffle_a_credit_twice(spark, tmp_path, config
     marts = ["dim_actors", "fct_actors_summary"]
     tasks = task_metrics(spark, tmp_path / "log", lambda: built_warehouse(spark, data_dir, models=marts))
     assert rows_shuffled(tasks) < 3 * len(credits)
+
+
+def test_credits_without_a_hot_film_are_shuffled_once(spark, tmp_path, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("reelmart.operators.joins.PROBED_SHARE", 0.0)
+    credits = spark.range(20_000).selectExpr("id % 100 AS film_id", "id AS actor_id")
+    credited = credited_films(credits, spark.range(100).toDF("film_id"))
+    assert 20_000 <= rows_shuffled(task_metrics(spark, tmp_path / "log", credited.collect)) < 21_000
