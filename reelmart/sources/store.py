@@ -29,6 +29,7 @@ from reelmart.sources.scratch import scratch_folder, unmarked_writer
 WHOLE = "whole"
 # Small pages let a filter on a sorted table skip nearly all of it.
 SMALL_PAGES = {"parquet.page.row.count.limit": 2048}
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -172,7 +173,7 @@ class Update:
     def write(self, name: str, rows: DataFrame, label: str = WHOLE) -> StoredTable:
         """Write rows to a new folder of the table, without yet making them part of it."""
         folder = self.new_folder(name)
-        unmarked_writer(rows).options(**SMALL_PAGES).parquet(folder)
+        unmarked_writer(rows).options(**SMALL_PAGES).parquet(folder, compression=COMPRESSION)
         return StoredTable(columns_ddl(rows), {label: folder})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from reelmart.functions.text import sql_literal
 from reelmart.operators.constraints import require_unique
 from reelmart.session import in_parallel
 from reelmart.sources.scratch import scratch_folder, unmarked_writer
-from reelmart.sources.store import SMALL_PAGES, WHOLE, StoredTable, TableStore, Update, columns_ddl
+from reelmart.sources.store import COMPRESSION, SMALL_PAGES, WHOLE, StoredTable, TableStore, Update, columns_ddl
 from reelmart.sources.tables import Table
 
 # Of the raw tables' files. One task groups and sorts a bucket's rows, which in memory are some ten times larger.
@@ -121,7 +121,7 @@ class Warehouse:
         folder = scratch_folder(self.spark, "buckets")
         name = f"{self.database}.scratch__{_digest(folder)}"
         writer = unmarked_writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        writer.saveAsTable(name, format="parquet", path=folder, compression=COMPRESSION)
         stored = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")
         return stored
@@ -136,7 +136,7 @@ class Warehouse:
             .bucketBy(buckets, layout.key)
             .sortBy(*layout.lookups)
             .options(**SMALL_PAGES)
-            .saveAsTable(version, format="parquet", path=folder)
+            .saveAsTable(version, format="parquet", path=folder, compression=COMPRESSION)
         )
         try:
             require_unique(self.spark.table(version), [layout.key], name)

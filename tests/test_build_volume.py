@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 from reelmart.plans.actor_marts import credited_films
 from reelmart.plans.models import built_warehouse
+from reelmart.sources.warehouse import Layout, Warehouse
 from tests.catalogs import film, write_catalog
 from tests.execution import AS_IF_LARGE, bytes_shuffled, rows_shuffled, task_metrics
 
 
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.replace({"raw": spark.range(100)})
+    warehouse.publish_table("mart", spark.range(100).selectExpr("id", "id % 7 AS day"), Layout("id", ["day"]))
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_the_film_marts_together_shuffle_a_title_once(spark, tmp_path, configure):
     configure(AS_IF_LARGE)
     # Made-up titles that cannot be compressed, so that they outweigh all other columns.
