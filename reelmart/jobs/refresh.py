Let the retry in refresh_restart go on from what the build had stored

Symptom: After a stop in the build, refresh_restart computed the whole build again.
Evidence: On 2.49 million credits, both attempts ran the film lists, the actor careers and the two genre marts that were already published, which read 16.8 million rows a second time.
Fix: Note each published mart and stored rollup under the run id, and let the retry reuse them. They are computed again if the raw tables or the bucket count changed, or a rollup's files are missing. A stopped attempt leaves its rollups in the shared folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2134 -> 1473 s, shuffle 6.92 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.68 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 646 -> 646 MB; at 6 GB of input CPU 7908 -> 5453 s, shuffle 43.39 -> 22.99 GB, spill 1.14 -> 1.09 GB, read 21.20 -> 16.02 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1124 -> 1124 MB; with hot keys, at 1 GB of input CPU 2053 -> 1411 s, shuffle 6.66 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 579 -> 579 MB.

@@ -32,7 +32,8 @@ class Refresh:
     """One run of the refresh. Running it again under the same `run_id` resumes it.
 
     The warehouse records every start and outcome of a stage. A finished stage is not repeated, and a
-    stopped one gets one more attempt. Failed assertions are results: they stop nothing.
+    stopped one gets one more attempt, in which a build goes on from what it had stored. Failed assertions
+    are results: they stop nothing.
     """
 
     def __init__(
@@ -44,7 +45,10 @@ class Refresh:
     ) -> None:
         self.warehouse = warehouse
         self.run_id = run_id or uuid4().hex
-        self._stages = {"load": lambda: load(warehouse, open_source()), "build": lambda: build(warehouse)}
+        self._stages = {
+            "load": lambda: load(warehouse, open_source()),
+            "build": lambda: build(warehouse, run_id=self.run_id),
+        }
         if test:
             self._stages["test"] = lambda: warehouse.replace({RESULTS_TABLE: check_warehouse(warehouse).coalesce(1)})
 

@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from reelmart.operators.grouping import labelled, stack
 from reelmart.plans.actor_marts import actor_careers, dim_actors, fct_actors_summary
 from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
+from reelmart.plans.progress import BuildProgress
 from reelmart.plans.staging import INTERMEDIATE_VIEWS, STAGING_VIEWS, FilmCatalog
 from reelmart.session import in_parallel
 from reelmart.sources.scratch import scratch_scope
@@ -58,18 +60,19 @@ LAYERS = {
 MODELS = tuple(LAYERS)
 
 
-def build(warehouse: Warehouse, models: Collection[str] = MODELS) -> None:
+def build(warehouse: Warehouse, models: Collection[str] = MODELS, run_id: str | None = None) -> None:
     """Publish the named models from the warehouse's raw tables, replacing their last build.
 
     No mart reads another, so they are built side by side. Each is published on its own once its key
     is checked; one that fails keeps its earlier rows, and its error is raised after the others end.
+    A retry under the same `run_id` keeps the marts and rollups that are done, unless the raw tables were replaced.
     """
     if unknown := sorted(set(models) - set(MODELS)):
         raise ValueError(f"Unknown models: {', '.join(unknown)}")
     if views := _with_inputs([name for name in VIEWS if name in models]):
         warehouse.publish_views(views)
     if marts := [name for name in MARTS if name in models]:
-        _build_marts(warehouse, marts)
+        _build_marts(warehouse, marts, run_id)
 
 
 def sources_of(models: Collection[str]) -> list[Table]:
@@ -105,23 +108,29 @@ def _with_inputs(views: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _build_marts(warehouse: Warehouse, names: Sequence[str]) -> None:
+def _build_marts(warehouse: Warehouse, names: Sequence[str], run_id: str | None) -> None:
     catalog = FilmCatalog(warehouse.read)
-    buckets = warehouse.buckets_for(table.name for table in CATALOG_TABLES if table.name in warehouse.store.tables)
+    inputs = [table.name for table in CATALOG_TABLES if table.name in warehouse.store.tables]
+    buckets = warehouse.buckets_for(inputs)
+    progress = BuildProgress(warehouse, run_id, inputs, buckets)
     families = defaultdict(list)
     for name in names:
         families[MARTS[name].rollup or name].append(name)
 
     def build_family(family: Sequence[str]) -> None:
         first, shared = MARTS[family[0]], []
-        if len(family) > 1:
-            shared.append(warehouse.in_buckets(first.rollup(catalog, buckets), first.layout.key, buckets))
+        unpublished = [name for name in family if not progress.finished(name)]
+        if unpublished and len(family) > 1:
+            rows = partial(first.rollup, catalog, buckets)
+            shared.append(progress.rollup(first.rollup.__name__, rows, first.layout.key))
 
         def publish(name: str) -> None:
             warehouse.publish_table(name, MARTS[name].build(catalog, *shared), MARTS[name].layout, buckets)
+            progress.record(name)
             log.info("Published %s", name)
 
-        in_parallel(warehouse.spark, publish, family)
+        in_parallel(warehouse.spark, publish, unpublished)
 
     with scratch_scope(warehouse.spark):
         in_parallel(warehouse.spark, build_family, families.values())
+    progress.release()

@@ -116,12 +116,24 @@ class Warehouse:
         wanted = max(needed, self.spark.sparkContext.defaultParallelism)
         return min(1 << (wanted - 1).bit_length(), MAX_BUCKETS)
 
-    def in_buckets(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    def in_buckets(self, rows: DataFrame, key: str, buckets: int, folder: str | None = None) -> DataFrame:
         """Compute the rows once into a scratch table whose readers know that it is bucketed by `key`."""
-        folder = scratch_folder(self.spark, "buckets")
+        folder = folder or scratch_folder(self.spark, "buckets")
         name = f"{self.database}.scratch__{_digest(folder)}"
         writer = unmarked_writer(rows.repartition(buckets, key)).bucketBy(buckets, key)
         writer.saveAsTable(name, format="parquet", path=folder, compression=COMPRESSION)
+        return self._read_and_unlist(name)
+
+    def read_buckets(self, folder: str, columns: str, key: str, buckets: int) -> DataFrame:
+        """Open a folder that `in_buckets` wrote, in this application or an earlier one."""
+        name = f"{self.database}.scratch__{_digest(folder)}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {sql_literal(folder)}"
+        )
+        return self._read_and_unlist(name)
+
+    def _read_and_unlist(self, name: str) -> DataFrame:
         stored = self.spark.table(name)
         self.spark.sql(f"DROP TABLE {name}")
         return stored

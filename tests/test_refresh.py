@@ -1,16 +1,20 @@
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from reelmart.cli import main
+from reelmart.definitions import definition_named
 from reelmart.jobs.load import describe_load, load
 from reelmart.jobs.refresh import Refresh, StageFailed, describe_rebuild
-from reelmart.plans.star_schema import MARTS
+from reelmart.plans.star_schema import MARTS, build
 from reelmart.sources.scratch import shared_folder
 from reelmart.sources.tables import read_source
 from reelmart.sources.warehouse import Warehouse
 from tests.catalogs import clean_catalog, film, write_catalog
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +75,54 @@ def test_a_stopped_build_resumes_without_loading_again(spark, clean_dir, tmp_pat
     assert set(rows_of(resumed.stage_report())) == {("load", 1, 5, 21), ("build", 2, 12, 52), ("test", 1, 50, 0)}
 
 
+def stop_at(warehouse: Warehouse, monkeypatch, *marts: str) -> None:
+    publish = warehouse.publish_table
+
+    def publish_or_stop(name, *arguments):
+        if name in marts:
+            raise OSError("planted")
+        publish(name, *arguments)
+
+    monkeypatch.setattr(warehouse, "publish_table", publish_or_stop)
+
+
+def test_a_retry_keeps_the_marts_and_rollups_that_were_finished(spark, awkward_dir, tmp_path, monkeypatch):
+    stopped, missing = Warehouse(spark, tmp_path), ["dim_films", "fct_films", "dim_actors", "fct_actors_summary"]
+    stop_at(stopped, monkeypatch, *missing)
+    with pytest.raises(StageFailed, match="planted"):
+        Refresh(stopped, lambda: read_source(spark, awkward_dir), "tonight", test=False).run()
+
+    reopened = Warehouse(spark, tmp_path)
+    monkeypatch.setattr(reopened, "in_buckets", lambda *_: pytest.fail("rolled up again"))
+    Refresh(reopened, lambda: pytest.fail("loaded again"), "tonight", test=False).run()
+    assert {name: reopened.store.tables[name] for name in stopped.store.tables} == stopped.store.tables
+    for name in MARTS:
+        assert_matches_sql(reopened.read(name), definition_named(name), awkward_dir)
+
+
+@pytest.mark.parametrize("meanwhile", ["another load", "a lost file"])
+def test_a_retry_takes_over_nothing_stale_or_incomplete(
+    spark, clean_dir, next_night_dir, tmp_path, monkeypatch, meanwhile
+):
+    stopped, marts, data_dir = Warehouse(spark, tmp_path), ["dim_films", "fct_films"], clean_dir
+    load(stopped, read_source(spark, data_dir))
+    stop_at(stopped, monkeypatch, "fct_films")
+    with pytest.raises(OSError, match="planted"):
+        build(stopped, marts, "tonight")
+
+    reopened = Warehouse(spark, tmp_path)
+    if meanwhile == "another load":
+        load(reopened, read_source(spark, data_dir := next_night_dir))
+    else:
+        rollup = Path(urlparse(reopened.store.notes["built_film_lists"]["folder"]).path)
+        max(rollup.glob("part-*"), key=lambda file: file.stat().st_size).unlink()
+    scratch = reopened.store.files.names(shared_folder(spark))
+    build(reopened, marts, "tonight")
+    assert reopened.store.files.names(shared_folder(spark)) == scratch
+    for name in marts:
+        assert_matches_sql(reopened.read(name), definition_named(name), data_dir)
+
+
 def test_a_stage_gets_only_one_retry(spark, tmp_path):
     refresh = Refresh(Warehouse(spark, tmp_path), lambda: read_source(spark, tmp_path / "absent"))
     for message in ("stopped", "stopped", "has used its 2 attempts"):
