@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,14 +62,20 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+class Bucketed:
+    """Rows that are stored in buckets by a key. They are `keyed` if it is never null or repeated, as a scan finds."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.rows = rows
+        self.keyed = not rows.groupBy(key).count().where(f"count > 1 OR `{key}` IS NULL").count()
+
+
 def kept_in_buckets(stored: DataFrame, widened: DataFrame, key: str) -> DataFrame:
     """`widened`, which is `stored` with more columns, computed so that the rows stay in their buckets by `key`.
 
-    Only what the new columns are made from is shuffled, and they find their way back by the key. If it is
-    ever null or repeated they cannot, and the whole rows travel.
+    Only what the new columns are made from is shuffled, and they find their way back by the key. So it must
+    never be null or repeated.
     """
-    if stored.groupBy(key).count().where(f"count > 1 OR `{key}` IS NULL").count():
-        return widened
     added = [name for name in widened.columns if name not in stored.columns]
     return stored.join(widened.select(key, *added).hint("shuffle_hash"), key)
 
@@ -81,20 +87,28 @@ def among(expression: str, numbers: Collection[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 
-def is_frequent(rows: DataFrame, key: str, at_most: int = MAX_HOT_KEYS) -> Column:
-    """Whether an integer key has one of its most frequent values, as a scan of the rows finds them."""
-    probes = rows.select(key).sample(PROBED_SHARE, seed=0).dropna()
+def is_frequent(rows: DataFrame, at_most: Mapping[str, int]) -> dict[str, Column]:
+    """Per integer key, whether it has one of so many most frequent values. One scan finds those of all keys."""
+    probes = rows.select(*at_most).sample(PROBED_SHARE, seed=0).dropna()
+    found, *others = [probes.freqItems([key], support=1 / values) for key, values in at_most.items()]
+    if others:
+        # Spark merges subqueries that aggregate the same rows.
+        found = rows.sparkSession.range(1, numPartitions=1).select(*[items.scalar() for items in (found, *others)])
     # Never a constant: Spark would fold a salt made from it away, and then shuffle the salted rows twice more.
-    return among(f"`{key}`", probes.freqItems([key], support=1 / at_most).first()[0] or [0])
+    return {key: among(f"`{key}`", values or [0]) for key, values in zip(at_most, found.first(), strict=True)}
 
 
 class Salting:
-    """Deals the rows of an integer key's hot values out over many partitions. Finding those values takes a scan."""
+    """Deals the rows of an integer key's hot values out over many partitions.
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    Finding those values takes a scan. For the keys `also_probed`, the same scan gives the conditions in `frequent`.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, also_probed: Sequence[str] = ()) -> None:
         self.key = [key, "_salt"]
         self._salts = min(2 * partitions_for(rows), MAX_HOT_KEYS)
-        self._is_hot = is_frequent(rows, key, self._salts)
+        self.frequent = is_frequent(rows, {key: self._salts, **dict.fromkeys(also_probed, MAX_HOT_KEYS)})
+        self._is_hot = self.frequent[key]
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """The rows with their `_salt`, which equal rows share."""

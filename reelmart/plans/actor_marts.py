@@ -9,7 +9,7 @@ from reelmart.functions.columns import or_else
 from reelmart.functions.numbers import MEAN_RATING, PRICE, hundredths, mean_price, mean_rating, quotient, total
 from reelmart.functions.times import year_span
 from reelmart.operators.grouping import dealt_by, heaviest_per_key, stack
-from reelmart.operators.joins import Salting, attach, is_frequent, kept_in_buckets
+from reelmart.operators.joins import Bucketed, Salting, attach, kept_in_buckets
 from reelmart.operators.ranking import TIES, highest_first, numbered, percentile
 from reelmart.plans.staging import FilmCatalog
 from reelmart.sources.scratch import materialize
@@ -21,12 +21,12 @@ NAME_COLUMNS = ["actor_id", "actor_name", "first_name", "last_name"]
 MARKET_COLUMNS = ["actor_productivity_rank", "rating_percentile", "market_avg_actor_rating"]
 
 
-def credited_films(credits: DataFrame, films: DataFrame) -> DataFrame:
+def credited_films(credits: DataFrame, films: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Each credit once, with the columns of its film and the number of `copies` that a faulty load left of it.
 
     Credits are shuffled once: copies are folded in the partitions that the join needs, and a hot film is salted.
     """
-    salting = Salting(credits, "film_id")
+    salting = salting or Salting(credits, "film_id")
     dealt = salting.dealt(credits).repartition(*salting.key)
     folded = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
     return folded.join(salting.copied(films), salting.key).drop("_salt")
@@ -65,25 +65,25 @@ def genre_specialties(catalog: FilmCatalog) -> DataFrame:
     return heaviest_per_key(weights, "actor_id", "category_name", "links")
 
 
-def actor_careers(catalog: FilmCatalog, buckets: int | None = None) -> DataFrame:
+def actor_careers(catalog: FilmCatalog, buckets: int | None = None, lists: Bucketed | None = None) -> DataFrame:
     """The columns of `actor_figures` and each actor's `main_genre`, from one pass over the credits.
 
     The busiest actors' credits are folded in every task before they are shuffled. The others travel as they
     are: a task holds about one of each, and its partial totals per genre would be several times larger.
+    Stored film `lists` save joining the films to their genres again.
     """
-    links = dealt_by(catalog.genre_links, "film_id")
-    genres = links.groupBy("film_id").agg(F.expr("collect_list(struct(category_name)).category_name AS genres"))
-    films = catalog.films.select("film_id", "release_date", "price", "user_rating").join(genres, "film_id", "left")
-    credited, is_busy = credited_films(catalog.credits, films), is_frequent(catalog.credits, "actor_id")
+    films = _films_with_genres(catalog, lists).select("film_id", "release_date", "price", "user_rating", "genres")
+    salting = Salting(catalog.credits, "film_id", also_probed=["actor_id"])
+    credited, is_busy = credited_films(catalog.credits, films, salting), salting.frequent["actor_id"]
     parts = [credited.where(is_busy), dealt_by(credited.where(~is_busy), "actor_id", buckets)]
     careers = dealt_by(stack(map(_fold_careers, parts)), "actor_id", buckets)
     return dealt_by(catalog.actors, "actor_id", buckets).join(careers, "actor_id", "left").fillna({"total_films": 0})
 
 
-def dim_actors(catalog: FilmCatalog, careers: DataFrame | None = None) -> DataFrame:
+def dim_actors(catalog: FilmCatalog, careers: Bucketed | None = None) -> DataFrame:
     """The actor dimension: film count, career span, and the genre on most links of the actor's films."""
-    careers = actor_careers(catalog) if careers is None else careers
-    return careers.select(
+    actors = actor_careers(catalog) if careers is None else careers.rows
+    return actors.select(
         *NAME_COLUMNS,
         F.col("total_films").alias("total_films_credited"),
         F.col("first_film_date").alias("career_debut_date"),
@@ -93,18 +93,18 @@ def dim_actors(catalog: FilmCatalog, careers: DataFrame | None = None) -> DataFr
     )
 
 
-def fct_actors_summary(catalog: FilmCatalog, careers: DataFrame | None = None) -> DataFrame:
+def fct_actors_summary(catalog: FilmCatalog, careers: Bucketed | None = None) -> DataFrame:
     """Each actor's figures and their standing among all actors."""
     if careers is None:
         return with_market_standing(materialize(actor_figures(catalog)))
-    return with_market_standing(careers.drop("main_genre"), bucketed=True)
+    return with_market_standing(careers.rows.drop("main_genre"), bucketed=careers.keyed)
 
 
 def with_market_standing(figures: DataFrame, bucketed: bool = False) -> DataFrame:
     """Add productivity rank, rating percentile and the market's mean. `figures` should be stored.
 
     An actor without a rated film counts as the best rated. The lower actor id wins a tie in rank.
-    Figures that are `bucketed` by actor id stay in their buckets.
+    Figures that are `bucketed` by a unique, non-null actor id stay in their buckets.
     """
     order = [*highest_first("total_films", "avg_user_rating"), "actor_id"]
     ranked = numbered(figures, "actor_productivity_rank", order)
@@ -131,6 +131,16 @@ def rating_standings(figures: DataFrame) -> DataFrame:
     )
 
 
+def _films_with_genres(catalog: FilmCatalog, lists: Bucketed | None) -> DataFrame:
+    """The films with the array `genres`, which has an entry for every link, even one whose name is null."""
+    if lists is not None:
+        unnamed = F.expr("array_repeat(string(NULL), int(unnamed_genres))")
+        return lists.rows.withColumn("genres", F.concat("genres", unnamed))
+    links = dealt_by(catalog.genre_links, "film_id")
+    genres = links.groupBy("film_id").agg(F.expr("collect_list(struct(category_name)).category_name AS genres"))
+    return catalog.films.join(genres, "film_id", "left")
+
+
 def _fold_careers(credited: DataFrame) -> DataFrame:
     """One row per actor. Links are counted under every genre of a film, and all else under its first only."""
     weight = F.expr("if(nvl(place, 0) = 0, copies, 0)")

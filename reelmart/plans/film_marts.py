@@ -10,7 +10,7 @@ from reelmart.functions.numbers import MEAN_RATING, PRICE, quotient, total, unro
 from reelmart.functions.ratings import rating_tier
 from reelmart.functions.text import distinct_listing, listing, sorted_values
 from reelmart.operators.grouping import dealt_by
-from reelmart.operators.joins import attach, kept_in_buckets, stored_lookup
+from reelmart.operators.joins import Bucketed, attach, kept_in_buckets, stored_lookup
 from reelmart.operators.ranking import dense_rank, highest_first, numbered, tile_of
 from reelmart.operators.windows import SlicedWindow
 from reelmart.plans.staging import FilmCatalog
@@ -53,17 +53,20 @@ def film_lists(catalog: FilmCatalog, buckets: int | None = None) -> DataFrame:
     """The dated films with the sorted arrays `genres` and `cast_names`, each null when empty.
 
     Both bridges are folded to one row per film before they meet, so cast never multiplies genres.
+    `unnamed_genres` counts the links that `genres` leaves out because their name is null.
     """
     films, links = (dealt_by(rows, "film_id", buckets) for rows in (dated_films(catalog), catalog.genre_links))
-    genres = links.groupBy("film_id").agg(sorted_values("category_name").alias("genres"))
+    genres = links.groupBy("film_id").agg(
+        sorted_values("category_name").alias("genres"), F.count_if(F.isnull("category_name")).alias("unnamed_genres")
+    )
     casts = cast_names(catalog.credits, catalog.actors, buckets)
     return films.join(genres, "film_id", "left").join(casts, "film_id", "left")
 
 
-def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
+def dim_films(catalog: FilmCatalog, lists: Bucketed | None = None) -> DataFrame:
     """The film dimension: rating tier, primary genre, and full lists in which repeats stay."""
-    lists = film_lists(catalog) if lists is None else lists
-    return lists.select(
+    films = film_lists(catalog) if lists is None else lists.rows
+    return films.select(
         "film_id",
         "title",
         "release_date",
@@ -80,13 +83,15 @@ def dim_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
     )
 
 
-def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
+def fct_films(catalog: FilmCatalog, lists: Bucketed | None = None) -> DataFrame:
     """The wide film report: lists without repeats, and ranks in the catalog and the release year."""
     order = [*highest_first("user_rating", "price"), "film_id"]
     if lists is None:
         ranked = numbered(film_lists(catalog), "cohort_year_rank", order, ["release_year"], dated_films(catalog))
     else:
-        ranked = kept_in_buckets(lists, numbered(lists, "cohort_year_rank", order, ["release_year"]), "film_id")
+        ranked = numbered(lists.rows, "cohort_year_rank", order, ["release_year"])
+        if lists.keyed:
+            ranked = kept_in_buckets(lists.rows, ranked, "film_id")
     return with_rating_rank(ranked, catalog.films, "catalog_rating_rank").select(
         "film_id",
         "title",
@@ -103,14 +108,14 @@ def fct_films(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame
     )
 
 
-def fct_film_ratings(catalog: FilmCatalog, lists: DataFrame | None = None) -> DataFrame:
+def fct_film_ratings(catalog: FilmCatalog, lists: Bucketed | None = None) -> DataFrame:
     """Each film's ranks and quartile, and how it compares with its genre and its certificate.
 
     Unrated films rank first. Where positions must differ, the lower film id wins a tie. Films are cut
     into slices of that order, so both positions come from one shuffle and one small table of counts.
     """
     films = dated_films(catalog)
-    categorized = categorized_films(catalog) if lists is None else lists.select(*films.columns, _primary_category())
+    categorized = lists.rows.select(*films.columns, _primary_category()) if lists else categorized_films(catalog)
     by_rating = SlicedWindow(films, [], rating_order())
     lookups = [_peer_figures(categorized), _films_ahead(by_rating.sliced(films))]
     peers, ahead = in_parallel(films.sparkSession, stored_lookup, lookups)
@@ -126,7 +131,7 @@ def fct_film_ratings(catalog: FilmCatalog, lists: DataFrame | None = None) -> Da
             "rating_quartile": tile_of("ahead + in_slice", "all_films", QUARTILES),
         }
     )
-    if lists is not None:
+    if lists and lists.keyed:
         placed = kept_in_buckets(categorized, placed, "film_id")
     return attach(placed, peers, PEER_GROUP).select(
         "film_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.grouping import labelled, stack
+from reelmart.operators.joins import Bucketed
 from reelmart.plans.actor_marts import actor_careers, dim_actors, fct_actors_summary
 from reelmart.plans.category_marts import dim_categories, fct_category_summary
 from reelmart.plans.film_marts import dim_films, fct_film_ratings, fct_films, film_lists
@@ -35,7 +37,7 @@ class Mart:
     build: Callable[..., DataFrame]
     sources: Sequence[Table]
     layout: Layout
-    rollup: Callable[[FilmCatalog, int], DataFrame] | None = None
+    rollup: Callable[..., DataFrame] | None = None
 
 
 BY_GENRE_AND_YEAR = Layout("film_id", ["primary_category", "release_year"])
@@ -51,6 +53,8 @@ MARTS = {
     ),
     "fct_category_summary": Mart(fct_category_summary, [FILMS, FILM_CATEGORY], Layout("category_name")),
 }
+# A rollup that starts from another one when the build stores that too, and from the raw tables otherwise.
+STARTS_FROM = {actor_careers: film_lists}
 VIEWS = {**STAGING_VIEWS, **INTERMEDIATE_VIEWS}
 LAYERS = {
     **dict.fromkeys(STAGING_VIEWS, "staging"),
@@ -116,21 +120,30 @@ def _build_marts(warehouse: Warehouse, names: Sequence[str], run_id: str | None)
     families = defaultdict(list)
     for name in names:
         families[MARTS[name].rollup or name].append(name)
+    unpublished = {key: [name for name in family if not progress.finished(name)] for key, family in families.items()}
+    rollups = {key: Future() for key, family in families.items() if len(family) > 1 and unpublished[key]}
+
+    def store_rollup(mart: Mart) -> Bucketed:
+        stored, base = rollups[mart.rollup], rollups.get(STARTS_FROM.get(mart.rollup))
+        start = [base.result()] if base and not base.exception() else []
+        rows, key = partial(mart.rollup, catalog, buckets, *start), mart.layout.key
+        try:
+            stored.set_result(Bucketed(progress.rollup(mart.rollup.__name__, rows, key), key))
+        except BaseException as error:
+            stored.set_exception(error)
+        return stored.result()
 
     def build_family(family: Sequence[str]) -> None:
-        first, shared = MARTS[family[0]], []
-        unpublished = [name for name in family if not progress.finished(name)]
-        if unpublished and len(family) > 1:
-            rows = partial(first.rollup, catalog, buckets)
-            shared.append(progress.rollup(first.rollup.__name__, rows, first.layout.key))
+        first = MARTS[family[0]]
+        shared = [store_rollup(first)] if first.rollup in rollups else []
 
         def publish(name: str) -> None:
             warehouse.publish_table(name, MARTS[name].build(catalog, *shared), MARTS[name].layout, buckets)
             progress.record(name)
             log.info("Published %s", name)
 
-        in_parallel(warehouse.spark, publish, unpublished)
+        in_parallel(warehouse.spark, publish, family)
 
     with scratch_scope(warehouse.spark):
-        in_parallel(warehouse.spark, build_family, families.values())
+        in_parallel(warehouse.spark, build_family, filter(None, unpublished.values()))
     progress.release()

@@ -5,12 +5,19 @@ from __future__ import annotations
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
-from reelmart.plans.actor_marts import credited_films
+from reelmart.operators.constraints import ConstraintViolation
+from reelmart.plans.actor_marts import actor_careers, credited_films
 from reelmart.plans.models import built_warehouse
+from reelmart.plans.staging import FilmCatalog
+from reelmart.plans.star_schema import MARTS
 from reelmart.sources.warehouse import Layout, Warehouse
 from tests.catalogs import film, write_catalog
-from tests.execution import AS_IF_LARGE, bytes_shuffled, rows_shuffled, task_metrics
+from tests.comparison import rows_of
+from tests.execution import AS_IF_LARGE, bytes_shuffled, rows_read, rows_shuffled, task_metrics
+
+FILM_AND_ACTOR_MARTS = ["dim_films", "fct_films", "dim_actors", "fct_actors_summary"]
 
 
 def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
@@ -51,3 +58,50 @@ def test_credits_without_a_hot_film_are_shuffled_once(spark, tmp_path, configure
     credits = spark.range(20_000).selectExpr("id % 100 AS film_id", "id AS actor_id")
     credited = credited_films(credits, spark.range(100).toDF("film_id"))
     assert 20_000 <= rows_shuffled(task_metrics(spark, tmp_path / "log", credited.collect)) < 21_000
+
+
+def test_one_scan_finds_the_hot_films_and_the_busy_actors(spark, tmp_path):
+    credits = [(credit % 50, credit // 50) for credit in range(5000)]
+    catalog = FilmCatalog.at(spark, write_catalog(tmp_path / "data", film_actors=credits))
+    assert rows_read(task_metrics(spark, tmp_path / "log", lambda: actor_careers(catalog))) // len(credits) == 1
+
+
+def test_film_and_actor_marts_read_the_genre_links_once_and_keep_odd_rows(spark, tmp_path):
+    links = [(0, 1, None), (1, 1, None), (2, 1, "War"), (3, None, "War")]
+    links += [(link, 2, "Drama") for link in range(4, 5000)]
+    data_dir = write_catalog(
+        tmp_path / "data",
+        films=[film(1), film(2), film(3), film(None)],
+        actors=[(1, "A"), (2, None), (3, "C"), (None, "D")],
+        film_actors=[(1, 1), (1, 2), (2, 2), (2, 2), (3, 3), (None, 1), (1, None)],
+        film_category=links,
+    )
+    root, marts = tmp_path / "warehouse", FILM_AND_ACTOR_MARTS
+    tasks = task_metrics(spark, tmp_path / "log", lambda: built_warehouse(spark, data_dir, root, marts))
+    assert rows_read(tasks) // len(links) == 1
+    warehouse = Warehouse(spark, root)
+    specialties = warehouse.read("dim_actors").select("actor_id", "primary_genre_specialty")
+    assert dict(specialties.collect()) == {1: "GENERAL", 2: "DRAMA", 3: "GENERAL", None: "GENERAL"}
+    for name in ("fct_films", "fct_actors_summary"):
+        assert rows_of(warehouse.read(name)) == rows_of(MARTS[name].build(FilmCatalog.at(spark, data_dir)))
+
+
+def test_a_repeated_film_id_stops_only_the_film_marts(spark, tmp_path):
+    data_dir = write_catalog(tmp_path / "data", films=[film(1), film(1)])
+    with pytest.raises(ConstraintViolation, match="repeats its key"):
+        built_warehouse(spark, data_dir, tmp_path / "warehouse", FILM_AND_ACTOR_MARTS)
+    assert MARTS.keys() & Warehouse(spark, tmp_path / "warehouse").store.tables == {"dim_actors", "fct_actors_summary"}
+
+
+def test_the_actor_marts_do_without_film_lists_that_failed(spark, empty_dir, tmp_path, monkeypatch):
+    in_buckets = Warehouse.in_buckets
+
+    def fail_for_films(warehouse, rows, key, *arguments):
+        if key == "film_id":
+            raise OSError("planted")
+        return in_buckets(warehouse, rows, key, *arguments)
+
+    monkeypatch.setattr(Warehouse, "in_buckets", fail_for_films)
+    with pytest.raises(OSError, match="planted"):
+        built_warehouse(spark, empty_dir, tmp_path, FILM_AND_ACTOR_MARTS)
+    assert MARTS.keys() & Warehouse(spark, tmp_path).store.tables == {"dim_actors", "fct_actors_summary"}
